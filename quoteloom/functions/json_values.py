@@ -9,31 +9,49 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quoteloom.functions.planning import let
+from quoteloom.schemas import record
+
 _PARSER_OPTIONS = {"allowSingleQuotes": "false"}
 
 # The only spellings accepted for dates (2019-03-31) and instants (2025-01-20T08:30:00.000Z).
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME_PATTERNS = {T.DateType(): rf"\A{_DAY}\z", T.TimestampType(): rf"\A{_DAY}T\d\d:\d\d:\d\d\.\d{{3}}Z\z"}
 
-_STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
-_TYPE_BY_FIRST_CHARACTER = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
-
-
-def parse_json(text: Column, kind: T.DataType | str) -> Column:
-    """`from_json` without its tolerance for single quotes. Bare `NaN` is a number."""
-    return F.from_json(text, kind, _PARSER_OPTIONS)
-
 
 def is_json(text: Column) -> Column:
-    """Whether the text is exactly one JSON value of any shape. Never null."""
+    """Whether the text is exactly one JSON value of any shape. Bare `NaN` is a number. Never null."""
     # Spark's parser ignores whatever follows the first value; a marker behind it exposes that.
-    values = parse_json(F.concat(F.lit("["), text, F.lit(',"end of text"]')), "array<string>")
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(',"end of text"]')), "array<string>", _PARSER_OPTIONS)
     return F.slice(values, 2, 2).eqNullSafe(F.array(F.lit("end of text")))
 
 
 def json_array_size(text: Column) -> Column:
     """The length of a JSON array, null for anything else. Unlike the built-in, it accepts `NaN`."""
-    return F.array_size(parse_json(text, "array<string>"))
+    return F.array_size(F.from_json(text, "array<string>", _PARSER_OPTIONS))
+
+
+def parse_json(text: Column, kind: T.DataType) -> Column:
+    """The text's value as `kind`; null if it has another shape or is not valid JSON throughout.
+
+    `from_json` steps over a nested syntax error just as it steps over a mistyped field. So when it
+    reports having stepped over something, and only then, the syntax is checked by itself.
+    """
+    boxed = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    options = {**_PARSER_OPTIONS, "columnNameOfCorruptRecord": "doubtful"}
+    parsed = F.from_json(boxed, record(value=kind, doubtful=T.StringType()), options)
+    return let(parsed, lambda box: F.when(box["doubtful"].isNull() | is_json(box["doubtful"]), box["value"]))
+
+
+def parse_json_objects(text: Column, element: T.DataType) -> Column:
+    """A JSON array of objects and nulls, or a lone object as an array of one; null for anything else."""
+
+    def parse(text: Column) -> Column:
+        lone_object = let(parse_json(text, element), lambda value: F.when(value.isNotNull(), F.array(value)))
+        is_array = F.ltrim(text, F.lit(" \t\r\n")).startswith("[")
+        return F.when(is_array, parse_json(text, T.ArrayType(element))).otherwise(lone_object)
+
+    return let(text, parse)
 
 
 def wire_type(declared: T.DataType, *, strict_text: bool) -> T.DataType:
@@ -73,32 +91,3 @@ def _holds(variant: Column, declared: T.DataType) -> Column:
     if isinstance(declared, T.StringType | T.BooleanType):
         return found == declared.simpleString().upper()
     raise TypeError(f"JSON fields cannot be declared as {declared.simpleString()}")
-
-
-def undeclared_objects(payload: Column) -> Column:
-    """A payload's elements as maps for `field_types`, with no list of field names assumed.
-
-    A lone object counts as an array of one. Null if the payload is malformed.
-    """
-    # In a map of texts "1" and 1 look alike, so every string first gets an `s` in front.
-    marked = F.regexp_replace(payload, _STRING_LITERAL, '"s$1"')
-    as_array = F.when(payload.rlike(r"\A\s*\{"), F.concat(F.lit("["), marked, F.lit("]"))).otherwise(marked)
-    return parse_json(as_array, "array<map<string,string>>")
-
-
-def field_types(element: Column) -> Column:
-    """The (`field_name`, `json_type`) pairs of one of `undeclared_objects`; a repeated name counts last."""
-    names, values = F.map_keys(element), F.map_values(element)
-
-    def describe(name: Column) -> Column:
-        value = F.element_at(values, -F.array_position(F.reverse(names), name).cast("int"))
-        return F.struct(F.substr(name, F.lit(2)).alias("field_name"), _json_type(value).alias("json_type"))
-
-    return F.transform(F.array_distinct(names), describe)
-
-
-def _json_type(marked_value: Column) -> Column:
-    pairs = {**_TYPE_BY_FIRST_CHARACTER, "": "null"}.items()
-    types = F.create_map(*[F.lit(part) for pair in pairs for part in pair])
-    first_character = F.coalesce(F.substring(marked_value, 1, 1), F.lit(""))
-    return F.coalesce(F.try_element_at(types, first_character), F.lit("number"))

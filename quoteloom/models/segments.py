@@ -1,5 +1,8 @@
 """Segments of assets by size, trading activity and price range, found with k-means."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +18,8 @@ TRAITS = ("mean_cap", "turnover", "price_range")
 FEWEST_QUOTES = 5
 # K-means can settle on a poor solution, so it starts once per seed and the best result is kept.
 SEEDS = (1, 2, 3)
+# A fit ends once no centre moves by more than this many standard deviations.
+SETTLED_MOVE = 0.002
 POINTS_PER_TASK = 1_000_000
 FEWEST_TASKS = 4
 
@@ -43,7 +48,7 @@ def segment_assets(history: DataFrame, target: str, segments: int = 5) -> DataFr
     scaling = save_table(_scaling(traits), f"{target}/scaling").first()
     point = F.array(*[_standardized(name, scaling[f"{name}_mean"], scaling[f"{name}_deviation"]) for name in TRAITS])
     points = traits.withColumn("point", point)
-    centres = _fit_centres(points, scaling.assets, segments) if scaling.assets else []
+    centres = _fit_centres(points, scaling.assets, segments)
     numbered = F.posexplode(F.lit(centres).cast("array<array<double>>")).alias("cluster_no", "centre")
     save_table(history.sparkSession.range(1, numPartitions=1).select(numbered), f"{target}/centres")
     return points.withColumn("cluster_no", _nearest(centres)).drop("point")
@@ -61,11 +66,16 @@ def _standardized(trait: str, mean: float | None, deviation: float | None) -> Co
 
 
 def _fit_centres(points: DataFrame, count: int, segments: int) -> list[list[float]]:
+    different = points.select("point").distinct().take(segments + 1)
+    if len(different) <= segments:
+        return sorted(row.point for row in different)
     # Seeded sampling depends on how rows are divided, so the division is made from the data alone.
     tasks = max(FEWEST_TASKS, count // POINTS_PER_TASK)
     arranged = points.repartition(tasks, "id").sortWithinPartitions("id")
     vectors = materialize(arranged.select(array_to_vector(F.col("point")).alias("features")))
-    fits = [KMeans(k=segments, seed=seed, maxIter=100).fit(vectors) for seed in SEEDS]
+    starts = [KMeans(k=segments, seed=seed, initSteps=segments, maxIter=100, tol=SETTLED_MOVE) for seed in SEEDS]
+    with ThreadPoolExecutor(len(starts)) as pool:
+        fits = list(pool.map(inheritable_thread_target(points.sparkSession)(lambda start: start.fit(vectors)), starts))
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 

@@ -21,11 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.operators.series import IS_CUT, SLICE, Series
-from quoteloom.schemas import DOUBLE, INT, QUOTE_ORDER, record
+from quoteloom.schemas import DOUBLE, INT, QUOTE_ORDER, STRING, record
 
 # The functions below travel with the tasks, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_START = record(id=STRING, **{SLICE: INT}, anchor_price=DOUBLE)
+_RECORD = record(_START, current_price=DOUBLE, place=INT, final_anchor=DOUBLE)
+
 
 def anchor_moves(quotes: DataFrame, threshold: float) -> DataFrame:
     """The quotes that move their asset's anchor, each with the `anchor_price` it moved away from.
@@ -47,16 +50,15 @@ def anchor_moves(quotes: DataFrame, threshold: float) -> DataFrame:
 
 
 def _starting_anchors(sliced: DataFrame, threshold: float) -> DataFrame:
-    def describe(quotes: pa.Table) -> pa.Table:
-        quotes = quotes.sort_by([(name, "ascending") for name in QUOTE_ORDER])
+    def find_records(quotes: pa.Table) -> pa.Table:
+        quotes = quotes.sort_by([(name, "ascending") for name in QUOTE_ORDER]).drop_columns(list(QUOTE_ORDER))
         places, finals = zip(*final_anchors(quotes["current_price"].to_pylist(), threshold))
         records = quotes.take(list(places)).append_column("place", pa.array(places, pa.int32()))
         return records.append_column("final_anchor", pa.array(finals, pa.float64()))
 
-    rows = sliced.select("id", SLICE, "anchor_price", *QUOTE_ORDER, "current_price")
-    records = rows.groupBy("id", SLICE).applyInArrow(describe, record(rows.schema, place=INT, final_anchor=DOUBLE))
-    in_order = records.drop(*QUOTE_ORDER).repartition("id").sortWithinPartitions("id", SLICE, "place")
-    return in_order.mapInArrow(partial(_walk_records, threshold=threshold), rows.schema[:3])
+    by_slice = sliced.select(*_START.names, "current_price", *QUOTE_ORDER).groupBy("id", SLICE)
+    in_order = by_slice.applyInArrow(find_records, _RECORD).repartition("id").sortWithinPartitions("id", SLICE, "place")
+    return in_order.mapInArrow(partial(_walk_records, threshold=threshold), _START)
 
 
 def moves(price: float, anchor: float | None, threshold: float) -> bool:

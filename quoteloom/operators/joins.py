@@ -9,8 +9,9 @@ from pyspark.sql import types as T
 BROADCAST_BYTES_SETTING = "spark.quoteloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
-# A key is hot from this share of the rows, so there are at most 10,000 hot keys.
-HOT_KEY_SHARE = 1e-4
+# With the n most frequent keys set apart as hot, no other key can hold more than 1/n of the rows.
+HOT_KEYS_PER_PARTITION = 4
+MOST_HOT_KEYS = 10_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -35,14 +36,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    key_hash = F.xxhash64(*keys)
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    is_hot = key_hash.isin(hot_hashes)
+    is_hot = _has_hot_key(rows, keys)
     hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
     spread = rows.where(~is_hot).join(table.where(~is_hot).hint("merge"), keys, how)
     return hot.unionByName(spread)
 
 
+def _has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A test for the most frequent keys of `rows`. It goes by their hashes, so a null key can be hot too."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_hash = F.xxhash64(*keys)
+    by_frequency = rows.groupBy(key_hash.alias("key_hash")).count().orderBy(F.desc("count"))
+    hot = by_frequency.take(min(HOT_KEYS_PER_PARTITION * partitions, MOST_HOT_KEYS))
+    return key_hash.isin([row.key_hash for row in hot])
+
+
 def _field_bytes(field: T.StructField) -> Column:
     if isinstance(field.dataType, T.StringType | T.BinaryType):
         return F.coalesce(F.octet_length(field.name), F.lit(0)) + 8

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quoteloom.functions.json_values import parse_json, typed, wire_type
+from quoteloom.functions.json_values import parse_json, parse_json_objects, typed, wire_type
 from quoteloom.functions.payloads import has_detail_key, has_snapshot_key, message_payload
+from quoteloom.functions.planning import computed_once
 from quoteloom.schemas import BIGINT, DETAIL_DOCUMENT, MESSAGE_ORDER, QUOTE, record
 
 INTAKE = record(messages=BIGINT, rejected_messages=BIGINT, quotes=BIGINT, dropped_quotes=BIGINT)
@@ -19,7 +20,7 @@ def quote_array(payload: Column, schema: T.StructType = QUOTE) -> Column:
     A payload is well-formed if it is a JSON array of objects and nulls, or a lone object, which
     counts as an array of one.
     """
-    return parse_json(payload, T.ArrayType(wire_type(schema, strict_text=False)))
+    return parse_json_objects(payload, wire_type(schema, strict_text=False))
 
 
 def quote_columns(element: Column, schema: T.StructType = QUOTE, prefix: str = "") -> list[Column]:
@@ -38,15 +39,15 @@ def identified_count(elements: Column) -> Column:
     return F.coalesce(F.array_size(F.array_compact(elements["id"])), F.lit(0))
 
 
-def explode_quotes(rows: DataFrame, payload: Column, keep: Sequence[str], schema: T.StructType = QUOTE) -> DataFrame:
-    """One row per quote: the `keep` columns, the array position `pos` and the schema's fields."""
-    elements = rows.select(*keep, F.posexplode(quote_array(payload, schema)).alias("pos", "element"))
-    return elements.select(*keep, "pos", *quote_columns(F.col("element"), schema))
+def explode_quotes(rows: DataFrame, elements: Column, keep: Sequence[str], schema: T.StructType = QUOTE) -> DataFrame:
+    """One row per element of a `quote_array`: the `keep` columns, its position `pos` and its fields."""
+    exploded = rows.select(*keep, F.posexplode(elements).alias("pos", "element"))
+    return exploded.select(*keep, "pos", *quote_columns(F.col("element"), schema))
 
 
 def message_quotes(messages: DataFrame, schema: T.StructType = QUOTE) -> DataFrame:
     """The quotes of all messages, whatever their keys, with the columns of their arrival order."""
-    return explode_quotes(messages, message_payload(), MESSAGE_ORDER, schema)
+    return explode_quotes(messages, quote_array(message_payload(), schema), MESSAGE_ORDER, schema)
 
 
 def snapshot_quotes(messages: DataFrame, schema: T.StructType = QUOTE) -> DataFrame:
@@ -84,8 +85,7 @@ def flatten_objects(rows: DataFrame, text: Column, keep: Sequence[str], schema:
 def detail_documents(messages: DataFrame, schema: T.StructType = DETAIL_DOCUMENT) -> DataFrame:
     """Messages with a detail key whose payload is one JSON object with a string id, still nested."""
     parsed = parse_json(message_payload(), wire_type(schema, strict_text=True))
-    # Filters are not pushed through a generator, so the test on the id cannot repeat the parse.
-    documents = messages.where(has_detail_key()).select(*MESSAGE_ORDER, F.explode(F.array(parsed)).alias("wire"))
+    documents = messages.where(has_detail_key()).select(*MESSAGE_ORDER, computed_once(parsed).alias("wire"))
     fields = [typed(F.col("wire")[f.name], f.dataType, strict_text=True).alias(f.name) for f in schema]
     return with_id(documents.select(*MESSAGE_ORDER, *fields))
 

@@ -13,6 +13,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quoteloom.functions.planning import computed_once
 from quoteloom.session import materialize
 
 SLICE_ROWS_SETTING = "spark.quoteloom.sliceRows"
@@ -84,7 +85,8 @@ class Series:
             candidate = F.col(SLICE) + 2**bit
             reached = F.get("cuts", candidate - 1) <= self.position
             rows = rows.withColumn(SLICE, F.when(reached, candidate).otherwise(F.col(SLICE)))
-        return rows.withColumn(IS_CUT, F.isnotnull("cuts")).drop("cuts")
+        rows = rows.withColumn(IS_CUT, F.isnotnull("cuts")).drop("cuts")
+        return rows.withColumn(SLICE, computed_once(F.col(SLICE)))
 
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold. No two rows of a key may tie in the order unless they are alike."""

@@ -1,11 +1,14 @@
 """Run-length encoding of ordered rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteloom.operators.series import IS_CUT, SLICE, Series
+from quoteloom.session import materialize
 
 
 def stretches(rows: DataFrame, series: Series, same: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
@@ -20,35 +23,47 @@ def stretches(rows: DataFrame, series: Series, same: Sequence[str], sums: Sequen
     """
     keys, totals = series.keys, ["row_count", *sums]
     in_slice = [*keys, SLICE, IS_CUT]
-    single_rows = series.slices(rows).select(
-        *in_slice,
-        F.struct(*same).alias("values"),
-        series.position.alias("first"),
-        series.position.alias("last"),
-        F.when(F.lit(False), series.position).alias("next"),
-        F.lit(1).alias("row_count"),
-        *sums,
-    )
-    found = _join_neighbours(single_rows, in_slice, totals)
-    columns = [*keys, "values.*", "first", "last", "next", *totals]
-    if not series.is_sliced:
-        return found.select(*columns)
-    at_edge = F.when(F.col(IS_CUT), (F.col("stretch_no") == 1) | F.isnull("next")).otherwise(False)
-    stitched = _join_neighbours(found.where(at_edge), keys, totals)
-    return found.where(~at_edge).select(*columns).unionByName(stitched.select(*columns))
-
-
-def _join_neighbours(pieces: DataFrame, group: Sequence[str], totals: Sequence[str]) -> DataFrame:
-    """Merge each piece into the one before it if their values agree and that one has no known end."""
-    in_order = Window.partitionBy(*group).orderBy("first")
-    continues = F.col("values").eqNullSafe(F.lag("values").over(in_order)) & F.lag("next").over(in_order).isNull()
+    single_rows = series.slices(rows).select(*in_slice, *series.order, *same, F.lit(1).alias("row_count"), *sums)
+    no_next = F.when(F.lit(False), series.position)
+    found = _join_neighbours(single_rows, in_slice, series.order, same, totals, series.position, no_next)
+    if series.is_sliced:
+        found = materialize(found)
+        at_edge = F.col(IS_CUT) & (F.col("opens_group") | F.isnull("next"))
+        stitched = _join_neighbours(found.where(at_edge), keys, series.order, same, totals, F.col("last"), F.col("next"))
+        found = found.where(~at_edge).drop(SLICE, IS_CUT).unionByName(stitched)
+    return found.select(*keys, *same, series.position.alias("first"), "last", "next", *totals)
+
+
+def _join_neighbours(
+    pieces: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    same: Sequence[str],
+    totals: Sequence[str],
+    last: Column,
+    known_next: Column,
+) -> DataFrame:
+    """Merge each piece into the one before it if they agree and nothing is known to lie between them.
+
+    Only the pieces that start or end a stretch are kept. A start then reads the rest off its end,
+    so all steps share one sort.
+    """
+    in_order = Window.partitionBy(*group).orderBy(*order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = pieces.withColumn("starts", ~continues).withColumn("stretch_no", F.count_if("starts").over(so_far))
-    merged = numbered.groupBy(*group, "stretch_no").agg(
-        F.min_by("values", "first").alias("values"),
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        F.max("next").alias("next"),
-        *[F.sum(name).alias(name) for name in totals],
+    agrees = [F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in same]
+    opens_group = F.row_number().over(in_order) == 1
+    starts = opens_group | F.lag(known_next).over(in_order).isNotNull() | ~reduce(and_, agrees)
+    ending = F.struct(
+        last.alias("last"),
+        F.coalesce(known_next, F.lead(F.struct(*order)).over(in_order)).alias("next"),
+        *[F.sum(name).over(so_far).alias(name) for name in totals],
+    )
+    marked = pieces.withColumns({"opens_group": opens_group, "starts": starts, "ending": ending})
+    bounds = marked.withColumn("ends", F.lead("starts", default=True).over(in_order)).where("starts OR ends")
+    end = F.when(F.col("ends"), F.col("ending")).otherwise(F.lead("ending").over(in_order))
+    added_up = [(F.col("end")[name] - F.col("ending")[name] + F.col(name)).alias(name) for name in totals]
+    return (
+        bounds.withColumn("end", end)
+        .where("starts")
+        .select(*group, *order, *same, "opens_group", "end.last", "end.next", *added_up)
     )
-    return merged.withColumn("next", F.coalesce("next", F.lead("first").over(in_order)))

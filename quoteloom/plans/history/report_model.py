@@ -61,7 +61,7 @@ class ReportModel:
         days = self.calendar.read().drop("source_rows", "source_checksum")
         assets = self.assets.read().select("id", "symbol", "name", "in_current_state")
         facts = self.facts.read().drop("quoted_symbol", "quoted_name")
-        return facts.join(days, "report_day").join(assets, "id")
+        return facts.join(F.broadcast(days), "report_day").join(assets, "id")  # The calendar has one row per day.
 
 
 def _calendar(history: DataFrame) -> DataFrame:

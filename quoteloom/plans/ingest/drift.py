@@ -1,39 +1,59 @@
 """Schema drift: what the source really sends, compared with what the quote schema declares."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from quoteloom.functions.json_values import field_types, undeclared_objects
+from quoteloom.functions.json_values import parse_json_objects
 from quoteloom.functions.payloads import has_snapshot_key, message_payload
 from quoteloom.functions.times import utc_day
-from quoteloom.schemas import QUOTE_FIELDS
+from quoteloom.schemas import QUOTE_FIELDS, STRING
 from quoteloom.session import materialize
 from quoteloom.sources.datasets import read_table
 
+# Parsed into a map of texts, "1" and 1 would look alike. So every string, names included, first
+# gets an `s` in front, and then the first character of a value tells its JSON type.
+_STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+_MARKED_STRING = '"s$1"'
+_TYPE_BY_INITIAL = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+
 
 def field_profile(messages: DataFrame) -> DataFrame:
     """Per day, top-level field name and JSON type: the snapshot `objects` that have it, of `day_objects`."""
-    elements = messages.where(has_snapshot_key()).select(
-        utc_day("msg_ts").alias("msg_day"), F.explode(undeclared_objects(message_payload())).alias("element")
-    )
-    # An object without fields keeps one row, so that the same pass also counts the objects.
-    fields = elements.where(F.isnotnull("element")).select(
-        "msg_day", F.posexplode_outer(field_types(F.col("element"))).alias("field_no", "field")
-    )
-    counts = materialize(
-        fields.groupBy("msg_day", "field.field_name", "field.json_type").agg(
-            F.count("*").alias("objects"), F.count_if(F.coalesce("field_no", F.lit(0)) == 0).alias("as_first_field")
-        )
-    )
-    per_day = counts.groupBy("msg_day").agg(F.sum("as_first_field").alias("day_objects"))
+    shapes = materialize(_object_shapes(messages))
+    per_day = shapes.groupBy("msg_day").agg(F.sum("objects").alias("day_objects"))
+    last_of_its_name = -F.array_position(F.reverse("names"), F.col("name")).cast("int")
+    json_type = _json_type(F.element_at("initials", last_of_its_name))
     return (
-        counts.where(F.isnotnull("field_name"))
-        .drop("as_first_field")
+        shapes.withColumn("name", F.explode(F.array_distinct("names")))
+        .groupBy("msg_day", F.substr("name", F.lit(2)).alias("field_name"), json_type.alias("json_type"))
+        .agg(F.sum("objects").alias("objects"))
         .join(F.broadcast(per_day), "msg_day")  # One row per calendar day.
         .withColumn("declared", F.col("field_name").isin(*QUOTE_FIELDS))
     )
 
 
+def _object_shapes(messages: DataFrame) -> DataFrame:
+    """Objects counted by day and shape. Most share a few shapes, so only those are taken apart."""
+    marked = F.regexp_replace(message_payload(), _STRING_LITERAL, _MARKED_STRING)
+    elements = parse_json_objects(marked, T.MapType(STRING, STRING))
+    initials = F.transform(F.map_values("element"), lambda value: F.substring(value, 1, 1))
+    return (
+        messages.where(has_snapshot_key())
+        .select(utc_day("msg_ts").alias("msg_day"), F.explode(elements).alias("element"))
+        .where(F.isnotnull("element"))
+        .groupBy("msg_day", F.map_keys("element").alias("names"), initials.alias("initials"))
+        .agg(F.count("*").alias("objects"))
+    )
+
+
+def _json_type(initial: Column) -> Column:
+    json_type = F.when(initial.isNull(), "null")
+    for character, name in _TYPE_BY_INITIAL.items():
+        json_type = json_type.when(initial == character, name)
+    return json_type.otherwise("number")
+
+
 def profile_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and types the snapshots of each day hold, and which of them the loaders drop."""
     return field_profile(read_table(spark, data_dir, "topic_messages"))

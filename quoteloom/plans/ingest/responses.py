@@ -14,11 +14,18 @@ from quoteloom.sources.responses import land_responses, read_landed_responses
 
 def load_market_replies(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The quotes of the good market replies, and the other market replies with a `reason`."""
-    markets = responses.where(F.col("endpoint") == MARKETS_ENDPOINT)
-    replies = materialize(markets.select("response_id", "fetched_at", "status", "body").distinct())
-    quotes = explode_quotes(replies.where(request_failure().isNull()), F.col("body"), ["response_id", "fetched_at"])
-    reason = F.coalesce(request_failure(), F.when(quote_array(F.col("body")).isNull(), "malformed_body"))
-    rejected = replies.withColumn("reason", reason).where(F.isnotnull("reason"))
+    failure = request_failure()
+    judged = (
+        responses.where(F.col("endpoint") == MARKETS_ENDPOINT)
+        .select("response_id", "fetched_at", "status", "body")
+        .withColumn("elements", F.when(failure.isNull(), quote_array(F.col("body"))))
+        .withColumn("reason", F.coalesce(failure, F.when(F.isnull("elements"), "malformed_body")))
+        # Parsing comes first, so that only the bodies of rejected replies have to be shuffled.
+        .withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
+    )
+    replies = materialize(judged.dropDuplicates(["response_id"]))
+    quotes = explode_quotes(replies, F.col("elements"), ["response_id", "fetched_at"])
+    rejected = replies.where(F.isnotnull("reason")).drop("elements")
     return quotes.select("response_id", "pos", "fetched_at", *QUOTE_FIELDS), rejected
 
 

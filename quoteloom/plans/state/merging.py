@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from quoteloom.operators.joins import lookup
 from quoteloom.operators.keyed import latest_by_key, side_by_side
 from quoteloom.operators.parsing import stamp, with_id
-from quoteloom.schemas import QUOTE_FIELDS, QUOTE_ORDER, QUOTE_VALUES
+from quoteloom.schemas import MARKET_STATE, QUOTE_FIELDS, QUOTE_ORDER, QUOTE_VALUES, STRING, TIMESTAMP, record
 from quoteloom.session import work_folder
-from quoteloom.sinks.tables import save_table
+from quoteloom.sinks.tables import SnapshotTable
 from quoteloom.sources.datasets import read_table
 
+MERGED_STATE = record(MARKET_STATE, quoted_at=TIMESTAMP, outcome=STRING)
+
 
 def match_to_state(quotes: DataFrame, state: DataFrame) -> DataFrame:
     """Every quote with whether its id is `matched` in the state, and the price and time stored there."""
@@ -79,9 +81,14 @@ def match_batch_to_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_quotes_into_state(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge a bulk load into the current state in one commit, and tell what happened to each asset."""
-    merged = merge_into_state(read_table(spark, data_dir, "quote_batches"), read_table(spark, data_dir, "market_state"))
-    return save_table(merged, target or work_folder(spark, "merged-state")).drop("processed_at")
+    """Merge a bulk load into the current state in one commit, and tell what happened to each asset.
+
+    The state is the table at `target`, or `market_state` if there is none yet.
+    """
+    table = SnapshotTable(spark, target or work_folder(spark, "merged-state"), MERGED_STATE)
+    state = table.read() if table.commits() else read_table(spark, data_dir, "market_state")
+    table.replace(merge_into_state(read_table(spark, data_dir, "quote_batches"), state))
+    return table.read().drop("processed_at")
 
 
 def reconcile_state_with_history(spark: SparkSession, data_dir: str) -> DataFrame:

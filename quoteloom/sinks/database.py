@@ -102,11 +102,15 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def configured(cls, spark: SparkSession) -> "Database":
-        """The database named by `spark.quoteloom.jdbc.url`, `.user` and `.password`, or else an embedded one."""
-        url = spark.conf.get(f"{SETTING_PREFIX}url", None)
-        given = {name: spark.conf.get(SETTING_PREFIX + name, None) for name in ("user", "password")}
-        return cls(spark, url, {name: value for name, value in given.items() if value}) if url else cls.embedded(spark)
+    def configured(cls, spark: SparkSession, *, or_embedded: bool = False) -> "Database":
+        """The database that the session names in `spark.quoteloom.jdbc.url`, `.user` and `.password`."""
+        settings = {name: spark.conf.get(SETTING_PREFIX + name, None) for name in ("url", "user", "password")}
+        given = {name: value for name, value in settings.items() if value}
+        if "url" in given:
+            return cls(spark, given.pop("url"), given)
+        if or_embedded:
+            return cls.embedded(spark)
+        raise ValueError(f"set {SETTING_PREFIX}url to the database to use")
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":

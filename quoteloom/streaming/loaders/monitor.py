@@ -104,21 +104,22 @@ def monitor_running_loaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status, throughput and backlog of two loaders during a replay in which one is paused and resumed."""
     target = work_folder(spark, "monitored")
     replay = replay_topic_by_day(spark, data_dir, days_at_once=2)
-    loaders = {
-        "current_market": CurrentMarketLoader(spark, f"{target}/current_market"),
-        "distinct_history": DistinctHistoryLoader(spark, f"{target}/distinct_history"),
-    }
+    history_loader = DistinctHistoryLoader(spark, f"{target}/distinct_history")
     monitor = LoaderMonitor(spark, f"{target}/status")
-    try:
-        for name, loader in loaders.items():
-            monitor.start(name, loader, replay.stream())
-        while replay.pending:
+
+    def observe_deliveries(count: int) -> None:
+        for _ in replay.pending[:count]:
             replay.deliver()
             monitor.catch_up()
             monitor.observe(replay.read().count())
-            monitor.stop("distinct_history")
+
+    try:
+        monitor.start("current_market", CurrentMarketLoader(spark, f"{target}/current_market"), replay.stream())
+        monitor.start("distinct_history", history_loader, replay.stream())
+        observe_deliveries(1)
         monitor.stop("distinct_history")
-        monitor.start("distinct_history", loaders["distinct_history"], replay.stream())
+        observe_deliveries(len(replay.pending))
+        monitor.start("distinct_history", history_loader, replay.stream())
         monitor.catch_up()
     finally:
         monitor.stop()

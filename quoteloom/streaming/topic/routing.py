@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.json_values import is_json
 from quoteloom.functions.payloads import detail_key_asset, has_snapshot_key, message_payload
-from quoteloom.operators.parsing import identified_count, quote_array, quote_columns
+from quoteloom.functions.planning import computed_once
+from quoteloom.operators.parsing import explode_quotes, identified_count, quote_array
 from quoteloom.schemas import INT, MESSAGE, MESSAGE_ADDRESS, MESSAGE_ORDER, QUOTE, STRING, TIMESTAMP, record
 from quoteloom.session import work_folder
 from quoteloom.sinks.tables import AppendTable
@@ -39,9 +40,8 @@ class MessageRouter(MicroBatchJob):
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         route = F.col("route")
-        elements = batch.where(route == "snapshot").select("*", F.posexplode("elements").alias("pos", "element"))
         records = F.when(route != "unrouted", identified_count(F.col("elements")))
-        self.quotes.write(elements.select(*MESSAGE_ORDER, "pos", *quote_columns(F.col("element"))), batch_no)
+        self.quotes.write(explode_quotes(batch.where(route == "snapshot"), F.col("elements"), MESSAGE_ORDER), batch_no)
         self.details.write(batch.where(route == "detail").withColumn("document", message_payload()), batch_no)
         self.unrouted.write(batch.where(route == "unrouted"), batch_no)
         self.routes.write(batch.withColumn("records", records), batch_no)
@@ -49,8 +49,7 @@ class MessageRouter(MicroBatchJob):
 
 def useless_messages(messages: DataFrame) -> DataFrame:
     """The messages that yield no quote with an id, unchanged, with the first `reason` that applies."""
-    # Filters are not pushed through a generator, so the one below cannot repeat the parse.
-    ids_only = F.explode(F.array(quote_array(message_payload(), record(id=STRING))))
+    ids_only = computed_once(quote_array(message_payload(), record(id=STRING)))
     useless = messages.withColumn("elements", ids_only).where(identified_count(F.col("elements")) == 0)
     reason = (
         F.when(F.isnull("msg_value"), "null_value")
