@@ -14,7 +14,12 @@ from quoteloom.plans.history.sampling import sample_history_for_analysis
 from quoteloom.plans.history.versions import asset_name_versions, compact_unchanged_quotes
 from quoteloom.plans.ingest.details import load_asset_details
 from quoteloom.plans.ingest.drift import profile_payload_fields
-from quoteloom.plans.ingest.messages import parse_extended_quotes, parse_snapshot_quotes, unwrap_payloads
+from quoteloom.plans.ingest.messages import (
+    measure_unwrapping_damage,
+    parse_extended_quotes,
+    parse_snapshot_quotes,
+    unwrap_payloads,
+)
 from quoteloom.plans.ingest.packing import pack_poll_snapshots
 from quoteloom.plans.ingest.responses import scan_landed_responses
 from quoteloom.plans.market.baskets import category_market_summary, watched_quotes, watchlist_summary
@@ -25,7 +30,7 @@ from quoteloom.plans.market.daily import (
     top_100_entries_and_exits,
     top_100_price_index,
 )
-from quoteloom.plans.operations.api import api_health_hourly, polling_outages
+from quoteloom.plans.operations.api import api_health_hourly, polling_cadence, polling_outages
 from quoteloom.plans.operations.logs import run_status_from_logs
 from quoteloom.plans.operations.topic import consumer_group_lag, topic_partition_health
 from quoteloom.plans.prices.candles import price_trend_candles
@@ -109,6 +114,7 @@ _JOBS = (
     load_asset_details,
     profile_payload_fields,
     unwrap_payloads,
+    measure_unwrapping_damage,
     parse_snapshot_quotes,
     parse_extended_quotes,
     pack_poll_snapshots,
@@ -125,6 +131,7 @@ _JOBS = (
     top_100_price_index,
     api_health_hourly,
     polling_outages,
+    polling_cadence,
     run_status_from_logs,
     consumer_group_lag,
     topic_partition_health,

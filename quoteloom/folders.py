@@ -1,5 +1,8 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
+import re
+
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +12,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._location = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -29,8 +32,10 @@ class Folder:
         """The values in the names of the sub-folders called `<column>=<value>`."""
         if not self.exists():
             return []
-        names = [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
-        return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
+        # Printed as `{path,path}` inside the JVM, so that a long listing does not cost calls per entry.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._location))
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return re.findall(rf"/{column}=([^/,}}]*)[,}}]", listing)
 
     def move_to(self, target: "Folder") -> None:
         """Rename the folder in one step. The target must not exist yet."""
@@ -40,3 +45,6 @@ class Folder:
     def remove(self) -> None:
         """Delete the folder. Only for folders that the running job created itself."""
         self._files.delete(self._location, True)
+
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)

@@ -26,6 +26,9 @@ from quoteloom.schemas import DOUBLE, INT, QUOTE_ORDER, STRING, record
 # The functions below travel with the tasks, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# One task walks this many quotes in less time than the two extra passes take to start.
+SMALLEST_SLICE = 20_000
+
 _START = record(id=STRING, **{SLICE: INT}, anchor_price=DOUBLE)
 _RECORD = record(_START, current_price=DOUBLE, place=INT, final_anchor=DOUBLE)
 
@@ -38,7 +41,7 @@ def anchor_moves(quotes: DataFrame, threshold: float) -> DataFrame:
     """
     if threshold <= 0:
         raise ValueError("the threshold must be above 0")
-    series = Series(["id"], QUOTE_ORDER, like=quotes)
+    series = Series(["id"], QUOTE_ORDER, like=quotes, smallest_slice=SMALLEST_SLICE)
     sliced = series.slices(quotes)
     if series.is_sliced:
         starts = _starting_anchors(sliced.where(IS_CUT), threshold).toDF("id", SLICE, "start")

@@ -21,7 +21,7 @@ SLICE = "slice_no"
 IS_CUT = "is_cut"
 
 SLICES_PER_PARTITION = 16
-SMALLEST_CUT_INPUT = 20_000
+SMALLEST_MEAN_SLICE = 500
 LARGEST_MEAN_SLICE = 1_000_000
 # Bounds what is broadcast: this many cuts, and at most twice as many carried rows.
 MOST_CUTS = 2**19
@@ -37,6 +37,10 @@ class Fold:
     value: Column | str
     reach: Literal["earlier", "later", "overall"]
 
+    @property
+    def column(self) -> Column:
+        return F.col(self.value) if isinstance(self.value, str) else self.value
+
 
 def earlier(aggregate: Aggregate, value: Column | str) -> Fold:
     """Over the rows before the current one. `earlier("last", x)` is a lag that skips nulls."""
@@ -60,12 +64,14 @@ class Series:
     be processed, such as the raw table before a costly de-duplication.
     """
 
-    def __init__(self, keys: Sequence[str], order: Sequence[str], like: DataFrame):
+    def __init__(
+        self, keys: Sequence[str], order: Sequence[str], like: DataFrame, smallest_slice: int = SMALLEST_MEAN_SLICE
+    ):
         self.keys = list(keys)
         self.order = list(order)
         self.position = F.struct(*order)
         row_count = like.count()
-        wanted = _wanted_cuts(like.sparkSession, row_count)
+        wanted = min(_wanted_cuts(like.sparkSession, row_count, smallest_slice), MOST_CUTS)
         self._cut_limit = min(2 * wanted, MOST_CUTS)
         self._cuts = self._place_cuts(like, wanted / row_count) if wanted else None
 
@@ -90,8 +96,7 @@ class Series:
 
     def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold. No two rows of a key may tie in the order unless they are alike."""
-        values = {name: F.col(fold.value) if isinstance(fold.value, str) else fold.value for name, fold in folds.items()}
-        sliced = self.slices(rows).withColumns(values)
+        sliced = self.slices(rows).withColumns({name: fold.column for name, fold in folds.items()})
         result = sliced.withColumns(_windowed(folds, [*self.keys, SLICE], self.order))
         if self.is_sliced:
             result = result.join(F.broadcast(self._carried(sliced, folds)), [*self.keys, SLICE], "left")
@@ -99,6 +104,7 @@ class Series:
         return result.select(*rows.columns, *folds)
 
     def _place_cuts(self, rows: DataFrame, share: float) -> DataFrame:
+        """Each key's sorted cuts: the positions of a hash sample of the rows."""
         draw = F.xxhash64(*self.keys, *self.order) / 2.0**64 + 0.5
         drawn = rows.select(*self.keys, *self.order).where(draw < share).distinct()
         cuts = drawn.orderBy(draw).limit(self._cut_limit)
@@ -117,14 +123,12 @@ class Series:
         return F.call_function(fold.aggregate, name)
 
 
-def _wanted_cuts(spark: SparkSession, row_count: int) -> int:
+def _wanted_cuts(spark: SparkSession, row_count: int, smallest_slice: int) -> int:
     slice_rows = spark.conf.get(SLICE_ROWS_SETTING, None)
     if slice_rows:
-        return min(row_count // int(slice_rows), MOST_CUTS)
-    if row_count < SMALLEST_CUT_INPUT:
-        return 0
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(SLICES_PER_PARTITION * partitions, row_count // LARGEST_MEAN_SLICE), MOST_CUTS)
+        return row_count // int(slice_rows)
+    to_fill_partitions = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(min(to_fill_partitions, row_count // smallest_slice), row_count // LARGEST_MEAN_SLICE)
 
 
 def _frame(fold: Fold, group: Sequence[str], order: Sequence[str]) -> WindowSpec:

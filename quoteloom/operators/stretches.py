@@ -29,7 +29,8 @@ def stretches(rows: DataFrame, series: Series, same: Sequence[str], sums: Sequen
     if series.is_sliced:
         found = materialize(found)
         at_edge = F.col(IS_CUT) & (F.col("opens_group") | F.isnull("next"))
-        stitched = _join_neighbours(found.where(at_edge), keys, series.order, same, totals, F.col("last"), F.col("next"))
+        edges = found.where(at_edge)
+        stitched = _join_neighbours(edges, keys, series.order, same, totals, F.col("last"), F.col("next"))
         found = found.where(~at_edge).drop(SLICE, IS_CUT).unionByName(stitched)
     return found.select(*keys, *same, series.position.alias("first"), "last", "next", *totals)
 

@@ -1,7 +1,8 @@
 WITH marked AS (
     SELECT *, [current_price, market_cap, total_volume] IS DISTINCT FROM
-              lag([current_price, market_cap, total_volume]) OVER (PARTITION BY id ORDER BY quoted_at, quote_id) AS starts
+              lag([current_price, market_cap, total_volume]) OVER asset AS starts
     FROM (SELECT DISTINCT * FROM quote_history)
+    WINDOW asset AS (PARTITION BY id ORDER BY quoted_at, quote_id)
 ), numbered AS (
     SELECT *, count_if(starts) OVER (PARTITION BY id ORDER BY quoted_at, quote_id) AS stretch FROM marked
 )

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteloom.functions.times import day_number
+from quoteloom.operators.joins import lookup
+from quoteloom.operators.keyed import first_by_key
 from quoteloom.operators.parsing import with_id
 from quoteloom.operators.series import Series, earlier
 from quoteloom.operators.stretches import stretches
@@ -29,9 +32,9 @@ def unchanged_stretches(history: DataFrame) -> DataFrame:
 def name_versions(history: DataFrame) -> DataFrame:
     """One numbered row per period in which an id kept its symbol and name. Unnamed quotes are skipped."""
     named = with_id(history).where(F.isnotnull("symbol") & F.isnotnull("name"))
-    quotes = named.select("id", *QUOTE_ORDER, "symbol", "name")
+    quotes = materialize(_possible_renamings(named.select("id", *QUOTE_ORDER, "symbol", "name")))
     series = Series(["id"], QUOTE_ORDER, like=quotes)
-    periods = stretches(quotes.distinct(), series, same=["symbol", "name"])
+    periods = stretches(quotes, series, same=["symbol", "name"])
     versions = materialize(periods.select("id", "first.*", "symbol", "name", F.col("next.quoted_at").alias("valid_to")))
     # A name that flaps has as many versions as quotes, so the numbering is sliced too.
     return series.scan(versions, older=earlier("sum", F.lit(1))).select(
@@ -45,6 +48,18 @@ def name_versions(history: DataFrame) -> DataFrame:
     )
 
 
+def _possible_renamings(quotes: DataFrame) -> DataFrame:
+    """The quotes at which a version can start. Of a day spent under one name, that is only the first.
+
+    Renamings are rare, so this spares nearly all quotes the shuffle and the sort.
+    """
+    keys = ["id", "day"]
+    dated = quotes.withColumn("day", day_number("quoted_at"))
+    firsts = materialize(first_by_key(dated, [*keys, "symbol", "name"]))
+    mixed_days = materialize(firsts.groupBy(*keys).count().where(F.col("count") > 1))
+    return firsts.unionByName(lookup(dated, mixed_days, keys, "semi")).drop("day").distinct()
+
+
 def compact_unchanged_quotes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the history with one row per stretch of unchanged amounts."""
     compacted = unchanged_stretches(read_table(spark, data_dir, "quote_history"))

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quoteloom.functions.payloads import is_wrapped, strip_wrapper, unwrap, utf8_text
-from quoteloom.operators.parsing import snapshot_quotes, stamp, with_id
-from quoteloom.schemas import EXTENDED_QUOTE, QUOTE_FIELDS
+from quoteloom.functions.payloads import has_snapshot_key, is_wrapped, message_payload, strip_wrapper, unwrap, utf8_text
+from quoteloom.functions.planning import computed_once
+from quoteloom.functions.times import utc_day
+from quoteloom.operators.parsing import quote_array, snapshot_quotes, stamp, with_id
+from quoteloom.schemas import EXTENDED_QUOTE, QUOTE_FIELDS, STRING, record
 from quoteloom.sources.datasets import read_table
 
 
@@ -22,6 +24,38 @@ def compare_unwrappings(messages: DataFrame) -> DataFrame:
     )
 
 
+def unwrapping_damage(messages: DataFrame) -> DataFrame:
+    """Per day: the well-formed snapshots, and how much of them the lossy unwrapping drops or garbles.
+
+    With its escapes left doubled, one quotation mark in a name breaks a whole snapshot, and every
+    accented letter turns into a literal escape.
+    """
+    names_only = record(name=STRING)
+    both_ways = messages.where(has_snapshot_key()).select(
+        utc_day("msg_ts").alias("msg_day"),
+        computed_once(quote_array(message_payload(), names_only)).alias("right"),
+        quote_array(strip_wrapper(utf8_text(F.col("msg_value"))), names_only).alias("lossy"),
+    )
+    quotes, lost = F.array_size("right"), F.isnull("lossy")
+    garbled = F.array_size(F.array_remove(F.zip_with("right.name", "lossy.name", F.equal_null), True))
+    return (
+        both_ways.where(F.isnotnull("right"))
+        .groupBy("msg_day")
+        .agg(
+            F.count("*").alias("snapshots"),
+            F.sum(quotes).alias("quotes"),
+            F.count_if(lost).alias("lost_snapshots"),
+            F.sum(F.when(lost, quotes).otherwise(0)).alias("lost_quotes"),
+            F.sum(F.when(lost, 0).otherwise(garbled)).alias("garbled_names"),
+        )
+    )
+
+
+def measure_unwrapping_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many quotes a loader with the lossy unwrapping lost or garbled each day, to tell what needs reloading."""
+    return unwrapping_damage(read_table(spark, data_dir, "topic_messages"))
+
+
 def unwrap_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message unwrapped both ways, to show what the lossy way did to it."""
     return compare_unwrappings(read_table(spark, data_dir, "topic_messages"))

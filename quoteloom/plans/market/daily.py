@@ -80,7 +80,8 @@ def price_index(history: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     members = top_by_cap(eligible, size, per=["report_day"])
     moves = members.groupBy("report_day").agg(F.count("*").cast("int").alias("members"), growth.alias("growth"))
     every_day = days.select("report_day").join(moves, "report_day", "left").fillna({"members": 0, "growth": 1.0})
-    return every_day.withColumn("index_level", INDEX_BASE_LEVEL * F.product("growth").over(Window.orderBy("report_day")))
+    growth_so_far = F.product("growth").over(Window.orderBy("report_day"))
+    return every_day.withColumn("index_level", INDEX_BASE_LEVEL * growth_so_far)
 
 
 def _report_day() -> Column:

@@ -1,5 +1,6 @@
 WITH closes AS (
-    SELECT quoted_at::DATE AS report_day, dense_rank() OVER (ORDER BY report_day) AS day_no, id, current_price, market_cap
+    SELECT quoted_at::DATE AS report_day, dense_rank() OVER (ORDER BY report_day) AS day_no,
+           id, current_price, market_cap
     FROM quote_history
     WHERE isfinite(market_cap) AND market_cap > 0 AND isfinite(current_price) AND current_price > 0
     QUALIFY row_number() OVER (PARTITION BY report_day, id ORDER BY quoted_at DESC, quote_id DESC) = 1

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.functions.replies import HTTP_OK, HTTP_THROTTLED, request_failure
-from quoteloom.functions.times import utc_hour
-from quoteloom.operators.series import Series
+from quoteloom.functions.times import SECOND_MICROS, micros_between, utc_hour
+from quoteloom.operators.series import Series, earlier
 from quoteloom.operators.stretches import stretches
 from quoteloom.sources.datasets import read_table
 
+_REPLY_ORDER = ("fetched_at", "response_id")
+
 
 def hourly_health(responses: DataFrame) -> DataFrame:
     """Per hour and endpoint: distinct replies by outcome, pollers, and the least share of the rate limit left."""
@@ -32,12 +34,11 @@ def outages(responses: DataFrame) -> DataFrame:
     """Each unbroken run of failed replies of one poller, and the time of the reply that ended it."""
     replies = responses.select(
         "poller_id",
-        "fetched_at",
-        "response_id",
+        *_REPLY_ORDER,
         request_failure().isNotNull().alias("failed"),
         F.col("status").eqNullSafe(HTTP_THROTTLED).cast("long").alias("throttled"),
     )
-    series = Series(["poller_id"], ["fetched_at", "response_id"], like=replies)
+    series = Series(["poller_id"], _REPLY_ORDER, like=replies)
     runs = stretches(replies.distinct(), series, same=["failed"], sums=["throttled"])
     return runs.where("failed").select(
         "poller_id",
@@ -50,6 +51,22 @@ def outages(responses: DataFrame) -> DataFrame:
     )
 
 
+def cadence(responses: DataFrame) -> DataFrame:
+    """Per poller and hour: its successful replies, and the mean and longest wait since the success before."""
+    successes = responses.where(F.col("status") == HTTP_OK).select("poller_id", *_REPLY_ORDER)
+    series = Series(["poller_id"], _REPLY_ORDER, like=successes)
+    wait = micros_between("previous_at", "fetched_at") / SECOND_MICROS
+    return (
+        series.scan(successes.distinct(), previous_at=earlier("max", "fetched_at"))
+        .groupBy("poller_id", utc_hour("fetched_at").alias("hour_start"))
+        .agg(
+            F.count("*").alias("successes"),
+            F.avg(wait).alias("mean_wait_seconds"),
+            F.max(wait).alias("longest_wait_seconds"),
+        )
+    )
+
+
 def api_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly success, throttling and rate-limit headroom of the source API."""
     return hourly_health(read_table(spark, data_dir, "api_responses"))
@@ -58,3 +75,8 @@ def api_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def polling_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """When pollers got nothing but failures, and when they recovered."""
     return outages(read_table(spark, data_dir, "api_responses"))
+
+
+def polling_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each poller really delivered data, hour by hour, to set beside its configured interval."""
+    return cadence(read_table(spark, data_dir, "api_responses"))

@@ -16,15 +16,22 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column takes a good part of a small micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches repeat the same plans, whose generated classes outnumber the default cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
-# On a local disk, Hadoop's checksum files and its default way to rename each start a process per file.
-LOCAL_DISK_SETTINGS = {
+LOCAL_SETTINGS = {
+    # On a local disk, Hadoop's checksum files and its default way to rename each start a process per file.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+    # With one user there is nothing to isolate, and streaming queries can share generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Sized for megabytes of input: small files still spread over the cores, and tasks claim less memory.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.buffer.pageSize": "2m",
 }
 
 
@@ -36,7 +43,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for one machine and its own disk."""
     sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
-    return build_session({**sizing, **LOCAL_DISK_SETTINGS, **(settings or {})})
+    return build_session({**sizing, **LOCAL_SETTINGS, **(settings or {})})
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -44,6 +44,7 @@ class ParquetTable(ABC):
         self.folder = Folder(spark, path)
         self.schema = schema
         self.partition_by = partition_by
+        self._listed: dict[int, list[str]] = {}
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -64,6 +65,14 @@ class ParquetTable(ABC):
     def _commit_folder(self, commit_no: int) -> Folder:
         return self.folder / f"{COMMIT}={commit_no}"
 
+    def _partitions_in(self, commit_no: int) -> list[str]:
+        if commit_no not in self._listed:
+            self._listed[commit_no] = self._commit_folder(commit_no).values_of(self.partition_by)
+        return self._listed[commit_no]
+
+    def _partition_path(self, commit_no: int, value: str) -> str:
+        return f"{self.folder.path}/{COMMIT}={commit_no}/{self.partition_by}={value}"
+
     def _publish(self, rows: DataFrame, commit_no: int, partitions: Iterable[object] = ()) -> None:
         draft = self.folder / f"_draft-{uuid.uuid4().hex}"
         try:
@@ -96,8 +105,14 @@ class AppendTable(ParquetTable):
         """Add rows as the next commit."""
         self.write(rows, self.next_commit())
 
-    def read(self) -> DataFrame:
-        return self.read_with_commits().drop(COMMIT)
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """All rows, or those of the listed partitions; the files of the others are not even listed."""
+        if partitions is None:
+            return self.read_with_commits().drop(COMMIT)
+        wanted = set(map(str, partitions))
+        held = [(number, value) for number in self.commits() for value in self._partitions_in(number)]
+        paths = [self._partition_path(number, value) for number, value in held if value in wanted]
+        return self._scan(paths).drop(COMMIT)
 
     def read_with_commits(self) -> DataFrame:
         """All rows, each with the `commit_no` that added it."""
@@ -137,7 +152,6 @@ class PartitionedTable(ParquetTable):
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: str):
         super().__init__(spark, path, schema, partition_by)
-        self._listed: dict[int, list[str]] = {}
         self._written: list[int] = []
 
     def write(self, rows: DataFrame, commit_no: int, partitions: Iterable[object] = ()) -> None:
@@ -156,17 +170,11 @@ class PartitionedTable(ParquetTable):
         """All partitions, or those listed."""
         newest = self._newest_commits()
         wanted = newest.keys() if partitions is None else newest.keys() & set(map(str, partitions))
-        paths = [f"{self.folder.path}/{COMMIT}={newest[value]}/{self.partition_by}={value}" for value in sorted(wanted)]
-        return self._scan(paths).drop(COMMIT)
+        return self._scan([self._partition_path(newest[value], value) for value in sorted(wanted)]).drop(COMMIT)
 
     def _newest_commits(self, before: int | None = None) -> dict[str, int]:
         return {value: number for number in self.commits(before) for value in self._partitions_in(number)}
 
-    def _partitions_in(self, commit_no: int) -> list[str]:
-        if commit_no not in self._listed:
-            self._listed[commit_no] = self._commit_folder(commit_no).values_of(self.partition_by)
-        return self._listed[commit_no]
-
     def _remove_replaced(self, before: int) -> None:
         """Delete the partitions written by this object that commits below `before` have replaced."""
         expired = [number for number in self._written if number < before]
@@ -174,7 +182,7 @@ class PartitionedTable(ParquetTable):
         for number in expired:
             remaining = self._partitions_in(number)
             for value in [value for value in remaining if newest[value] != number]:
-                (self._commit_folder(number) / f"{self.partition_by}={value}").remove()
+                Folder(self.spark, self._partition_path(number, value)).remove()
                 remaining.remove(value)
             if not remaining:
                 self._commit_folder(number).remove()

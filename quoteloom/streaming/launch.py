@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from quoteloom.schemas import BATCHED_QUOTE, CONSUMER_OFFSET, MARKET_STATE
 from quoteloom.sinks.database import Database

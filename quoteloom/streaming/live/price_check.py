@@ -1,6 +1,6 @@
 """Checking that detail documents and snapshots agree about prices."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,8 @@ class DetailPriceCheck(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, target: str, tolerance: timedelta = timedelta(seconds=60)):
         super().__init__(spark, target)
+        if not timedelta(0) <= tolerance <= timedelta(days=1):
+            raise ValueError("the tolerance must be between zero and one day")
         self.tolerance_micros = in_micros(tolerance)
         self.prices = AppendTable(spark, f"{target}/snapshot_prices", SNAPSHOT_PRICE, "msg_day")
         self.pairs = PartitionedTable(spark, f"{target}/pairs", PRICE_PAIR, "msg_day")
@@ -41,23 +43,24 @@ class DetailPriceCheck(MicroBatchJob):
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         prices = with_id(snapshot_quotes(batch, _PRICE_ONLY_QUOTE)).where(is_positive("current_price"))
         self.prices.write(prices.withColumn("msg_day", utc_day("msg_ts")), batch_no)
-        reach = plus_micros("msg_ts", self.tolerance_micros)
-        start, end, days = batch.select(
-            F.min(F.unix_micros("msg_ts")),
-            F.max(F.unix_micros(reach)),
-            F.array_union(F.collect_set(utc_day("msg_ts")), F.collect_set(utc_day(reach))),
-        ).first()
+        start, end, days = self._affected(batch)
         if not days:
             return
         stored = self.pairs.read(days)
-        arrived = detail_documents(batch, _PRICE_ONLY_DOCUMENT)
-        arrived = arrived.withColumn("detail_price", F.col("market_data.current_price.usd"))
-        documents = conform(stored.where(_sent_in(start, end)), DETAIL_PRICE).union(conform(arrived, DETAIL_PRICE))
-        nearby_days = F.col("msg_day").isin(days) | utc_day(reach).isin(days)
-        candidates = self.prices.read().where(_sent_in(start - self.tolerance_micros, end) & nearby_days)
-        paired = self._pair(materialize(documents), candidates)
+        documents = conform(stored.where(_sent_in(start, end)), DETAIL_PRICE).union(_detail_prices(batch))
+        nearby = self.prices.read([*days, *[day - timedelta(days=1) for day in days]])
+        paired = self._pair(materialize(documents), nearby.where(_sent_in(start - self.tolerance_micros, end)))
         self.pairs.write(stored.where(~_sent_in(start, end)).unionByName(paired), batch_no)
 
+    def read(self) -> DataFrame:
+        return self.pairs.read().drop("msg_day")
+
+    def _affected(self, batch: DataFrame) -> tuple[int, int, list[date]]:
+        """The first and last microsecond, and the days, in which a batch can add or change a pair."""
+        reach = plus_micros("msg_ts", self.tolerance_micros)
+        days = F.array_union(F.collect_set(utc_day("msg_ts")), F.collect_set(utc_day(reach)))
+        return batch.select(F.min(F.unix_micros("msg_ts")), F.max(F.unix_micros(reach)), days).first()
+
     def _pair(self, documents: DataFrame, prices: DataFrame) -> DataFrame:
         matched = with_last_event(documents, prices, ["id"], [*MESSAGE_ORDER, "pos"], self.tolerance_micros)
         return matched.select(
@@ -68,14 +71,14 @@ class DetailPriceCheck(MicroBatchJob):
             utc_day("msg_ts").alias("msg_day"),
         )
 
-    def read(self) -> DataFrame:
-        return self.pairs.read().drop("msg_day")
+
+def _detail_prices(messages: DataFrame) -> DataFrame:
+    documents = detail_documents(messages, _PRICE_ONLY_DOCUMENT)
+    return conform(documents.withColumn("detail_price", F.col("market_data.current_price.usd")), DETAIL_PRICE)
 
 
 def _sent_in(start_micros: int, end_micros: int) -> Column:
-    """Whether `msg_ts` lies in the span. The test on `msg_day` lets Spark skip whole partitions."""
-    start, end = F.timestamp_micros(F.lit(start_micros)), F.timestamp_micros(F.lit(end_micros))
-    return F.col("msg_ts").between(start, end) & F.col("msg_day").between(utc_day(start), utc_day(end))
+    return F.col("msg_ts").between(F.timestamp_micros(F.lit(start_micros)), F.timestamp_micros(F.lit(end_micros)))
 
 
 def stream_detail_price_check(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

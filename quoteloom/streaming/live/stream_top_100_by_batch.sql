@@ -1,6 +1,7 @@
 WITH boards AS (
     SELECT *,
-           (row_number() OVER (PARTITION BY step ORDER BY if(isnan(market_cap), NULL, -market_cap), id))::INT AS cap_rank
+           (row_number() OVER (PARTITION BY step ORDER BY if(isnan(market_cap), NULL, -market_cap), id))::INT
+               AS cap_rank
     FROM {{state_after_each_batch}}
     QUALIFY cap_rank <= 100
 )

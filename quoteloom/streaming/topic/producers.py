@@ -44,7 +44,7 @@ class ReplyProducer(MicroBatchJob):
         return chosen.select(*LEDGER.names, "msg_key", "body")
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        handled = self.ledger.read().where(F.col("fetch_day").isin(distinct_values(batch, "fetch_day")))
+        handled = self.ledger.read(distinct_values(batch, "fetch_day"))
         new = batch.distinct().join(handled, "response_id", "anti")
         skip_reason = F.coalesce("skip_reason", F.when(~is_json(F.col("body")), "not_json"))
         judged = materialize(new.withColumn("skip_reason", skip_reason))

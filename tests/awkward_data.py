@@ -195,7 +195,8 @@ def _messages(random: Random) -> list[dict]:
         if offset > 2**32 or partition == 5:
             time = max(time, LIVE_START + timedelta(days=1))
         message = {"partition_id": partition, "msg_ts": time, "topic": "etl_topic", "msg_key": key, "msg_value": value}
-        messages.append((random.choice(messages) if messages and random.random() < 0.03 else message) | {"msg_offset": offset})
+        is_resend = messages and random.random() < 0.03
+        messages.append((random.choice(messages) if is_resend else message) | {"msg_offset": offset})
     return messages
 
 

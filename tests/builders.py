@@ -49,7 +49,8 @@ def message(value: object, time: datetime = START, key: str | None = "market_dat
     """A message with the given bytes or text, or with any other value as JSON."""
     text = value if isinstance(value, str | bytes | None) else json.dumps(value)
     data = text.encode() if isinstance(text, str) else text
-    return {"partition_id": 0, "msg_ts": time, "topic": "t", "msg_key": key and key.encode(), "msg_value": data, **fields}
+    envelope = {"partition_id": 0, "msg_ts": time, "topic": "t", "msg_key": key and key.encode()}
+    return {**envelope, "msg_value": data, **fields}
 
 
 def snapshot(time: datetime = START, **prices: float) -> dict:

@@ -72,7 +72,8 @@ def test_a_single_page_is_that_part_of_the_whole_ranking(spark, awkward_dir, mon
 
 
 def test_time_range_factor_and_age_are_parameters(spark):
-    quotes = history(spark, [quote("a", price, at(hours=hour)) for hour, price in enumerate([0.5, 0.1, 0.1, 0.1, 0.13])])
+    hourly = [0.5, 0.1, 0.1, 0.1, 0.13]
+    quotes = history(spark, [quote("a", price, at(hours=hour)) for hour, price in enumerate(hourly)])
     assert_same_rows(price_statistics(quotes, at(hours=1), at(hours=4)), [("a", 3, 3, 0.1, 0.0, 0.1, 0.1, 0.1)])
     assert prices(spikes(quotes, factor=1.2)) == [("a", 0.13), ("a", 0.5)]
     aged = freshness(quotes, as_of=at(hours=4, seconds=120.9))
@@ -92,8 +93,9 @@ def test_assets_that_move_alike_are_grouped_and_a_constant_one_is_not(spark):
 
 def test_the_sample_has_the_right_sizes_and_weights_however_the_input_is_divided(spark, awkward_dir):
     sample = sample_history_for_analysis(spark, awkward_dir)
-    groups = duck(awkward_dir).sql("SELECT id, quoted_at::DATE, count(DISTINCT quote_id) FROM quote_history GROUP BY ALL")
-    expected = [(id_, day, draw + 1, n, n / min(n, 5)) for id_, day, n in groups.fetchall() for draw in range(min(n, 5))]
+    sizes = "SELECT id, quoted_at::DATE, count(DISTINCT quote_id) FROM quote_history GROUP BY ALL"
+    groups = duck(awkward_dir).sql(sizes).fetchall()
+    expected = [(asset, day, draw + 1, n, n / min(n, 5)) for asset, day, n in groups for draw in range(min(n, 5))]
     assert_same_rows(sample.select("id", "quote_day", "draw_no", "group_rows", "weight"), expected)
     rearranged = read_table(spark, awkward_dir, "quote_history").distinct().repartition(5)
     assert_same_rows(stratified_sample(rearranged, size=5, seed=0), tuples(sample))
@@ -109,9 +111,10 @@ def test_every_quote_of_a_group_has_the_same_chance(spark):
 
 def test_daily_facts_agree_with_daily_candles(spark, awkward_dir):
     columns = ["id", "open_price", "low_price", "high_price", "close_price"]
-    candles = f"SELECT bucket_start::DATE, {', '.join(columns)} FROM ({statement('price_trend_candles')}) WHERE grain = 'day'"
+    candles = duck(awkward_dir).sql(statement("price_trend_candles")).filter("grain = 'day'")
+    expected = candles.project(f"bucket_start::DATE, {', '.join(columns)}").fetchall()
     facts = export_report_model(spark, awkward_dir).dropna(subset="close_price")
-    assert_same_rows(facts.select("report_day", *columns), duck(awkward_dir).sql(candles).fetchall())
+    assert_same_rows(facts.select("report_day", *columns), expected)
 
 
 def test_the_report_model_rebuilds_only_changed_days(spark, target):

@@ -58,7 +58,8 @@ def test_distinct_counts_are_close(spark, data_dir):
                   count(DISTINCT (id, symbol, name, current_price, market_cap, total_volume))
            FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM quote_history) GROUP BY ALL ORDER BY ALL"""
     )
-    for estimated, counted in zip(sorted(tuples(approx_distinct_assets(spark, data_dir))), exact.fetchall(), strict=True):
+    estimates = sorted(tuples(approx_distinct_assets(spark, data_dir)))
+    for estimated, counted in zip(estimates, exact.fetchall(), strict=True):
         assert estimated[:3] == counted[:3]
         assert estimated[3:] == pytest.approx(counted[3:], rel=0.05, abs=2)
 

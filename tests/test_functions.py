@@ -21,7 +21,8 @@ def applied(spark, kind, values, column) -> list:
 
 def test_dollar_amounts(spark):
     shown = {82184.0: "$82,184", 1787.75: "$1,787.75", 2034.5: "$2,034.5", 0.001: "$0", 0.125: "$0.12", 2.675: "$2.67"}
-    shown |= {999.999: "$1,000", -0.0: "$0", 1e21: "$1" + ",000" * 7, -1.0: None, math.nan: None, math.inf: None, None: None}
+    shown |= {999.999: "$1,000", -0.0: "$0", 1e21: "$1" + ",000" * 7}
+    shown |= dict.fromkeys([-1.0, math.nan, math.inf, None])
     assert applied(spark, DOUBLE, shown, dollars("value", 2)) == list(shown.values())
     assert applied(spark, DOUBLE, [0.5, 1.5, 2.5, 1001.5], dollars("value", 0)) == ["$0", "$2", "$2", "$1,002"]
 

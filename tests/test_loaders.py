@@ -79,8 +79,8 @@ def test_a_failed_write_stops_the_job_keeps_the_table_and_is_logged(spark, targe
 def test_each_batch_has_one_processing_time(spark, target):
     writer = AppendWriter(spark, target)
     writer.play(quote_replay(spark, [quote("a", 1.0)] * 20, [quote("b", 2.0)] * 20))
-    stored = writer.table.read()
-    assert stored.select("processed_at").distinct().count() == stored.select("batch_no", "processed_at").distinct().count() == 2
+    first, second = sorted(writer.table.read().select("batch_no", "processed_at").distinct().collect())
+    assert first.processed_at < second.processed_at
 
 
 def test_audit_records_the_error_and_never_counts_a_batch_twice(spark, target):
@@ -93,7 +93,8 @@ def test_audit_records_the_error_and_never_counts_a_batch_twice(spark, target):
     loader.table = FailsOnce(loader.table, commit_no=1, after_writing=True)
     play_through_failure(loader, poll_replay(spark))
     audit = loader.audit.read().select("batch_no", "attempt", "rows_written", "error")
-    assert_same_rows(audit, [(0, 1, 2, None), (1, 1, 0, "planned failure of commit 1"), (1, 2, 2, None), (2, 1, 1, None)])
+    failure = (1, 1, 0, "planned failure of commit 1")
+    assert_same_rows(audit, [(0, 1, 2, None), failure, (1, 2, 2, None), (2, 1, 1, None)])
     assert loader.table.read().count() == 5
 
 

@@ -23,7 +23,8 @@ def cases(sample_dir) -> pd.DataFrame:
     query = f"""
         WITH days AS ({statement("daily_returns")})
         SELECT today.id, today.report_day AS target_day, today.log_return AS outcome,
-               sign(yesterday.log_return) AS direction, today.report_day > (SELECT max(report_day) FROM days) - 7 AS is_test
+               sign(yesterday.log_return) AS direction,
+               today.report_day > (SELECT max(report_day) FROM days) - 7 AS is_test
         FROM days today JOIN days yesterday ON yesterday.id = today.id AND yesterday.report_day = today.report_day - 1
         WHERE yesterday.log_return IS NOT NULL"""
     return duck(sample_dir).sql(query).to_arrow_table().to_pandas()
@@ -70,7 +71,9 @@ def random_walks(assets: int, days: int) -> list[dict]:
     return quotes
 
 
-@pytest.mark.parametrize(("job", "column"), [(forecast_closes, "predicted_close"), (predict_directions, "up_probability")])
+@pytest.mark.parametrize(
+    ("job", "column"), [(forecast_closes, "predicted_close"), (predict_directions, "up_probability")]
+)
 def test_prices_of_the_test_week_do_not_affect_its_first_predictions(spark, target, job, column):
     quotes, first_test = history(spark, random_walks(assets=10, days=20)), at(days=13)
     price = F.col("current_price")
@@ -104,7 +107,8 @@ def test_segments_are_tight_and_repeatable(spark, strained, sample_dir, target):
     traits = duck(sample_dir).sql(
         """SELECT id, avg(market_cap), avg(total_volume / market_cap), max(current_price) / min(current_price)
            FROM (SELECT DISTINCT * FROM quote_history)
-           WHERE isfinite(current_price + market_cap + total_volume) AND least(current_price, market_cap, total_volume) > 0
+           WHERE isfinite(current_price + market_cap + total_volume)
+             AND least(current_price, market_cap, total_volume) > 0
            GROUP BY id HAVING count(*) >= 5"""
     )
     assert_same_rows(segments.drop("cluster_no"), traits.fetchall())
@@ -123,7 +127,8 @@ def test_segments_are_tight_and_repeatable(spark, strained, sample_dir, target):
 @pytest.mark.parametrize(("caps", "segments"), [([1, 1, 1, 1.001, 1.002, 1.003, 1e9], 5), ([3, 3], 1)])
 def test_there_are_as_many_segments_as_distinct_assets_allow(spark, target, caps, segments):
     quotes = [quote(f"coin-{n}", 1.0, market_cap=float(cap), total_volume=cap / 8) for n, cap in enumerate(caps)]
-    assert {row.cluster_no for row in segment_assets(history(spark, quotes * 5), target).collect()} == set(range(segments))
+    assets = segment_assets(history(spark, quotes * 5), target).collect()
+    assert {row.cluster_no for row in assets} == set(range(segments))
 
 
 def test_a_small_price_move_without_the_cap_outscores_a_large_joint_one(spark, target):

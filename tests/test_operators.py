@@ -90,7 +90,8 @@ def test_stretches_continue_across_slices(session, values):
             steps = [point["step"] for point in run]
             next_step = following and following[0]["step"]
             expected.append((key, run[0]["value"], steps[0], steps[-1], next_step, len(run), sum(steps)))
-    assert_same_rows(found.select("key", "value", "first.step", "last.step", "next.step", "row_count", "weight"), expected)
+    flat = found.select("key", "value", "first.step", "last.step", "next.step", "row_count", "weight")
+    assert_same_rows(flat, expected)
 
 
 def test_medians_are_exact(session):
@@ -105,7 +106,8 @@ def test_medians_are_exact(session):
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_lookup_equals_a_plain_join(session, how):
     rows = frame(session, POINT, skewed_points([1.0]))
-    table = frame(session, record(key=STRING, label=STRING), [{"key": k, "label": k * 2} for k in ["hot", "", *"acegikz"]])
+    labels = [{"key": key, "label": key * 2} for key in ["hot", "", *"acegikz"]]
+    table = frame(session, record(key=STRING, label=STRING), labels)
     assert_same_rows(lookup(rows, table, ["key"], how), tuples(rows.join(table, "key", how)))
 
 
@@ -168,6 +170,7 @@ def test_smoothing_continues_across_arrow_batches(session):
 
 
 def test_one_row_per_key_is_taken_whole(spark):
-    rows = history(spark, [quote("a", 2.0, at(hours=1)), quote("a", None, at(hours=1)), quote("a", 1.0), quote("A", 9.0)])
+    tied = [quote("a", 2.0, at(hours=1)), quote("a", None, at(hours=1))]
+    rows = history(spark, [*tied, quote("a", 1.0), quote("A", 9.0)])
     assert prices(latest_by_key(rows)) == [("A", 9.0), ("a", None)]
     assert prices(first_by_key(rows)) == prices(first_by_key(first_by_key(rows))) == [("A", 9.0), ("a", 1.0)]

@@ -45,7 +45,9 @@ QUOTES_BY_PAYLOAD = {
 def test_each_kind_of_payload_gives_its_quotes(spark):
     quotes = message_quotes(topic(spark, [message(payload) for payload in QUOTES_BY_PAYLOAD]))
     expected = [
-        (offset, pos, *fields) for offset, rows in enumerate(QUOTES_BY_PAYLOAD.values()) for pos, fields in enumerate(rows)
+        (offset, pos, *fields)
+        for offset, rows in enumerate(QUOTES_BY_PAYLOAD.values())
+        for pos, fields in enumerate(rows)
     ]
     assert_same_rows(quotes.select("msg_offset", "pos", "id", "name", "current_price"), expected)
 
@@ -81,7 +83,7 @@ def test_lossy_stripping_removes_each_end_on_its_own(spark):
 def test_packed_snapshots_parse_back_to_their_quotes(spark, rows):
     stored = history(spark, [quote(asset, price, name=name) for asset, name, price in rows])
     parsed = message_quotes(snapshot_messages(stored.union(stored))).orderBy("pos")
-    expected = [(asset, name, price if price is not None and math.isfinite(price) else None) for asset, name, price in rows]
+    expected = [(asset, name, price if math.isfinite(price or 0) else None) for asset, name, price in rows]
     assert tuples(parsed.select("id", "name", "current_price")) == expected
 
 
@@ -107,7 +109,8 @@ def test_damage_anywhere_in_a_snapshot_costs_the_whole_message(spark, schema):
 
 
 def test_damage_anywhere_in_an_object_costs_all_its_fields(spark):
-    texts = damaged('{"id":"a","categories":["x"],"market_data":{"current_price":{"usd":1.5},"market_cap":{}},"name":"n"}')
+    whole = '{"id":"a","categories":["x"],"market_data":{"current_price":{"usd":1.5},"market_cap":{}},"name":"n"}'
+    texts = damaged(whole)
     messages = topic(spark, [message(text, key="a_data") for text in texts])
     expected = {text for text in texts if isinstance(value := parsed_or_none(text), dict) and "id" in value}
     assert {texts[row.msg_offset] for row in detail_documents(messages).collect()} == expected
@@ -117,7 +120,8 @@ def test_damage_anywhere_in_an_object_costs_all_its_fields(spark):
 def test_detail_fields_of_another_type_are_null(spark):
     document = {"id": "a", "symbol": 7, "genesis_date": "2019-03-31", "categories": ["x", 7], "market_data": []}
     messages = topic(spark, [message(value, key="a_data") for value in (document, [document], {"id": 7})])
-    found = detail_documents(messages).select("id", "symbol", "genesis_date", "categories", "market_data.market_cap.usd")
+    documents = detail_documents(messages)
+    found = documents.select("id", "symbol", "genesis_date", "categories", "market_data.market_cap.usd")
     assert tuples(found) == [("a", None, date(2019, 3, 31), ["x", None], None)]
 
 

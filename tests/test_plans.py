@@ -53,7 +53,8 @@ def test_filters_and_column_choices_reach_the_scan(verbose, awkward_dir, job, pu
 
 
 @pytest.mark.parametrize(
-    "job", ["quote_price_changes", "rolling_24h_range", "asset_price_statistics", "market_cap_pages", "consumer_group_lag"]
+    "job",
+    ["quote_price_changes", "rolling_24h_range", "asset_price_statistics", "market_cap_pages", "consumer_group_lag"],
 )
 def test_windows_over_raw_rows_are_sliced(verbose, awkward_dir, job):
     plan = plan_of(JOBS[job](verbose, awkward_dir))

@@ -85,7 +85,8 @@ def test_the_archive_keeps_every_byte(spark, target):
 
 
 def test_each_route_has_its_own_output(spark, target):
-    replay = topic_replay(spark, [snapshot(a=1), message("""b'{"id": "a"}'""", key="a_data")], [message(b"\xff", key="x")])
+    detail = message("""b'{"id": "a"}'""", key="a_data")
+    replay = topic_replay(spark, [snapshot(a=1), detail], [message(b"\xff", key="x")])
     router = restart_for_each_batch(MessageRouter, spark, target, replay)
     assert prices(router.quotes.read()) == [("a", 1.0)]
     assert tuples(router.details.read().select("key_asset", "document")) == [("a", '{"id": "a"}')]
