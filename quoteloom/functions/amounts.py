@@ -1,6 +1,8 @@
 """Tests on prices, market caps and volumes, any of which may be null, NaN or infinite."""
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +21,11 @@ def is_positive(amount: str) -> Column:
     return (F.col(amount) > 0.0) & (F.col(amount) < math.inf)
 
 
+def are_positive(*amounts: str) -> Column:
+    """All finite and above zero."""
+    return reduce(and_, map(is_positive, amounts))
+
+
 def nan_as_null(amount: str) -> Column:
     """The amount, with NaN treated as missing."""
     return F.when(~F.isnan(amount), F.col(amount))

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.functions.amounts import is_positive
+from quoteloom.functions.amounts import are_positive
 from quoteloom.functions.times import utc_day
 from quoteloom.operators.closes import day_before
 from quoteloom.operators.keyed import latest_by_key
@@ -61,7 +61,7 @@ class UsualDay:
 
 def daily_changes(history: DataFrame) -> DataFrame:
     """The log change of each amount between an asset's last complete quotes of two successive days."""
-    complete = history.where(is_positive("current_price") & is_positive("market_cap") & is_positive("total_volume"))
+    complete = history.where(are_positive(*AMOUNTS))
     quotes = complete.select("id", utc_day("quoted_at").alias("report_day"), *QUOTE_ORDER, *AMOUNTS)
     changes = [F.log(F.col(amount) / day_before(amount)).alias(name) for name, amount in CHANGES.items()]
     return latest_by_key(quotes, ["id", "report_day"]).select("id", "report_day", *changes).dropna()

@@ -1,14 +1,10 @@
 """Segments of assets by size, trading activity and price range, found with k-means."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.functions.amounts import is_positive
+from quoteloom.functions.amounts import are_positive
+from quoteloom.models.kmeans import fit_centres, nearest_centre
 from quoteloom.schemas import AMOUNTS
 from quoteloom.session import materialize, work_folder
 from quoteloom.sinks.tables import save_table
@@ -16,17 +12,11 @@ from quoteloom.sources.datasets import read_table
 
 TRAITS = ("mean_cap", "turnover", "price_range")
 FEWEST_QUOTES = 5
-# K-means can settle on a poor solution, so it starts once per seed and the best result is kept.
-SEEDS = (1, 2, 3)
-# A fit ends once no centre moves by more than this many standard deviations.
-SETTLED_MOVE = 0.002
-POINTS_PER_TASK = 1_000_000
-FEWEST_TASKS = 4
 
 
 def asset_traits(history: DataFrame) -> DataFrame:
     """Per asset with enough complete quotes: mean cap, mean volume over cap, and highest over lowest price."""
-    complete = history.where(is_positive("current_price") & is_positive("market_cap") & is_positive("total_volume"))
+    complete = history.where(are_positive(*AMOUNTS))
     return (
         complete.select("quote_id", "id", *AMOUNTS)
         .distinct()
@@ -48,10 +38,10 @@ def segment_assets(history: DataFrame, target: str, segments: int = 5) -> DataFr
     scaling = save_table(_scaling(traits), f"{target}/scaling").first()
     point = F.array(*[_standardized(name, scaling[f"{name}_mean"], scaling[f"{name}_deviation"]) for name in TRAITS])
     points = traits.withColumn("point", point)
-    centres = _fit_centres(points, scaling.assets, segments)
+    centres = fit_centres(points, segments)
     numbered = F.posexplode(F.lit(centres).cast("array<array<double>>")).alias("cluster_no", "centre")
     save_table(history.sparkSession.range(1, numPartitions=1).select(numbered), f"{target}/centres")
-    return points.withColumn("cluster_no", _nearest(centres)).drop("point")
+    return points.withColumn("cluster_no", nearest_centre(centres)).drop("point")
 
 
 def _scaling(traits: DataFrame) -> DataFrame:
@@ -65,29 +55,6 @@ def _standardized(trait: str, mean: float | None, deviation: float | None) -> Co
     return (F.log(trait) - mean) / deviation if deviation and deviation > 1e-12 else F.lit(0.0)
 
 
-def _fit_centres(points: DataFrame, count: int, segments: int) -> list[list[float]]:
-    different = points.select("point").distinct().take(segments + 1)
-    if len(different) <= segments:
-        return sorted(row.point for row in different)
-    # Seeded sampling depends on how rows are divided, so the division is made from the data alone.
-    tasks = max(FEWEST_TASKS, count // POINTS_PER_TASK)
-    arranged = points.repartition(tasks, "id").sortWithinPartitions("id")
-    vectors = materialize(arranged.select(array_to_vector(F.col("point")).alias("features")))
-    starts = [KMeans(k=segments, seed=seed, initSteps=segments, maxIter=100, tol=SETTLED_MOVE) for seed in SEEDS]
-    with ThreadPoolExecutor(len(starts)) as pool:
-        fits = list(pool.map(inheritable_thread_target(points.sparkSession)(lambda start: start.fit(vectors)), starts))
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return sorted(centre.tolist() for centre in best.clusterCenters())
-
-
-def _nearest(centres: list[list[float]]) -> Column:
-    def distance(centre: list[float]) -> Column:
-        return sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre))
-
-    distances = F.array(*map(distance, centres)).cast("array<double>")
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
 def cluster_assets_by_behaviour(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Five segments of assets, numbered from the smallest by market cap to the largest."""
     return segment_assets(read_table(spark, data_dir, "quote_history"), target or work_folder(spark, "segments"))

@@ -29,7 +29,7 @@ def snapshot_messages(history: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFra
 
 
 def pack_poll_snapshots(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Republish the history as one message per poll, and list what the topic then holds."""
+    """Republish the history as one message per poll, once per target, and list what the topic then holds."""
     topic = FolderTopic(spark, target or work_folder(spark, "republished"))
     messages = snapshot_messages(read_table(spark, data_dir, "quote_history"), topic.name)
     topic.publish(messages, producer="history", batch_no=0)

@@ -4,10 +4,10 @@ Report days are the UTC days that have usable quotes. Tables of report days hold
 calendar day at most, which bounds both their broadcast and the windows that run along them.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quoteloom.functions.amounts import is_finite, is_positive
+from quoteloom.functions.amounts import are_positive, is_finite, is_positive
 from quoteloom.functions.times import utc_day
 from quoteloom.operators.closes import asset_days
 from quoteloom.operators.keyed import latest_by_key
@@ -21,14 +21,12 @@ INDEX_BASE_LEVEL = 100
 
 def standing_boards(history: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     """The largest assets at the end of each report day, each standing with its last quote however old."""
-    quotes = history.where(is_finite("market_cap"))
-    days = _report_days(quotes.select(_report_day()))
-    last_day = days.select(F.max("report_day")).scalar()
-    closes = _last_quote_of_day(quotes, "name", "current_price", "market_cap")
+    closes = _last_quote_of_day(history.where(is_finite("market_cap")), "name", "current_price", "market_cap")
     standing = closes.withColumn("replaced_on", F.lead("report_day").over(asset_days()))
     # Rows that stand for the same days compete on all of them, so only their top can ever place.
     # What gets repeated for each day therefore does not grow with the number of assets.
-    contenders = top_by_cap(standing, size, per=["report_day", "replaced_on"])
+    contenders = materialize(top_by_cap(standing, size, per=["report_day", "replaced_on"]))
+    days, last_day = _report_days(contenders), contenders.select(F.max("report_day")).scalar()
     covering = contenders.withColumn("until", F.coalesce(F.date_sub("replaced_on", 1), last_day))
     per_day = covering.withColumn("report_day", F.explode(F.sequence("report_day", "until")))
     boards = top_by_cap(per_day.join(F.broadcast(days), "report_day", "semi"), size, per=["report_day"])
@@ -66,8 +64,7 @@ def market_totals(history: DataFrame) -> DataFrame:
 
 def price_index(history: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     """A chained price index of the largest assets, weighted by their caps on the report day before."""
-    quotes = history.where(is_positive("current_price") & is_positive("market_cap"))
-    days = _report_days(quotes.select(_report_day()))
+    quotes = history.where(are_positive("current_price", "market_cap"))
     steps = _last_quote_of_day(quotes, "current_price", "market_cap").select(
         "id",
         "report_day",
@@ -75,19 +72,17 @@ def price_index(history: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
         F.lag("market_cap").over(asset_days()).alias("market_cap"),
         (F.col("current_price") / F.lag("current_price").over(asset_days())).alias("price_ratio"),
     )
-    eligible = steps.join(F.broadcast(days), ["report_day", "previous_day"], "semi")
+    # Each asset's step starts at its own last close. Members are the top of those that start on the right day.
+    contenders = materialize(top_by_cap(steps, size, per=["report_day", "previous_day"]))
+    days = _report_days(contenders)
+    members = contenders.join(F.broadcast(days), ["report_day", "previous_day"], "semi")
     growth = F.sum(F.col("price_ratio") * F.col("market_cap")) / F.sum("market_cap")
-    members = top_by_cap(eligible, size, per=["report_day"])
     moves = members.groupBy("report_day").agg(F.count("*").cast("int").alias("members"), growth.alias("growth"))
     every_day = days.select("report_day").join(moves, "report_day", "left").fillna({"members": 0, "growth": 1.0})
     growth_so_far = F.product("growth").over(Window.orderBy("report_day"))
     return every_day.withColumn("index_level", INDEX_BASE_LEVEL * growth_so_far)
 
 
-def _report_day() -> Column:
-    return utc_day("quoted_at").alias("report_day")
-
-
 def _report_days(rows: DataFrame) -> DataFrame:
     """The distinct report days, each with the `previous_day` among them."""
     days = rows.select("report_day").distinct()
@@ -95,7 +90,8 @@ def _report_days(rows: DataFrame) -> DataFrame:
 
 
 def _last_quote_of_day(quotes: DataFrame, *columns: str) -> DataFrame:
-    return latest_by_key(quotes.select("id", _report_day(), *QUOTE_ORDER, *columns), ["id", "report_day"])
+    dated = quotes.select("id", utc_day("quoted_at").alias("report_day"), *QUOTE_ORDER, *columns)
+    return latest_by_key(dated, ["id", "report_day"])
 
 
 def daily_top_100(spark: SparkSession, data_dir: str) -> DataFrame:

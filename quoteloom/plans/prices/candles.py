@@ -16,7 +16,9 @@ def trend_candles(history: DataFrame) -> DataFrame:
     starts = {"hour": F.col("hour_start"), "day": day_start(day), "week": day_start(week_start(day))}
     buckets = [F.struct(F.lit(grain).alias("grain"), start.alias("bucket_start")) for grain, start in starts.items()]
     keys = ["id", "grain", "bucket_start"]
-    return chart_candles(merge_candles(hours.select("*", F.inline(F.array(*buckets))), keys), keys)
+    # Shuffling an asset's hours before they are tripled moves each of them once.
+    in_every_grain = hours.repartition("id").select("*", F.inline(F.array(*buckets)))
+    return chart_candles(merge_candles(in_every_grain, keys), keys)
 
 
 def price_trend_candles(spark: SparkSession, data_dir: str) -> DataFrame:

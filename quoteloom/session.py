@@ -46,6 +46,11 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return build_session({**sizing, **LOCAL_SETTINGS, **(settings or {})})
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks inside its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -55,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="quoteloom-"))
     return context.getCheckpointDir()

@@ -252,8 +252,8 @@ def clustered(rows: DataFrame, partition: str) -> DataFrame:
     return rows.hint("rebalance", partition)
 
 
-def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Make `rows` the new content of the `SnapshotTable` at `path`, and read them back."""
-    table = SnapshotTable(rows.sparkSession, path, rows.schema, partition_by)
+    table = SnapshotTable(rows.sparkSession, path, rows.schema)
     table.replace(rows)
     return table.read()

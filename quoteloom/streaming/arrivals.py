@@ -1,12 +1,21 @@
 """De-duplication over the whole life of a stream."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.operators.parsing import stamp
-from quoteloom.streaming.job import STATE_ON_DISK, MicroBatchJob
+from quoteloom.session import is_single_machine
+from quoteloom.streaming.job import MicroBatchJob
+
+# The state grows with the input, and the default store would hold all of it on the JVM heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str] | None = None, order: Sequence[str] = ()) -> DataFrame:
@@ -28,4 +37,9 @@ class DeduplicatingJob(MicroBatchJob):
     """A job whose `transform` uses `first_arrivals`."""
 
     output_mode = "update"
-    settings = STATE_ON_DISK
+
+    def settings(self) -> Mapping[str, str]:
+        if not is_single_machine(self.spark):
+            return STATE_ON_DISK
+        # Each partition has a store of its own, and Spark's default of 200 would only slow one machine down.
+        return {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}

@@ -1,5 +1,6 @@
 """What all streaming jobs share: a checkpoint, three ways to run, and a log of every micro-batch."""
 
+import hashlib
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
@@ -13,14 +14,6 @@ from quoteloom.sources.replay import Replay
 
 log = logging.getLogger(__name__)
 
-# For state that grows with the input. The default store would hold all of it on the JVM heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class StreamJob(ABC):
     """A restartable job whose checkpoint and tables live together under the folder `target`.
@@ -28,8 +21,6 @@ class StreamJob(ABC):
     Opened again on the same target, it continues where it stopped.
     """
 
-    settings: Mapping[str, str] = {}
-
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
         self.target = target
@@ -38,10 +29,14 @@ class StreamJob(ABC):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The stream, transformed and pointed at its sink."""
 
+    def settings(self) -> Mapping[str, str]:
+        """Spark settings for the job's query. They yield to any that the session has set itself."""
+        return {}
+
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Follow the stream in the background. `trigger` is as for `DataStreamWriter.trigger`."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.target}/checkpoint")
-        with _session_defaults(self.spark, self.settings):
+        with _session_defaults(self.spark, self.settings()):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def run(self, stream: DataFrame) -> None:
@@ -131,6 +126,11 @@ class MessageView(StreamJob):
         return self.spark.read.format(self.sink_format).schema(schema).load(f"{self.target}/rows")
 
 
+def writer_name(target: str) -> str:
+    """The name under which the job at `target` numbers its batches in a topic or table that others also write."""
+    return hashlib.sha256(target.rstrip("/").encode()).hexdigest()[:16]
+
+
 def catch_up(query: StreamingQuery) -> None:
     """Wait until a running query has processed everything that arrived before this call."""
     # The first wait can be ended by a look at the source that began before the data arrived.

@@ -11,7 +11,7 @@ from quoteloom.sinks.database import Database
 from quoteloom.sinks.relational import DatabaseSink
 from quoteloom.sources.responses import stream_landed_responses
 from quoteloom.sources.topics import FolderTopic, KafkaTopic, Topic
-from quoteloom.streaming.job import StreamJob
+from quoteloom.streaming.job import StreamJob, writer_name
 from quoteloom.streaming.live.alerts import ALERT_THRESHOLD, PriceAlerts
 from quoteloom.streaming.live.displays import ChangeFeed, LiveBoard
 from quoteloom.streaming.live.frequent import FrequentAssets
@@ -74,8 +74,8 @@ class StreamSettings:
 
     def open_with_table(self, job: type[Job], *, overwrite: bool, **options: object) -> Job:
         if self.jdbc_table:
-            database = Database.configured(self.spark)
-            options["table"] = DatabaseSink(database, self.jdbc_table, job.schema, overwrite=overwrite)
+            database, writer = Database.configured(self.spark), writer_name(self.target)
+            options["table"] = DatabaseSink(database, self.jdbc_table, job.schema, overwrite=overwrite, writer=writer)
         return self.open(job, **options)
 
     def open_with_topic(self, job: type[Job]) -> Job:

@@ -1,6 +1,5 @@
 """Producers: landed API replies become keyed messages with plain JSON payloads."""
 
-import hashlib
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from quoteloom.session import materialize, work_folder
 from quoteloom.sinks.tables import AppendTable, distinct_values
 from quoteloom.sources.datasets import stream_table
 from quoteloom.sources.topics import FolderTopic, Topic, as_messages
-from quoteloom.streaming.job import MicroBatchJob
+from quoteloom.streaming.job import MicroBatchJob, writer_name
 
 LEDGER = record(response_id=BIGINT, fetched_at=TIMESTAMP, status=INT, skip_reason=STRING, fetch_day=DATE)
 
@@ -33,7 +32,6 @@ class ReplyProducer(MicroBatchJob):
         super().__init__(spark, target)
         self.topic = topic or FolderTopic(spark, f"{target}/topic")
         self.ledger = AppendTable(spark, f"{target}/ledger", LEDGER, "fetch_day")
-        self._name = hashlib.sha256(target.encode()).hexdigest()[:16]
 
     @abstractmethod
     def choose(self, replies: DataFrame) -> DataFrame:
@@ -56,7 +54,7 @@ class ReplyProducer(MicroBatchJob):
             key=F.col("msg_key"),
             payload=F.col("body"),
         )
-        self.topic.publish(messages, self._name, batch_no)
+        self.topic.publish(messages, writer_name(self.target), batch_no)
         self.ledger.write(judged, batch_no)
 
 

@@ -59,10 +59,11 @@ def test_a_restarted_writer_keeps_newer_quotes_and_sets_misfits_aside(spark, tar
     assert_same_rows(refused, [("far too wide", "symbol_too_long"), (None, "null_id")])
 
 
-@pytest.mark.parametrize(("overwrite", "expected"), [(True, "b"), (False, "aab")])
-def test_a_sink_applies_each_commit_once(spark, database, overwrite, expected):
-    for commit_no, assets in [(0, "aa"), (1, "b"), (1, "x"), (0, "y")]:
-        sink = DatabaseSink(database, "quotes", QUOTE, overwrite=overwrite)
+@pytest.mark.parametrize(("overwrite", "expected"), [(True, "c"), (False, "aabc")])
+def test_a_sink_applies_each_commit_of_each_writer_once(spark, database, overwrite, expected):
+    commits = [("old", 0, "aa"), ("old", 1, "b"), ("old", 1, "x"), ("new", 0, "c"), ("old", 0, "y")]
+    for writer, commit_no, assets in commits:
+        sink = DatabaseSink(database, "quotes", QUOTE, overwrite=overwrite, writer=writer)
         sink.write(history(spark, [quote(asset, 1.0) for asset in assets]), commit_no)
     assert prices(sink.read()) == [(asset, 1.0) for asset in expected]
 
@@ -76,13 +77,13 @@ def test_rows_that_a_retried_task_staged_twice_are_stored_once(spark, database,
         write(*arguments)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_once)
-    sink = DatabaseSink(database, "quotes", QUOTE, overwrite=False)
+    sink = DatabaseSink(database, "quotes", QUOTE, overwrite=False, writer="job")
     sink.write(state(spark, a=1.0), 0)
     assert prices(sink.read()) == [("a", 1.0)]
 
 
 def test_a_loader_can_read_the_relational_table_that_it_replaces(spark, target, database):
-    table = DatabaseSink(database, "matched_quotes", MatchedOverwriteLoader.schema, overwrite=True)
+    table = DatabaseSink(database, "matched_quotes", MatchedOverwriteLoader.schema, overwrite=True, writer="job")
     loader = MatchedOverwriteLoader(spark, target, state(spark, c=0.0), table)
     loader.play(topic_replay(spark, [snapshot(a=1, b=2)], [snapshot(a=3, c=4)]))
     assert_same_rows(table.read().select("ID", "WAS_STORED"), [("a", True), ("c", False)])

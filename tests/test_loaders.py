@@ -8,8 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from quoteloom.schemas import API_RESPONSE
 from quoteloom.sources.responses import land_responses, stream_landed_responses
+from quoteloom.streaming.arrivals import STATE_ON_DISK
 from quoteloom.streaming.drills import FailsOnce, play_through_failure
-from quoteloom.streaming.job import STATE_ON_DISK
 from quoteloom.streaming.loaders.audited import AuditedLoader
 from quoteloom.streaming.loaders.current_market import CurrentMarketLoader
 from quoteloom.streaming.loaders.monitor import LoaderMonitor, monitor_running_loaders

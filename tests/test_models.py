@@ -131,6 +131,12 @@ def test_there_are_as_many_segments_as_distinct_assets_allow(spark, target, caps
     assert {row.cluster_no for row in assets} == set(range(segments))
 
 
+def test_evenly_spread_assets_are_cut_into_equal_segments(spark, target):
+    quotes = [quote(f"coin-{n:02}", 1.0, market_cap=2.0**n, total_volume=2.0**n) for n in range(40)]
+    assets = segment_assets(history(spark, quotes * 5), target).orderBy("id").collect()
+    assert [row.cluster_no for row in assets] == [n // 8 for n in range(40)]
+
+
 def test_a_small_price_move_without_the_cap_outscores_a_large_joint_one(spark, target):
     quotes = random_walks(assets=30, days=20)
     quotes[19]["current_price"] *= 1.03

@@ -66,7 +66,9 @@ def test_windows_over_raw_rows_are_sliced(verbose, awkward_dir, job):
 
 
 @pytest.mark.parametrize("job", ["top_assets_per_poll", "daily_top_100", "top_100_price_index", "top_movers_24h"])
-def test_groups_are_cut_to_their_top_before_the_shuffle(verbose, awkward_dir, job):
+def test_groups_are_cut_to_their_top_before_the_shuffle(verbose, awkward_dir, monkeypatch, job):
+    # A checkpoint would hide the steps before it from the plan.
+    monkeypatch.setattr("quoteloom.plans.market.daily.materialize", lambda rows: rows)
     assert re.search("WindowGroupLimit .* Partial", plan_of(JOBS[job](verbose, awkward_dir)))
 
 
