@@ -73,44 +73,39 @@ from quoteloom.streaming.writers.database import load_topic_into_database, upser
 from quoteloom.streaming.writers.parquet import append_sink, overwrite_sink, upsert_sink
 
 _JOBS = (
-    stream_price_alerts,
-    stream_change_feed,
-    stream_top_100_by_batch,
-    approx_most_quoted_assets,
-    stream_hourly_candles,
-    stream_coverage_sessions,
-    stream_detail_price_check,
-    stream_bounded_dedup,
-    audit_micro_batches,
+    # Loaders
     load_current_market,
-    monitor_running_loaders,
     load_distinct_history,
     load_first_seen_overwrite,
     load_matched_overwrite,
+    audit_micro_batches,
+    monitor_running_loaders,
     scheduled_market_refresh,
+    # Producers and consumers
+    publish_market_snapshots,
+    publish_watched_and_details,
     inspect_topic_tail,
     fan_out_raw_and_parsed,
     resume_consumer_group,
     archive_topic_replay,
-    publish_market_snapshots,
-    publish_watched_and_details,
     route_messages_by_key,
     quarantine_bad_messages,
+    # Writers
     upsert_into_database,
     load_topic_into_database,
     overwrite_sink,
     append_sink,
     upsert_sink,
-    approx_distinct_assets,
-    approx_price_quantiles,
-    approx_processing_delay,
-    backfill_history,
-    relisted_asset_groups,
-    repair_escaped_names,
-    export_report_model,
-    sample_history_for_analysis,
-    compact_unchanged_quotes,
-    asset_name_versions,
+    # Live analytics
+    stream_price_alerts,
+    stream_change_feed,
+    stream_top_100_by_batch,
+    approx_most_quoted_assets,
+    stream_hourly_candles,
+    stream_coverage_sessions,
+    stream_detail_price_check,
+    stream_bounded_dedup,
+    # Payloads
     load_asset_details,
     profile_payload_fields,
     unwrap_payloads,
@@ -119,6 +114,24 @@ _JOBS = (
     parse_extended_quotes,
     pack_poll_snapshots,
     scan_landed_responses,
+    # Current state
+    first_quote_per_asset,
+    latest_quote_per_asset,
+    asset_freshness,
+    match_batch_to_stored,
+    merge_quotes_into_state,
+    reconcile_state_with_history,
+    validate_quotes,
+    scan_database_table,
+    # History
+    backfill_history,
+    relisted_asset_groups,
+    repair_escaped_names,
+    export_report_model,
+    sample_history_for_analysis,
+    compact_unchanged_quotes,
+    asset_name_versions,
+    # Market
     watched_quotes,
     watchlist_summary,
     category_market_summary,
@@ -129,12 +142,7 @@ _JOBS = (
     top_100_entries_and_exits,
     daily_market_totals,
     top_100_price_index,
-    api_health_hourly,
-    polling_outages,
-    polling_cadence,
-    run_status_from_logs,
-    consumer_group_lag,
-    topic_partition_health,
+    # Prices
     price_trend_candles,
     quote_price_changes,
     top_movers_24h,
@@ -146,14 +154,18 @@ _JOBS = (
     daily_price_moving_averages,
     asset_volatility_and_drawdown,
     smoothed_price_trend,
-    first_quote_per_asset,
-    latest_quote_per_asset,
-    asset_freshness,
-    match_batch_to_stored,
-    merge_quotes_into_state,
-    reconcile_state_with_history,
-    validate_quotes,
-    scan_database_table,
+    # Estimates
+    approx_distinct_assets,
+    approx_price_quantiles,
+    approx_processing_delay,
+    # Operations
+    api_health_hourly,
+    polling_outages,
+    polling_cadence,
+    run_status_from_logs,
+    consumer_group_lag,
+    topic_partition_health,
+    # Models
     score_unusual_market_days,
     backtest_asset_forecasts,
     forecast_next_close,

@@ -39,6 +39,11 @@ class FolderTopic:
     path: str
     name: str = DEFAULT_TOPIC
 
+    def create(self) -> "FolderTopic":
+        """Make the folder, so that the topic can be read before anything is published."""
+        Folder(self.spark, self.path).create()
+        return self
+
     def stream(self) -> DataFrame:
         return self._load(self.spark.readStream)
 
@@ -49,9 +54,6 @@ class FolderTopic:
         AppendTable(self.spark, f"{self.path}/producer={producer}", MESSAGE).write(messages, batch_no)
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        folder = Folder(self.spark, self.path)
-        if not folder.exists():
-            folder.create()
         return reader.schema(MESSAGE).option("recursiveFileLookup", "true").parquet(self.path)
 
 

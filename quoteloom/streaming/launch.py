@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.schemas import BATCHED_QUOTE, CONSUMER_OFFSET, MARKET_STATE
 from quoteloom.sinks.database import Database
-from quoteloom.sinks.relational import DatabaseSink
+from quoteloom.sinks.relational import MARKET_TABLE, DatabaseSink
 from quoteloom.sources.responses import stream_landed_responses
 from quoteloom.sources.topics import FolderTopic, KafkaTopic, Topic
 from quoteloom.streaming.job import StreamJob, writer_name
@@ -31,12 +31,12 @@ from quoteloom.streaming.writers.parquet import AppendWriter, OverwriteWriter, U
 Job = StreamJob | FanOut | MarketRefresh
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
+def open_topic(spark: SparkSession, address: str, starting: str = "earliest") -> Topic:
     """The topic at `kafka://servers/name?connector-option=value`, or in the folder `address`."""
     parts = urlsplit(address)
     if parts.scheme != "kafka":
         return FolderTopic(spark, address)
-    return KafkaTopic(spark, parts.netloc, parts.path.lstrip("/"), options=dict(parse_qsl(parts.query)))
+    return KafkaTopic(spark, parts.netloc, parts.path.lstrip("/"), starting, dict(parse_qsl(parts.query)))
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,9 @@ class StreamSettings:
     threshold: float = ALERT_THRESHOLD
 
     def stream(self, kind: str) -> DataFrame:
-        """The source as a stream of `messages`, landed `replies` or parsed `quotes`."""
+        """The source as a stream of all `messages`, `new messages`, landed `replies` or parsed `quotes`."""
+        if kind == "new messages":
+            return open_topic(self.spark, self.source, starting="latest").stream()
         if kind == "messages":
             return open_topic(self.spark, self.source).stream()
         if kind == "replies":
@@ -70,7 +72,8 @@ class StreamSettings:
         return self.open(job, initial=self.initial_state(), buckets=self.buckets)
 
     def open_with_database(self, job: type[Job]) -> Job:
-        return self.open(job, initial=self.initial_state(), database=Database.configured(self.spark))
+        database, table_name = Database.configured(self.spark), self.jdbc_table or MARKET_TABLE
+        return self.open(job, initial=self.initial_state(), database=database, table_name=table_name)
 
     def open_with_table(self, job: type[Job], *, overwrite: bool, **options: object) -> Job:
         if self.jdbc_table:
@@ -87,8 +90,10 @@ class StreamSettings:
     def group_commits(self) -> DataFrame | None:
         return self.spark.read.schema(CONSUMER_OFFSET).parquet(self.commits) if self.commits else None
 
-    def retained_messages(self) -> DataFrame:
-        return open_topic(self.spark, self.source).read()
+    def retained(self) -> DataFrame | None:
+        """What a folder topic holds now. Unlike Kafka, it cannot skip that by itself."""
+        topic = open_topic(self.spark, self.source)
+        return topic.read() if isinstance(topic, FolderTopic) else None
 
 
 # For each job: the kind of rows it reads, and how it is opened.
@@ -105,7 +110,7 @@ STREAM_JOBS: dict[str, tuple[str, Callable[[StreamSettings], Job]]] = {
         lambda s: s.open_with_table(MatchedOverwriteLoader, overwrite=True, initial=s.initial_state()),
     ),
     "audited": ("messages", lambda s: s.open_with_table(AuditedLoader, overwrite=False)),
-    "tail": ("messages", lambda s: s.open(TailInspector, retained=s.retained_messages(), sink_format=s.sink_format)),
+    "tail": ("new messages", lambda s: s.open(TailInspector, retained=s.retained(), sink_format=s.sink_format)),
     "fan-out": ("messages", lambda s: s.open(FanOut, sink_format=s.sink_format)),
     "consume": ("messages", lambda s: s.open(GroupConsumer, commits=s.group_commits(), group=s.group)),
     "archive": ("messages", lambda s: s.open(TopicArchive)),

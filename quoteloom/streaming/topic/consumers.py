@@ -37,13 +37,15 @@ def object_view(messages: DataFrame) -> DataFrame:
 class TailInspector(MessageView):
     """Shows `object_view` of the messages that follow those `retained` when it first started.
 
-    That end is stored, so a restart continues where the job stopped and not at the new end.
+    That end is stored, so a restart continues where the job stopped and not at the new end. A
+    source that starts at its end by itself needs no `retained`.
     """
 
-    def __init__(self, spark: SparkSession, target: str, retained: DataFrame, sink_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, target: str, retained: DataFrame | None, sink_format: str = "parquet"):
         super().__init__(spark, target, object_view, sink_format)
         self.first_positions = SnapshotTable(spark, f"{target}/first_positions", POSITION)
-        self.first_positions.write(end_offsets(retained), INITIAL_COMMIT)
+        if retained is not None:
+            self.first_positions.write(end_offsets(retained), INITIAL_COMMIT)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return super().writer(from_positions(stream, self.first_positions.read()))

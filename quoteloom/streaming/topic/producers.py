@@ -30,7 +30,7 @@ class ReplyProducer(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, target: str, topic: Topic | None = None):
         super().__init__(spark, target)
-        self.topic = topic or FolderTopic(spark, f"{target}/topic")
+        self.topic = topic or FolderTopic(spark, f"{target}/topic").create()
         self.ledger = AppendTable(spark, f"{target}/ledger", LEDGER, "fetch_day")
 
     @abstractmethod

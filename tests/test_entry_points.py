@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from quoteloom.catalog import JOBS
 from quoteloom.cli import main
@@ -39,6 +40,11 @@ def test_a_producer_and_a_loader_meet_at_a_topic(spark, awkward_dir, tmp_path, t
     assert_same_rows(CurrentMarketLoader(spark, target).state.read().select("id", "current_price"), expected.fetchall())
 
 
+def test_a_mistyped_source_is_an_error_and_not_an_empty_topic(spark, tmp_path, target):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        main(["stream", "current-market", "--source", str(tmp_path / "missing"), "--target", target])
+
+
 @pytest.mark.parametrize("name", STREAM_JOBS)
 def test_every_streaming_job_starts_from_its_settings_on_an_idle_source(spark, tmp_path, target, name):
     session = spark.newSession()
