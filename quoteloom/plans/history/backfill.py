@@ -27,7 +27,9 @@ def backfill(history: AppendTable, quotes: DataFrame) -> DataFrame:
     leaves nothing behind and a repeated one adds nothing.
     """
     incoming = with_id(quotes).select("quote_id", "poll_id", "quoted_at", *QUOTE_FIELDS).dropDuplicates(["quote_id"])
-    missing = incoming.join(history.read().select("quote_id"), "quote_id", "anti")
+    # Quote ids grow with arrival, so this bound usually spares reading most of the history.
+    comparable = history.read().where(F.col("quote_id") >= quotes.select(F.min("quote_id")).first()[0])
+    missing = incoming.join(comparable, "quote_id", "anti")
     commit_no = history.next_commit()
     history.write(_by_day(stamp(missing)), commit_no)
     return (
@@ -43,7 +45,7 @@ def backfill(history: AppendTable, quotes: DataFrame) -> DataFrame:
 
 
 def _by_day(quotes: DataFrame) -> DataFrame:
-    return clustered(quotes.withColumn("quote_day", utc_day("quoted_at")), "quote_day")
+    return clustered(quotes.withColumn("quote_day", utc_day("quoted_at")), "quote_day", "quote_id")
 
 
 def backfill_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

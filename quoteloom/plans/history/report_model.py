@@ -51,7 +51,7 @@ class ReportModel:
         if changed:
             affected = history.where(F.col("quoted_at") >= day_start(F.lit(changed[0])))
             facts = _daily_facts(affected.where(utc_day("quoted_at").isin(changed)))
-            self.facts.write(clustered(facts, "report_day"), self.facts.next_commit(), partitions=changed)
+            self.facts.write(clustered(facts, "report_day", "id"), self.facts.next_commit(), partitions=changed)
         self.assets.replace(_assets(self.facts.read(), state))
         self.calendar.replace(calendar)
         return changed

@@ -235,7 +235,7 @@ class UpsertTable:
 
     def _store(self, rows: DataFrame, commit_no: int) -> None:
         rows = rows.withColumn("bucket", self._bucket())
-        self._table.write(clustered(rows, "bucket") if self.buckets > 1 else rows, commit_no)
+        self._table.write(rows.hint("rebalance", "bucket") if self.buckets > 1 else rows, commit_no)
 
 
 def _buckets_for(initial: DataFrame | None) -> int:
@@ -247,9 +247,9 @@ def distinct_values(rows: DataFrame, partition: Column | str) -> list:
     return sorted(row[0] for row in rows.select(partition).distinct().collect())
 
 
-def clustered(rows: DataFrame, partition: str) -> DataFrame:
-    """Arrange rows so that each partition gets few files; Spark splits large partitions over tasks."""
-    return rows.hint("rebalance", partition)
+def clustered(rows: DataFrame, partition: str, spread_by: str) -> DataFrame:
+    """Arrange rows so that a small partition gets one file, and a large one is shared out by `spread_by`."""
+    return rows.repartitionByRange(partition, spread_by)
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:

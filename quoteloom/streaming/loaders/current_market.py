@@ -1,12 +1,13 @@
 """The main loader: snapshots from the topic, upserted into the current state of every asset."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quoteloom.functions.payloads import has_snapshot_key
 from quoteloom.operators.parsing import INTAKE, accounted_quotes, intake_counts, stamp, with_id
 from quoteloom.operators.ranking import BOARD_SIZE, top_by_cap
 from quoteloom.schemas import INT, MARKET_STATE, MESSAGE_ADDRESS, QUOTE_FIELDS, TIMESTAMP, TOPIC_QUOTE_ORDER, record
-from quoteloom.session import work_folder
+from quoteloom.session import materialize, work_folder
 from quoteloom.sinks.tables import AppendTable, UpsertTable
 from quoteloom.sources.datasets import read_table, stream_table
 from quoteloom.streaming.job import MicroBatchJob
@@ -20,8 +21,6 @@ class CurrentMarketLoader(MicroBatchJob):
     A row remembers where in the topic it came from, so late and resent messages change nothing.
     """
 
-    cache_batches = True
-
     def __init__(self, spark: SparkSession, target: str, initial: DataFrame | None = None, buckets: int | None = None):
         super().__init__(spark, target)
         self.state = UpsertTable(spark, f"{target}/state", CURRENT_MARKET, TOPIC_QUOTE_ORDER, initial, buckets)
@@ -31,8 +30,11 @@ class CurrentMarketLoader(MicroBatchJob):
         return stamp(accounted_quotes(stream.where(has_snapshot_key()))).withColumnRenamed("msg_ts", "quoted_at")
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        self.state.write(with_id(batch), batch_no)
-        self.intake.write(batch.agg(*intake_counts()), batch_no)
+        # One pass over the payloads serves both tables, and leaves only one row per id to keep.
+        newest = F.max_by(F.struct(*batch.drop("id").columns), F.struct(*TOPIC_QUOTE_ORDER))
+        per_id = materialize(batch.groupBy("id").agg(newest.alias("newest"), *intake_counts()))
+        self.state.write(with_id(per_id).select("id", "newest.*"), batch_no)
+        self.intake.write(per_id.agg(*[F.sum(name).alias(name) for name in INTAKE.names]).fillna(0), batch_no)
 
     def top_assets(self, size: int = BOARD_SIZE) -> DataFrame:
         """The largest assets of the current state. `quoted_at` is null for a row that no quote replaced."""
