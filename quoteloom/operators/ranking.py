@@ -24,7 +24,8 @@ def id_with_largest_cap() -> Column:
 def top_by_cap(assets: DataFrame, size: int = BOARD_SIZE, per: Sequence[str] = ()) -> DataFrame:
     """The first `size` rows, overall or of each group, numbered by `cap_rank` from 1.
 
-    Each task cuts its own rows to `size` (per group) before anything is shuffled.
+    Each task cuts its own rows to `size` before anything is shuffled. Per group, Spark does so up
+    to `spark.sql.optimizer.windowGroupLimitThreshold`, which is 1,000 by default.
     """
     if not per:
         assets = assets.orderBy(*cap_order()).limit(size)

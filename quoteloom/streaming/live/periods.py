@@ -1,7 +1,8 @@
 """Hourly candles and coverage sessions that late quotes may revise at any time.
 
-A watermark would drop such quotes. Instead, the new quotes of each micro-batch are merged into
-stored results, and only the days they can affect are read and rewritten.
+The new quotes of each micro-batch are merged into stored results, and only the days they can
+affect are read and rewritten. To count every quote once, the jobs remember all quotes on disk.
+`forget_after` bounds that memory with a watermark, at the price of ignoring quotes that come later.
 """
 
 from datetime import timedelta
@@ -20,18 +21,26 @@ from quoteloom.sinks.tables import PartitionedTable, distinct_values
 from quoteloom.sources.replay import replay_quote_batches
 from quoteloom.streaming.arrivals import DeduplicatingJob, first_arrivals
 
+SESSION_GAP = timedelta(minutes=30)
 _HOUR = record(id=STRING, hour_start=TIMESTAMP)
 
 
+def _new_quotes(quotes: DataFrame, forget_after: timedelta | None) -> DataFrame:
+    if forget_after is not None:
+        quotes = quotes.withWatermark("quoted_at", f"{in_micros(forget_after)} microseconds")
+    return first_arrivals(quotes)
+
+
 class HourlyCandles(DeduplicatingJob):
     """Keeps one candle per asset and UTC hour. Each `quote_id` counts once, in whichever batches it comes."""
 
-    def __init__(self, spark: SparkSession, target: str):
+    def __init__(self, spark: SparkSession, target: str, forget_after: timedelta | None = None):
         super().__init__(spark, target)
+        self.forget_after = forget_after
         self.table = PartitionedTable(spark, f"{target}/candles", record(_HOUR, CANDLE, quote_day=DATE), "quote_day")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(priced_quotes(stream))
+        return _new_quotes(priced_quotes(stream), self.forget_after)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         stored = self.table.read(distinct_values(batch, utc_day("quoted_at"))).drop("quote_day")
@@ -45,13 +54,16 @@ class HourlyCandles(DeduplicatingJob):
 class CoverageSessions(DeduplicatingJob):
     """Keeps the periods in which an asset's quotes came at most `gap` apart, filed under their last day."""
 
-    def __init__(self, spark: SparkSession, target: str, gap: timedelta = timedelta(minutes=30)):
+    def __init__(
+        self, spark: SparkSession, target: str, gap: timedelta = SESSION_GAP, forget_after: timedelta | None = None
+    ):
         super().__init__(spark, target)
+        self.forget_after = forget_after
         self.gap_micros = in_micros(gap)
         self.table = PartitionedTable(spark, f"{target}/sessions", record(SESSION, last_day=DATE), "last_day")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(with_id(stream).select("quote_id", "id", "quoted_at"))
+        return _new_quotes(with_id(stream).select("quote_id", "id", "quoted_at"), self.forget_after)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         reach = batch.select(utc_day(plus_micros(F.min("quoted_at"), -self.gap_micros))).first()[0]

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 
 from quoteloom.catalog import JOBS
 from quoteloom.cli import main
-from quoteloom.session import SHARED_FOLDER_SETTING, shared_folder, work_folder
+from quoteloom.session import SHARED_FOLDER_SETTING, materialize, shared_folder, work_folder
 from quoteloom.sinks.database import SETTING_PREFIX, Database
 from quoteloom.sources.datasets import read_table, table_path
 from quoteloom.sources.responses import land_responses
@@ -64,6 +64,15 @@ def test_work_goes_to_the_shared_folder_of_the_session(spark):
     assert work_folder(spark, "job") != work_folder(spark, "job")
 
 
+def test_materialized_rows_are_files_in_the_shared_folder(spark):
+    def checkpoints() -> set[Path]:
+        return set(Path(spark.conf.get(SHARED_FOLDER_SETTING)).glob("*/rdd-*/part-*"))
+
+    before = checkpoints()
+    rows = materialize(spark.range(10, numPartitions=2))
+    assert len(checkpoints() - before) == 2 and rows.count() == 10
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

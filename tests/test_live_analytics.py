@@ -1,6 +1,7 @@
 """Live analytics under late data, other batch boundaries, restarts and repeated batches."""
 
 from collections import Counter
+from datetime import timedelta
 from random import Random
 
 import pytest
@@ -50,6 +51,19 @@ def test_a_late_quote_unites_two_sessions_across_midnight(spark, target):
     assert tuples(sessions.read()) == [("a", at(minutes=-30), at(minutes=30), 3)]
 
 
+@pytest.mark.parametrize("job", [HourlyCandles, CoverageSessions])
+@pytest.mark.parametrize(("forget_after", "counted", "remembered"), [(None, 3, 3), (timedelta(days=1), 2, 1)])
+def test_memory_is_bounded_only_on_request(spark, target, job, forget_after, counted, remembered):
+    replay = quote_replay(spark, [quote("a", 1.0)], [quote("a", 2.0, at(days=9))], [quote("a", 3.0, at(days=1))])
+    job = job(spark, target, forget_after=forget_after)
+    job.play(replay, deliveries=2)
+    replay.deliver()
+    query = job.start(replay.stream(), availableNow=True)
+    query.awaitTermination()
+    assert tuples(job.read().agg(F.sum("quotes"))) == [(counted,)]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == remembered
+
+
 def test_a_late_snapshot_reaches_a_document_of_the_next_day(spark, target):
     document = message({"id": "a", "market_data": {"current_price": {"usd": 3}}}, at(seconds=30), "a_data")
     replay = topic_replay(spark, [document], [snapshot(at(seconds=-30), a=2)], [snapshot(at(hours=5), a=9)])
