@@ -11,11 +11,13 @@ from quoteloom.functions.amounts import is_positive
 from quoteloom.functions.times import utc_day
 from quoteloom.schemas import QUOTE_ORDER
 
+PRICE_COLUMNS = ("quote_id", "id", "quoted_at", "current_price")
+
 
 def priced_quotes(quotes: DataFrame) -> DataFrame:
     """The identity, time and price of the quotes with an id and a finite price above zero."""
     usable = quotes.where(F.isnotnull("id") & is_positive("current_price"))
-    return usable.select("quote_id", "id", "quoted_at", "current_price")
+    return usable.select(*PRICE_COLUMNS)
 
 
 def closes(quotes: DataFrame, period: Column) -> DataFrame:

@@ -104,7 +104,7 @@ class Series:
         return result.select(*rows.columns, *folds)
 
     def _place_cuts(self, rows: DataFrame, share: float) -> DataFrame:
-        """Each key's sorted cuts: the positions of a hash sample of the rows."""
+        """Each key's sorted cuts: the positions of a hash sample. The limit is on cuts; no row is left out."""
         draw = F.xxhash64(*self.keys, *self.order) / 2.0**64 + 0.5
         drawn = rows.select(*self.keys, *self.order).where(draw < share).distinct()
         cuts = drawn.orderBy(draw).limit(self._cut_limit)

@@ -1,5 +1,7 @@
 """Replaying stored rows as a stream with chosen micro-batch boundaries."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +50,10 @@ def replay_topic_by_day(spark: SparkSession, data_dir: str, days_at_once: int =
     return Replay(read_table(spark, data_dir, "topic_messages"), floor_div(day_number("msg_ts"), days_at_once))
 
 
-def replay_quote_batches(spark: SparkSession, data_dir: str, batches_at_once: int = 1) -> Replay:
-    """`quote_batches`, delivered by `batch_no`."""
-    return Replay(read_table(spark, data_dir, "quote_batches"), floor_div(F.col("batch_no"), batches_at_once))
+def replay_quote_batches(
+    spark: SparkSession, data_dir: str, batches_at_once: int = 1, columns: Sequence[str] | None = None
+) -> Replay:
+    """`quote_batches`, delivered by `batch_no`. Naming the `columns` that a job reads spares copying the rest."""
+    quotes = read_table(spark, data_dir, "quote_batches")
+    needed = quotes.select("batch_no", *columns) if columns else quotes
+    return Replay(needed, floor_div(F.col("batch_no"), batches_at_once))

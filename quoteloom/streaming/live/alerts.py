@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.operators.anchors import anchor_moves
-from quoteloom.operators.closes import priced_quotes
+from quoteloom.operators.closes import PRICE_COLUMNS, priced_quotes
 from quoteloom.operators.joins import lookup
 from quoteloom.schemas import BIGINT, DOUBLE, QUOTE_ORDER, STRING, TIMESTAMP, record
 from quoteloom.session import materialize, work_folder
@@ -58,5 +58,5 @@ def _anchors_after(quotes: DataFrame, moves: DataFrame) -> DataFrame:
 def stream_price_alerts(spark: SparkSession, data_dir: str, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """The alerts that a replay of the batches raises."""
     job = PriceAlerts(spark, work_folder(spark, "price-alerts"), threshold)
-    job.play(replay_quote_batches(spark, data_dir))
+    job.play(replay_quote_batches(spark, data_dir, columns=PRICE_COLUMNS))
     return job.alerts.read()

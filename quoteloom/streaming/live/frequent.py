@@ -42,5 +42,5 @@ class FrequentAssets(MicroBatchJob):
 def approx_most_quoted_assets(spark: SparkSession, data_dir: str, batches_at_once: int = 3) -> DataFrame:
     """The assets with at least 1% of all quotes after a replay of the batches, with estimated counts."""
     job = FrequentAssets(spark, work_folder(spark, "frequent-assets"))
-    job.play(replay_quote_batches(spark, data_dir, batches_at_once))
+    job.play(replay_quote_batches(spark, data_dir, batches_at_once, columns=["id"]))
     return job.table.read()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.times import in_micros, plus_micros, utc_day
 from quoteloom.operators.candles import CANDLE, chart_candles, merge_candles, single_quote_candles
-from quoteloom.operators.closes import priced_quotes
+from quoteloom.operators.closes import PRICE_COLUMNS, priced_quotes
 from quoteloom.operators.parsing import with_id
 from quoteloom.operators.sessions import SESSION, merge_sessions, session_pieces
 from quoteloom.schemas import DATE, STRING, TIMESTAMP, record
@@ -22,6 +22,7 @@ from quoteloom.sources.replay import replay_quote_batches
 from quoteloom.streaming.arrivals import DeduplicatingJob, first_arrivals
 
 SESSION_GAP = timedelta(minutes=30)
+_SESSION_INPUT = ("quote_id", "id", "quoted_at")
 _HOUR = record(id=STRING, hour_start=TIMESTAMP)
 
 
@@ -63,7 +64,7 @@ class CoverageSessions(DeduplicatingJob):
         self.table = PartitionedTable(spark, f"{target}/sessions", record(SESSION, last_day=DATE), "last_day")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return _new_quotes(with_id(stream).select("quote_id", "id", "quoted_at"), self.forget_after)
+        return _new_quotes(with_id(stream).select(*_SESSION_INPUT), self.forget_after)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         reach = batch.select(utc_day(plus_micros(F.min("quoted_at"), -self.gap_micros))).first()[0]
@@ -81,12 +82,12 @@ class CoverageSessions(DeduplicatingJob):
 def stream_hourly_candles(spark: SparkSession, data_dir: str, batches_at_once: int = 3) -> DataFrame:
     """The hourly candles after a replay of the batches, late quotes included."""
     candles = HourlyCandles(spark, work_folder(spark, "hourly-candles"))
-    candles.play(replay_quote_batches(spark, data_dir, batches_at_once))
+    candles.play(replay_quote_batches(spark, data_dir, batches_at_once, PRICE_COLUMNS))
     return candles.read()
 
 
 def stream_coverage_sessions(spark: SparkSession, data_dir: str, batches_at_once: int = 3) -> DataFrame:
     """The unbroken periods in which each asset was quoted, after a replay of the batches."""
     sessions = CoverageSessions(spark, work_folder(spark, "coverage"))
-    sessions.play(replay_quote_batches(spark, data_dir, batches_at_once))
+    sessions.play(replay_quote_batches(spark, data_dir, batches_at_once, _SESSION_INPUT))
     return sessions.read()
