@@ -31,6 +31,6 @@ def stratified_sample(history: DataFrame, size: int, seed: int) -> DataFrame:
 def sample_history_for_analysis(
     spark: SparkSession, data_dir: str, target: str | None = None, size: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Store a random sample of the history that is even across assets and days."""
+    """Store an extract for a notebook, in which rarely quoted assets are not drowned out by busy ones."""
     sample = stratified_sample(read_table(spark, data_dir, "quote_history"), size, seed)
     return save_table(sample, target or work_folder(spark, "history-sample"))

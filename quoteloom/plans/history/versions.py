@@ -61,12 +61,12 @@ def _possible_renamings(quotes: DataFrame) -> DataFrame:
 
 
 def compact_unchanged_quotes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the history with one row per stretch of unchanged amounts."""
+    """Store a smaller history that still answers what an asset's amounts were at any moment."""
     compacted = unchanged_stretches(read_table(spark, data_dir, "quote_history"))
     return save_table(compacted, target or work_folder(spark, "compacted-history"))
 
 
 def asset_name_versions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store a versioned asset table: which symbol and name each id had when."""
+    """Store each id's names over time, so that an old chart can be labelled as it was then."""
     versions = name_versions(read_table(spark, data_dir, "quote_history"))
     return save_table(versions, target or work_folder(spark, "asset-versions"))

@@ -32,6 +32,6 @@ def asset_catalog(messages: DataFrame) -> DataFrame:
 
 
 def load_asset_details(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store a catalog with the newest description and figures of every asset."""
+    """Store what quotes do not carry, such as descriptions and launch dates, as one flat row per asset."""
     catalog = asset_catalog(read_table(spark, data_dir, "topic_messages"))
     return save_table(catalog, target or work_folder(spark, "asset-catalog"))

@@ -55,5 +55,5 @@ def _json_type(initial: Column) -> Column:
 
 
 def profile_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields and types the snapshots of each day hold, and which of them the loaders drop."""
+    """A daily census of JSON fields, which shows when the source adds one or changes its type."""
     return field_profile(read_table(spark, data_dir, "topic_messages"))

@@ -63,7 +63,7 @@ def watched_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watchlist_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current size, total market cap and largest asset of every watchlist."""
+    """The header line of each saved list: how much of it is known, what that is worth, and what leads it."""
     return summarize_watchlists(read_table(spark, data_dir, "watchlists"), read_table(spark, data_dir, "market_state"))
 
 

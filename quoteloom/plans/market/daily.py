@@ -95,20 +95,20 @@ def _last_quote_of_day(quotes: DataFrame, *columns: str) -> DataFrame:
 
 
 def daily_top_100(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top 100 assets as they stood at the end of each day."""
+    """The leaderboard rewound to each midnight, for looking back at earlier standings."""
     return standing_boards(read_table(spark, data_dir, "quote_history"))
 
 
 def top_100_entries_and_exits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which assets entered or left the top 100 from one day to the next."""
+    """The churn at the top: newcomers and dropouts between successive daily lists."""
     return board_movements(read_table(spark, data_dir, "quote_history"))
 
 
 def daily_market_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily size of the market and how concentrated it is."""
+    """Whether the market is growing, and whether it rests on a few giants, in one row per day."""
     return market_totals(read_table(spark, data_dir, "quote_history"))
 
 
 def top_100_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One trend line for the market: a cap-weighted index of the top 100, rebalanced daily."""
+    """A benchmark that starts at 100 and follows prices alone, unmoved by assets joining or leaving."""
     return price_index(read_table(spark, data_dir, "quote_history"))

@@ -68,7 +68,7 @@ def cadence(responses: DataFrame) -> DataFrame:
 
 
 def api_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly success, throttling and rate-limit headroom of the source API."""
+    """Tells whether thin data in an hour came from throttling, timeouts or server errors."""
     return hourly_health(read_table(spark, data_dir, "api_responses"))
 
 

@@ -57,10 +57,10 @@ def partition_health(messages: DataFrame) -> DataFrame:
 
 
 def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many messages each consumer group has yet to read in each partition, and since when."""
+    """Who is falling behind: the size and the age of every group's backlog, partition by partition."""
     return group_lag(read_table(spark, data_dir, "topic_messages"), read_table(spark, data_dir, "consumer_offsets"))
 
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each partition for missing offsets, disorder and producer resends."""
+    """Whether the topic can be trusted to be complete, ordered and free of repeats, per partition."""
     return partition_health(read_table(spark, data_dir, "topic_messages"))

@@ -22,5 +22,5 @@ def trend_candles(history: DataFrame) -> DataFrame:
 
 
 def price_trend_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First, low, high and last price of each asset per hour, day and week."""
+    """Candlesticks at three zoom levels, so that a chart never has to read single quotes."""
     return trend_candles(read_table(spark, data_dir, "quote_history"))

@@ -49,10 +49,10 @@ def top_movers(history: DataFrame, size: int = 10) -> DataFrame:
 
 
 def quote_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Absolute and relative price change of every quote."""
+    """The tick-by-tick moves behind up and down markers, in dollars and as a fraction."""
     return price_changes(read_table(spark, data_dir, "quote_history"))
 
 
 def top_movers_24h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten assets that rose most and the ten that fell most over the last 24 hours."""
+    """The gainers-and-losers panel: ten of each, counted back from the newest quote and not from the clock."""
     return top_movers(read_table(spark, data_dir, "quote_history"))

@@ -40,7 +40,7 @@ def comoving_groups(history: DataFrame, state: DataFrame, threshold: float = STR
 
 
 def top_100_return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely the daily returns of the top 100 assets move together, pair by pair."""
+    """The cells of a correlation heat map of the leading assets, to see which of them diversify each other."""
     history = read_table(spark, data_dir, "quote_history")
     return return_correlations(history, read_table(spark, data_dir, "market_state"))
 

@@ -67,5 +67,5 @@ def _as_events(rows: DataFrame) -> DataFrame:
 
 
 def rolling_24h_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every quote, the asset's trailing 24-hour low and high and its price a day earlier."""
+    """The 24-hour figures that a ticker would have shown beside each quote at the time."""
     return trailing_day(read_table(spark, data_dir, "quote_history"))

@@ -62,10 +62,10 @@ def spikes(history: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
 def asset_price_statistics(
     spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None
 ) -> DataFrame:
-    """Count, mean, standard deviation, minimum, exact median and maximum of each asset's price."""
+    """A profile of each asset's price level and spread, over all time or from `start` to `end`."""
     return price_statistics(read_table(spark, data_dir, "quote_history"), start, end)
 
 
 def price_spikes(spark: SparkSession, data_dir: str, factor: float = SPIKE_FACTOR) -> DataFrame:
-    """Faulty-looking quotes that would distort charts."""
+    """Probable feed errors, such as a price doubled for a single poll, to inspect or to leave out of a plot."""
     return spikes(read_table(spark, data_dir, "quote_history"), factor)

@@ -45,17 +45,17 @@ def smoothed_trends(history: DataFrame, fast_weight: float, slow_weight: float)
 
 
 def daily_price_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gap-free daily price series per asset with 7-day and 30-day moving averages."""
+    """Daily chart lines that do not break on unquoted days, with weekly and monthly means to compare."""
     return moving_averages(read_table(spark, data_dir, "quote_history"))
 
 
 def asset_volatility_and_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each asset's daily price swings and how far it fell from a peak."""
+    """Two risk figures per asset: the size of a typical day's move, and the worst loss a holder saw."""
     return volatility_and_drawdown(read_table(spark, data_dir, "quote_history"))
 
 
 def smoothed_price_trend(
     spark: SparkSession, data_dir: str, fast_weight: float = 0.2, slow_weight: float = 0.02
 ) -> DataFrame:
-    """Fast and slow exponentially smoothed hourly prices of each asset."""
+    """Two hourly trend lines per asset; where the fast one crosses the slow one, the trend has turned."""
     return smoothed_trends(read_table(spark, data_dir, "quote_history"), fast_weight, slow_weight)

@@ -28,7 +28,7 @@ def freshness(
 
 
 def first_quote_per_asset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When and at what price each asset first appeared."""
+    """Every asset's debut, the starting point for performance since listing."""
     return first_by_key(read_table(spark, data_dir, "quote_history").select(*QUOTE_FIELDS, "quote_id", "quoted_at"))
 
 

@@ -81,7 +81,7 @@ def match_batch_to_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_quotes_into_state(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge a bulk load into the current state in one commit, and tell what happened to each asset.
+    """Catch the state up with a whole backlog in one commit; `outcome` accounts for every id.
 
     The state is the table at `target`, or `market_state` if there is none yet.
     """
@@ -92,5 +92,5 @@ def merge_quotes_into_state(spark: SparkSession, data_dir: str, target: str | No
 
 
 def reconcile_state_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stored rows that are missing, unsupported by the history or behind it."""
+    """An audit of the state against the history. The two are loaded apart and can drift."""
     return reconcile(read_table(spark, data_dir, "market_state"), read_table(spark, data_dir, "quote_history"))

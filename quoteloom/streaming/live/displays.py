@@ -73,12 +73,12 @@ def _replay_into(job: UpsertWriter, output: AppendTable, data_dir: str) -> DataF
 
 
 def stream_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts and updates that each batch makes to the current state."""
+    """Batch by batch, only the rows that really changed, so that a display need not reload the whole state."""
     job = ChangeFeed(spark, work_folder(spark, "change-feed"), read_table(spark, data_dir, "market_state"))
     return _replay_into(job, job.feed, data_dir)
 
 
 def stream_top_100_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top-100 board after every batch, with each asset's rank on the board before."""
+    """One board per batch; `previous_rank` lets a display draw arrows for climbers and newcomers."""
     job = LiveBoard(spark, work_folder(spark, "live-board"))
     return _replay_into(job, job.boards, data_dir)

@@ -87,7 +87,7 @@ def stream_hourly_candles(spark: SparkSession, data_dir: str, batches_at_once: i
 
 
 def stream_coverage_sessions(spark: SparkSession, data_dir: str, batches_at_once: int = 3) -> DataFrame:
-    """The unbroken periods in which each asset was quoted, after a replay of the batches."""
+    """When an asset was under observation, so that a chart can tell a hole in the data from a calm price."""
     sessions = CoverageSessions(spark, work_folder(spark, "coverage"))
     sessions.play(replay_quote_batches(spark, data_dir, batches_at_once, _SESSION_INPUT))
     return sessions.read()

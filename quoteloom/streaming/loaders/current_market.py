@@ -42,7 +42,7 @@ class CurrentMarketLoader(MicroBatchJob):
 
 
 def load_current_market(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stream the topic into the current-state table and return the top 100 assets by market cap."""
+    """Bring every asset up to its newest snapshot quote, and return the hundred that a dashboard leads with."""
     initial = read_table(spark, data_dir, "market_state")
     loader = CurrentMarketLoader(spark, target or work_folder(spark, "current-market"), initial)
     loader.run(stream_table(spark, data_dir, "topic_messages"))

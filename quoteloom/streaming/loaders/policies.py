@@ -78,7 +78,7 @@ class MatchedOverwriteLoader(MicroBatchJob):
 
 
 def load_distinct_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stream the topic into a history that holds each distinct quote once."""
+    """Build a history without the repeats that arise from polling faster than prices change."""
     loader = DistinctHistoryLoader(spark, target or work_folder(spark, "distinct-history"))
     loader.run(stream_table(spark, data_dir, "topic_messages"))
     return loader.table.read()

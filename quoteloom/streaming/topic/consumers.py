@@ -132,7 +132,7 @@ def inspect_topic_tail(
 def fan_out_raw_and_parsed(
     spark: SparkSession, data_dir: str, target: str | None = None, sink_format: str = "parquet"
 ) -> DataFrame:
-    """Send the raw and the parsed view of every message to two sinks, and read them back side by side."""
+    """Each message's text beside what a one-object parser makes of it, for debugging a payload format."""
     fan_out = FanOut(spark, target or work_folder(spark, "fan-out"), sink_format)
     fan_out.run(stream_table(spark, data_dir, "topic_messages"))
     return fan_out.raw.read().join(fan_out.parsed.read(), MESSAGE_ADDRESS.names, "full")

@@ -94,5 +94,5 @@ def publish_market_snapshots(spark: SparkSession, data_dir: str, target: str | N
 
 
 def publish_watched_and_details(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Publish snapshots of named assets and their detail documents to one topic, under different keys."""
+    """Forward the answers to requests by id, keyed so that consumers can tell a snapshot from a detail."""
     return _publish_replies(WatchedAssetProducer(spark, target or work_folder(spark, "watched")), data_dir)

@@ -1,5 +1,6 @@
 """The command line, the catalog and the shared folder."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -23,6 +24,11 @@ def test_list_describes_every_job(capsys):
     assert [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
 
 
+def test_the_guide_has_a_section_for_every_job():
+    guide = (Path(__file__).parents[1] / "docs" / "JOBS.md").read_text(encoding="utf-8")
+    assert re.findall(r"^### `(\w+)`", guide, re.MULTILINE) == list(JOBS)
+
+
 def test_run_passes_typed_parameters_and_writes_the_result(spark, awkward_dir, target):
     main(["run", "market_cap_pages", "--data", awkward_dir, "--out", target, "--set", "page_size=3", "--set", "page=2"])
     assert sorted(row.cap_rank for row in spark.read.parquet(target).collect()) == [4, 5, 6]
