@@ -39,7 +39,8 @@ class ResendFilter(MicroBatchJob):
         seen = self.remembered.read(before=batch_no)
         first = F.min_by("quote_id", F.struct("batch_no", "quote_id")).alias("quote_id")
         originals = batch.groupBy(*OBSERVATION.names).agg(first).join(seen, OBSERVATION.names, "anti")
-        marked = batch.distinct().join(originals.select("quote_id", F.lit(True).alias("original")), "quote_id", "left")
+        flags = originals.select("quote_id", F.lit(True).alias("original"))
+        marked = batch.dropDuplicates(["quote_id"]).join(flags, "quote_id", "left")
         verdict = F.when(F.col("quoted_at") < self._horizon(seen), "late").when(F.col("original"), "kept")
         judged = materialize(marked.withColumn("verdict", verdict.otherwise("resent")))
         kept = judged.where(F.col("verdict") == "kept")
