@@ -41,7 +41,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--target", required=True, help="folder for the job's checkpoint and tables")
     stream.add_argument("--every", default=None, help="keep running at this interval, such as '2 seconds'")
     stream.add_argument("--initial", help="Parquet table that a new current state starts from")
-    stream.add_argument("--buckets", type=int, help="hash buckets of a new state table")
     stream.add_argument("--jdbc-table", help="table of spark.quoteloom.jdbc.url that a loader or writer is to use")
     stream.add_argument("--publish-to", help="topic that a producer writes: a folder or kafka://servers/topic")
     stream.add_argument("--sink-format", help="sink of `tail` and `fan-out`: parquet, json, console and so on")

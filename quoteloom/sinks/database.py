@@ -19,6 +19,7 @@ class Dialect:
     # The columns that together tell ids apart exactly, and definitions of any besides `id`.
     key_columns: Sequence[str] = ("id",)
     key_definitions: Sequence[str] = ()
+    spark_options: Mapping[str, str] = {"rewriteBatchedStatements": "true"}
 
     def column_type(self, kind: T.DataType) -> str:
         return self.column_types.get(kind, kind.simpleString().upper())
@@ -40,13 +41,15 @@ class Dialect:
 class DerbyDialect(Dialect):
     """Apache Derby, which ships with Spark.
 
-    Derby ignores trailing spaces when it compares text, so the id's length joins the key. It also
-    measures widths in UTF-16 units, so columns get room for two per character and a check.
+    Derby ignores trailing spaces when it compares text, so the id's length joins the key and Spark
+    filters by itself. It also measures widths in UTF-16 units, so columns get room for two per
+    character and a check.
     """
 
     column_types = {T.StringType(): "CLOB"}
     key_columns = ("id", "id_length")
     key_definitions = ("id_length INT NOT NULL GENERATED ALWAYS AS (LENGTH(id))",)
+    spark_options = {"pushDownPredicate": "false"}
 
     def bounded_text(self, column: str, width: int) -> str:
         return f"VARCHAR({2 * width}) CHECK (code_points({column}) <= {width})"
@@ -127,7 +130,7 @@ class Database:
     @property
     def spark_options(self) -> dict[str, str]:
         """The properties for Spark's JDBC reader and writer."""
-        return {"batchsize": "10000", "fetchsize": "10000", **self.properties}
+        return {"batchsize": "10000", "fetchsize": "10000", **self.dialect.spark_options, **self.properties}
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:

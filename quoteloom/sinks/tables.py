@@ -6,7 +6,6 @@ table can be rewritten from its own rows, and repeating a commit after a restart
 Like a streaming checkpoint, a table needs one writer at a time and a file system with atomic rename.
 """
 
-import math
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
@@ -26,6 +25,7 @@ INITIAL_COMMIT = -1
 # Replaced rows stay readable for this many further commits, so that running readers can finish.
 RETAINED_COMMITS = 10
 ROWS_PER_BUCKET = 1_000_000
+COMMITS_PER_SIZE_CHECK = 20
 
 
 class Sink(Protocol):
@@ -193,53 +193,63 @@ class PartitionedTable(ParquetTable):
 class UpsertTable:
     """One row per `id`: of all rows ever written for it, the one with the greatest `order`.
 
-    Ids are spread over hash buckets and a write rewrites only the buckets it touches. The number
-    of buckets is fixed when the table is created; by default it follows the size of `initial`.
-    Initial rows have no order, so any written row replaces them.
+    Ids are spread over hash buckets and a write rewrites only the buckets it touches. A table that
+    has outgrown its buckets is rewritten into more. Initial rows have no order, so any written row
+    replaces them.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: T.StructType,
-        order: Sequence[str],
-        initial: DataFrame | None = None,
-        buckets: int | None = None,
+        self, spark: SparkSession, path: str, schema: T.StructType, order: Sequence[str], initial: DataFrame | None
     ):
+        self.folder = Folder(spark, path)
         self.schema = schema
         self.order = order
-        stored = Folder(spark, path).values_of("buckets")
-        self.buckets = int(stored[0]) if stored else buckets or _buckets_for(initial)
-        self._table = PartitionedTable(spark, f"{path}/buckets={self.buckets}", record(schema, bucket=INT), "bucket")
-        if initial is not None:
-            self._store(initial, INITIAL_COMMIT)
+        self._layouts: dict[int, PartitionedTable] = {}
+        if initial is not None and not self._layout(self.buckets()).has(INITIAL_COMMIT):
+            self._store(initial, INITIAL_COMMIT, _buckets_for(initial))
+
+    def buckets(self) -> int:
+        """The number of buckets in use: the largest that has been written to."""
+        counts = sorted(map(int, self.folder.values_of("buckets")), reverse=True)
+        return next((count for count in counts if self._layout(count).commits()), 1)
 
     def write(self, rows: DataFrame, commit_no: int) -> None:
         """Upsert `rows`, which may hold many rows per id and rows older than those stored."""
-        if self._table.has(commit_no):
+        buckets = self.buckets()
+        if self._layout(buckets).has(commit_no):
             return
-        candidates = self.read_near(rows).unionByName(conform(rows, self.schema))
-        self._store(latest_by_key(candidates, order=self.order), commit_no)
+        needed = _buckets_for(self.read()) if (commit_no + 1) % COMMITS_PER_SIZE_CHECK == 0 else buckets
+        stored = self.read() if needed > buckets else self.read_near(rows)
+        newest = latest_by_key(stored.unionByName(conform(rows, self.schema)), order=self.order)
+        self._store(newest, commit_no, max(needed, buckets))
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("bucket")
+        return self._layout(self.buckets()).read().drop("bucket")
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the buckets that the ids in `rows` fall in."""
-        touched = distinct_values(rows, self._bucket()) if self.buckets > 1 else None
-        return self._table.read(touched).drop("bucket")
+        buckets = self.buckets()
+        touched = distinct_values(rows, _bucket(buckets)) if buckets > 1 else None
+        return self._layout(buckets).read(touched).drop("bucket")
+
+    def _layout(self, buckets: int) -> PartitionedTable:
+        if buckets not in self._layouts:
+            path, schema = f"{self.folder.path}/buckets={buckets}", record(self.schema, bucket=INT)
+            self._layouts[buckets] = PartitionedTable(self.folder.spark, path, schema, "bucket")
+        return self._layouts[buckets]
+
+    def _store(self, rows: DataFrame, commit_no: int, buckets: int) -> None:
+        rows = rows.withColumn("bucket", _bucket(buckets))
+        self._layout(buckets).write(rows.hint("rebalance", "bucket") if buckets > 1 else rows, commit_no)
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(self.buckets))
 
-    def _store(self, rows: DataFrame, commit_no: int) -> None:
-        rows = rows.withColumn("bucket", self._bucket())
-        self._table.write(rows.hint("rebalance", "bucket") if self.buckets > 1 else rows, commit_no)
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(buckets))
 
 
-def _buckets_for(initial: DataFrame | None) -> int:
-    return 1 if initial is None else max(1, math.ceil(initial.count() / ROWS_PER_BUCKET))
+def _buckets_for(rows: DataFrame) -> int:
+    """A power of two, so that a growing table is rewritten whole only each time it has doubled."""
+    return 2 ** (rows.count() // ROWS_PER_BUCKET).bit_length()
 
 
 def distinct_values(rows: DataFrame, partition: Column | str) -> list:

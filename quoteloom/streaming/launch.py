@@ -47,7 +47,6 @@ class StreamSettings:
     source: str
     target: str
     initial: str | None = None
-    buckets: int | None = None
     jdbc_table: str | None = None
     publish_to: str | None = None
     sink_format: str = "parquet"
@@ -69,7 +68,7 @@ class StreamSettings:
         return job(self.spark, self.target, **options)
 
     def open_with_state(self, job: type[Job]) -> Job:
-        return self.open(job, initial=self.initial_state(), buckets=self.buckets)
+        return self.open(job, initial=self.initial_state())
 
     def open_with_database(self, job: type[Job]) -> Job:
         database, table_name = Database.configured(self.spark), self.jdbc_table or MARKET_TABLE
@@ -126,7 +125,7 @@ STREAM_JOBS: dict[str, tuple[str, Callable[[StreamSettings], Job]]] = {
     "candles": ("quotes", lambda s: s.open(HourlyCandles)),
     "sessions": ("quotes", lambda s: s.open(CoverageSessions)),
     "resend-filter": ("quotes", lambda s: s.open(ResendFilter)),
-    "alerts": ("quotes", lambda s: s.open(PriceAlerts, threshold=s.threshold, buckets=s.buckets)),
+    "alerts": ("quotes", lambda s: s.open(PriceAlerts, threshold=s.threshold)),
     "frequent-assets": ("quotes", lambda s: s.open(FrequentAssets)),
 }
 

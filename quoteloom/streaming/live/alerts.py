@@ -25,13 +25,11 @@ class PriceAlerts(MicroBatchJob):
     An asset's first quote only sets its anchor. A quote older than one already handled is ignored.
     """
 
-    def __init__(
-        self, spark: SparkSession, target: str, threshold: float = ALERT_THRESHOLD, buckets: int | None = None
-    ):
+    def __init__(self, spark: SparkSession, target: str, threshold: float = ALERT_THRESHOLD):
         super().__init__(spark, target)
         self.threshold = threshold
         self.alerts = AppendTable(spark, f"{target}/alerts", ALERT)
-        self.anchors = UpsertTable(spark, f"{target}/anchors", ANCHOR, ["set_in_batch"], buckets=buckets)
+        self.anchors = UpsertTable(spark, f"{target}/anchors", ANCHOR, ["set_in_batch"], initial=None)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return priced_quotes(stream)

@@ -37,8 +37,8 @@ def state_changes(state: DataFrame, quotes: DataFrame) -> DataFrame:
 class ChangeFeed(UpsertWriter):
     """An upsert that also adds its changes to `feed`, one commit per micro-batch."""
 
-    def __init__(self, spark: SparkSession, target: str, initial: DataFrame | None = None, buckets: int | None = None):
-        super().__init__(spark, target, initial, buckets)
+    def __init__(self, spark: SparkSession, target: str, initial: DataFrame | None = None):
+        super().__init__(spark, target, initial)
         self.feed = AppendTable(spark, f"{target}/feed", CHANGE)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
@@ -53,8 +53,8 @@ class LiveBoard(UpsertWriter):
     The whole state is kept, because an asset can enter the board without a new quote.
     """
 
-    def __init__(self, spark: SparkSession, target: str, initial: DataFrame | None = None, buckets: int | None = None):
-        super().__init__(spark, target, initial, buckets)
+    def __init__(self, spark: SparkSession, target: str, initial: DataFrame | None = None):
+        super().__init__(spark, target, initial)
         self.boards = AppendTable(spark, f"{target}/boards", BOARD_PLACE)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:

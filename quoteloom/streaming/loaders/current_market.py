@@ -21,9 +21,9 @@ class CurrentMarketLoader(MicroBatchJob):
     A row remembers where in the topic it came from, so late and resent messages change nothing.
     """
 
-    def __init__(self, spark: SparkSession, target: str, initial: DataFrame | None = None, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, target: str, initial: DataFrame | None = None):
         super().__init__(spark, target)
-        self.state = UpsertTable(spark, f"{target}/state", CURRENT_MARKET, TOPIC_QUOTE_ORDER, initial, buckets)
+        self.state = UpsertTable(spark, f"{target}/state", CURRENT_MARKET, TOPIC_QUOTE_ORDER, initial)
         self.intake = AppendTable(spark, f"{target}/intake", INTAKE)
 
     def transform(self, stream: DataFrame) -> DataFrame:

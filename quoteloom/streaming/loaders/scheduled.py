@@ -26,8 +26,8 @@ class HistoryAndStateLoader(CurrentMarketLoader):
 
     cache_batches = True
 
-    def __init__(self, spark: SparkSession, target: str, initial: DataFrame | None = None, buckets: int | None = None):
-        super().__init__(spark, target, initial, buckets)
+    def __init__(self, spark: SparkSession, target: str, initial: DataFrame | None = None):
+        super().__init__(spark, target, initial)
         self.history = AppendTable(spark, f"{target}/history", record(CURRENT_MARKET, quote_day=DATE), "quote_day")
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
@@ -41,10 +41,10 @@ class MarketRefresh:
     Every step continues from its own checkpoint, so a retry repeats nothing that was finished.
     """
 
-    def __init__(self, spark: SparkSession, target: str, initial: DataFrame | None = None, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, target: str, initial: DataFrame | None = None):
         self.spark = spark
         self.producer = SnapshotProducer(spark, f"{target}/producer")
-        self.loader = HistoryAndStateLoader(spark, f"{target}/loader", initial, buckets)
+        self.loader = HistoryAndStateLoader(spark, f"{target}/loader", initial)
         self.report = SnapshotTable(spark, f"{target}/top_100", REPORT)
         self.runs = AppendTable(spark, f"{target}/runs", RUN_STATUS)
 

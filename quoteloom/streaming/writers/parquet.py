@@ -47,9 +47,9 @@ class AppendWriter(MicroBatchJob):
 class UpsertWriter(MicroBatchJob):
     """Keeps `table` at each asset's newest quote. A late quote loses even if it comes in a later batch."""
 
-    def __init__(self, spark: SparkSession, target: str, initial: DataFrame | None = None, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, target: str, initial: DataFrame | None = None):
         super().__init__(spark, target)
-        self.table = UpsertTable(spark, f"{target}/state", LATEST_QUOTE, QUOTE_ORDER, initial, buckets)
+        self.table = UpsertTable(spark, f"{target}/state", LATEST_QUOTE, QUOTE_ORDER, initial)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stamp(with_id(stream)).select(*LATEST_QUOTE.names)

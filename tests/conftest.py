@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from quoteloom.session import SHARED_FOLDER_SETTING, local_session
+from quoteloom.sinks import tables
 from tests.awkward_data import write_awkward_tables, write_tables
 from tests.sessions import STRAINED, session_with
 
@@ -52,3 +53,10 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def target(tmp_path) -> str:
     return str(tmp_path / "target")
+
+
+@pytest.fixture
+def tiny_buckets(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Makes state tables of a few rows divide into buckets, and grow, as large ones do."""
+    monkeypatch.setattr(tables, "ROWS_PER_BUCKET", 2)
+    monkeypatch.setattr(tables, "COMMITS_PER_SIZE_CHECK", 1)

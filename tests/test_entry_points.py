@@ -36,12 +36,12 @@ def test_run_passes_typed_parameters_and_writes_the_result(spark, awkward_dir, t
         main(["run", "market_cap_pages", "--data", awkward_dir, "--set", "colour=red"])
 
 
-def test_a_producer_and_a_loader_meet_at_a_topic(spark, awkward_dir, tmp_path, target):
+def test_a_producer_and_a_loader_meet_at_a_topic(spark, awkward_dir, tmp_path, target, tiny_buckets):
     landing, topic = str(tmp_path / "landing"), str(tmp_path / "topic")
     land_responses(read_table(spark, awkward_dir, "api_responses"), landing)
     main(["stream", "publish-snapshots", "--source", landing, "--target", f"{target}-producer", "--publish-to", topic])
     initial = table_path(awkward_dir, "market_state")
-    main(["stream", "current-market", "--source", topic, "--target", target, "--initial", initial, "--buckets", "2"])
+    main(["stream", "current-market", "--source", topic, "--target", target, "--initial", initial])
     expected = duck(awkward_dir).sql(f"SELECT id, current_price FROM ({statement('scheduled_market_refresh')})")
     assert_same_rows(CurrentMarketLoader(spark, target).state.read().select("id", "current_price"), expected.fetchall())
 

@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from quoteloom.catalog import JOBS
 from quoteloom.sources.datasets import read_table
 from quoteloom.sources.replay import Replay
 from quoteloom.streaming.live.alerts import PriceAlerts
@@ -45,6 +46,11 @@ def test_random_batch_boundaries_change_nothing(spark, awkward_dir, target, job,
     assert_matches_statement(play_roughly(job, spark, target, replay).read(), statement, awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["stream_price_alerts", "stream_top_100_by_batch"])
+def test_a_state_that_outgrows_its_buckets_changes_nothing(spark, awkward_dir, tiny_buckets, name):
+    assert_matches_statement(JOBS[name](spark, awkward_dir), name, awkward_dir)
+
+
 def test_a_late_quote_unites_two_sessions_across_midnight(spark, target):
     early = [quote("a", 1.0, at(minutes=-30)), quote("a", 1.0, at(minutes=30))]
     sessions = play_roughly(CoverageSessions, spark, target, quote_replay(spark, early, [quote("a", None, at())]))
@@ -88,9 +94,9 @@ def test_anchors_outlast_restarts_and_ignore_late_quotes(spark, target):
     assert tuples(job.anchors.read().select("anchor_price", "handled_until")) == [(111.0, at(hours=3))]
 
 
-def test_an_unchanged_quote_gives_no_change_but_still_beats_a_late_one(spark, target):
+def test_an_unchanged_quote_gives_no_change_but_still_beats_a_late_one(spark, target, tiny_buckets):
     replay = quote_replay(spark, [quote("a", 1.0, at(hours=2)), quote("b", 5.0)], [quote("a", 2.0), quote("b", 6.0)])
-    feed = play_roughly(ChangeFeed, spark, target, replay, initial=state(spark, a=1.0), buckets=2).feed
+    feed = play_roughly(ChangeFeed, spark, target, replay, initial=state(spark, a=1.0)).feed
     changes = feed.read().select("change_type", "id", "current_price", "old_price")
     assert_same_rows(changes, [("insert", "b", 5.0, None), ("update", "b", 6.0, 5.0)])
 

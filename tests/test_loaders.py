@@ -47,9 +47,9 @@ def test_table_after_each_batch(spark, target, loader, table, expected):
         assert brief(getattr(restarted, table).read()) == rows
 
 
-def test_main_loader_ignores_late_quotes_and_details_and_counts_what_it_drops(spark, target):
+def test_main_loader_ignores_late_quotes_and_details_and_counts_what_it_drops(spark, target, tiny_buckets):
     late_batch = [snapshot(a=1), message({"id": "d"}, key="d_data"), message("not json"), message([None, {"id": "b"}])]
-    loader = CurrentMarketLoader(spark, target, state(spark, a=0.0, b=7.0, z=9.0), buckets=3)
+    loader = CurrentMarketLoader(spark, target, state(spark, a=0.0, b=7.0, z=9.0))
     loader.play(topic_replay(spark, [snapshot(at(hours=1), a=2)], late_batch))
     top = loader.top_assets().select("cap_rank", "id", "current_price", "quoted_at")
     assert tuples(top) == [(1, "a", 2.0, at(hours=1)), (2, "b", None, at()), (3, "z", 9.0, None)]

@@ -78,21 +78,24 @@ def test_only_replaced_commits_of_the_same_run_are_removed(spark, target, monkey
     assert table.commits() == kept
 
 
-@pytest.mark.parametrize("buckets", [1, 5])
-def test_upserts_do_not_depend_on_batch_boundaries_or_order(spark, target, buckets):
+@pytest.mark.parametrize("buckets", [1, 8])
+def test_upserts_do_not_depend_on_batch_boundaries_order_or_growth(request, spark, target, buckets):
+    if buckets > 1:
+        request.getfixturevalue("tiny_buckets")
     random = Random(buckets)
     rows = history(spark, [quote(random.choice("abcdefg"), float(n), at(hours=random.randrange(4))) for n in range(60)])
-    table = UpsertTable(spark, target, LATEST_QUOTE, QUOTE_ORDER, state(spark, a=-1.0, z=-2.0), buckets)
+    table = UpsertTable(spark, target, LATEST_QUOTE, QUOTE_ORDER, state(spark, a=-1.0, z=-2.0))
     for commit_no, remainder in enumerate([2, 0, 1, 0]):
         table.write(rows.where(F.col("quote_id") % 3 == remainder), commit_no)
     assert prices(table.read()) == [*prices(latest_by_key(rows)), ("z", -2.0)]
+    assert table.buckets() == buckets
 
 
-def test_an_upsert_rewrites_only_its_buckets_and_their_number_survives_reopening(spark, target, monkeypatch):
-    monkeypatch.setattr(tables, "ROWS_PER_BUCKET", 2)
-    initial = state(spark, **dict.fromkeys("abcdefgh", 1.0))
+def test_a_reopened_table_keeps_its_rows_and_rewrites_only_touched_buckets(spark, target, tiny_buckets):
+    initial = state(spark, **dict.fromkeys("abcdefg", 1.0))
     UpsertTable(spark, target, LATEST_QUOTE, QUOTE_ORDER, initial)
-    reopened = UpsertTable(spark, target, LATEST_QUOTE, QUOTE_ORDER, state(spark, other=0.0), buckets=9)
+    Path(target, "buckets=64", "_draft-of-a-killed-job").mkdir(parents=True)
+    reopened = UpsertTable(spark, target, LATEST_QUOTE, QUOTE_ORDER, state(spark, other=0.0))
     reopened.write(history(spark, [quote("a", 2.0)]), 0)
     assert len(list(Path(target).glob("buckets=4/commit_no=0/bucket=*"))) == 1
     assert prices(reopened.read()) == [("a", 2.0), *prices(initial)[1:]]
