@@ -37,6 +37,19 @@ def test_key_and_widths_are_still_enforced_after_a_reload(spark, database, value
         transaction.execute(f"INSERT INTO current_market (id, symbol) VALUES {values}")
 
 
+def test_a_filter_on_the_table_tells_padded_ids_apart(spark, database):
+    table = MarketTable(database)
+    table.reload(frame(spark, MARKET_STATE, [quote("a", 1.0), quote("a ", 2.0)]))
+    assert prices(table.read().where("id = 'a'")) == [("a", 1.0)]
+
+
+def test_staged_rows_are_indexed_since_a_large_upsert_is_quadratic_otherwise(database):
+    MarketTable(database)
+    indexes = "SELECT COUNT(*) FROM sys.sysconglomerates JOIN sys.systables USING (tableid) WHERE isindex"
+    with database.transaction() as transaction:
+        assert transaction.value(f"{indexes} AND tablename = 'CURRENT_MARKET_STAGING'") == 1
+
+
 def test_a_load_that_fails_halfway_changes_nothing(spark, database):
     table = MarketTable(database)
     table.reload(state(spark, a=1.0))
