@@ -16,16 +16,22 @@ def connected_groups(ids: DataFrame, links: DataFrame) -> DataFrame:
 
     `links` has the columns `id_a` and `id_b`. An id without links is a group of one.
     """
-    oriented = links.select(F.greatest("id_a", "id_b").alias("id"), F.least("id_a", "id_b").alias("parent"))
-    edges = materialize(oriented.where(F.col("id") != F.col("parent")).distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+    edges = least_connected(links)
     members = ids.join(edges, "id", "left").select("id", F.coalesce("parent", "id").alias("group_id"))
     sizes = edges.groupBy(F.col("parent").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
     sized = lookup(members, sizes, ["group_id"])
     return sized.select("id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
 
 
+def least_connected(links: DataFrame) -> DataFrame:
+    """Each `id` that is connected to a lesser one, with the least as `parent`. The result is materialized."""
+    oriented = links.select(F.greatest("id_a", "id_b").alias("id"), F.least("id_a", "id_b").alias("parent"))
+    edges = materialize(oriented.where(F.col("id") != F.col("parent")).distinct())
+    while not _are_stars(edges):
+        edges = materialize(_small_star(materialize(_large_star(edges))))
+    return edges
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every id that has a parent takes part in no other edge."""
     ends = edges.select(F.posexplode(F.array("parent", "id")).alias("as_child", "id"))
