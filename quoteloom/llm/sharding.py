@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quoteloom.llm.tables import read_corpus_table
-from quoteloom.llm.workers import ship_library, unused_name, utf8_bytes
+from quoteloom.llm.tables import read_corpus_table, unused_name
+from quoteloom.llm.workers import ship_library, utf8_bytes
 from quoteloom.session import materialize
 
 # The multiplier of the published algorithm's 64-bit linear congruential generator.
@@ -57,9 +57,8 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     The rows are sorted in even ranges, so that neither a shard nor a hot key has to fit one task.
     They are checkpointed on the way: pass the columns of a manifest here, and the texts to `write_shards`.
     """
-    position, shift = unused_name(rows, "position"), unused_name(rows, "shift")
-    plain = [rows[field.name] for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
-    tie = unused_name(rows, "tie")
+    position, tie, run, shift = (unused_name(rows, stem) for stem in ("position", "tie", "run", "shift"))
+    plain = [f"`{field.name.replace('`', '``')}`" for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
     placed = rows.withColumns(
         {"shard": shard_of(rows, shards, key), tie: F.xxhash64(*plain), position: F.monotonically_increasing_id()}
     )
@@ -67,7 +66,6 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     numbered = materialize(ordered.withColumn(position, F.monotonically_increasing_id()))
 
     # A run is the part of a shard in one partition, so there are fewer runs than shards plus partitions.
-    run = unused_name(rows, "run")
     numbered = numbered.withColumn(run, F.shiftright(position, _ROW_NUMBER_BITS))
     runs = numbered.groupBy("shard", run).agg(F.count("*").alias("length"), F.min(position).alias("first"))
     earlier = F.sum("length").over(Window.partitionBy("shard").orderBy(run)) - F.col("length")

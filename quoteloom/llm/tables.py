@@ -1,4 +1,4 @@
-"""The corpus tables of a data folder."""
+"""The corpus tables of a data folder, and working columns that do not clash with a table's own."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,3 +15,11 @@ SCHEMAS = {
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of `SCHEMAS`, with its declared columns."""
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+
+
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that no column of `rows` has."""
+    taken = {column.lower() for column in rows.columns}
+    while stem in taken:
+        stem += "_"
+    return stem

@@ -9,13 +9,12 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 import quoteloom
-from quoteloom.functions.planning import computed_once
 
 _archives: weakref.WeakKeyDictionary[SparkContext, tempfile.TemporaryDirectory] = weakref.WeakKeyDictionary()
 
@@ -36,9 +35,9 @@ def ship_library(spark: SparkSession) -> None:
     _archives[context] = folder
 
 
-def utf8_bytes(text: Column | str) -> Column:
-    """The text as bytes; empty for null."""
-    return F.coalesce(text, F.lit("")).cast("binary")
+def utf8_bytes(text: str) -> Column:
+    """The text column of this name as bytes; empty for null."""
+    return F.coalesce(F.col(text).cast("binary"), F.lit(b""))
 
 
 def each_text(encoded: pa.Array) -> Iterator[str]:
@@ -46,7 +45,7 @@ def each_text(encoded: pa.Array) -> Iterator[str]:
     return (value.as_py().decode(errors="replace") for value in encoded)
 
 
-def map_text(spark: SparkSession, function: Callable[[str], Any], text: Column | str, result_type: str) -> Column:
+def map_text(spark: SparkSession, function: Callable[[str], Any], text: str, result_type: str) -> Column:
     """`function` applied to each text, in Arrow batches. A tuple stands for a struct.
 
     The function, with any model that it holds, is broadcast and unpickled once per worker process.
@@ -63,22 +62,6 @@ def map_text(spark: SparkSession, function: Callable[[str], Any], text: Column |
     return per_text(utf8_bytes(text))
 
 
-def with_fields(rows: DataFrame, result: Column) -> DataFrame:
-    """`rows` with each field of the struct `result` as a column; it is computed once, whatever filters follow."""
-    name = unused_name(rows, "result")
-    extended = rows.withColumn(name, computed_once(result))
-    fields = extended.schema[name].dataType.names
-    return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
-
-
-def unused_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that no column of `rows` has."""
-    taken = {column.lower() for column in rows.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
-
-
 class Memo(dict):
     """Remembers what `function` returns for up to `capacity` keys, and then starts afresh.
 
