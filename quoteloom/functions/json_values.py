@@ -5,6 +5,10 @@ into its *wire type*, whose leaves are variants that remember their JSON type, a
 converts just the leaves that have the declared one.
 """
 
+import math
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +18,11 @@ from quoteloom.schemas import record
 
 _PARSER_OPTIONS = {"allowSingleQuotes": "false"}
 
+# For the exact reading, the string "a" is marked as "|a" and the number 1.50 as "1.50|", which keeps its spelling.
+_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"|(-?\d[\d.eE+-]*+|NaN)'
+_MARKED_TOKEN = '"$2|$1"'
+_MARKED_PATTERN = r'(")\|([^"\\]*+(?:\\.[^"\\]*+)*+")|"([^"|]++)\|"'
+
 # The only spellings accepted for dates (2019-03-31) and instants (2025-01-20T08:30:00.000Z).
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME_PATTERNS = {T.DateType(): rf"\A{_DAY}\z", T.TimestampType(): rf"\A{_DAY}T\d\d:\d\d:\d\d\.\d{{3}}Z\z"}
@@ -35,12 +44,62 @@ def parse_json(text: Column, kind: T.DataType) -> Column:
     """The text's value as `kind`; null if it has another shape or is not valid JSON throughout.
 
     `from_json` steps over a nested syntax error just as it steps over a mistyped field. So when it
-    reports having stepped over something, and only then, the syntax is checked by itself.
+    reports having stepped over something, and only then, the syntax is checked by itself. Such a text
+    is read once more, exactly, and so is one in which a text field may have held a number.
     """
-    boxed = F.concat(F.lit('{"value":'), text, F.lit("}"))
     options = {**_PARSER_OPTIONS, "columnNameOfCorruptRecord": "doubtful"}
-    parsed = F.from_json(boxed, record(value=kind, doubtful=T.StringType()), options)
-    return let(parsed, lambda box: F.when(box["doubtful"].isNull() | is_json(box["doubtful"]), box["value"]))
+
+    def parse(text: Column) -> Column:
+        def checked(box: Column) -> Column:
+            value, is_doubtful = box["value"], box["doubtful"].isNotNull()
+            valid = F.when(value.isNull() | (is_doubtful & ~is_json(box["doubtful"])), None)
+            if _has_map(kind):
+                return valid.otherwise(value)
+            exact = _read_marked(F.regexp_replace(F.ltrim(text, F.lit(" \t\r\n")), _TOKEN, _MARKED_TOKEN), kind)
+            return valid.when(is_doubtful | _may_be_respelled(value, kind), exact).otherwise(value)
+
+        boxed = F.concat(F.lit('{"value":'), text, F.lit("}"))
+        return let(F.from_json(boxed, record(value=kind, doubtful=T.StringType()), options), checked)
+
+    return let(text, parse)
+
+
+def _has_map(kind: T.DataType) -> bool:
+    return "map<" in kind.simpleString()
+
+
+def _may_be_respelled(value: Column, kind: T.DataType) -> Column:
+    """Whether some text field looks like what Spark prints for a fraction, NaN, -0, an array or an object."""
+    if isinstance(kind, T.StructType):
+        texts = (field for field in kind if field.dataType != T.VariantType())
+        return reduce(or_, (_may_be_respelled(value[field.name], field.dataType) for field in texts), F.lit(False))
+    if isinstance(kind, T.ArrayType):
+        return F.exists(value, lambda item: _may_be_respelled(item, kind.elementType))
+    return value.rlike(r'\A(?:["\[{]|-?\d+\.\d|0\z)')
+
+
+def _read_marked(marked: Column, kind: T.DataType) -> Column:
+    """Read level by level into maps of texts, where each name's last value is chosen before its type matters."""
+
+    def fields(members: Column) -> Column:
+        def last(name: str) -> Column:
+            return F.try_element_at(F.filter(members, lambda member: member["key"] == f"|{name}"), F.lit(-1))["value"]
+
+        return F.when(members.isNotNull(), F.struct(*[_read_marked(last(f.name), f.dataType).alias(f.name) for f in kind]))
+
+    def text(token: Column) -> Column:
+        nested = F.regexp_replace(token, _MARKED_PATTERN, "$1$2$3")
+        return F.when(token.startswith("|"), F.substr(token, F.lit(2))).otherwise(F.rtrim(nested, F.lit("|")))
+
+    def variant(token: Column) -> Column:
+        other = F.when(token == "NaN|", F.lit(math.nan).cast("variant")).otherwise(F.try_parse_json(F.rtrim(token, F.lit("|"))))
+        return F.when(token.startswith("|"), F.substr(token, F.lit(2)).cast("variant")).otherwise(other)
+
+    if isinstance(kind, T.StructType):
+        return let(F.map_entries(F.from_json(marked, "map<string,string>")), fields)
+    if isinstance(kind, T.ArrayType):
+        return F.transform(F.from_json(marked, "array<string>"), lambda item: _read_marked(item, kind.elementType))
+    return let(marked, text if kind == T.StringType() else variant)
 
 
 def parse_json_objects(text: Column, element: T.DataType) -> Column:
