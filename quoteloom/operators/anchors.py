@@ -6,7 +6,7 @@ depends on where it came from, and only a record high or low can move it first.
 give the exact result:
 
 1. Each slice, in parallel, works out its final anchor for each of its records.
-2. Each asset walks over those records alone, to find the anchor that every slice starts with.
+2. Each asset steps from slice to slice by a binary search in those records, to find every slice's first anchor.
 3. Each slice, in parallel again, walks its quotes from that anchor.
 """
 
@@ -15,10 +15,12 @@ from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quoteloom.operators.series import IS_CUT, SLICE, Series
 from quoteloom.schemas import DOUBLE, INT, QUOTE_ORDER, STRING, record
@@ -30,7 +32,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SMALLEST_SLICE = 20_000
 
 _START = record(id=STRING, **{SLICE: INT}, anchor_price=DOUBLE)
-_RECORD = record(_START, current_price=DOUBLE, place=INT, final_anchor=DOUBLE)
+# Each array holds the prices of a slice's records, then their places, then their final anchors.
+_SUMMARY = record(_START, highs=T.ArrayType(DOUBLE), lows=T.ArrayType(DOUBLE))
 
 
 def anchor_moves(quotes: DataFrame, threshold: float) -> DataFrame:
@@ -53,15 +56,18 @@ def anchor_moves(quotes: DataFrame, threshold: float) -> DataFrame:
 
 
 def _starting_anchors(sliced: DataFrame, threshold: float) -> DataFrame:
-    def find_records(quotes: pa.Table) -> pa.Table:
-        quotes = quotes.sort_by([(name, "ascending") for name in QUOTE_ORDER]).drop_columns(list(QUOTE_ORDER))
-        places, finals = zip(*final_anchors(quotes["current_price"].to_pylist(), threshold))
-        records = quotes.take(list(places)).append_column("place", pa.array(places, pa.int32()))
-        return records.append_column("final_anchor", pa.array(finals, pa.float64()))
+    def summarize(quotes: pa.Table) -> pa.Table:
+        prices = quotes.sort_by([(name, "ascending") for name in QUOTE_ORDER])["current_price"].to_pylist()
+        records = final_anchors(prices, threshold)
+        summary = quotes.select(["id", SLICE, "anchor_price"]).slice(0, 1)
+        for side, sign in (("highs", 1), ("lows", -1)):
+            own = [(prices[place], place, final) for place, final in records if sign * prices[place] >= sign * prices[0]]
+            summary = summary.append_column(side, pa.array([sum(map(list, zip(*own)), [])], pa.list_(pa.float64())))
+        return summary
 
     by_slice = sliced.select(*_START.names, "current_price", *QUOTE_ORDER).groupBy("id", SLICE)
-    in_order = by_slice.applyInArrow(find_records, _RECORD).repartition("id").sortWithinPartitions("id", SLICE, "place")
-    return in_order.mapInArrow(partial(_walk_records, threshold=threshold), _START)
+    in_order = by_slice.applyInArrow(summarize, _SUMMARY).repartition("id").sortWithinPartitions("id", SLICE)
+    return in_order.mapInArrow(partial(_walk_slices, threshold=threshold), _START)
 
 
 def moves(price: float, anchor: float | None, threshold: float) -> bool:
@@ -102,22 +108,29 @@ def _picked(batch: pa.RecordBatch, anchors: dict[int, float | None]) -> pa.Recor
     return rows.set_column(column, "anchor_price", pa.array(anchors.values(), pa.float64()))
 
 
-def _walk_records(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    current_id = current_slice = anchor = None
-    moved = False
+def _walk_slices(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    current = anchor = None
     for batch in batches:
         starts = {}
-        records = _tuples(batch, "id", SLICE, "anchor_price", "current_price", "final_anchor")
-        for row, (asset, slice_no, stored, price, final) in enumerate(records):
-            if asset != current_id:
-                current_id, current_slice, anchor = asset, None, stored
-            if slice_no != current_slice:
-                current_slice, moved, starts[row] = slice_no, False, anchor
-            if not moved and moves(price, anchor, threshold):
-                moved, anchor = True, final
+        for row, (asset, stored) in enumerate(_tuples(batch, "id", "anchor_price")):
+            if asset != current:
+                current, anchor = asset, stored
+            starts[row] = anchor
+            sides = (batch[side][row].values.to_numpy().reshape(3, -1) for side in ("highs", "lows"))
+            anchor = _anchor_after(anchor, *sides, threshold)
         yield _picked(batch.select(["id", SLICE, "anchor_price"]), starts)
 
 
+def _anchor_after(anchor: float | None, highs: np.ndarray, lows: np.ndarray, threshold: float) -> float:
+    """Where a slice leaves the anchor. Its first move is to the earlier of the first far high and the first far low."""
+    if anchor is None:
+        return float(highs[2, 0])
+    far_high = bisect_left(highs[0], True, key=lambda price: price / anchor - 1 >= threshold)
+    far_low = bisect_left(lows[0], True, key=lambda price: price / anchor - 1 <= -threshold)
+    first_moves = [tuple(side[1:, far]) for side, far in ((highs, far_high), (lows, far_low)) if far < side.shape[1]]
+    return float(min(first_moves)[1]) if first_moves else anchor
+
+
 def _walk_quotes(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     current = anchor = None
     for batch in batches:

@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quoteloom.functions.planning import computed_once
-from quoteloom.session import materialize
 
 SLICE_ROWS_SETTING = "spark.quoteloom.sliceRows"
 SLICE = "slice_no"
@@ -25,6 +25,8 @@ SMALLEST_MEAN_SLICE = 500
 LARGEST_MEAN_SLICE = 1_000_000
 # Bounds what is broadcast: this many cuts, and at most twice as many carried rows.
 MOST_CUTS = 2**19
+# For each cut, about this many bytes of input take part in the draw.
+BYTES_DRAWN_PER_CUT = 16 * 2**10
 
 Aggregate = Literal["sum", "min", "max", "last"]
 
@@ -70,10 +72,9 @@ class Series:
         self.keys = list(keys)
         self.order = list(order)
         self.position = F.struct(*order)
-        row_count = like.count()
-        wanted = min(_wanted_cuts(like.sparkSession, row_count, smallest_slice), MOST_CUTS)
-        self._cut_limit = min(2 * wanted, MOST_CUTS)
-        self._cuts = self._place_cuts(like, wanted / row_count) if wanted else None
+        drawn = _draw_cuts(like.select(*self.keys, *self.order), smallest_slice)
+        self._cut_count = len(drawn)
+        self._cuts = self._by_key(like.sparkSession.createDataFrame(drawn)) if len(drawn) else None
 
     @property
     def is_sliced(self) -> bool:
@@ -87,7 +88,7 @@ class Series:
             return rows.withColumn(IS_CUT, F.lit(False))
         rows = rows.join(F.broadcast(self._cuts), self.keys, "left")
         # A binary search among the key's cuts, unrolled so that it stays in generated code.
-        for bit in reversed(range(self._cut_limit.bit_length())):
+        for bit in reversed(range(self._cut_count.bit_length())):
             candidate = F.col(SLICE) + 2**bit
             reached = F.get("cuts", candidate - 1) <= self.position
             rows = rows.withColumn(SLICE, F.when(reached, candidate).otherwise(F.col(SLICE)))
@@ -103,12 +104,8 @@ class Series:
             result = result.withColumns({name: _completed(name, fold) for name, fold in folds.items()})
         return result.select(*rows.columns, *folds)
 
-    def _place_cuts(self, rows: DataFrame, share: float) -> DataFrame:
-        """Each key's sorted cuts: the positions of a hash sample. The limit is on cuts; no row is left out."""
-        draw = F.xxhash64(*self.keys, *self.order) / 2.0**64 + 0.5
-        drawn = rows.select(*self.keys, *self.order).where(draw < share).distinct()
-        cuts = drawn.orderBy(draw).limit(self._cut_limit)
-        return materialize(cuts.groupBy(*self.keys).agg(F.sort_array(F.collect_list(self.position)).alias("cuts")))
+    def _by_key(self, cuts: DataFrame) -> DataFrame:
+        return cuts.coalesce(1).groupBy(*self.keys).agg(F.sort_array(F.collect_list(self.position)).alias("cuts"))
 
     def _carried(self, sliced: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         """For each slice of a cut key, what the key's other slices add to every fold."""
@@ -123,6 +120,30 @@ class Series:
         return F.call_function(fold.aggregate, name)
 
 
+def _draw_cuts(positions: DataFrame, smallest_slice: int) -> pa.Table:
+    """The positions with the smallest hashes. How small those are also tells how many rows there are.
+
+    One scan is enough unless the rows turn out to need more cuts than it takes to fill the shuffle partitions.
+    """
+    spark = positions.sparkSession
+    count = min(SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MOST_CUTS)
+    drawn = _smallest_hashes(positions, count)
+    row_count = len(drawn) if len(drawn) < count else int(count / max(drawn["draw"][-1].as_py(), 2.0**-60))
+    wanted = min(_wanted_cuts(spark, row_count, smallest_slice), MOST_CUTS)
+    return (drawn if wanted <= count else _smallest_hashes(positions, wanted)).slice(0, wanted).drop_columns("draw")
+
+
+def _smallest_hashes(positions: DataFrame, count: int) -> pa.Table:
+    hashed = positions.withColumn("draw", F.xxhash64(*positions.columns) / 2.0**64 + 0.5)
+    # On a large input, a bound from its planned size keeps every task from sending `count` rows.
+    planned_bytes = int(positions._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if count * BYTES_DRAWN_PER_CUT < planned_bytes < 2**56:
+        likely = hashed.where(F.col("draw") < count * BYTES_DRAWN_PER_CUT / planned_bytes)
+        if len(drawn := likely.orderBy("draw").limit(count).toArrow()) == count:
+            return drawn
+    return hashed.orderBy("draw").limit(count).toArrow()
+
+
 def _wanted_cuts(spark: SparkSession, row_count: int, smallest_slice: int) -> int:
     slice_rows = spark.conf.get(SLICE_ROWS_SETTING, None)
     if slice_rows:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteloom.functions.amounts import is_finite
-from quoteloom.functions.times import DAY_MICROS, plus_micros
+from quoteloom.functions.times import DAY_MICROS
 from quoteloom.operators.closes import priced_quotes
 from quoteloom.operators.parsing import with_id
 from quoteloom.operators.series import Series, earlier
@@ -26,9 +26,11 @@ def price_changes(history: DataFrame) -> DataFrame:
 def top_movers(history: DataFrame, size: int = 10) -> DataFrame:
     """The largest gainers and losers: last price of the final 24 hours against that of the 24 before."""
     quotes = priced_quotes(history)
+    # Fetched first, because only a literal bound lets the scan skip the older history.
+    end = quotes.select(F.unix_micros(F.max("quoted_at"))).first()[0] or 0
 
     def days_before_end(days: int) -> Column:
-        return plus_micros(quotes.select(F.max("quoted_at")).scalar(), -days * DAY_MICROS)
+        return F.timestamp_micros(F.lit(end - days * DAY_MICROS))
 
     def last_price(among: Column) -> Column:
         return F.max_by("current_price", F.when(among, F.struct(*QUOTE_ORDER)))

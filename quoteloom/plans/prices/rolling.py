@@ -21,7 +21,7 @@ _LEAVES, _ENTERS, _QUOTE = range(3)
 def trailing_day(history: DataFrame) -> DataFrame:
     """Each priced quote with the low, high and count of the 24 hours up to it, and the price before those."""
     priced = priced_quotes(history).withColumn("kind", F.lit(_QUOTE))
-    series = Series(["id"], ["quoted_at", "kind", "quote_id"], like=priced.unionByName(_as_events(priced)))
+    series = Series(["id"], ["quoted_at", "kind", "quote_id"], like=_as_events(priced, _QUOTE))
     quotes = priced.distinct()
     instants = quotes.groupBy("id", "quoted_at").agg(
         F.min("current_price").alias("low"),
@@ -60,8 +60,8 @@ def trailing_day(history: DataFrame) -> DataFrame:
     )
 
 
-def _as_events(rows: DataFrame) -> DataFrame:
-    events = rows.withColumn("kind", F.explode(F.lit([_ENTERS, _LEAVES])))
+def _as_events(rows: DataFrame, *other_kinds: int) -> DataFrame:
+    events = rows.withColumn("kind", F.explode(F.lit([_ENTERS, _LEAVES, *other_kinds])))
     leaving_at = F.when(F.col("kind") == _LEAVES, plus_micros("quoted_at", DAY_MICROS))
     return events.withColumn("quoted_at", F.coalesce(leaving_at, "quoted_at"))
 

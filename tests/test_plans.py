@@ -77,3 +77,8 @@ def test_the_leaderboard_needs_no_shuffle_and_a_pick_per_key_only_one(verbose, a
     assert "TakeOrderedAndProject" in leaderboard and "Exchange" not in leaderboard
     first_quotes = plan_of(JOBS["first_quote_per_asset"](verbose, awkward_dir))
     assert "partial_min_by" in first_quotes and first_quotes.count("Exchange") == 1
+
+
+def test_top_movers_read_only_the_last_two_days(verbose, awkward_dir):
+    scans = re.findall(r"PushedFilters: (.*), ReadSchema", plan_of(JOBS["top_movers_24h"](verbose, awkward_dir)))
+    assert len(scans) == 1 and "GreaterThan(quoted_at," in scans[0]
