@@ -1,6 +1,8 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
 import re
+import time
+from datetime import timedelta
 
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
@@ -9,14 +11,15 @@ from pyspark.sql import SparkSession
 class Folder:
     """A folder named by a Spark path, such as `/data/quotes` or `hdfs://namenode/quotes`."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parent: "Folder | None" = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._classes = parent._classes if parent else {}
         self._location = self._java("org.apache.hadoop.fs.Path")(self.path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = parent._files if parent else self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", self)
 
     def exists(self) -> bool:
         return self._files.exists(self._location)
@@ -24,6 +27,14 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.getFileStatus(self._location).isFile()
 
+    def age(self) -> timedelta:
+        """The time since the folder last changed."""
+        return timedelta(seconds=time.time() - self._files.getFileStatus(self._location).getModificationTime() / 1000)
+
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def create(self) -> None:
         if not self._files.mkdirs(self._location):
             raise OSError(f"could not create {self.path}")
@@ -47,4 +58,6 @@ class Folder:
         self._files.delete(self._location, True)
 
     def _java(self, class_name: str) -> JavaClass:
-        return getattr(self.spark._jvm, class_name)
+        if class_name not in self._classes:
+            self._classes[class_name] = getattr(self.spark._jvm, class_name)
+        return self._classes[class_name]

@@ -10,21 +10,22 @@ from pyspark.sql import functions as F
 from quoteloom.operators.closes import asset_days, daily_returns
 from quoteloom.schemas import DOUBLE, one_row, record
 from quoteloom.session import materialize
-from quoteloom.sinks.tables import SnapshotTable
+from quoteloom.sinks.tables import PublishedTable
 
 TEST_DAYS = 7
-# A larger daily log return is more likely a faulty quote than a trend, and is not extrapolated.
-LARGEST_PLAUSIBLE_MOVE = 0.4
+# The daily log return at which momentum is strongest. Far larger ones are more often faulty quotes than trends.
+STRONGEST_MOVE = 0.15
 
 FEATURES = ("rose", "fell", "momentum")
 WEIGHTS = record(intercept=DOUBLE, **dict.fromkeys(FEATURES, DOUBLE))
 
 
-def next_day_cases(history: DataFrame) -> DataFrame:
+def next_day_cases(history: DataFrame, strongest_move: float = STRONGEST_MOVE) -> DataFrame:
     """One row per asset and `target_day` that follows two days with closes, with features from those two.
 
     `part` is `test` for the seven days up to the newest close, `train` for earlier days and
-    `upcoming` for the day after it, whose `actual_close` is not known yet.
+    `upcoming` for the day after it, whose `actual_close` is not known yet. `momentum` follows the last
+    move and fades smoothly beyond `strongest_move`, so no case is left out and no forecast runs away.
     """
     target_day = F.date_add("report_day", 1)
     next_close = F.when(F.lead("report_day").over(asset_days()) == target_day, F.lead("close_price").over(asset_days()))
@@ -43,7 +44,7 @@ def next_day_cases(history: DataFrame) -> DataFrame:
             "part": F.when(days_back == 0, "upcoming").when(days_back <= TEST_DAYS, "test").otherwise("train"),
             "rose": (move > 0).cast("double"),
             "fell": (move < 0).cast("double"),
-            "momentum": F.when(F.abs(move) <= LARGEST_PLAUSIBLE_MOVE, move).otherwise(0.0),
+            "momentum": move / (1 + (move / strongest_move) ** 4 / 3),
         }
     )
     return materialize(cases.where(move.isNotNull() & (F.isnotnull("actual_close") | (F.col("part") == "upcoming"))))
@@ -66,16 +67,21 @@ class LinearModel:
     """The weights of a linear model over `FEATURES`, stored as a one-row table that any tool can read."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = SnapshotTable(spark, path, WEIGHTS)
+        self.table = PublishedTable(spark, path, WEIGHTS)
 
     def fit(self, estimator: Estimator, training: DataFrame) -> None:
         """Fit to the `label` column and save. Without two different labels to learn from, all weights are 0."""
         weights = [0.0] * len(WEIGHTS)
         if training.select(F.min("label") < F.max("label")).first()[0]:
             fitted = estimator.fit(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(training))
-            # The last digits depend on the order in which tasks finish, and would make reruns differ.
-            weights = [round(float(weight), 8) for weight in (fitted.intercept, *fitted.coefficients)]
-        self.table.replace(one_row(training.sparkSession, WEIGHTS, **dict(zip(WEIGHTS.names, weights))))
+            weights = [fitted.intercept, *fitted.coefficients]
+        self.save(weights)
+
+    def save(self, weights: list[float]) -> None:
+        """Store the intercept and the weights of the features."""
+        # The last digits depend on the order in which tasks finish, and would make reruns differ.
+        rounded = {name: round(float(weight), 8) for name, weight in zip(WEIGHTS.names, weights)}
+        self.table.replace(one_row(self.table.spark, WEIGHTS, **rounded))
 
     def score(self) -> Column:
         """The saved model's value for a case."""

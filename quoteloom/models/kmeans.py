@@ -17,7 +17,7 @@ from quoteloom.session import materialize
 
 # K-means can settle on a poor solution, so it starts once per seed and the best result is kept.
 SEEDS = (1, 2, 3)
-# A fit ends once no centre moves further than this.
+# A fit ends once no centre moves further than this; one that never does is an error.
 SETTLED_MOVE = 0.002
 MOST_ITERATIONS = 100
 POINTS_PER_TASK = 1_000_000
@@ -32,9 +32,11 @@ def fit_centres(points: DataFrame, clusters: int) -> Centres:
     if len(different) <= clusters:
         return sorted(different)
     count, axes = points.count(), len(different[0])
-    cost, centres = _best_seeded_fit(points, count, clusters)
+    cost, centres, has_settled = _best_seeded_fit(points, count, clusters)
     slab_cost, slab_centres = _best_slabs(points, count, clusters, axes)
-    return sorted(centres if cost <= slab_cost else _settled(points, slab_centres))
+    if cost > slab_cost:
+        centres, has_settled = slab_centres, False
+    return sorted(centres if has_settled else _settled(points, centres))
 
 
 def nearest_centre(centres: Centres) -> Column:
@@ -47,16 +49,17 @@ def nearest_centre(centres: Centres) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _best_seeded_fit(points: DataFrame, count: int, clusters: int) -> tuple[float, Centres]:
+def _best_seeded_fit(points: DataFrame, count: int, clusters: int) -> tuple[float, Centres, bool]:
     # Seeded sampling depends on how rows are divided, so the division is made from the data alone.
     arranged = points.repartition(max(FEWEST_TASKS, count // POINTS_PER_TASK), "id").sortWithinPartitions("id")
     vectors = materialize(arranged.select(array_to_vector(F.col("point")).alias("features")))
 
     @inheritable_thread_target(points.sparkSession)
-    def fit(seed: int) -> tuple[float, Centres]:
+    def fit(seed: int) -> tuple[float, Centres, bool]:
         estimator = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=MOST_ITERATIONS, tol=SETTLED_MOVE)
         model = estimator.fit(vectors)
-        return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+        return model.summary.trainingCost, centres, model.summary.numIter < MOST_ITERATIONS
 
     with ThreadPoolExecutor(len(SEEDS)) as pool:
         return min(pool.map(fit, SEEDS))
@@ -77,8 +80,8 @@ def _settled(points: DataFrame, centres: Centres) -> Centres:
         means = dict(points.groupBy(nearest_centre(centres)).agg(_mean(len(centres[0]))).collect())
         previous, centres = centres, [means.get(number, centre) for number, centre in enumerate(centres)]
         if max(map(math.dist, previous, centres)) <= SETTLED_MOVE:
-            break
-    return centres
+            return centres
+    raise RuntimeError(f"k-means did not settle in {MOST_ITERATIONS} iterations")
 
 
 def _mean(axes: int) -> Column:

@@ -4,29 +4,34 @@ Both jobs learn from the training days only, predict from the saved model, and s
 on the test week beside that of a simple baseline.
 """
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.models.cases import LARGEST_PLAUSIBLE_MOVE, LinearModel, baseline, next_day_cases, part
+from quoteloom.models.cases import FEATURES, LinearModel, baseline, next_day_cases, part
 from quoteloom.session import work_folder
 from quoteloom.sinks.tables import save_table
 from quoteloom.sources.datasets import read_table
 
 # Just enough shrinkage to keep the fit defined when features coincide, as in a short history.
 REGULARIZATION = 1e-4
+SETTLED_CHANGE = 1e-4
+MOST_REWEIGHTINGS = 500
 
 
-def forecast_closes(history: DataFrame, target: str) -> DataFrame:
-    """Regress the next log return and return the test forecasts. Stores `model`, `errors` and `upcoming`."""
+def forecast_closes(history: DataFrame, target: str, usual_error: float = 0.02) -> DataFrame:
+    """Regress the next log return and return the test forecasts. Stores `model`, `errors` and `upcoming`.
+
+    All training cases count. The loss is Huber's: squared up to `usual_error` and linear beyond, so that
+    a doubled or halved price cannot pull the fit far.
+    """
     cases = next_day_cases(history).withColumn("label", F.log(F.col("actual_close") / F.col("previous_close")))
     training = part(cases, "train")
     model = LinearModel(history.sparkSession, f"{target}/model")
-    plausible = training.where(F.abs("label") <= LARGEST_PLAUSIBLE_MOVE)
-    model.fit(LinearRegression(solver="normal", regParam=REGULARIZATION), plausible)
+    model.save(_huber_weights(training, usual_error))
 
-    move = F.least(F.greatest(model.score(), F.lit(-LARGEST_PLAUSIBLE_MOVE)), F.lit(LARGEST_PLAUSIBLE_MOVE))
+    move = model.score()
     predicted = cases.withColumn("predicted_close", F.col("previous_close") * F.exp(move))
     usual_move = baseline(training, lambda label: F.percentile_approx(label, 0.5), default=0.0)
     tests, label = part(predicted, "test"), F.col("label")
@@ -50,6 +55,21 @@ def predict_directions(history: DataFrame, target: str) -> DataFrame:
     return tests.select("id", "target_day", "went_up", "up_probability")
 
 
+def _huber_weights(training: DataFrame, usual_error: float) -> list[float]:
+    """Iteratively reweighted least squares; each step is one aggregate that sums the normal equations."""
+    inputs, weights = [F.lit(1.0), *map(F.col, FEATURES)], np.zeros(1 + len(FEATURES))
+    for _ in range(MOST_REWEIGHTINGS):
+        error = F.col("label") - sum(value * weight for value, weight in zip(inputs, weights.tolist()))
+        trusted = training.withColumn("trust", usual_error / F.greatest(F.abs(error), F.lit(usual_error)))
+        moments = [F.avg(F.col("trust") * left * right) for left in inputs for right in (*inputs, F.col("label"))]
+        equations = np.nan_to_num(np.array(trusted.agg(F.array(*moments)).first()[0], float)).reshape(len(inputs), -1)
+        shrunk = equations[:, :-1] + np.diag(REGULARIZATION * equations.diagonal() + 1e-12)
+        previous, weights = weights, np.linalg.solve(shrunk, equations[:, -1])
+        if np.abs(weights - previous).max() <= SETTLED_CHANGE:
+            return weights.tolist()
+    raise RuntimeError(f"the forecast's weights did not settle in {MOST_REWEIGHTINGS} steps")
+
+
 def _errors(tests: DataFrame, model_loss: Column, baseline_loss: Column) -> DataFrame:
     return tests.agg(
         F.count("*").alias("tests"),

@@ -55,15 +55,15 @@ def snapshot_quotes(messages: DataFrame, schema: T.StructType = QUOTE) -> DataFr
     return message_quotes(messages.where(has_snapshot_key()), schema)
 
 
-def accounted_quotes(messages: DataFrame) -> DataFrame:
+def accounted_quotes(messages: DataFrame, keep: Sequence[str] = MESSAGE_ORDER) -> DataFrame:
     """As `message_quotes`, but a message without quotes keeps one row, with a null `pos`.
 
     `malformed` tells a broken payload from an empty one. See `intake_counts`.
     """
-    parsed = messages.select(*MESSAGE_ORDER, quote_array(message_payload()).alias("elements"))
+    parsed = messages.select(*keep, quote_array(message_payload()).alias("elements"))
     flagged = parsed.withColumn("malformed", F.isnull("elements"))
-    elements = flagged.select(*MESSAGE_ORDER, "malformed", F.posexplode_outer("elements").alias("pos", "element"))
-    return elements.select(*MESSAGE_ORDER, "malformed", "pos", *quote_columns(F.col("element")))
+    elements = flagged.select(*keep, "malformed", F.posexplode_outer("elements").alias("pos", "element"))
+    return elements.select(*keep, "malformed", "pos", *quote_columns(F.col("element")))
 
 
 def intake_counts() -> list[Column]:

@@ -31,7 +31,7 @@ def backfill(history: AppendTable, quotes: DataFrame) -> DataFrame:
     comparable = history.read().where(F.col("quote_id") >= quotes.select(F.min("quote_id")).first()[0])
     missing = incoming.join(comparable, "quote_id", "anti")
     commit_no = history.next_commit()
-    history.write(_by_day(stamp(missing)), commit_no)
+    history.append(_by_day(stamp(missing)))
     return (
         history.read_with_commits()
         .groupBy("quote_day")

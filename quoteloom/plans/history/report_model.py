@@ -10,7 +10,7 @@ from quoteloom.functions.times import day_start, utc_day, week_start
 from quoteloom.operators.keyed import side_by_side
 from quoteloom.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, QUOTE, QUOTE_FIELDS, QUOTE_ORDER, STRING, record
 from quoteloom.session import materialize, work_folder
-from quoteloom.sinks.tables import PartitionedTable, SnapshotTable, clustered, distinct_values
+from quoteloom.sinks.tables import PublishedTable, clustered, distinct_values
 from quoteloom.sources.datasets import read_table
 
 ASSET = record(QUOTE, in_current_state=BOOLEAN, first_day=DATE, last_day=DATE)
@@ -36,9 +36,9 @@ class ReportModel:
     """The three tables under one folder. Facts join to assets on `id` and to the calendar on `report_day`."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.assets = SnapshotTable(spark, f"{path}/assets", ASSET)
-        self.calendar = SnapshotTable(spark, f"{path}/calendar", CALENDAR_DAY)
-        self.facts = PartitionedTable(spark, f"{path}/daily_facts", DAILY_FACT, "report_day")
+        self.assets = PublishedTable(spark, f"{path}/assets", ASSET)
+        self.calendar = PublishedTable(spark, f"{path}/calendar", CALENDAR_DAY)
+        self.facts = PublishedTable(spark, f"{path}/daily_facts", DAILY_FACT, "report_day")
 
     def refresh(self, history: DataFrame, state: DataFrame) -> list[date]:
         """Bring the model up to date, and return the days whose facts had to be rebuilt.
@@ -46,12 +46,14 @@ class ReportModel:
         The calendar keeps a checksum of each day's quote ids, which reveals a late quote however
         old its day. It is written last, so an interrupted refresh is made up for by the next.
         """
+        self.calendar.recover()
+        self.facts.recover()
         calendar = materialize(_calendar(history))
         changed = _differing_days(calendar, self.calendar.read())
         if changed:
             affected = history.where(F.col("quoted_at") >= day_start(F.lit(changed[0])))
             facts = _daily_facts(affected.where(utc_day("quoted_at").isin(changed)))
-            self.facts.write(clustered(facts, "report_day", "id"), self.facts.next_commit(), partitions=changed)
+            self.facts.replace(clustered(facts, "report_day", "id"), partitions=changed)
         self.assets.replace(_assets(self.facts.read(), state))
         self.calendar.replace(calendar)
         return changed

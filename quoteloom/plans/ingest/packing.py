@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.amounts import is_finite
 from quoteloom.functions.payloads import SNAPSHOT_KEY
+from quoteloom.operators.joins import lookup
 from quoteloom.operators.parsing import quote_array
 from quoteloom.schemas import AMOUNTS, QUOTE_FIELDS, STRING, record
-from quoteloom.session import work_folder
+from quoteloom.session import materialize, work_folder
 from quoteloom.sources.datasets import read_table
 from quoteloom.sources.topics import DEFAULT_TOPIC, FolderTopic, as_messages
 
+_PRODUCER = "history"
+
 
 def snapshot_messages(history: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """One message per poll, at the offset `poll_id`: its quotes in arrival order as a JSON array.
+    """One message per poll, with `poll_id` as its source: its quotes in arrival order as a JSON array.
 
     JSON has no NaN or infinity, so such amounts are left out. A poll arrived as one message and
     leaves as one, so its distinct quotes are the one group that has to be gathered whole.
@@ -25,18 +28,21 @@ def snapshot_messages(history: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFra
         F.sort_array(F.collect_list(F.struct("quote_id", F.struct(*fields).alias("quote")))).alias("in_order"),
     )
     payload = F.to_json("in_order.quote")
-    return as_messages(polls, topic, offset="poll_id", time="quoted_at", key=F.lit(SNAPSHOT_KEY), payload=payload)
+    return as_messages(polls, topic, source="poll_id", time="quoted_at", key=F.lit(SNAPSHOT_KEY), payload=payload)
 
 
 def pack_poll_snapshots(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Republish the history as one message per poll, once per target, and list what the topic then holds."""
-    topic = FolderTopic(spark, target or work_folder(spark, "republished"))
-    messages = snapshot_messages(read_table(spark, data_dir, "quote_history"), topic.name)
-    topic.publish(messages, producer="history", batch_no=0)
+    """Republish the history as one message per poll that the topic lacks, and list what it then holds."""
+    topic = FolderTopic(spark, target or work_folder(spark, "republished")).create()
+    unpublished, batch_no = read_table(spark, data_dir, "quote_history"), topic.next_batch(_PRODUCER)
+    if batch_no:
+        polls = topic.read_from(_PRODUCER).select(F.col("source_id").alias("poll_id"))
+        unpublished = lookup(unpublished, polls, ["poll_id"], "anti")
+    topic.publish(materialize(snapshot_messages(unpublished, topic.name)), _PRODUCER, batch_no)
     payload = F.col("msg_value").cast("string")
-    published = topic.read().withColumn("ids", quote_array(payload, record(id=STRING))["id"])
+    published = topic.read_from(_PRODUCER).withColumn("ids", quote_array(payload, record(id=STRING))["id"])
     return published.select(
-        F.col("msg_offset").alias("poll_id"),
+        F.col("source_id").alias("poll_id"),
         F.col("msg_key").cast("string"),
         "msg_ts",
         F.array_size("ids").cast("long").alias("quotes"),

@@ -51,6 +51,11 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def running_query(spark: SparkSession) -> str | None:
+    """Inside a micro-batch, the id of its streaming query, which lasts as long as the checkpoint; else None."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

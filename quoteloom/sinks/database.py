@@ -9,6 +9,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
+from quoteloom.session import is_single_machine
+
 SETTING_PREFIX = "spark.quoteloom.jdbc."
 
 
@@ -118,6 +120,8 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new database in this JVM's memory. Executors in other processes cannot reach it."""
+        if not is_single_machine(spark):
+            raise ValueError(f"a cluster needs a database that its executors can reach; set {SETTING_PREFIX}url")
         return cls(spark, f"jdbc:derby:memory:quoteloom-{uuid.uuid4().hex};create=true")
 
     @property

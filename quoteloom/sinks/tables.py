@@ -1,13 +1,16 @@
-"""Parquet tables that change all or nothing.
+"""Parquet tables that change all or nothing, and that any Parquet reader can read as they are.
 
-Every write is a numbered commit, usually the number of a micro-batch. Spark writes it to a hidden
-folder, and one rename to `commit_no=N` publishes it. Readers therefore never see half a write, a
-table can be rewritten from its own rows, and repeating a commit after a restart does nothing.
-Like a streaming checkpoint, a table needs one writer at a time and a file system with atomic rename.
+Rows lie in `[<partition>=<value>/]commit_no=N`, where N is usually the number of a micro-batch.
+Spark writes a commit into the hidden folder `_log`; one rename there marks it complete, and its
+folders are then moved into place. The next writer finishes moves that a crash interrupted, and
+repeating a commit does nothing. Like a streaming checkpoint, a table needs one writer at a time
+and a file system with atomic rename.
+
+Replaced files are deleted if this process wrote them. Those of earlier runs are never deleted:
+they go to the hidden folder `_replaced`, which nothing reads and whose owner may empty it.
 """
 
 import uuid
-from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from typing import Protocol
 
@@ -16,16 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quoteloom.folders import Folder
-from quoteloom.operators.keyed import latest_by_key
-from quoteloom.schemas import BIGINT, INT, conform, no_rows, record
+from quoteloom.schemas import BIGINT, conform, no_rows, record
+from quoteloom.session import running_query
 
 COMMIT = "commit_no"
 # The commit that holds a table's starting rows; micro-batches count from 0.
 INITIAL_COMMIT = -1
-# Replaced rows stay readable for this many further commits, so that running readers can finish.
-RETAINED_COMMITS = 10
-ROWS_PER_BUCKET = 1_000_000
-COMMITS_PER_SIZE_CHECK = 20
+
+_ADDING, _REPLACING = "adding", "replacing"
+_written_by_this_process: set[str] = set()
 
 
 class Sink(Protocol):
@@ -36,7 +38,11 @@ class Sink(Protocol):
     def read(self) -> DataFrame: ...
 
 
-class ParquetTable(ABC):
+class ForeignCheckpoint(RuntimeError):
+    """Two writers would number one table's commits, so that the batches of one were skipped as repeats."""
+
+
+class ParquetTable:
     """A folder of commits with a declared schema, optionally divided by a date or integer column."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: str | None = None):
@@ -44,216 +50,194 @@ class ParquetTable(ABC):
         self.folder = Folder(spark, path)
         self.schema = schema
         self.partition_by = partition_by
-        self._listed: dict[int, list[str]] = {}
-
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The table as it stands."""
+        self._log = self.folder / "_log"
 
-    def commits(self, before: int | None = None) -> list[int]:
-        """The numbers of the published commits in order, optionally only those below `before`."""
-        numbers = sorted(map(int, self.folder.values_of(COMMIT)))
-        return [number for number in numbers if before is None or number < before]
+    def last_commit(self) -> int | None:
+        """The newest commit that is in place, None for a new table."""
+        return max(map(int, self._log.values_of("last")), default=None)
 
     def next_commit(self) -> int:
-        return max(self.commits(), default=INITIAL_COMMIT) + 1
+        """The number for the writer's next commit."""
+        self.recover()
+        last = self.last_commit()
+        return 0 if last is None else last + 1
 
     def has(self, commit_no: int) -> bool:
-        """Whether this commit was made already, even if later ones have replaced it since."""
-        return any(number >= commit_no for number in self.commits())
+        """Whether the writer made this commit already. The first streaming query to ask becomes the table's only one."""
+        self.recover()
+        last, query = self.last_commit(), running_query(self.spark)
+        made = last is not None and last >= commit_no
+        if query and (owners := self._log.values_of("query")) != [query]:
+            if owners or made:
+                raise ForeignCheckpoint(f"{self.folder.path} was written under another checkpoint; restore that one")
+            (self._log / f"query={query}").create()
+        return made
 
-    def _commit_folder(self, commit_no: int) -> Folder:
-        return self.folder / f"{COMMIT}={commit_no}"
-
-    def _partitions_in(self, commit_no: int) -> list[str]:
-        if commit_no not in self._listed:
-            self._listed[commit_no] = self._commit_folder(commit_no).values_of(self.partition_by)
-        return self._listed[commit_no]
+    def partitions(self) -> list[str]:
+        """The values of the partition column, as text."""
+        return sorted(self.folder.values_of(self.partition_by))
 
-    def _partition_path(self, commit_no: int, value: str) -> str:
-        return f"{self.folder.path}/{COMMIT}={commit_no}/{self.partition_by}={value}"
+    def place_of(self, partition: object = None) -> Folder:
+        """The folder that holds the commits of a partition, or of an undivided table."""
+        return self.folder / f"{self.partition_by}={partition}" if self.partition_by else self.folder
 
-    def _publish(self, rows: DataFrame, commit_no: int, partitions: Iterable[object] = ()) -> None:
-        draft = self.folder / f"_draft-{uuid.uuid4().hex}"
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """All rows, or those of the listed partitions; the files of the others are not even listed."""
+        return self.read_with_commits(partitions).drop(COMMIT)
+
+    def read_with_commits(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """As `read`, with the `commit_no` of each row."""
+        if self._log.values_of(_REPLACING):
+            raise OSError(f"{self.folder.path} is being replaced; if its writer was stopped, run it again")
+        if (last := self.last_commit()) is None:
+            return self.scan([])
+        places = [self.folder] if partitions is None else map(self.place_of, sorted(set(partitions)))
+        return self.scan([place for place in places if place.exists()]).where(F.col(COMMIT) <= last)
+
+    def scan(self, folders: Sequence[Folder]) -> DataFrame:
+        """The rows, with their `commit_no`, in some of the table's folders."""
+        schema = record(self.schema, **{COMMIT: BIGINT})
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*(folder.path for folder in folders)).select(*schema.names)
+
+    def recover(self) -> None:
+        """Finish a commit that a stopped writer left complete but not in place. For the writer only."""
+        for action in (_ADDING, _REPLACING):
+            for number in self._log.values_of(action):
+                self._put_in_place(action, int(number))
+                (self._log / f"{action}={number}").move_to(self._aside())
+
+    def retire(self, folder: Folder) -> None:
+        """Take the folder of a commit or a partition out of the table, in one step."""
+        commits = {f"{folder.path}/{COMMIT}={number}" for number in commits_in(folder)} or {folder.path}
+        folder.move_to(aside := self._aside())
+        if commits <= _written_by_this_process:
+            aside.remove()
+        _written_by_this_process.difference_update(commits)
+
+    def _aside(self) -> Folder:
+        (self.folder / "_replaced").create()
+        return self.folder / f"_replaced/{uuid.uuid4().hex}"
+
+    def _own_next_commit(self) -> int:
+        if self._log.values_of("query"):
+            raise ForeignCheckpoint(f"a streaming job numbers the commits of {self.folder.path}")
+        return self.next_commit()
+
+    def _commit(self, rows: DataFrame, commit_no: int, action: str, partitions: Iterable[object] = ()) -> None:
+        self._store(self._numbered(rows, commit_no), commit_no, action, partitions)
+
+    def _numbered(self, rows: DataFrame, commit_no: int) -> DataFrame:
+        return conform(rows, self.schema).withColumn(COMMIT, F.lit(commit_no))
+
+    def _store(self, rows: DataFrame, commit_no: int, action: str, partitions: Iterable[object], **options: int) -> None:
+        draft, complete = self._log / f"draft-{uuid.uuid4().hex}", self._log / f"{action}={commit_no}"
         try:
-            conform(rows, self.schema).write.parquet(draft.path, partitionBy=self.partition_by)
+            if self.partition_by:
+                rows.write.options(**options).parquet(draft.path, partitionBy=[self.partition_by, COMMIT])
+            else:
+                rows.drop(COMMIT).write.parquet(f"{draft.path}/{COMMIT}={commit_no}")
             for value in partitions:
-                (draft / f"{self.partition_by}={value}").create()
-            draft.move_to(self._commit_folder(commit_no))
+                (draft / f"{self.partition_by}={value}/{COMMIT}={commit_no}").create()
+            draft.move_to(complete)
         except Exception:
             draft.remove()
             raise
-
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        schema = record(self.schema, **{COMMIT: BIGINT})
-        if not paths:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths).select(*schema.names)
+        _written_by_this_process.update(self._put_in_place(action, commit_no))
+        complete.remove()
+
+    def _put_in_place(self, action: str, commit_no: int) -> list[str]:
+        """Move what is left of a complete commit into the table, and return the new commit folders."""
+        complete, arrived = self._log / f"{action}={commit_no}", []
+        for value in complete.values_of(self.partition_by) if self.partition_by else [None]:
+            new, place = complete / f"{self.partition_by}={value}" if self.partition_by else complete, self.place_of(value)
+            if not (numbers := commits_in(new)):
+                continue
+            arrived += [f"{place.path}/{COMMIT}={number}" for number in numbers]
+            if action == _REPLACING:
+                self._make_room(place, new, commit_no)
+            if place.exists():
+                _move_commits(numbers, new, place)
+            else:
+                new.move_to(place)
+        if (last := self.last_commit()) is None:
+            (self._log / f"last={commit_no}").create()
+        elif last < commit_no:
+            (self._log / f"last={last}").move_to(self._log / f"last={commit_no}")
+        return arrived
+
+    def _make_room(self, place: Folder, new: Folder, commit_no: int) -> None:
+        if not self.partition_by:
+            for number in commits_in(place):
+                self.retire(commit_folder(place, number))
+        elif place.exists():
+            _move_commits([number for number in commits_in(place) if number > commit_no], place, new)
+            self.retire(place)
 
 
 class AppendTable(ParquetTable):
-    """Every commit adds rows. Any Parquet reader can read the folder as it is."""
-
-    def has(self, commit_no: int) -> bool:
-        return self._commit_folder(commit_no).exists()
+    """Every commit adds rows."""
 
-    def write(self, rows: DataFrame, commit_no: int) -> None:
+    def write(self, rows: DataFrame, commit_no: int, partitions: Iterable[object] = ()) -> None:
+        """Add rows, unless the commit was made. The listed partitions get a folder for it even if left empty."""
         if not self.has(commit_no):
-            self._publish(rows, commit_no)
+            self._commit(rows, commit_no, _ADDING, partitions)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as the next commit."""
-        self.write(rows, self.next_commit())
+        self._commit(rows, self._own_next_commit(), _ADDING)
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """All rows, or those of the listed partitions; the files of the others are not even listed."""
-        if partitions is None:
-            return self.read_with_commits().drop(COMMIT)
-        wanted = set(map(str, partitions))
-        held = [(number, value) for number in self.commits() for value in self._partitions_in(number)]
-        paths = [self._partition_path(number, value) for number, value in held if value in wanted]
-        return self._scan(paths).drop(COMMIT)
+    def start_from(self, rows: DataFrame, batches_ago: Column) -> None:
+        """Fill a new, divided table in one job as if micro-batches had; the newest becomes the initial commit."""
+        if not self.has(INITIAL_COMMIT):
+            numbered = rows.withColumn(COMMIT, INITIAL_COMMIT - batches_ago).select(*self.schema.names, COMMIT)
+            self._store(numbered.hint("rebalance", self.partition_by, COMMIT), INITIAL_COMMIT, _ADDING, ())
 
-    def read_with_commits(self) -> DataFrame:
-        """All rows, each with the `commit_no` that added it."""
-        return self._scan([self.folder.path] if self.folder.exists() else [])
+    def rewrite(self, rows: DataFrame, partitions: Iterable[object], through: int, rows_per_file: int = 0) -> None:
+        """Put `rows` in place of what the commits up to `through` added to these partitions. It takes no commit number."""
+        self.recover()
+        self._store(self._numbered(rows, through), through, _REPLACING, partitions, maxRecordsPerFile=rows_per_file)
 
     def read_commit(self, commit_no: int) -> DataFrame:
         """The rows that one commit added; none if it was never made."""
-        return self._scan([self._commit_folder(commit_no).path] if self.has(commit_no) else []).drop(COMMIT)
+        places = map(self.place_of, self.partitions() if self.partition_by else [None])
+        return self.scan([own for place in places if (own := commit_folder(place, commit_no)).exists()]).drop(COMMIT)
 
 
-class SnapshotTable(ParquetTable):
-    """Every commit replaces all rows."""
+class PublishedTable(ParquetTable):
+    """Every commit replaces all rows or, in a divided table, the partitions that it has rows for or lists.
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: str | None = None):
-        super().__init__(spark, path, schema, partition_by)
-        self._written: list[Folder] = []
-
-    def write(self, rows: DataFrame, commit_no: int) -> None:
-        if self.has(commit_no):
-            return
-        self._publish(rows, commit_no)
-        self._written.append(self._commit_folder(commit_no))
-        if len(self._written) > RETAINED_COMMITS + 1:
-            self._written.pop(0).remove()
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the table, as the next commit."""
-        self.write(rows, self.next_commit())
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before a commit."""
-        return self._scan([self._commit_folder(number).path for number in self.commits(before)[-1:]]).drop(COMMIT)
-
-
-class PartitionedTable(ParquetTable):
-    """Every commit replaces some partitions and leaves the files of the others alone."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: str):
-        super().__init__(spark, path, schema, partition_by)
-        self._written: list[int] = []
-
-    def write(self, rows: DataFrame, commit_no: int, partitions: Iterable[object] = ()) -> None:
-        """Replace the partitions that `rows` fall in. Those listed are replaced even if left empty."""
-        if self.has(commit_no):
-            return
-        self._publish(rows, commit_no, partitions)
-        self._written.append(commit_no)
-        self._remove_replaced(before=commit_no - RETAINED_COMMITS + 1)
-
-    def partitions(self) -> list[str]:
-        """The values of the partition column that were ever written, as text."""
-        return sorted(self._newest_commits())
-
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """All partitions, or those listed."""
-        newest = self._newest_commits()
-        wanted = newest.keys() if partitions is None else newest.keys() & set(map(str, partitions))
-        return self._scan([self._partition_path(newest[value], value) for value in sorted(wanted)]).drop(COMMIT)
-
-    def _newest_commits(self, before: int | None = None) -> dict[str, int]:
-        return {value: number for number in self.commits(before) for value in self._partitions_in(number)}
-
-    def _remove_replaced(self, before: int) -> None:
-        """Delete the partitions written by this object that commits below `before` have replaced."""
-        expired = [number for number in self._written if number < before]
-        newest = self._newest_commits(before) if expired else {}
-        for number in expired:
-            remaining = self._partitions_in(number)
-            for value in [value for value in remaining if newest[value] != number]:
-                Folder(self.spark, self._partition_path(number, value)).remove()
-                remaining.remove(value)
-            if not remaining:
-                self._commit_folder(number).remove()
-                self._written.remove(number)
-                del self._listed[number]
-
-
-class UpsertTable:
-    """One row per `id`: of all rows ever written for it, the one with the greatest `order`.
-
-    Ids are spread over hash buckets and a write rewrites only the buckets it touches. A table that
-    has outgrown its buckets is rewritten into more. Initial rows have no order, so any written row
-    replaces them.
+    As with any overwritten Parquet folder, a read that is under way meanwhile fails. For tables that
+    change all the time, see `sinks.state`.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType, order: Sequence[str], initial: DataFrame | None
-    ):
-        self.folder = Folder(spark, path)
-        self.schema = schema
-        self.order = order
-        self._layouts: dict[int, PartitionedTable] = {}
-        if initial is not None and not self._layout(self.buckets()).has(INITIAL_COMMIT):
-            self._store(initial, INITIAL_COMMIT, _buckets_for(initial))
-
-    def buckets(self) -> int:
-        """The number of buckets in use: the largest that has been written to."""
-        counts = sorted(map(int, self.folder.values_of("buckets")), reverse=True)
-        return next((count for count in counts if self._layout(count).commits()), 1)
-
-    def write(self, rows: DataFrame, commit_no: int) -> None:
-        """Upsert `rows`, which may hold many rows per id and rows older than those stored."""
-        buckets = self.buckets()
-        if self._layout(buckets).has(commit_no):
-            return
-        needed = _buckets_for(self.read()) if (commit_no + 1) % COMMITS_PER_SIZE_CHECK == 0 else buckets
-        stored = self.read() if needed > buckets else self.read_near(rows)
-        newest = latest_by_key(stored.unionByName(conform(rows, self.schema)), order=self.order)
-        self._store(newest, commit_no, max(needed, buckets))
-
-    def read(self) -> DataFrame:
-        return self._layout(self.buckets()).read().drop("bucket")
+    def write(self, rows: DataFrame, commit_no: int, partitions: Iterable[object] = ()) -> None:
+        if not self.has(commit_no):
+            self._commit(rows, commit_no, _REPLACING, partitions)
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the buckets that the ids in `rows` fall in."""
-        buckets = self.buckets()
-        touched = distinct_values(rows, _bucket(buckets)) if buckets > 1 else None
-        return self._layout(buckets).read(touched).drop("bucket")
+    def replace(self, rows: DataFrame, partitions: Iterable[object] = ()) -> None:
+        """Write `rows` as the next commit."""
+        self._commit(rows, self._own_next_commit(), _REPLACING, partitions)
 
-    def _layout(self, buckets: int) -> PartitionedTable:
-        if buckets not in self._layouts:
-            path, schema = f"{self.folder.path}/buckets={buckets}", record(self.schema, bucket=INT)
-            self._layouts[buckets] = PartitionedTable(self.folder.spark, path, schema, "bucket")
-        return self._layouts[buckets]
 
-    def _store(self, rows: DataFrame, commit_no: int, buckets: int) -> None:
-        rows = rows.withColumn("bucket", _bucket(buckets))
-        self._layout(buckets).write(rows.hint("rebalance", "bucket") if buckets > 1 else rows, commit_no)
+def commits_in(place: Folder) -> list[int]:
+    """The numbers of the commit folders in a folder, in order."""
+    return sorted(map(int, place.values_of(COMMIT)))
 
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(buckets))
+def commit_folder(place: Folder, commit_no: int) -> Folder:
+    return place / f"{COMMIT}={commit_no}"
 
 
-def _buckets_for(rows: DataFrame) -> int:
-    """A power of two, so that a growing table is rewritten whole only each time it has doubled."""
-    return 2 ** (rows.count() // ROWS_PER_BUCKET).bit_length()
+def _move_commits(numbers: Iterable[int], source: Folder, target: Folder) -> None:
+    for number in numbers:
+        commit_folder(source, number).move_to(commit_folder(target, number))
 
 
 def distinct_values(rows: DataFrame, partition: Column | str) -> list:
-    """The partitions that `rows` fall in. For days and buckets, whose number does not grow with the rows."""
+    """The partitions that `rows` fall in. For days and hours, whose number does not grow with the rows."""
     return sorted(row[0] for row in rows.select(partition).distinct().collect())
 
 
@@ -263,7 +247,7 @@ def clustered(rows: DataFrame, partition: str, spread_by: str) -> DataFrame:
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Make `rows` the new content of the `SnapshotTable` at `path`, and read them back."""
-    table = SnapshotTable(rows.sparkSession, path, rows.schema)
+    """Make `rows` the new content of the `PublishedTable` at `path`, and read them back."""
+    table = PublishedTable(rows.sparkSession, path, rows.schema)
     table.replace(rows)
     return table.read()

@@ -1,6 +1,8 @@
 """A data folder: one Parquet file or folder, `<table>.parquet`, per input table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from quoteloom import schemas
 from quoteloom.folders import Folder
@@ -17,7 +19,7 @@ TABLES = {
 }
 
 # A backlog larger than this is worked off in several micro-batches, so a failure repeats only one.
-MICRO_BATCH_BYTES = 2**40
+MICRO_BATCH_BYTES = 16 * 2**30
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -26,7 +28,12 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of `TABLES`, with its declared schema."""
-    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
+    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table)).select(*TABLES[table].names)
+
+
+def folder_stream(spark: SparkSession, schema: T.StructType) -> DataStreamReader:
+    """A reader for the files that arrive anywhere below a folder, in micro-batches of bounded size."""
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=MICRO_BATCH_BYTES)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -34,4 +41,4 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     path = table_path(data_dir, table)
     reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
     # Spark streams a single file only if it is told not to look for partition folders.
-    return reader.option("recursiveFileLookup", Folder(spark, path).is_file()).parquet(path)
+    return reader.option("recursiveFileLookup", Folder(spark, path).is_file()).parquet(path).select(*TABLES[table].names)

@@ -17,18 +17,25 @@ class Replay:
     """A file stream that gets one delivery per value of the integer expression `delivery`.
 
     The rows are copied once, without a shuffle, into one folder per delivery. Moving a whole
-    folder into the watched inbox makes it one micro-batch, however many files it has.
+    folder into the watched inbox makes it one micro-batch, however many files it has. Used in a
+    `with` block, the replay removes its copy at the end.
     """
 
     def __init__(self, rows: DataFrame, delivery: Column):
         spark = rows.sparkSession
-        folder = Folder(spark, work_folder(spark, "replay"))
-        self._waiting, self._inbox = folder / "waiting", folder / "inbox"
+        self._copy = Folder(spark, work_folder(spark, "replay"))
+        self._waiting, self._inbox = self._copy / "waiting", self._copy / "inbox"
         self._schema = rows.schema
         rows.withColumn(_DELIVERY, delivery).write.parquet(self._waiting.path, partitionBy=_DELIVERY)
         self._inbox.create()
         self.pending = sorted(map(int, self._waiting.values_of(_DELIVERY)))
 
+    def __enter__(self) -> "Replay":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._copy.remove()
+
     def stream(self) -> DataFrame:
         """The delivered rows as a stream."""
         reader = self._inbox.spark.readStream.schema(self._schema)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.schemas import API_RESPONSE
+from quoteloom.sources.datasets import folder_stream
 
 # Spark's default format would cut times to milliseconds.
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -22,4 +23,4 @@ def read_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The replies of a landing folder as their files arrive."""
-    return spark.readStream.schema(API_RESPONSE).options(**_READ_OPTIONS).json(folder)
+    return folder_stream(spark, API_RESPONSE).options(**_READ_OPTIONS).json(folder)

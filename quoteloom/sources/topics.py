@@ -1,20 +1,29 @@
 """Topics: Kafka, or a folder that stands for it. Both give and take rows of `schemas.MESSAGE`."""
 
 import json
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import count
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from quoteloom.folders import Folder
-from quoteloom.schemas import MESSAGE
+from quoteloom.operators.series import Series, earlier
+from quoteloom.schemas import BIGINT, MESSAGE, record
 from quoteloom.sinks.tables import AppendTable
+from quoteloom.sources.datasets import folder_stream
 
 DEFAULT_TOPIC = "etl_topic"
 
+# `source_id` names what a message was made from, such as a reply or a poll. Kafka carries it as a header.
+TRACED_MESSAGE = record(MESSAGE, source_id=BIGINT)
+
+# A larger backlog in Kafka is worked off in several micro-batches.
+MICRO_BATCH_MESSAGES = 500_000
+
 
 class Topic(Protocol):
     """What producers and consumers need of a topic."""
@@ -25,15 +34,18 @@ class Topic(Protocol):
         """The messages as they arrive."""
 
     def read(self) -> DataFrame:
-        """The messages retained now."""
+        """The messages retained now, with their `source_id`."""
 
     def publish(self, messages: DataFrame, producer: str, batch_no: int) -> None:
-        """Add one micro-batch of one producer."""
+        """Add one micro-batch of one producer's `as_messages`. The topic gives them their addresses."""
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. A micro-batch that a producer repeats is stored once."""
+    """A topic kept as Parquet files. A micro-batch that a producer repeats is stored once.
+
+    Each producer has a partition of its own, whose offsets count up in the order of publication.
+    """
 
     spark: SparkSession
     path: str
@@ -45,16 +57,43 @@ class FolderTopic:
         return self
 
     def stream(self) -> DataFrame:
-        return self._load(self.spark.readStream)
+        return folder_stream(self.spark, MESSAGE).parquet(self.path)
 
     def read(self) -> DataFrame:
-        return self._load(self.spark.read)
+        return self.spark.read.schema(TRACED_MESSAGE).option("recursiveFileLookup", "true").parquet(self.path)
 
     def publish(self, messages: DataFrame, producer: str, batch_no: int) -> None:
-        AppendTable(self.spark, f"{self.path}/producer={producer}", MESSAGE).write(messages, batch_no)
-
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return reader.schema(MESSAGE).option("recursiveFileLookup", "true").parquet(self.path)
+        log = self._log_of(producer)
+        # Empty batches are not stored, so the last commit always holds the last offset.
+        if log.has(batch_no) or messages.isEmpty():
+            return
+        end = log.read_commit(log.next_commit() - 1).select(F.max("msg_offset") + 1).scalar()
+        placed = messages.withColumn("partition_id", F.lit(self._partition_of(producer)))
+        counted = Series(["partition_id"], ["source_id"], like=placed).scan(placed, ahead=earlier("sum", F.lit(1)))
+        log.write(counted.withColumn("msg_offset", F.coalesce(end, F.lit(0)) + F.col("ahead")), batch_no)
+
+    def read_from(self, producer: str) -> DataFrame:
+        """The messages of one producer."""
+        return self._log_of(producer).read()
+
+    def next_batch(self, producer: str) -> int:
+        """The next batch number of a producer that has no checkpoint to count them."""
+        return self._log_of(producer).next_commit()
+
+    def _log_of(self, producer: str) -> AppendTable:
+        return AppendTable(self.spark, f"{self.path}/producer={producer}", TRACED_MESSAGE)
+
+    def _partition_of(self, producer: str) -> int:
+        """The partition that the producer holds; a new producer claims the first free one by a rename."""
+        claims = Folder(self.spark, f"{self.path}/_partitions")
+        for number in count():
+            claim = claims / str(number)
+            if not claim.exists():
+                draft = claims / f"draft-{uuid.uuid4().hex}"
+                (draft / f"producer={producer}").create()
+                draft.move_to(claim)
+            if claim.values_of("producer") == [producer]:
+                return number
 
 
 @dataclass(frozen=True)
@@ -79,11 +118,13 @@ class KafkaTopic:
             "startingOffsets": starting,
             # All snapshots share one key and so one partition; this lets many tasks read it.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "maxOffsetsPerTrigger": str(MICRO_BATCH_MESSAGES),
+            "includeHeaders": "true",
             **self.options,
         }
 
     def stream(self) -> DataFrame:
-        return from_kafka(self.spark.readStream.format("kafka").options(**self.read_options()).load())
+        return from_kafka(self.spark.readStream.format("kafka").options(**self.read_options()).load()).drop("source_id")
 
     def read(self) -> DataFrame:
         options = {**self.read_options(), "startingOffsets": "earliest"}
@@ -94,14 +135,10 @@ class KafkaTopic:
         to_kafka(messages).write.format("kafka").options(**options).save()
 
 
-def as_messages(rows: DataFrame, topic: str, *, offset: str, time: str, key: Column, payload: Column) -> DataFrame:
-    """Rows as messages with plain, unwrapped payloads.
-
-    A folder has no broker to count offsets, so a unique column that grows with arrival stands in.
-    """
+def as_messages(rows: DataFrame, topic: str, *, source: str, time: str, key: Column, payload: Column) -> DataFrame:
+    """Rows as messages to publish, with plain, unwrapped payloads. The unique column `source` orders them."""
     return rows.select(
-        F.lit(0).cast("long").alias("partition_id"),
-        F.col(offset).alias("msg_offset"),
+        F.col(source).alias("source_id"),
         F.col(time).alias("msg_ts"),
         F.lit(topic).alias("topic"),
         key.cast("binary").alias("msg_key"),
@@ -110,18 +147,34 @@ def as_messages(rows: DataFrame, topic: str, *, offset: str, time: str, key: Col
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """The Kafka connector's columns under the library's names."""
+    """The Kafka connector's columns under the library's names. A time in the headers beats the broker's."""
+
+    def header(name: str) -> Column:
+        values = F.filter("headers", lambda entry: entry["key"] == name)["value"]
+        return F.try_element_at(values, F.lit(-1)).cast("string").try_cast("long")
+
+    if "headers" not in records.columns:
+        records = records.withColumn("headers", F.lit(None).cast("array<struct<key string, value binary>>"))
     return records.select(
         F.col("partition").cast("long").alias("partition_id"),
         F.col("offset").alias("msg_offset"),
-        F.col("timestamp").alias("msg_ts"),
+        F.coalesce(F.timestamp_micros(header("msg_ts")), "timestamp").alias("msg_ts"),
         "topic",
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
+        header("source_id").alias("source_id"),
     )
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
-    """The columns that the Kafka connector writes. The broker assigns partition, offset and time."""
-    in_order = messages.sortWithinPartitions("msg_ts", "msg_offset")
-    return in_order.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    """The columns that the Kafka connector writes. The broker stamps its own time, so `msg_ts` goes in a header."""
+    carried = {"msg_ts": F.unix_micros("msg_ts")}
+    if "source_id" in messages.columns:
+        carried["source_id"] = F.col("source_id")
+    headers = (
+        F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
+        for name, value in carried.items()
+    )
+    return messages.sortWithinPartitions(*carried).select(
+        "topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), F.array(*headers).alias("headers")
+    )

@@ -28,8 +28,8 @@ class FailsOnce:
             self._failing_commit = None
             raise DrillFailure(f"planned failure of commit {commit_no}")
 
-    def read(self) -> DataFrame:
-        return self._sink.read()
+    def __getattr__(self, name: str) -> object:
+        return getattr(self._sink, name)
 
 
 def play_through_failure(job: StreamJob, replay: Replay) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quoteloom.schemas import MESSAGE, no_rows
+from quoteloom.session import work_folder
 from quoteloom.sources.replay import Replay
 
 log = logging.getLogger(__name__)
@@ -33,15 +34,23 @@ class StreamJob(ABC):
         """Spark settings for the job's query. They yield to any that the session has set itself."""
         return {}
 
+    def checkpoint(self) -> str:
+        """The folder in which Spark records the job's progress."""
+        return f"{self.target}/checkpoint"
+
+    def finish(self) -> None:
+        """Tidy up after `run` or `play`, when no further batch may come for a while."""
+
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Follow the stream in the background. `trigger` is as for `DataStreamWriter.trigger`."""
-        writer = self.writer(stream).option("checkpointLocation", f"{self.target}/checkpoint")
+        writer = self.writer(stream).option("checkpointLocation", self.checkpoint())
         with _session_defaults(self.spark, self.settings()):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def run(self, stream: DataFrame) -> None:
         """Process what has arrived since the last run, then return."""
         self.start(stream, availableNow=True).awaitTermination()
+        self.finish()
 
     def play(self, replay: Replay, deliveries: int | None = None) -> None:
         """Process a replay's pending deliveries, or just the next few, as one micro-batch each."""
@@ -53,6 +62,7 @@ class StreamJob(ABC):
                 catch_up(query)
         finally:
             query.stop()
+        self.finish()
 
 
 class MicroBatchJob(StreamJob):
@@ -98,7 +108,7 @@ class MicroBatchJob(StreamJob):
 
 
 class MessageView(StreamJob):
-    """Appends a stateless view of the topic to one of Spark's own sinks: a file format, or `console`."""
+    """Appends a stateless view of the topic to one of Spark's own sinks: a file format, `memory` or `console`."""
 
     def __init__(
         self,
@@ -112,16 +122,27 @@ class MessageView(StreamJob):
         self.view = view
         self.sink_format = sink_format
         self.partition_by = partition_by
+        self._memory_table = f"quoteloom_{writer_name(target)}"
+
+    def checkpoint(self) -> str:
+        """A table in memory is empty at every start, so it gets a new checkpoint and is filled again."""
+        return work_folder(self.spark, "memory-sink") if self.sink_format == "memory" else super().checkpoint()
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = self.view(stream).writeStream.format(self.sink_format)
         if self.sink_format == "console":
             return writer.option("truncate", "false")
+        if self.sink_format == "memory":
+            return writer.queryName(self._memory_table)
         writer = writer.option("path", f"{self.target}/rows")
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
     def read(self) -> DataFrame:
-        """The rows that a file sink holds."""
+        """The rows that a file or memory sink holds."""
+        if self.sink_format == "console":
+            raise ValueError("what went to the console cannot be read back")
+        if self.sink_format == "memory":
+            return self.spark.table(self._memory_table)
         schema = self.view(no_rows(self.spark, MESSAGE)).schema
         return self.spark.read.format(self.sink_format).schema(schema).load(f"{self.target}/rows")
 

@@ -8,7 +8,8 @@ from quoteloom.operators.closes import PRICE_COLUMNS, priced_quotes
 from quoteloom.operators.joins import lookup
 from quoteloom.schemas import BIGINT, DOUBLE, QUOTE_ORDER, STRING, TIMESTAMP, record
 from quoteloom.session import materialize, work_folder
-from quoteloom.sinks.tables import AppendTable, UpsertTable
+from quoteloom.sinks.state import UpsertTable
+from quoteloom.sinks.tables import AppendTable
 from quoteloom.sources.replay import replay_quote_batches
 from quoteloom.streaming.job import MicroBatchJob
 
@@ -16,7 +17,7 @@ ALERT_THRESHOLD = 0.05
 ALERT = record(
     quote_id=BIGINT, id=STRING, quoted_at=TIMESTAMP, current_price=DOUBLE, anchor_price=DOUBLE, relative_change=DOUBLE
 )
-ANCHOR = record(id=STRING, anchor_price=DOUBLE, handled_until=TIMESTAMP, set_in_batch=BIGINT)
+ANCHOR = record(id=STRING, anchor_price=DOUBLE, handled_until=TIMESTAMP)
 
 
 class PriceAlerts(MicroBatchJob):
@@ -29,20 +30,23 @@ class PriceAlerts(MicroBatchJob):
         super().__init__(spark, target)
         self.threshold = threshold
         self.alerts = AppendTable(spark, f"{target}/alerts", ALERT)
-        self.anchors = UpsertTable(spark, f"{target}/anchors", ANCHOR, ["set_in_batch"], initial=None)
+        self.anchors = UpsertTable(spark, f"{target}/anchors", ANCHOR)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return priced_quotes(stream)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        anchored = lookup(batch, self.anchors.read_near(batch), ["id"])
+        anchored = lookup(batch, materialize(self.anchors.read_near(batch)), ["id"])
         in_time = anchored.where(F.isnull("handled_until") | (F.col("quoted_at") >= F.col("handled_until")))
         quotes = materialize(in_time.select(*batch.columns, "anchor_price").distinct())
         moves = materialize(anchor_moves(quotes, self.threshold))
         change = F.col("current_price") / F.col("anchor_price") - 1
         # The alerts go first, so that a retry never starts from anchors that this batch has moved.
         self.alerts.write(moves.where(F.isnotnull("anchor_price")).withColumn("relative_change", change), batch_no)
-        self.anchors.write(_anchors_after(quotes, moves).withColumn("set_in_batch", F.lit(batch_no)), batch_no)
+        self.anchors.write(_anchors_after(quotes, moves), batch_no)
+
+    def finish(self) -> None:
+        self.anchors.fold_if_cheap()
 
 
 def _anchors_after(quotes: DataFrame, moves: DataFrame) -> DataFrame:
@@ -56,5 +60,6 @@ def _anchors_after(quotes: DataFrame, moves: DataFrame) -> DataFrame:
 def stream_price_alerts(spark: SparkSession, data_dir: str, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """The alerts that a replay of the batches raises."""
     job = PriceAlerts(spark, work_folder(spark, "price-alerts"), threshold)
-    job.play(replay_quote_batches(spark, data_dir, columns=PRICE_COLUMNS))
+    with replay_quote_batches(spark, data_dir, columns=PRICE_COLUMNS) as replay:
+        job.play(replay)
     return job.alerts.read()

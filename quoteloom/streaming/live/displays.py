@@ -65,9 +65,9 @@ class LiveBoard(UpsertWriter):
 
 def _replay_into(job: UpsertWriter, output: AppendTable, data_dir: str) -> DataFrame:
     """Replay the batches, and label each commit of `output` with the `batch_no` that it came from."""
-    replay = replay_quote_batches(job.spark, data_dir)
-    batch_numbers = F.lit(replay.pending).cast("array<int>")
-    job.play(replay)
+    with replay_quote_batches(job.spark, data_dir) as replay:
+        batch_numbers = F.lit(replay.pending).cast("array<int>")
+        job.play(replay)
     batch_no = F.get(batch_numbers, F.col(COMMIT).cast("int")).alias("batch_no")
     return output.read_with_commits().select(batch_no, *output.schema.names)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quoteloom.operators.parsing import with_id
 from quoteloom.schemas import BIGINT, STRING, record
 from quoteloom.session import work_folder
-from quoteloom.sinks.tables import SnapshotTable
+from quoteloom.sinks.state import SnapshotTable
 from quoteloom.sources.replay import replay_quote_batches
 from quoteloom.streaming.job import MicroBatchJob
 
@@ -42,5 +42,6 @@ class FrequentAssets(MicroBatchJob):
 def approx_most_quoted_assets(spark: SparkSession, data_dir: str, batches_at_once: int = 3) -> DataFrame:
     """The assets with at least 1% of all quotes after a replay of the batches, with estimated counts."""
     job = FrequentAssets(spark, work_folder(spark, "frequent-assets"))
-    job.play(replay_quote_batches(spark, data_dir, batches_at_once, columns=["id"]))
+    with replay_quote_batches(spark, data_dir, batches_at_once, columns=["id"]) as replay:
+        job.play(replay)
     return job.table.read()

@@ -1,11 +1,10 @@
 """Hourly candles and coverage sessions that late quotes may revise at any time.
 
-The new quotes of each micro-batch are merged into stored results, and only the days they can
-affect are read and rewritten. To count every quote once, the jobs remember all quotes on disk.
-`forget_after` bounds that memory with a watermark, at the price of ignoring quotes that come later.
+The new quotes of each micro-batch are merged into the stored results of their own assets, and only
+rows that change are written. To count every quote once, the jobs remember all quotes on disk.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +15,9 @@ from quoteloom.operators.closes import PRICE_COLUMNS, priced_quotes
 from quoteloom.operators.parsing import with_id
 from quoteloom.operators.sessions import SESSION, merge_sessions, session_pieces
 from quoteloom.schemas import DATE, STRING, TIMESTAMP, record
-from quoteloom.session import work_folder
-from quoteloom.sinks.tables import PartitionedTable, distinct_values
+from quoteloom.session import materialize, work_folder
+from quoteloom.sinks.state import PRESENT, UpsertTable
+from quoteloom.sinks.tables import distinct_values
 from quoteloom.sources.replay import replay_quote_batches
 from quoteloom.streaming.arrivals import DeduplicatingJob, first_arrivals
 
@@ -26,28 +26,26 @@ _SESSION_INPUT = ("quote_id", "id", "quoted_at")
 _HOUR = record(id=STRING, hour_start=TIMESTAMP)
 
 
-def _new_quotes(quotes: DataFrame, forget_after: timedelta | None) -> DataFrame:
-    if forget_after is not None:
-        quotes = quotes.withWatermark("quoted_at", f"{in_micros(forget_after)} microseconds")
-    return first_arrivals(quotes)
-
-
 class HourlyCandles(DeduplicatingJob):
     """Keeps one candle per asset and UTC hour. Each `quote_id` counts once, in whichever batches it comes."""
 
-    def __init__(self, spark: SparkSession, target: str, forget_after: timedelta | None = None):
+    def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self.forget_after = forget_after
-        self.table = PartitionedTable(spark, f"{target}/candles", record(_HOUR, CANDLE, quote_day=DATE), "quote_day")
+        schema = record(_HOUR, CANDLE, quote_day=DATE)
+        self.table = UpsertTable(spark, f"{target}/candles", schema, keys=_HOUR.names, partition_by="quote_day")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return _new_quotes(priced_quotes(stream), self.forget_after)
+        return first_arrivals(priced_quotes(stream))
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        stored = self.table.read(distinct_values(batch, utc_day("quoted_at"))).drop("quote_day")
-        revised = merge_candles(stored.unionByName(single_quote_candles(batch)), _HOUR.names)
+        new = single_quote_candles(batch)
+        stored = self.table.read_near(new, partitions=distinct_values(batch, utc_day("quoted_at"))).drop("quote_day")
+        revised = merge_candles(stored.unionByName(new), _HOUR.names)
         self.table.write(revised.withColumn("quote_day", utc_day("hour_start")), batch_no)
 
+    def finish(self) -> None:
+        self.table.fold_if_cheap()
+
     def read(self) -> DataFrame:
         return chart_candles(self.table.read(), _HOUR.names)
 
@@ -55,39 +53,47 @@ class HourlyCandles(DeduplicatingJob):
 class CoverageSessions(DeduplicatingJob):
     """Keeps the periods in which an asset's quotes came at most `gap` apart, filed under their last day."""
 
-    def __init__(
-        self, spark: SparkSession, target: str, gap: timedelta = SESSION_GAP, forget_after: timedelta | None = None
-    ):
+    def __init__(self, spark: SparkSession, target: str, gap: timedelta = SESSION_GAP):
         super().__init__(spark, target)
-        self.forget_after = forget_after
         self.gap_micros = in_micros(gap)
-        self.table = PartitionedTable(spark, f"{target}/sessions", record(SESSION, last_day=DATE), "last_day")
+        schema, keys = record(SESSION, last_day=DATE), ["id", "last_quoted_at"]
+        self.table = UpsertTable(spark, f"{target}/sessions", schema, keys=keys, partition_by="last_day")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return _new_quotes(with_id(stream).select(*_SESSION_INPUT), self.forget_after)
+        return first_arrivals(with_id(stream).select(*_SESSION_INPUT))
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         reach = batch.select(utc_day(plus_micros(F.min("quoted_at"), -self.gap_micros))).first()[0]
         if reach is None:
             return
-        open_days = [day for day in self.table.partitions() if day >= reach.isoformat()]
-        pieces = self.table.read(open_days).drop("last_day").unionByName(session_pieces(batch, self.gap_micros))
-        sessions = merge_sessions(pieces, self.gap_micros).withColumn("last_day", utc_day("last_quoted_at"))
-        self.table.write(sessions, batch_no, partitions=open_days)
+        stored = materialize(self._open_sessions(batch, reach))
+        merged = merge_sessions(stored.unionByName(session_pieces(batch, self.gap_micros)), self.gap_micros)
+        both = merged.withColumn(PRESENT, F.lit(True)).unionByName(stored.withColumn(PRESENT, F.lit(False)))
+        compared = both.groupBy(*SESSION.names).agg(F.max(PRESENT).alias(PRESENT), F.count("*").alias("sides"))
+        self.table.write(compared.where(F.col("sides") == 1).withColumn("last_day", utc_day("last_quoted_at")), batch_no)
+
+    def finish(self) -> None:
+        self.table.fold_if_cheap()
 
     def read(self) -> DataFrame:
         return self.table.read().drop("last_day")
 
+    def _open_sessions(self, batch: DataFrame, reach: date) -> DataFrame:
+        days = [day for day in map(date.fromisoformat, self.table.partitions()) if day >= reach]
+        return self.table.read_near(batch, on=["id"], partitions=days).drop("last_day")
+
 
 def stream_hourly_candles(spark: SparkSession, data_dir: str, batches_at_once: int = 3) -> DataFrame:
     """The hourly candles after a replay of the batches, late quotes included."""
     candles = HourlyCandles(spark, work_folder(spark, "hourly-candles"))
-    candles.play(replay_quote_batches(spark, data_dir, batches_at_once, PRICE_COLUMNS))
+    with replay_quote_batches(spark, data_dir, batches_at_once, PRICE_COLUMNS) as replay:
+        candles.play(replay)
     return candles.read()
 
 
 def stream_coverage_sessions(spark: SparkSession, data_dir: str, batches_at_once: int = 3) -> DataFrame:
     """When an asset was under observation, so that a chart can tell a hole in the data from a calm price."""
     sessions = CoverageSessions(spark, work_folder(spark, "coverage"))
-    sessions.play(replay_quote_batches(spark, data_dir, batches_at_once, _SESSION_INPUT))
+    with replay_quote_batches(spark, data_dir, batches_at_once, _SESSION_INPUT) as replay:
+        sessions.play(replay)
     return sessions.read()

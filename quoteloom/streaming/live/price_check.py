@@ -11,7 +11,8 @@ from quoteloom.operators.asof import with_last_event
 from quoteloom.operators.parsing import detail_documents, snapshot_quotes, with_id
 from quoteloom.schemas import DATE, DOUBLE, INT, MESSAGE_ADDRESS, MESSAGE_ORDER, STRING, TIMESTAMP, conform, record
 from quoteloom.session import materialize, work_folder
-from quoteloom.sinks.tables import AppendTable, PartitionedTable
+from quoteloom.sinks.state import UpsertTable
+from quoteloom.sinks.tables import AppendTable
 from quoteloom.sources.datasets import stream_table
 from quoteloom.streaming.job import MicroBatchJob
 
@@ -38,7 +39,7 @@ class DetailPriceCheck(MicroBatchJob):
             raise ValueError("the tolerance must be between zero and one day")
         self.tolerance_micros = in_micros(tolerance)
         self.prices = AppendTable(spark, f"{target}/snapshot_prices", SNAPSHOT_PRICE, "msg_day")
-        self.pairs = PartitionedTable(spark, f"{target}/pairs", PRICE_PAIR, "msg_day")
+        self.pairs = UpsertTable(spark, f"{target}/pairs", PRICE_PAIR, keys=MESSAGE_ORDER, partition_by="msg_day")
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         prices = with_id(snapshot_quotes(batch, _PRICE_ONLY_QUOTE)).where(is_positive("current_price"))
@@ -50,7 +51,10 @@ class DetailPriceCheck(MicroBatchJob):
         documents = conform(stored.where(_sent_in(start, end)), DETAIL_PRICE).union(_detail_prices(batch))
         nearby = self.prices.read([*days, *[day - timedelta(days=1) for day in days]])
         paired = self._pair(materialize(documents), nearby.where(_sent_in(start - self.tolerance_micros, end)))
-        self.pairs.write(stored.where(~_sent_in(start, end)).unionByName(paired), batch_no)
+        self.pairs.write(paired, batch_no)
+
+    def finish(self) -> None:
+        self.pairs.fold_if_cheap()
 
     def read(self) -> DataFrame:
         return self.pairs.read().drop("msg_day")

@@ -5,11 +5,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.functions.times import in_micros, plus_micros
+from quoteloom.functions.times import HOUR_MICROS, floor_div, in_micros, plus_micros
 from quoteloom.operators.parsing import with_id
 from quoteloom.schemas import BATCHED_QUOTE, BIGINT, STRING, TIMESTAMP, record
 from quoteloom.session import materialize, work_folder
-from quoteloom.sinks.tables import AppendTable, SnapshotTable
+from quoteloom.sinks.tables import AppendTable
 from quoteloom.sources.replay import replay_quote_batches
 from quoteloom.streaming.job import MicroBatchJob
 
@@ -30,13 +30,13 @@ class ResendFilter(MicroBatchJob):
         self.lateness = lateness
         self.history = AppendTable(spark, f"{target}/history", JUDGED_QUOTE)
         self.set_aside = AppendTable(spark, f"{target}/set_aside", JUDGED_QUOTE)
-        self.remembered = SnapshotTable(spark, f"{target}/remembered", OBSERVATION)
+        self.remembered = AppendTable(spark, f"{target}/remembered", record(OBSERVATION, hour_no=BIGINT), "hour_no")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return with_id(stream)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        seen = self.remembered.read(before=batch_no)
+        seen = self.remembered.read()
         first = F.min_by("quote_id", F.struct("batch_no", "quote_id")).alias("quote_id")
         originals = batch.groupBy(*OBSERVATION.names).agg(first).join(seen, OBSERVATION.names, "anti")
         flags = originals.select("quote_id", F.lit(True).alias("original"))
@@ -44,10 +44,19 @@ class ResendFilter(MicroBatchJob):
         verdict = F.when(F.col("quoted_at") < self._horizon(seen), "late").when(F.col("original"), "kept")
         judged = materialize(marked.withColumn("verdict", verdict.otherwise("resent")))
         kept = judged.where(F.col("verdict") == "kept")
-        known = seen.unionByName(kept.select(*OBSERVATION.names))
         self.history.write(kept, batch_no)
         self.set_aside.write(judged.where(F.col("verdict") != "kept"), batch_no)
-        self.remembered.write(known.where(F.col("quoted_at") >= self._horizon(known)), batch_no)
+        # The memory goes last, so that a retry never takes a batch for a resend of itself.
+        self._remember(kept.where(F.col("quoted_at") >= self._horizon(kept)), batch_no)
+
+    def _remember(self, observations: DataFrame, batch_no: int) -> None:
+        """Add the observations under their hours, and let the hours expire that lie wholly before the horizon."""
+        by_hour = observations.select(*OBSERVATION.names, floor_div(F.unix_micros("quoted_at"), HOUR_MICROS).alias("hour_no"))
+        self.remembered.write(by_hour.hint("rebalance", "hour_no"), batch_no)
+        hours = sorted(map(int, self.remembered.partitions()))
+        for hour in hours:
+            if timedelta(hours=hours[-1] - hour - 1) >= self.lateness:
+                self.remembered.retire(self.remembered.place_of(hour))
 
     def _horizon(self, observations: DataFrame) -> Column:
         """The earliest time that is not late. The newest observation is always among those remembered."""
@@ -57,5 +66,6 @@ class ResendFilter(MicroBatchJob):
 def stream_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every quote after a replay of the batches: kept, resent, or too late to judge."""
     job = ResendFilter(spark, work_folder(spark, "resends"))
-    job.play(replay_quote_batches(spark, data_dir))
+    with replay_quote_batches(spark, data_dir) as replay:
+        job.play(replay)
     return job.history.read().union(job.set_aside.read()).select("quote_id", "batch_no", "id", "quoted_at", "verdict")

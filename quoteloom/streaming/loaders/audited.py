@@ -73,5 +73,6 @@ def audit_micro_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit table of a day-by-day replay in which, as a drill, the first write of batch 1 fails."""
     loader = AuditedLoader(spark, work_folder(spark, "audited"))
     loader.table = FailsOnce(loader.table, commit_no=1)
-    play_through_failure(loader, replay_topic_by_day(spark, data_dir))
+    with replay_topic_by_day(spark, data_dir) as replay:
+        play_through_failure(loader, replay)
     return loader.audit.read().drop("error")

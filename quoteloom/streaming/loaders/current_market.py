@@ -8,7 +8,8 @@ from quoteloom.operators.parsing import INTAKE, accounted_quotes, intake_counts,
 from quoteloom.operators.ranking import BOARD_SIZE, top_by_cap
 from quoteloom.schemas import INT, MARKET_STATE, MESSAGE_ADDRESS, QUOTE_FIELDS, TIMESTAMP, TOPIC_QUOTE_ORDER, record
 from quoteloom.session import materialize, work_folder
-from quoteloom.sinks.tables import AppendTable, UpsertTable
+from quoteloom.sinks.state import UpsertTable
+from quoteloom.sinks.tables import AppendTable
 from quoteloom.sources.datasets import read_table, stream_table
 from quoteloom.streaming.job import MicroBatchJob
 
@@ -36,6 +37,9 @@ class CurrentMarketLoader(MicroBatchJob):
         self.state.write(with_id(per_id).select("id", "newest.*"), batch_no)
         self.intake.write(per_id.agg(*[F.sum(name).alias(name) for name in INTAKE.names]).fillna(0), batch_no)
 
+    def finish(self) -> None:
+        self.state.fold_if_cheap()
+
     def top_assets(self, size: int = BOARD_SIZE) -> DataFrame:
         """The largest assets of the current state. `quoted_at` is null for a row that no quote replaced."""
         return top_by_cap(self.state.read(), size).select("cap_rank", *QUOTE_FIELDS, "quoted_at", "processed_at")

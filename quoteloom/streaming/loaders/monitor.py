@@ -1,11 +1,13 @@
 """Starting, stopping and watching loaders, for a management view."""
 
-from dataclasses import dataclass
+from threading import Condition
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryProgressEvent, StreamingQueryProgress
 
+from quoteloom.folders import Folder
 from quoteloom.operators.parsing import stamp
 from quoteloom.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, no_rows, one_row, record
 from quoteloom.session import work_folder
@@ -26,36 +28,55 @@ LOADER_STATUS = record(
     error=STRING,
     observed_at=TIMESTAMP,
 )
+_TOTALS = record(batches=BIGINT, messages=BIGINT, seconds=DOUBLE)
 _METRIC = "monitored_input"
+_EVENT_SECONDS = 10
 
 
-@dataclass
-class _Watched:
-    """A loader's current query, and its totals across restarts."""
+class _Watched(StreamingQueryListener):
+    """A loader's current query, and a table that holds its running totals under each batch's number."""
 
-    query: StreamingQuery
-    last_batch: int = -1
-    batches: int = 0
-    messages: int = 0
-    seconds: float = 0.0
+    def __init__(self, query: StreamingQuery, checkpoint: Folder, progress: AppendTable):
+        self.query, self.checkpoint, self.progress = query, checkpoint, progress
+        self._unstored, self._storing = progress.next_commit(), Condition()
+        self.totals = tuple(progress.read_commit(self._unstored - 1).first() or (0, 0, 0.0))
+
+    def onQueryStarted(self, event: object) -> None:
+        """Nothing has been read yet."""
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        if str(event.progress.id) == self.query.id:
+            missed = self.query.recentProgress if event.progress.batchId > self._unstored else []
+            self._store([*(batch for batch in missed if batch.batchId < event.progress.batchId), event.progress])
+
+    def onQueryTerminated(self, event: object) -> None:
+        """The last batch has had its own event."""
 
     def tally(self) -> None:
-        for progress in self.query.recentProgress:
-            if progress.batchId > self.last_batch and _METRIC in progress.observedMetrics:
-                self.last_batch = progress.batchId
-                self.batches += 1
-                self.messages += progress.observedMetrics[_METRIC].messages
-                self.seconds += progress.batchDuration / 1000
+        """Wait for the events of batches that the checkpoint shows as done. One that ran unwatched has none."""
+        with self._storing:
+            self._storing.wait_for(lambda: not (self.checkpoint / f"commits/{self._unstored}").exists(), _EVENT_SECONDS)
+        self._store(self.query.recentProgress)
+
+    def _store(self, batches: list[StreamingQueryProgress]) -> None:
+        with self._storing:
+            for batch in batches:
+                if batch.batchId >= self._unstored and _METRIC in batch.observedMetrics:
+                    step = (1, batch.observedMetrics[_METRIC].messages, batch.batchDuration / 1000)
+                    totals = {name: total + added for name, total, added in zip(_TOTALS.names, self.totals, step)}
+                    self.progress.write(one_row(self.progress.spark, _TOTALS, **totals), batch.batchId)
+                    self.totals, self._unstored = tuple(totals.values()), batch.batchId + 1
+            self._storing.notify_all()
 
     def status(self, published: int) -> dict[str, object]:
         self.tally()
-        error = self.query.exception()
+        (batches, messages, seconds), error = self.totals, self.query.exception()
         return {
             "state": "running" if self.query.isActive else "failed" if error else "stopped",
-            "batches": self.batches,
-            "messages_read": self.messages,
-            "messages_per_second": self.messages / self.seconds if self.seconds else None,
-            "backlog": max(published - self.messages, 0),
+            "batches": batches,
+            "messages_read": messages,
+            "messages_per_second": messages / seconds if seconds else None,
+            "backlog": max(published - messages, 0),
             "error": str(error) if error else None,
         }
 
@@ -63,8 +84,7 @@ class _Watched:
 class LoaderMonitor:
     """Runs named loaders in the background and records their progress in the table `status`.
 
-    Spark remembers a query's last `spark.sql.streaming.numRecentProgressUpdates` batches, so
-    `observe` must be called at least that often.
+    Every batch is stored as it ends, so totals outlast the monitor and do not depend on how often it observes.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -74,15 +94,19 @@ class LoaderMonitor:
 
     def start(self, name: str, loader: StreamJob, messages: DataFrame, **trigger: str | bool) -> None:
         """Start a loader, or start it again after a stop."""
+        if name in self._loaders:
+            self.stop(name)
         query = loader.start(messages.observe(_METRIC, F.count("*").alias("messages")), **trigger)
-        watched = self._loaders.setdefault(name, _Watched(query))
-        watched.tally()
-        watched.query = query
+        progress = AppendTable(self.spark, f"{self.status.folder.path}/_progress/{query.id}", _TOTALS)
+        self._loaders[name] = _Watched(query, Folder(self.spark, loader.checkpoint()), progress)
+        self.spark.streams.addListener(self._loaders[name])
 
     def stop(self, *names: str) -> None:
         """Stop the named loaders, or all of them."""
-        for name in names or self._loaders:
-            self._loaders[name].query.stop()
+        for watched in map(self._loaders.__getitem__, names or self._loaders):
+            watched.query.stop()
+            self.spark.streams.removeListener(watched)
+            watched.tally()
 
     def catch_up(self) -> None:
         """Wait until the running loaders have read what was published."""
@@ -113,15 +137,16 @@ def monitor_running_loaders(spark: SparkSession, data_dir: str) -> DataFrame:
             monitor.catch_up()
             monitor.observe(replay.read().count())
 
-    try:
-        monitor.start("current_market", CurrentMarketLoader(spark, f"{target}/current_market"), replay.stream())
-        monitor.start("distinct_history", history_loader, replay.stream())
-        observe_deliveries(1)
-        monitor.stop("distinct_history")
-        observe_deliveries(len(replay.pending))
-        monitor.start("distinct_history", history_loader, replay.stream())
-        monitor.catch_up()
-    finally:
-        monitor.stop()
-    monitor.observe(replay.read().count())
+    with replay:
+        try:
+            monitor.start("current_market", CurrentMarketLoader(spark, f"{target}/current_market"), replay.stream())
+            monitor.start("distinct_history", history_loader, replay.stream())
+            observe_deliveries(1)
+            monitor.stop("distinct_history")
+            observe_deliveries(len(replay.pending))
+            monitor.start("distinct_history", history_loader, replay.stream())
+            monitor.catch_up()
+        finally:
+            monitor.stop()
+        monitor.observe(replay.read().count())
     return monitor.status.read()

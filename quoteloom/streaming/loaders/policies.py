@@ -12,7 +12,8 @@ from quoteloom.operators.joins import lookup
 from quoteloom.operators.parsing import message_quotes, stamp, with_id
 from quoteloom.schemas import BOOLEAN, DATE, INT, MESSAGE_ADDRESS, MESSAGE_ORDER, QUOTE, QUOTE_FIELDS, TIMESTAMP, record
 from quoteloom.session import work_folder
-from quoteloom.sinks.tables import INITIAL_COMMIT, AppendTable, Sink, SnapshotTable
+from quoteloom.sinks.state import SnapshotTable
+from quoteloom.sinks.tables import INITIAL_COMMIT, AppendTable, Sink
 from quoteloom.sources.datasets import read_table, stream_table
 from quoteloom.sources.replay import replay_topic_by_day
 from quoteloom.streaming.arrivals import DeduplicatingJob, first_arrivals
@@ -87,12 +88,14 @@ def load_distinct_history(spark: SparkSession, data_dir: str, target: str | None
 def load_first_seen_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic day by day, ending with the assets that were first seen on its last day."""
     loader = FirstSeenLoader(spark, work_folder(spark, "first-seen"))
-    loader.play(replay_topic_by_day(spark, data_dir))
+    with replay_topic_by_day(spark, data_dir) as replay:
+        loader.play(replay)
     return loader.table.read()
 
 
 def load_matched_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic day by day, ending with the last day's quotes matched to the table before it."""
     loader = MatchedOverwriteLoader(spark, work_folder(spark, "matched"), read_table(spark, data_dir, "market_state"))
-    loader.play(replay_topic_by_day(spark, data_dir))
+    with replay_topic_by_day(spark, data_dir) as replay:
+        loader.play(replay)
     return loader.table.read().toDF(*MATCHED_QUOTE.names)

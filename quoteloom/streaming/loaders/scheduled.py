@@ -1,6 +1,7 @@
 """The whole flow, from landed replies to the top-100 report, as one call for a scheduler."""
 
 import math
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,15 @@ from quoteloom.functions.times import day_number, utc_day
 from quoteloom.operators.parsing import with_id
 from quoteloom.schemas import BIGINT, DATE, INT, QUOTE, QUOTE_FIELDS, STRING, TIMESTAMP, one_row, record
 from quoteloom.session import work_folder
-from quoteloom.sinks.tables import AppendTable, SnapshotTable
+from quoteloom.sinks.database import Database
+from quoteloom.sinks.relational import ReportTable, publish_reports
+from quoteloom.sinks.state import SnapshotTable
+from quoteloom.sinks.tables import AppendTable
 from quoteloom.sources.datasets import read_table
 from quoteloom.sources.replay import Replay
+from quoteloom.sources.topics import Topic
 from quoteloom.streaming.drills import FailsOnce
+from quoteloom.streaming.job import StreamJob
 from quoteloom.streaming.loaders.current_market import CURRENT_MARKET, CurrentMarketLoader
 from quoteloom.streaming.topic.producers import SnapshotProducer
 
@@ -35,19 +41,23 @@ class HistoryAndStateLoader(CurrentMarketLoader):
         super().write_batch(batch, batch_no)
 
 
-class MarketRefresh:
-    """Publishes new replies, loads them and rewrites the `report`; `runs` records how each attempt ended.
+class ScheduledFlow(ABC):
+    """Publishes new replies to a topic, loads it and writes reports; `runs` records how each attempt ended.
 
     Every step continues from its own checkpoint, so a retry repeats nothing that was finished.
+    Without a `topic`, a folder under the target stands for one.
     """
 
-    def __init__(self, spark: SparkSession, target: str, initial: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, target: str, loader: StreamJob, topic: Topic | None):
         self.spark = spark
-        self.producer = SnapshotProducer(spark, f"{target}/producer")
-        self.loader = HistoryAndStateLoader(spark, f"{target}/loader", initial)
-        self.report = SnapshotTable(spark, f"{target}/top_100", REPORT)
+        self.producer = SnapshotProducer(spark, f"{target}/producer", topic)
+        self.loader = loader
         self.runs = AppendTable(spark, f"{target}/runs", RUN_STATUS)
 
+    @abstractmethod
+    def write_reports(self, run_no: int) -> None:
+        """Bring the reports up to what the loader has stored. A retry calls it again."""
+
     def run(self, replies: DataFrame) -> None:
         """One scheduled run over a stream of replies. It is retried once before its error is raised."""
         last_run = self.runs.read_commit(self.runs.next_commit() - 1).first()
@@ -56,7 +66,7 @@ class MarketRefresh:
             try:
                 self.producer.run(replies)
                 self.loader.run(self.producer.topic.stream())
-                self.report.replace(self.loader.top_assets())
+                self.write_reports(run_no)
             except Exception as error:
                 self._record(run_no=run_no, attempt=attempt, status="failed", error=str(error))
                 if attempt == ATTEMPTS_PER_RUN:
@@ -69,6 +79,28 @@ class MarketRefresh:
         self.runs.append(one_row(self.spark, RUN_STATUS, **status, finished_at=F.current_timestamp()))
 
 
+class MarketRefresh(ScheduledFlow):
+    """Keeps history and current state, and the top 100 as `report`; with a `database`, also as its table `table_name`."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        target: str,
+        initial: DataFrame | None = None,
+        topic: Topic | None = None,
+        database: Database | None = None,
+        table_name: str = "market_board",
+    ):
+        super().__init__(spark, target, HistoryAndStateLoader(spark, f"{target}/loader", initial), topic)
+        self.report = SnapshotTable(spark, f"{target}/top_100", REPORT)
+        self.relational_report = ReportTable(database, table_name, REPORT) if database else None
+
+    def write_reports(self, run_no: int) -> None:
+        self.report.replace(self.loader.top_assets())
+        if self.relational_report:
+            publish_reports({self.relational_report: self.report.read()})
+
+
 def scheduled_market_refresh(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
     """The current state and its history's size after several scheduled runs over the replies.
 
@@ -76,11 +108,11 @@ def scheduled_market_refresh(spark: SparkSession, data_dir: str, runs: int = 3)
     """
     refresh = MarketRefresh(spark, work_folder(spark, "refresh"), read_table(spark, data_dir, "market_state"))
     refresh.loader.state = FailsOnce(refresh.loader.state, commit_no=0)
-    landing = Replay(read_table(spark, data_dir, "api_responses"), day_number("fetched_at"))
-    for runs_left in range(runs, 0, -1):
-        for _ in range(math.ceil(len(landing.pending) / runs_left)):
-            landing.deliver()
-        refresh.run(landing.stream())
+    with Replay(read_table(spark, data_dir, "api_responses"), day_number("fetched_at")) as landing:
+        for runs_left in range(runs, 0, -1):
+            for _ in range(math.ceil(len(landing.pending) / runs_left)):
+                landing.deliver()
+            refresh.run(landing.stream())
     history_sizes = refresh.loader.history.read().groupBy("id").agg(F.count("*").alias("history_rows"))
     state = refresh.loader.state.read().select(*QUOTE_FIELDS, "quoted_at")
     return state.join(history_sizes, "id", "left").fillna({"history_rows": 0})

@@ -1,6 +1,6 @@
 """Consumers that show or keep messages as they are, for inspection and for the record."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -8,10 +8,11 @@ from quoteloom.functions.payloads import utf8_text
 from quoteloom.functions.times import utc_day
 from quoteloom.operators.joins import broadcast_if_small
 from quoteloom.operators.offsets import POSITION, committed_positions, end_offsets, from_positions
-from quoteloom.operators.parsing import flatten_objects
-from quoteloom.schemas import MESSAGE_ADDRESS, STRING, TIMESTAMP, record
+from quoteloom.operators.parsing import flatten_objects, stamp
+from quoteloom.schemas import CONSUMER_OFFSET, MESSAGE_ADDRESS, STRING, TIMESTAMP, record
 from quoteloom.session import work_folder
-from quoteloom.sinks.tables import INITIAL_COMMIT, AppendTable, SnapshotTable
+from quoteloom.sinks.state import SnapshotTable
+from quoteloom.sinks.tables import INITIAL_COMMIT, AppendTable
 from quoteloom.sources.datasets import read_table, stream_table
 from quoteloom.sources.replay import Replay
 from quoteloom.streaming.job import MessageView, MicroBatchJob
@@ -43,7 +44,7 @@ class TailInspector(MessageView):
 
     def __init__(self, spark: SparkSession, target: str, retained: DataFrame | None, sink_format: str = "parquet"):
         super().__init__(spark, target, object_view, sink_format)
-        self.first_positions = SnapshotTable(spark, f"{target}/first_positions", POSITION)
+        self.first_positions = AppendTable(spark, f"{target}/first_positions", POSITION)
         if retained is not None:
             self.first_positions.write(end_offsets(retained), INITIAL_COMMIT)
 
@@ -67,7 +68,11 @@ class FanOut:
 
 
 class GroupConsumer(MicroBatchJob):
-    """Delivers messages from where a group's `commits` left off, and stores its new `positions`."""
+    """Delivers messages from where a group's `commits` left off, and stores its new `positions`.
+
+    `log` starts as `commits` and gets a further commit for every partition that a micro-batch has
+    delivered from, after the messages are stored. The lag report takes it as it is.
+    """
 
     cache_batches = True
 
@@ -75,9 +80,11 @@ class GroupConsumer(MicroBatchJob):
         super().__init__(spark, target)
         self.group = group
         self.delivered = AppendTable(spark, f"{target}/delivered", DELIVERED_MESSAGE)
-        self.first_positions = SnapshotTable(spark, f"{target}/first_positions", POSITION)
+        self.first_positions = AppendTable(spark, f"{target}/first_positions", POSITION)
         self.positions = SnapshotTable(spark, f"{target}/positions", record(record(group_name=STRING), POSITION))
+        self.log = AppendTable(spark, f"{target}/consumer_offsets.parquet", CONSUMER_OFFSET)
         if commits is not None:
+            self.log.write(commits, INITIAL_COMMIT)
             committed = committed_positions(commits.where(F.col("group_name") == group))
             self.first_positions.write(committed, INITIAL_COMMIT)
 
@@ -90,6 +97,14 @@ class GroupConsumer(MicroBatchJob):
         reached = self.first_positions.read().union(self.positions.read().drop("group_name")).union(end_offsets(batch))
         furthest = reached.groupBy("partition_id").agg(F.max("next_offset").alias("next_offset"))
         self.positions.write(furthest.withColumn("group_name", F.lit(self.group)), batch_no)
+        # Empty batches are not logged, so the log's last commit always holds its highest id.
+        if not batch.isEmpty():
+            self.log.write(self._as_commits(self.positions.read().join(end_offsets(batch), "partition_id", "semi")), batch_no)
+
+    def _as_commits(self, positions: DataFrame) -> DataFrame:
+        highest = self.log.read_commit(self.log.next_commit() - 1).select(F.max("commit_id")).scalar()
+        place = F.row_number().over(Window.partitionBy("group_name").orderBy("partition_id"))
+        return stamp(positions.withColumn("commit_id", F.coalesce(highest, F.lit(0)) + place), "committed_at")
 
 
 class TopicArchive(MessageView):
@@ -126,7 +141,8 @@ def inspect_topic_tail(
     retained = messages.where(utc_day("msg_ts") == messages.select(utc_day(F.min("msg_ts"))).scalar())
     inspector = TailInspector(spark, target or work_folder(spark, "tail"), retained, sink_format)
     inspector.run(stream_table(spark, data_dir, "topic_messages"))
-    return inspector.read()
+    # A console keeps nothing, so the same rows are then sent to a sink that can be read.
+    return inspect_topic_tail(spark, data_dir) if sink_format == "console" else inspector.read()
 
 
 def fan_out_raw_and_parsed(
@@ -135,6 +151,8 @@ def fan_out_raw_and_parsed(
     """Each message's text beside what a one-object parser makes of it, for debugging a payload format."""
     fan_out = FanOut(spark, target or work_folder(spark, "fan-out"), sink_format)
     fan_out.run(stream_table(spark, data_dir, "topic_messages"))
+    if sink_format == "console":
+        return fan_out_raw_and_parsed(spark, data_dir)
     return fan_out.raw.read().join(fan_out.parsed.read(), MESSAGE_ADDRESS.names, "full")
 
 
@@ -143,11 +161,11 @@ def resume_consumer_group(spark: SparkSession, data_dir: str, group: str = DEFAU
     messages = read_table(spark, data_dir, "topic_messages")
     middles = messages.groupBy("partition_id").agg(F.avg("msg_offset").alias("middle"))
     second_half = (F.col("msg_offset") > F.col("middle")).cast("int")
-    replay = Replay(messages.join(broadcast_if_small(middles), "partition_id"), second_half)
     target, commits = work_folder(spark, "consumer-group"), read_table(spark, data_dir, "consumer_offsets")
-    GroupConsumer(spark, target, commits, group).play(replay, deliveries=1)
-    restarted = GroupConsumer(spark, target, commits, group)
-    restarted.play(replay)
+    with Replay(messages.join(broadcast_if_small(middles), "partition_id"), second_half) as replay:
+        GroupConsumer(spark, target, commits, group).play(replay, deliveries=1)
+        restarted = GroupConsumer(spark, target, commits, group)
+        restarted.play(replay)
     return restarted.delivered.read()
 
 

@@ -43,13 +43,13 @@ class ReplyProducer(MicroBatchJob):
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         handled = self.ledger.read(distinct_values(batch, "fetch_day"))
-        new = batch.distinct().join(handled, "response_id", "anti")
+        new = batch.join(handled, "response_id", "anti").dropDuplicates(["response_id"])
         skip_reason = F.coalesce("skip_reason", F.when(~is_json(F.col("body")), "not_json"))
         judged = materialize(new.withColumn("skip_reason", skip_reason))
         messages = as_messages(
             judged.where(F.isnull("skip_reason")),
             self.topic.name,
-            offset="response_id",
+            source="response_id",
             time="fetched_at",
             key=F.col("msg_key"),
             payload=F.col("body"),
@@ -79,7 +79,7 @@ class WatchedAssetProducer(ReplyProducer):
 def _publish_replies(producer: ReplyProducer, data_dir: str) -> DataFrame:
     producer.run(stream_table(producer.spark, data_dir, "api_responses"))
     return producer.topic.read().select(
-        F.col("msg_offset").alias("response_id"),
+        F.col("source_id").alias("response_id"),
         "topic",
         F.col("msg_key").cast("string"),
         "msg_ts",

@@ -6,7 +6,8 @@ from quoteloom.functions.times import utc_day
 from quoteloom.operators.parsing import stamp, with_id
 from quoteloom.schemas import BIGINT, DATE, INT, LATEST_QUOTE, QUOTE, QUOTE_ORDER, TIMESTAMP, record
 from quoteloom.session import work_folder
-from quoteloom.sinks.tables import AppendTable, Sink, SnapshotTable, UpsertTable
+from quoteloom.sinks.state import SnapshotTable, UpsertTable
+from quoteloom.sinks.tables import AppendTable, Sink
 from quoteloom.sources.datasets import read_table
 from quoteloom.sources.replay import replay_quote_batches
 from quoteloom.streaming.drills import FailsOnce, play_through_failure
@@ -57,25 +58,30 @@ class UpsertWriter(MicroBatchJob):
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         self.table.write(batch, batch_no)
 
+    def finish(self) -> None:
+        self.table.fold_if_cheap()
+
 
 def overwrite_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the batches into a table that each of them replaces, and return what is left."""
     writer = OverwriteWriter(spark, work_folder(spark, "overwritten"))
-    writer.play(replay_quote_batches(spark, data_dir))
+    with replay_quote_batches(spark, data_dir) as replay:
+        writer.play(replay)
     return writer.table.read()
 
 
 def append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the batches into a history. As a drill, the job dies once just after writing a batch."""
-    replay = replay_quote_batches(spark, data_dir)
     writer = AppendWriter(spark, work_folder(spark, "appended"))
-    writer.table = FailsOnce(writer.table, commit_no=len(replay.pending) // 2, after_writing=True)
-    play_through_failure(writer, replay)
+    with replay_quote_batches(spark, data_dir) as replay:
+        writer.table = FailsOnce(writer.table, commit_no=len(replay.pending) // 2, after_writing=True)
+        play_through_failure(writer, replay)
     return writer.table.read()
 
 
 def upsert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the batches into the current state: update known assets, insert new ones, keep the rest."""
     writer = UpsertWriter(spark, work_folder(spark, "upserted"), read_table(spark, data_dir, "market_state"))
-    writer.play(replay_quote_batches(spark, data_dir))
+    with replay_quote_batches(spark, data_dir) as replay:
+        writer.play(replay)
     return writer.table.read()

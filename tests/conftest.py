@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from quoteloom.session import SHARED_FOLDER_SETTING, local_session
-from quoteloom.sinks import tables
+from quoteloom.sinks.state import FOLD_INTERVAL_SETTING, RETENTION_SETTING
 from tests.awkward_data import write_awkward_tables, write_tables
 from tests.sessions import STRAINED, session_with
 
@@ -37,6 +37,8 @@ def strained(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -56,7 +58,10 @@ def target(tmp_path) -> str:
 
 
 @pytest.fixture
-def tiny_buckets(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Makes state tables of a few rows divide into buckets, and grow, as large ones do."""
-    monkeypatch.setattr(tables, "ROWS_PER_BUCKET", 2)
-    monkeypatch.setattr(tables, "COMMITS_PER_SIZE_CHECK", 1)
+def eager_upkeep(spark: SparkSession) -> Iterator[None]:
+    """Makes state tables fold their changes and drop replaced versions at every commit."""
+    for setting in (FOLD_INTERVAL_SETTING, RETENTION_SETTING):
+        spark.conf.set(setting, "-1")
+    yield
+    for setting in (FOLD_INTERVAL_SETTING, RETENTION_SETTING):
+        spark.conf.unset(setting)

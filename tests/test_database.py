@@ -6,9 +6,9 @@ from pyspark.sql import DataFrameWriter
 
 from quoteloom.schemas import MARKET_STATE, QUOTE
 from quoteloom.sinks.database import SETTING_PREFIX, Database
-from quoteloom.sinks.relational import DatabaseSink, MarketTable
+from quoteloom.sinks.relational import DatabaseSink, MarketTable, ReportTable, publish_reports
 from quoteloom.streaming.loaders.policies import MatchedOverwriteLoader
-from quoteloom.streaming.writers.database import DatabaseWriter
+from quoteloom.streaming.writers.database import DatabaseWriter, load_topic_into_database
 from tests.builders import at, frame, history, prices, quote, quote_replay, snapshot, state, topic_replay
 from tests.comparison import assert_same_rows, tuples
 from tests.sessions import session_with
@@ -118,3 +118,19 @@ def test_bad_settings_are_refused(spark, database):
         MarketTable(Database(spark, "jdbc:unknown:market"))
     with pytest.raises(ValueError, match="table name"):
         MarketTable(database, "two words")
+
+
+def test_a_failed_publication_leaves_all_previous_reports(spark, database):
+    first, second = (ReportTable(database, name, MARKET_STATE, key=["id"]) for name in ("first_report", "second_report"))
+    publish_reports({first: state(spark, a=1.0), second: state(spark, b=float("nan"))})
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        publish_reports({first: state(spark, c=3.0), second: state(spark, d=4.0).union(state(spark, d=5.0))})
+    assert (prices(first.read()), prices(second.read())) == ([("a", 1.0)], [("b", None)])
+
+
+def test_a_checkpoint_is_never_paired_with_a_new_database(spark, awkward_dir, target, database):
+    with pytest.raises(ValueError, match="jdbc.url"):
+        load_topic_into_database(spark, awkward_dir, target)
+    load_topic_into_database(spark, awkward_dir, target, database)
+    with pytest.raises(ValueError, match="another database"):
+        load_topic_into_database(spark, awkward_dir, target, Database.embedded(spark))

@@ -36,7 +36,7 @@ def test_run_passes_typed_parameters_and_writes_the_result(spark, awkward_dir, t
         main(["run", "market_cap_pages", "--data", awkward_dir, "--set", "colour=red"])
 
 
-def test_a_producer_and_a_loader_meet_at_a_topic(spark, awkward_dir, tmp_path, target, tiny_buckets):
+def test_a_producer_and_a_loader_meet_at_a_topic(spark, awkward_dir, tmp_path, target, eager_upkeep):
     landing, topic = str(tmp_path / "landing"), str(tmp_path / "topic")
     land_responses(read_table(spark, awkward_dir, "api_responses"), landing)
     main(["stream", "publish-snapshots", "--source", landing, "--target", f"{target}-producer", "--publish-to", topic])

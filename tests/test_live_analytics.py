@@ -1,7 +1,6 @@
 """Live analytics under late data, other batch boundaries, restarts and repeated batches."""
 
 from collections import Counter
-from datetime import timedelta
 from random import Random
 
 import pytest
@@ -47,7 +46,7 @@ def test_random_batch_boundaries_change_nothing(spark, awkward_dir, target, job,
 
 
 @pytest.mark.parametrize("name", ["stream_price_alerts", "stream_top_100_by_batch"])
-def test_a_state_that_outgrows_its_buckets_changes_nothing(spark, awkward_dir, tiny_buckets, name):
+def test_folding_the_state_after_every_batch_changes_nothing(spark, awkward_dir, eager_upkeep, name):
     assert_matches_statement(JOBS[name](spark, awkward_dir), name, awkward_dir)
 
 
@@ -58,16 +57,12 @@ def test_a_late_quote_unites_two_sessions_across_midnight(spark, target):
 
 
 @pytest.mark.parametrize("job", [HourlyCandles, CoverageSessions])
-@pytest.mark.parametrize(("forget_after", "counted", "remembered"), [(None, 3, 3), (timedelta(days=1), 2, 1)])
-def test_memory_is_bounded_only_on_request(spark, target, job, forget_after, counted, remembered):
-    replay = quote_replay(spark, [quote("a", 1.0)], [quote("a", 2.0, at(days=9))], [quote("a", 3.0, at(days=1))])
-    job = job(spark, target, forget_after=forget_after)
-    job.play(replay, deliveries=2)
-    replay.deliver()
-    query = job.start(replay.stream(), availableNow=True)
-    query.awaitTermination()
-    assert tuples(job.read().agg(F.sum("quotes"))) == [(counted,)]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == remembered
+def test_a_very_late_quote_counts_and_rewrites_only_its_own_row(spark, target, job):
+    early = [quote(asset, 1.0, at(days=days, minutes=5)) for asset in "abc" for days in (0, 1, 9)]
+    job = job(spark, target)
+    job.play(quote_replay(spark, early, [quote("a", 3.0, at(days=1))]))
+    assert tuples(job.read().agg(F.count("*"), F.sum("quotes"))) == [(9, 10)]
+    assert tuples(job.table.changes.read_commit(1).select("id", "quotes")) == [("a", 2)]
 
 
 def test_a_late_snapshot_reaches_a_document_of_the_next_day(spark, target):
@@ -94,7 +89,7 @@ def test_anchors_outlast_restarts_and_ignore_late_quotes(spark, target):
     assert tuples(job.anchors.read().select("anchor_price", "handled_until")) == [(111.0, at(hours=3))]
 
 
-def test_an_unchanged_quote_gives_no_change_but_still_beats_a_late_one(spark, target, tiny_buckets):
+def test_an_unchanged_quote_gives_no_change_but_still_beats_a_late_one(spark, target, eager_upkeep):
     replay = quote_replay(spark, [quote("a", 1.0, at(hours=2)), quote("b", 5.0)], [quote("a", 2.0), quote("b", 6.0)])
     feed = play_roughly(ChangeFeed, spark, target, replay, initial=state(spark, a=1.0)).feed
     changes = feed.read().select("change_type", "id", "current_price", "old_price")

@@ -7,6 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quoteloom.schemas import API_RESPONSE
+from quoteloom.sinks.database import Database
+from quoteloom.sinks.relational import DatabaseSink
+from quoteloom.sinks.tables import ForeignCheckpoint
 from quoteloom.sources.responses import land_responses, stream_landed_responses
 from quoteloom.streaming.arrivals import STATE_ON_DISK
 from quoteloom.streaming.drills import FailsOnce, play_through_failure
@@ -18,6 +21,7 @@ from quoteloom.streaming.loaders.scheduled import MarketRefresh
 from quoteloom.streaming.writers.parquet import AppendWriter, OverwriteWriter
 from tests.builders import at, frame, message, prices, quote, quote_replay, snapshot, state, topic_replay
 from tests.comparison import assert_same_rows, duck, tuples
+from tests.sessions import session_with
 
 POLLS = [{"a": 1, "b": 2}, {"a": 3, "c": 4}, {"a": 1}]
 
@@ -47,7 +51,7 @@ def test_table_after_each_batch(spark, target, loader, table, expected):
         assert brief(getattr(restarted, table).read()) == rows
 
 
-def test_main_loader_ignores_late_quotes_and_details_and_counts_what_it_drops(spark, target, tiny_buckets):
+def test_main_loader_ignores_late_quotes_and_details_and_counts_what_it_drops(spark, target, eager_upkeep):
     late_batch = [snapshot(a=1), message({"id": "d"}, key="d_data"), message("not json"), message([None, {"id": "b"}])]
     loader = CurrentMarketLoader(spark, target, state(spark, a=0.0, b=7.0, z=9.0))
     loader.play(topic_replay(spark, [snapshot(at(hours=1), a=2)], late_batch))
@@ -135,3 +139,30 @@ def test_monitor_reports_a_failed_loader(spark, target):
     (status,) = monitor.status.read().collect()
     assert (status.state, status.backlog) == ("failed", 1)
     assert "planned failure" in status.error
+
+
+def test_monitor_totals_outlast_its_restart_and_spark_s_short_memory(spark, target):
+    session = session_with(spark, {"spark.sql.streaming.numRecentProgressUpdates": "1"})
+    replay = poll_replay(session)
+    for _ in range(2):
+        monitor = LoaderMonitor(session, f"{target}/status")
+        monitor.start("main", CurrentMarketLoader(session, f"{target}/loader"), replay.stream())
+        while replay.pending:
+            replay.deliver()
+            monitor.catch_up()
+        monitor.observe(published=3)
+        monitor.stop()
+    assert tuples(monitor.status.read().select("batches", "messages_read", "backlog")) == [(3, 3, 0)] * 2
+
+
+@pytest.mark.parametrize("relational", [False, True])
+def test_a_table_refuses_the_batches_of_another_checkpoint(spark, tmp_path, relational):
+    sink = DatabaseSink(Database.embedded(spark), "quotes", AppendWriter.schema, overwrite=False, writer="w")
+    first = AppendWriter(spark, str(tmp_path / "first"), sink if relational else None)
+    first.play(quote_replay(spark, [quote("a", 1.0)]))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        AppendWriter(spark, str(tmp_path / "second"), first.table).play(quote_replay(spark, [quote("b", 2.0)]))
+    if not relational:
+        with pytest.raises(ForeignCheckpoint):
+            first.table.append(first.table.read())
+    assert brief(first.table.read()) == "a1"

@@ -14,7 +14,7 @@ from quoteloom.operators.parsing import accounted_quotes, detail_documents, inta
 from quoteloom.plans.ingest.drift import field_profile
 from quoteloom.plans.ingest.messages import compare_unwrappings
 from quoteloom.plans.ingest.packing import snapshot_messages
-from quoteloom.schemas import BINARY, BOOLEAN, EXTENDED_QUOTE, QUOTE, QUOTE_FIELDS, STRING, record
+from quoteloom.schemas import BINARY, BOOLEAN, EXTENDED_QUOTE, MESSAGE, QUOTE, QUOTE_FIELDS, STRING, conform, record
 from quoteloom.streaming.topic.consumers import object_view
 from tests.builders import at, frame, history, message, quote, topic
 from tests.comparison import assert_same_rows, tuples
@@ -30,6 +30,10 @@ QUOTES_BY_PAYLOAD = {
     '[{"id": "a", "current_price": {"id": "b"}, "name": "kept"}]': [("a", "kept", None)],
     '[{"id": "a", "id": "b", "current_price": 1, "current_price": true}]': [("b", None, None)],
     '[{"id": 7, "name": [true]}]': [("7", "[true]", None)],
+    '[{"id": 1.50, "name": 12345678.9}, {"id": 1.5, "name": 0.0001}]': [("1.50", "12345678.9", None), ("1.5", "0.0001", None)],
+    ' {"id": NaN, "name": 1E+2, "current_price": NaN}': [("NaN", "1E+2", math.nan)],
+    '[null, {"id": -0, "name": "|1.0|", "current_price": "1"}]': [(None, None, None), ("-0", "|1.0|", None)],
+    r'[{"id": "1.0", "name": {"a":[1e3,"|\"2.50"]}, "current_price": -2e3}]': [("1.0", r'{"a":[1e3,"|\"2.50"]}', -2000.0)],
     '[{"ID": "a"}]': [(None, None, None)],
     r"""b'[{"id": "a", "name": "Caf\\u00e9 \\"O\'X\\" \\\\"}]'""": [("a", "Café \"O'X\" \\", None)],
     '[1, {"id": "a"}]': [],
@@ -82,7 +86,7 @@ def test_lossy_stripping_removes_each_end_on_its_own(spark):
 @given(rows=st.lists(st.tuples(st.text(), st.none() | st.text(), st.none() | st.floats()), min_size=1, max_size=30))
 def test_packed_snapshots_parse_back_to_their_quotes(spark, rows):
     stored = history(spark, [quote(asset, price, name=name) for asset, name, price in rows])
-    parsed = message_quotes(snapshot_messages(stored.union(stored))).orderBy("pos")
+    parsed = message_quotes(conform(snapshot_messages(stored.union(stored)), MESSAGE)).orderBy("pos")
     expected = [(asset, name, price if math.isfinite(price or 0) else None) for asset, name, price in rows]
     assert tuples(parsed.select("id", "name", "current_price")) == expected
 
@@ -125,6 +129,17 @@ def test_detail_fields_of_another_type_are_null(spark):
     assert tuples(found) == [("a", None, date(2019, 3, 31), ["x", None], None)]
 
 
+def test_the_last_of_a_repeated_name_counts_even_if_it_has_another_type(spark):
+    payload = '[{"id":"a","platform":{"chain":"x"},"platform":5,"venue_count":2},{"platform":5,"platform":{"chain":"y"}}]'
+    quotes = message_quotes(topic(spark, [message(payload)]), EXTENDED_QUOTE)
+    assert tuples(quotes.select("id", "platform_chain", "venue_count")) == [("a", None, 2), (None, "y", None)]
+    document = '''{"id":"a","description":{"en":"x"},"description":"y","categories":["x"],"categories":{},
+        "market_data":{"market_cap":{"usd":1},"market_cap":[{"usd":2}],"total_volume":{"usd":3}}}'''
+    documents = detail_documents(topic(spark, [message(document, key="a_data")]))
+    found = documents.select("description.en", "categories", "market_data.market_cap.usd", "market_data.total_volume")
+    assert tuples(found) == [(None, None, None, {"usd": 3.0})]
+
+
 def test_the_quote_schema_can_be_extended_freely(spark):
     messages = topic(spark, [message([{"id": "a", "audit": {"passed": True}}, {"id": "b", "audit": {"passed": 1}}])])
     quotes = message_quotes(messages, record(QUOTE, audit=record(passed=BOOLEAN)))

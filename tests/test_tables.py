@@ -1,16 +1,19 @@
-"""Parquet tables: all-or-nothing commits, repeats, retention and buckets."""
+"""Parquet tables: all-or-nothing commits, repeats, crashes, other readers and retention."""
 
 from datetime import date
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from quoteloom.folders import Folder
 from quoteloom.operators.keyed import latest_by_key
 from quoteloom.schemas import BIGINT, DATE, LATEST_QUOTE, QUOTE_ORDER, record
 from quoteloom.sinks import tables
-from quoteloom.sinks.tables import AppendTable, PartitionedTable, SnapshotTable, UpsertTable
+from quoteloom.sinks.state import PRESENT, SnapshotTable, UpsertTable
+from quoteloom.sinks.tables import AppendTable, PublishedTable, commits_in, save_table
 from tests.builders import at, frame, history, prices, quote, state
 
 NUMBER = record(id=BIGINT, day=DATE)
@@ -25,17 +28,17 @@ def ids(rows) -> list[int]:
     return sorted(row.id for row in rows.collect())
 
 
-@pytest.mark.parametrize("kind", [AppendTable, SnapshotTable, PartitionedTable])
-def test_a_failed_write_leaves_no_trace_and_a_repeated_one_does_nothing(spark, target, kind):
-    table = kind(spark, target, NUMBER, "day")
+@pytest.mark.parametrize(("kind", "partition_by"), [(AppendTable, "day"), (SnapshotTable, None), (PublishedTable, "day")])
+def test_a_failed_write_leaves_no_trace_and_a_repeated_one_does_nothing(spark, target, kind, partition_by):
+    table = kind(spark, target, NUMBER, partition_by)
     assert ids(table.read()) == []
     table.write(numbers(spark, 1), 0)
     failing = spark.range(8, numPartitions=8).select(F.expr("if(id < 7, id, raise_error('disk full')) AS id"))
     with pytest.raises(Exception, match="disk full"):
         table.write(failing, 1)
     table.write(numbers(spark, 2), 0)
-    assert ids(kind(spark, target, NUMBER, "day").read()) == [1]
-    assert table.commits() == [0]
+    assert ids(kind(spark, target, NUMBER, partition_by).read()) == ids(spark.read.parquet(target)) == [1]
+    assert not list(Path(target).rglob("draft-*"))
 
 
 def test_any_parquet_reader_can_read_an_append_table(spark, target):
@@ -59,43 +62,79 @@ def test_a_snapshot_can_be_rewritten_from_itself_while_it_is_read(spark, target)
 
 
 def test_partitions_are_replaced_one_by_one_and_can_be_emptied(spark, target):
-    table = PartitionedTable(spark, target, NUMBER, "day")
+    table = PublishedTable(spark, target, NUMBER, "day")
     table.write(numbers(spark, 1).union(numbers(spark, 2, day=TUESDAY)), 0)
     table.write(numbers(spark, 3, day=TUESDAY), 1)
     assert (ids(table.read()), ids(table.read([TUESDAY]))) == ([1, 3], [3])
     table.write(numbers(spark), 2, partitions=[MONDAY])
-    assert ids(table.read()) == [3]
+    assert ids(table.read()) == ids(spark.read.parquet(target)) == [3]
 
 
-@pytest.mark.parametrize(("kind", "kept"), [(SnapshotTable, [0, 3, 4]), (PartitionedTable, [0, 1, 3, 4])])
-def test_only_replaced_commits_of_the_same_run_are_removed(spark, target, monkeypatch, kind, kept):
-    monkeypatch.setattr(tables, "RETAINED_COMMITS", 1)
-    kind(spark, target, NUMBER, "day").write(numbers(spark, 0), 0)
-    table = kind(spark, target, NUMBER, "day")
-    for commit_no in range(1, 5):
-        table.write(numbers(spark, commit_no, day=TUESDAY if commit_no == 1 else MONDAY), commit_no)
-    table.write(numbers(spark, 99), 2)
-    assert table.commits() == kept
+@pytest.mark.parametrize(("kind", "expected"), [(AppendTable, [1, 2, 3, 4]), (PublishedTable, [3, 4])])
+@pytest.mark.parametrize("moves_before_crash", range(4))
+def test_a_commit_that_crashes_between_its_moves_is_finished_by_the_retry(
+    spark, target, monkeypatch, kind, expected, moves_before_crash
+):
+    table, move, moves = kind(spark, target, NUMBER, "day"), Folder.move_to, iter(range(moves_before_crash))
+    table.write(numbers(spark, 1).union(numbers(spark, 2, day=TUESDAY)), 0)
+    batch = numbers(spark, 3).union(numbers(spark, 4, day=TUESDAY))
+    with monkeypatch.context() as patched, pytest.raises(StopIteration):
+        patched.setattr(Folder, "move_to", lambda folder, place: (next(moves), move(folder, place)))
+        table.write(batch, 1)
+    assert kind is PublishedTable or ids(table.read()) == [1, 2]
+    kind(spark, target, NUMBER, "day").write(batch, 1)
+    assert ids(table.read()) == ids(spark.read.parquet(target)) == expected
+
 
+def test_other_tools_see_only_the_last_run_and_earlier_runs_are_set_aside_not_deleted(spark, target, monkeypatch):
+    for run in range(3):
+        monkeypatch.setattr(tables, "_written_by_this_process", set())
+        save_table(numbers(spark, 10 * run), target)
+        save_table(numbers(spark, 10 * run + 1), target)
+    assert ids(spark.read.parquet(target)) == pq.read_table(target)["id"].to_pylist() == [21]
+    assert ids(spark.read.parquet(*map(str, Path(target, "_replaced").iterdir()))) == [1, 11]
 
-@pytest.mark.parametrize("buckets", [1, 8])
-def test_upserts_do_not_depend_on_batch_boundaries_order_or_growth(request, spark, target, buckets):
-    if buckets > 1:
-        request.getfixturevalue("tiny_buckets")
-    random = Random(buckets)
+
+def test_versions_are_kept_by_age(request, spark, target):
+    table = SnapshotTable(spark, target, NUMBER)
+    for commit_no in range(3):
+        table.write(numbers(spark, commit_no), commit_no)
+    assert commits_in(table.versions.folder) == [0, 1, 2]
+    request.getfixturevalue("eager_upkeep")
+    table.write(numbers(spark, 3), 3)
+    assert commits_in(table.versions.folder) == ids(spark.read.parquet(target)) == [3]
+
+
+@pytest.mark.parametrize("folds_always", [False, True])
+def test_upserts_do_not_depend_on_batch_boundaries_order_or_folding(request, spark, target, folds_always):
+    if folds_always:
+        request.getfixturevalue("eager_upkeep")
+    random = Random(folds_always)
     rows = history(spark, [quote(random.choice("abcdefg"), float(n), at(hours=random.randrange(4))) for n in range(60)])
     table = UpsertTable(spark, target, LATEST_QUOTE, QUOTE_ORDER, state(spark, a=-1.0, z=-2.0))
     for commit_no, remainder in enumerate([2, 0, 1, 0]):
         table.write(rows.where(F.col("quote_id") % 3 == remainder), commit_no)
-    assert prices(table.read()) == [*prices(latest_by_key(rows)), ("z", -2.0)]
-    assert table.buckets() == buckets
+    expected = [*prices(latest_by_key(rows)), ("z", -2.0)]
+    assert prices(table.read()) == expected
+    assert commits_in(table.changes.folder) == ([3] if folds_always else [0, 1, 2, 3])
+    table.fold()
+    assert prices(table.read()) == prices(spark.read.parquet(target)) == expected
 
 
-def test_a_reopened_table_keeps_its_rows_and_rewrites_only_touched_buckets(spark, target, tiny_buckets):
-    initial = state(spark, **dict.fromkeys("abcdefg", 1.0))
+def test_a_small_batch_writes_only_its_own_rows_to_a_large_reopened_table(spark, target):
+    initial = spark.range(100_000).select(F.md5(F.col("id").cast("string")).alias("id"))
     UpsertTable(spark, target, LATEST_QUOTE, QUOTE_ORDER, initial)
-    Path(target, "buckets=64", "_draft-of-a-killed-job").mkdir(parents=True)
+    files = set(Path(target).rglob("*.parquet"))
     reopened = UpsertTable(spark, target, LATEST_QUOTE, QUOTE_ORDER, state(spark, other=0.0))
-    reopened.write(history(spark, [quote("a", 2.0)]), 0)
-    assert len(list(Path(target).glob("buckets=4/commit_no=0/bucket=*"))) == 1
-    assert prices(reopened.read()) == [("a", 2.0), *prices(initial)[1:]]
+    reopened.write(history(spark, [quote(initial.first().id, 2.0), quote("new", 3.0)]), 0)
+    reopened.fold_if_cheap()
+    assert sum(pq.read_metadata(file).num_rows for file in set(Path(target).rglob("*.parquet")) - files) == 2
+    assert reopened.read().select(F.count("*"), F.sum("current_price")).first() == (100_001, 5.0)
+
+
+def test_a_deleted_key_stays_away_even_if_it_empties_its_partition(spark, target):
+    table = UpsertTable(spark, target, NUMBER, initial=numbers(spark, 1), keys=["id", "day"], partition_by="day")
+    table.write(numbers(spark, 1).union(numbers(spark, 2, day=TUESDAY)).withColumn(PRESENT, F.col("id") == 2), 0)
+    assert ids(table.read()) == [2]
+    table.fold()
+    assert ids(table.read()) == ids(spark.read.parquet(target)) == [2]

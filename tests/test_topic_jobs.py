@@ -2,16 +2,22 @@
 
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
+from quoteloom.catalog import JOBS
 from quoteloom.plans.ingest.responses import load_market_replies
+from quoteloom.plans.operations.topic import group_lag
 from quoteloom.schemas import API_RESPONSE, BIGINT, BINARY, CONSUMER_OFFSET, INT, MESSAGE, STRING, TIMESTAMP, record
+from quoteloom.sources import datasets
 from quoteloom.sources.responses import land_responses, stream_landed_responses
 from quoteloom.sources.topics import FolderTopic, KafkaTopic, from_kafka, to_kafka
 from quoteloom.streaming.launch import open_topic
 from quoteloom.streaming.topic.consumers import FanOut, GroupConsumer, TailInspector, TopicArchive
 from quoteloom.streaming.topic.producers import SnapshotProducer, WatchedAssetProducer
 from quoteloom.streaming.topic.routing import MessageRouter, Quarantine
-from tests.builders import at, frame, message, prices, snapshot, topic_replay
-from tests.comparison import assert_same_rows, tuples
+from tests.builders import at, frame, history, message, prices, quote, snapshot, topic_replay
+from tests.comparison import assert_matches_statement, assert_same_rows, tuples
 
 
 def reply(number: int, body: str | None = "[]", status: int | None = 200, endpoint: str = "markets") -> dict:
@@ -33,8 +39,8 @@ def test_two_producers_share_a_topic_and_publish_a_relanded_reply_once(spark, tm
         producer = SnapshotProducer(spark, str(tmp_path / "snapshots"), shared)
         producer.run(stream_landed_responses(spark, landing))
         WatchedAssetProducer(spark, str(tmp_path / "watched"), shared).run(stream_landed_responses(spark, landing))
-    published = shared.read().select("msg_offset", "msg_key")
-    assert_same_rows(published, [(1, b"market_data"), (5, b"a_data"), (6, b"market_data")])
+    published = shared.read().select("source_id", "msg_key", "partition_id", "msg_offset")
+    assert_same_rows(published, [(1, b"market_data", 0, 0), (5, b"a_data", 1, 0), (6, b"market_data", 0, 1)])
     skipped = producer.ledger.read().dropna(subset="skip_reason").select("response_id", "status", "skip_reason")
     assert_same_rows(skipped, [(2, 503, "bad_status"), (3, None, "timed_out"), (4, 200, "not_json")])
 
@@ -66,6 +72,44 @@ def test_a_group_stores_its_new_positions(spark, target):
         consumer.play(replay, deliveries=1)
         assert_same_rows(consumer.positions.read(), [("g", 0, position), ("g", 1, 3), ("g", 9, 50)])
     assert_same_rows(consumer.delivered.read().select("raw_text"), [("one",), ("other",), ("two",)])
+    logged = consumer.log.read().drop("committed_at")
+    assert_same_rows(logged, [*tuples(commits.drop("committed_at")), (5, "g", 0, 2), (6, "g", 1, 3), (7, "g", 0, 4)])
+    lag = group_lag(replay.read(), datasets.read_table(spark, target, "consumer_offsets"))
+    assert_same_rows(lag.select("group_name", "unread"), [("g", 0), ("g", 0), ("G", 3), ("G", 1)])
+
+
+def test_a_reply_that_lands_late_reaches_a_tail_that_started_before(spark, tmp_path, target):
+    landing, producer = str(tmp_path / "landing"), SnapshotProducer(spark, str(tmp_path / "producer"))
+    for number in (9, 1):
+        land_responses(frame(spark, API_RESPONSE, [reply(number, json.dumps({"id": "a", "current_price": number}))]), landing)
+        producer.run(stream_landed_responses(spark, landing))
+        inspector = TailInspector(spark, target, producer.topic.read())
+        inspector.run(producer.topic.stream())
+    assert prices(inspector.read()) == [("a", 1.0)]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, target, monkeypatch):
+    monkeypatch.setattr(datasets, "MICRO_BATCH_BYTES", 1)
+    landing, producer = str(tmp_path / "landing"), SnapshotProducer(spark, target)
+    land_responses(frame(spark, API_RESPONSE, [reply(1), reply(2), reply(3)]), landing)
+    producer.run(stream_landed_responses(spark, landing))
+    assert producer.ledger.next_commit() == 3
+    assert_same_rows(producer.topic.read().select("msg_offset"), [(0,), (1,), (2,)])
+
+
+def test_republishing_a_grown_history_adds_each_new_poll_once(spark, tmp_path, target):
+    for polls in ([5], [5, 2, 8], [5, 2, 8]):
+        quotes = history(spark, [quote("a", 1.0, poll_id=poll) for poll in polls])
+        quotes.write.parquet(datasets.table_path(tmp_path, "quote_history"), mode="overwrite")
+        published = JOBS["pack_poll_snapshots"](spark, str(tmp_path), target)
+        assert_same_rows(published.select("poll_id"), [(poll,) for poll in polls])
+
+
+@pytest.mark.parametrize("sink_format", ["memory", "console"])
+@pytest.mark.parametrize("job", ["inspect_topic_tail", "fan_out_raw_and_parsed"])
+def test_sinks_without_files_give_the_same_rows(spark, awkward_dir, target, job, sink_format):
+    for _ in range(2):
+        assert_matches_statement(JOBS[job](spark, awkward_dir, target, sink_format), job, awkward_dir)
 
 
 def test_fan_out_resumes_in_any_sink_format(spark, target):
@@ -102,8 +146,10 @@ def test_quarantined_messages_keep_their_bytes(spark, target):
 def test_kafka_records_and_options_are_translated(spark):
     connector_schema = record(key=BINARY, value=BINARY, topic=STRING, partition=INT, offset=BIGINT, timestamp=TIMESTAMP)
     records = frame(spark, connector_schema, [dict(zip(connector_schema.names, [b"k", b"v", "t", 1, 2**33, at()]))])
-    assert from_kafka(records).schema == MESSAGE
-    assert to_kafka(from_kafka(records)).first().asDict() == {"topic": "t", "key": b"k", "value": b"v"}
+    assert tuples(from_kafka(records).select(*MESSAGE.names)) == [(1, 2**33, at(), "t", b"k", b"v")]
+    sent = to_kafka(from_kafka(records).withColumn("source_id", F.lit(7)))
+    stamped = sent.withColumns({"partition": F.lit(0), "offset": F.lit(5), "timestamp": F.current_timestamp()})
+    assert tuples(from_kafka(stamped)) == [(0, 5, at(), "t", b"k", b"v", 7)]
     # Made-up brokers; nothing connects to them.
     options = open_topic(spark, "kafka://a.invalid:9092,b.invalid:9092/quotes?minPartitions=64").read_options()
     assert options == {
@@ -111,6 +157,8 @@ def test_kafka_records_and_options_are_translated(spark):
         "subscribe": "quotes",
         "startingOffsets": "earliest",
         "minPartitions": "64",
+        "maxOffsetsPerTrigger": "500000",
+        "includeHeaders": "true",
     }
     positioned = KafkaTopic(spark, "a.invalid:9092", "quotes", starting={0: 7})
     assert json.loads(positioned.read_options()["startingOffsets"]) == {"quotes": {"0": 7}}
