@@ -11,6 +11,7 @@ from quoteloom.plans.history.relistings import relisted_asset_groups
 from quoteloom.plans.history.repair import repair_escaped_names
 from quoteloom.plans.history.report_model import export_report_model
 from quoteloom.plans.history.sampling import sample_history_for_analysis
+from quoteloom.plans.history.upkeep import merge_small_history_files, thin_expired_history
 from quoteloom.plans.history.versions import asset_name_versions, compact_unchanged_quotes
 from quoteloom.plans.ingest.details import load_asset_details
 from quoteloom.plans.ingest.drift import profile_payload_fields
@@ -30,12 +31,14 @@ from quoteloom.plans.market.daily import (
     top_100_entries_and_exits,
     top_100_price_index,
 )
+from quoteloom.plans.market.publishing import publish_reports_to_database
 from quoteloom.plans.operations.api import api_health_hourly, polling_cadence, polling_outages
 from quoteloom.plans.operations.logs import run_status_from_logs
 from quoteloom.plans.operations.topic import consumer_group_lag, topic_partition_health
 from quoteloom.plans.prices.candles import price_trend_candles
 from quoteloom.plans.prices.changes import quote_price_changes, top_movers_24h
 from quoteloom.plans.prices.correlations import comoving_asset_groups, top_100_return_correlations
+from quoteloom.plans.prices.feeds import consolidate_market_feeds
 from quoteloom.plans.prices.rolling import rolling_24h_range
 from quoteloom.plans.prices.statistics import asset_price_statistics, price_spikes
 from quoteloom.plans.prices.trends import (
@@ -54,6 +57,8 @@ from quoteloom.streaming.live.price_check import stream_detail_price_check
 from quoteloom.streaming.live.resends import stream_bounded_dedup
 from quoteloom.streaming.loaders.audited import audit_micro_batches
 from quoteloom.streaming.loaders.current_market import load_current_market
+from quoteloom.streaming.loaders.dashboard import refresh_dashboard_from_replies
+from quoteloom.streaming.loaders.history import load_topic_into_history
 from quoteloom.streaming.loaders.monitor import monitor_running_loaders
 from quoteloom.streaming.loaders.policies import (
     load_distinct_history,
@@ -61,6 +66,7 @@ from quoteloom.streaming.loaders.policies import (
     load_matched_overwrite,
 )
 from quoteloom.streaming.loaders.scheduled import scheduled_market_refresh
+from quoteloom.streaming.topic.catch_up import track_consumer_catch_up
 from quoteloom.streaming.topic.consumers import (
     archive_topic_replay,
     fan_out_raw_and_parsed,
@@ -81,6 +87,8 @@ _JOBS = (
     audit_micro_batches,
     monitor_running_loaders,
     scheduled_market_refresh,
+    load_topic_into_history,
+    refresh_dashboard_from_replies,
     # Producers and consumers
     publish_market_snapshots,
     publish_watched_and_details,
@@ -90,6 +98,7 @@ _JOBS = (
     archive_topic_replay,
     route_messages_by_key,
     quarantine_bad_messages,
+    track_consumer_catch_up,
     # Writers
     upsert_into_database,
     load_topic_into_database,
@@ -131,6 +140,8 @@ _JOBS = (
     sample_history_for_analysis,
     compact_unchanged_quotes,
     asset_name_versions,
+    merge_small_history_files,
+    thin_expired_history,
     # Market
     watched_quotes,
     watchlist_summary,
@@ -142,6 +153,7 @@ _JOBS = (
     top_100_entries_and_exits,
     daily_market_totals,
     top_100_price_index,
+    publish_reports_to_database,
     # Prices
     price_trend_candles,
     quote_price_changes,
@@ -154,6 +166,7 @@ _JOBS = (
     daily_price_moving_averages,
     asset_volatility_and_drawdown,
     smoothed_price_trend,
+    consolidate_market_feeds,
     # Estimates
     approx_distinct_assets,
     approx_price_quantiles,

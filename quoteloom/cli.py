@@ -1,4 +1,4 @@
-"""The command line: `list` the jobs, `run` one on a data folder, or `stream` from a live source."""
+"""The command line: `list` the jobs, `run` one on a data folder, `stream` from a live source, `maintain` a history."""
 
 import argparse
 import inspect
@@ -9,7 +9,10 @@ from datetime import datetime
 from typing import get_args
 
 from quoteloom.catalog import JOBS
+from quoteloom.plans.history.upkeep import ROWS_PER_FILE, merge_small_files, stored_history, thin_expired
 from quoteloom.session import build_session
+from quoteloom.sinks.database import Database
+from quoteloom.sinks.relational import ReportTable, publish_reports
 from quoteloom.streaming.launch import STREAM_JOBS, StreamSettings, launch
 
 _PARSERS = {int: int, float: float, str: str, datetime: datetime.fromisoformat}
@@ -32,6 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="folder with one <table>.parquet per input table")
     run.add_argument("--out", help="new folder for the result; without it, the first rows are printed")
+    run.add_argument("--jdbc-table", help="table of spark.quoteloom.jdbc.url whose rows the result replaces")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
 
     stream = commands.add_parser("stream", help="run a streaming job", argument_default=argparse.SUPPRESS)
@@ -41,12 +45,18 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--target", required=True, help="folder for the job's checkpoint and tables")
     stream.add_argument("--every", default=None, help="keep running at this interval, such as '2 seconds'")
     stream.add_argument("--initial", help="Parquet table that a new current state starts from")
-    stream.add_argument("--jdbc-table", help="table of spark.quoteloom.jdbc.url that a loader or writer is to use")
-    stream.add_argument("--publish-to", help="topic that a producer writes: a folder or kafka://servers/topic")
-    stream.add_argument("--sink-format", help="sink of `tail` and `fan-out`: parquet, json, console and so on")
+    stream.add_argument("--jdbc-table", help="table of spark.quoteloom.jdbc.url that the job is to write")
+    stream.add_argument("--publish-to", help="topic that replies go to: a folder or kafka://servers/topic")
+    stream.add_argument("--sink-format", help="sink of `tail` and `fan-out`: parquet, memory, console and so on")
     stream.add_argument("--group", help="consumer group of `consume`")
     stream.add_argument("--commits", help="Parquet table of committed offsets that `consume` continues from")
     stream.add_argument("--threshold", type=float, help="relative price move that raises an alert")
+
+    maintain = commands.add_parser("maintain", help="merge the small files of a stored history, and thin its old days")
+    maintain.set_defaults(command=_maintain)
+    maintain.add_argument("history", help="folder of a history that is divided by quote_day")
+    maintain.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    maintain.add_argument("--retention-days", type=int, help="thin the days before these; without it, no row goes")
     return parser
 
 
@@ -59,9 +69,12 @@ def _run(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     parameters = dict(_parameter(job, assignment) for assignment in arguments.set)
     result = job(build_session(), arguments.data, **parameters)
+    if arguments.jdbc_table:
+        table = ReportTable(Database.configured(result.sparkSession), arguments.jdbc_table, result.schema)
+        publish_reports({table: result})
     if arguments.out:
         result.write.parquet(arguments.out)
-    else:
+    if not (arguments.out or arguments.jdbc_table):
         result.show(truncate=False)
 
 
@@ -70,6 +83,15 @@ def _stream(arguments: argparse.Namespace) -> None:
     launch(arguments.job, StreamSettings(build_session(), **given), arguments.every)
 
 
+def _maintain(arguments: argparse.Namespace) -> None:
+    history = stored_history(build_session(), arguments.history)
+    if history.last_commit() is None:
+        raise SystemExit(f"there is no history in {arguments.history}")
+    if arguments.retention_days is not None:
+        print(f"thinned {len(thin_expired(history, arguments.retention_days))} days")
+    print(f"merged {len(merge_small_files(history, arguments.rows_per_file))} days")
+
+
 def _parameter(job: Callable, assignment: str) -> tuple[str, object]:
     """A `name=value` argument, with the value read as the type that the job declares for that name."""
     name, _, text = assignment.partition("=")

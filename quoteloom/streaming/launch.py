@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quoteloom.schemas import BATCHED_QUOTE, CONSUMER_OFFSET, MARKET_STATE
 from quoteloom.sinks.database import Database
 from quoteloom.sinks.relational import MARKET_TABLE, DatabaseSink
+from quoteloom.sources.datasets import folder_stream
 from quoteloom.sources.responses import stream_landed_responses
 from quoteloom.sources.topics import FolderTopic, KafkaTopic, Topic
 from quoteloom.streaming.job import StreamJob, writer_name
@@ -20,15 +21,17 @@ from quoteloom.streaming.live.price_check import DetailPriceCheck
 from quoteloom.streaming.live.resends import ResendFilter
 from quoteloom.streaming.loaders.audited import AuditedLoader
 from quoteloom.streaming.loaders.current_market import CurrentMarketLoader
+from quoteloom.streaming.loaders.dashboard import DashboardRefresh
+from quoteloom.streaming.loaders.history import HistoryLoader
 from quoteloom.streaming.loaders.policies import DistinctHistoryLoader, FirstSeenLoader, MatchedOverwriteLoader
-from quoteloom.streaming.loaders.scheduled import MarketRefresh
+from quoteloom.streaming.loaders.scheduled import MarketRefresh, ScheduledFlow
 from quoteloom.streaming.topic.consumers import DEFAULT_GROUP, FanOut, GroupConsumer, TailInspector, TopicArchive
 from quoteloom.streaming.topic.producers import SnapshotProducer, WatchedAssetProducer
 from quoteloom.streaming.topic.routing import MessageRouter, Quarantine
 from quoteloom.streaming.writers.database import DatabaseWriter, TopicDatabaseWriter
 from quoteloom.streaming.writers.parquet import AppendWriter, OverwriteWriter, UpsertWriter
 
-Job = StreamJob | FanOut | MarketRefresh
+Job = StreamJob | FanOut | ScheduledFlow
 
 
 def open_topic(spark: SparkSession, address: str, starting: str = "earliest") -> Topic:
@@ -62,7 +65,7 @@ class StreamSettings:
             return open_topic(self.spark, self.source).stream()
         if kind == "replies":
             return stream_landed_responses(self.spark, self.source)
-        return self.spark.readStream.schema(BATCHED_QUOTE).option("recursiveFileLookup", "true").parquet(self.source)
+        return folder_stream(self.spark, BATCHED_QUOTE).parquet(self.source)
 
     def open(self, job: type[Job], **options: object) -> Job:
         return job(self.spark, self.target, **options)
@@ -80,8 +83,14 @@ class StreamSettings:
             options["table"] = DatabaseSink(database, self.jdbc_table, job.schema, overwrite=overwrite, writer=writer)
         return self.open(job, **options)
 
-    def open_with_topic(self, job: type[Job]) -> Job:
-        return self.open(job, topic=open_topic(self.spark, self.publish_to) if self.publish_to else None)
+    def open_with_topic(self, job: type[Job], **options: object) -> Job:
+        topic = open_topic(self.spark, self.publish_to) if self.publish_to else None
+        return self.open(job, topic=topic.create() if isinstance(topic, FolderTopic) else topic, **options)
+
+    def open_flow(self, job: type[ScheduledFlow], table_option: str, **options: object) -> Job:
+        if self.jdbc_table:
+            options |= {"database": Database.configured(self.spark), table_option: self.jdbc_table}
+        return self.open_with_topic(job, **options)
 
     def initial_state(self) -> DataFrame | None:
         return self.spark.read.schema(MARKET_STATE).parquet(self.initial) if self.initial else None
@@ -99,7 +108,9 @@ class StreamSettings:
 STREAM_JOBS: dict[str, tuple[str, Callable[[StreamSettings], Job]]] = {
     "publish-snapshots": ("replies", lambda s: s.open_with_topic(SnapshotProducer)),
     "publish-watched": ("replies", lambda s: s.open_with_topic(WatchedAssetProducer)),
-    "refresh": ("replies", lambda s: s.open_with_state(MarketRefresh)),
+    "refresh": ("replies", lambda s: s.open_flow(MarketRefresh, "table_name", initial=s.initial_state())),
+    "dashboard": ("replies", lambda s: s.open_flow(DashboardRefresh, "prefix", threshold=s.threshold)),
+    "history": ("messages", lambda s: s.open(HistoryLoader)),
     "current-market": ("messages", lambda s: s.open_with_state(CurrentMarketLoader)),
     "current-market-database": ("messages", lambda s: s.open_with_database(TopicDatabaseWriter)),
     "distinct-history": ("messages", lambda s: s.open_with_table(DistinctHistoryLoader, overwrite=False)),
@@ -136,7 +147,7 @@ def launch(name: str, settings: StreamSettings, every: str | None = None) -> Job
     job, stream = open_job(settings), settings.stream(kind)
     if every is None:
         job.run(stream)
-    elif isinstance(job, MarketRefresh):
+    elif isinstance(job, ScheduledFlow):
         raise ValueError("a refresh is one run; let a scheduler repeat it")
     else:
         settings.spark.streams.resetTerminated()
