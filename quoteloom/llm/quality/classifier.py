@@ -49,7 +49,7 @@ def fit_quality(docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS, samp
     votes = votes_of(F.col("profile"), labellers).alias("votes")
     patterns = sorted(texts.select(profile).groupBy(votes).count().collect())
     counts = np.array([row["count"] for row in patterns])
-    labels = fit_label_model(_vote_matrix(patterns, len(labellers)), counts)
+    labels = fit_label_model(_vote_matrix(patterns, len(labellers)), counts, [own.defect for own in labellers])
 
     draw = F.xxhash64("text")
     drawn = texts.where(F.pmod(draw, F.lit(max(1, int(counts.sum())))) < sample_size)
@@ -79,7 +79,7 @@ def _fit_scorer(sample: list[Row], labels: LabelModel) -> np.ndarray:
     sample = [row for row in sample if row.positions]
     if not sample:
         return np.zeros(features.DIMENSION)
-    targets = labels.posterior(_vote_matrix(sample, len(labels.on_good)))
+    targets = labels.posterior(_vote_matrix(sample, labels.alarms.shape[1]))[:, 0]
     owners = np.repeat(np.arange(len(sample)), [len(row.positions) for row in sample])
     positions = np.concatenate([row.positions for row in sample])
     amounts = np.concatenate([row.amounts for row in sample])

@@ -1,7 +1,9 @@
 """Overlapping heuristics that vote on a text, and a model of how far each can be trusted.
 
-The model is that of Dawid and Skene (1979): given the true class, labellers err independently, each
-with one accuracy on good texts and one on bad. Expectation-maximisation finds both from agreement alone.
+The model extends that of Dawid and Skene (1979): a text is good or has one of several defects, and
+given that class the labellers err independently. With a single bad class, the heuristics for its
+commonest defect would outvote all others, whose votes would then pass for noise.
+Expectation-maximisation finds every labeller's accuracy in every class from agreement alone.
 """
 
 from collections.abc import Sequence
@@ -11,21 +13,24 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quoteloom.llm.fitting import sigmoid
-
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
 # What is believed before the corpus is seen. It weighs as much as some documents and a share of all,
-# so that a corpus without junk, of any size, is not split into two classes for the sake of it.
-_PRIOR_GOOD_SHARE, _PRIOR_ON_GOOD, _PRIOR_ON_BAD = 0.85, 0.99, 0.4
+# so that a corpus without junk, of any size, is not split into classes for the sake of it.
+_PRIOR_GOOD_SHARE = 0.85
+_PRIOR_ALARMS_IF_GOOD, _PRIOR_ALARMS_IF_OWN_DEFECT, _PRIOR_ALARMS_IF_OTHER_DEFECT = 0.01, 0.7, 0.1
 _PRIOR_DOCUMENTS, _PRIOR_SHARE = 50, 0.003
 _TOLERANCE, _MOST_ITERATIONS = 1e-7, 10_000
 
 
 class Labeller(NamedTuple):
-    """Votes good if a measure of the profile is at `good` or better, bad if at `bad` or worse, else abstains."""
+    """Votes good if a measure of the profile is at `good` or better, bad if at `bad` or worse, else abstains.
+
+    `defect` names what it mainly looks for. Labellers that share one are expected to vote bad together.
+    """
 
     measure: str
+    defect: str
     good: float
     bad: float
     fewest_words: int = 3
@@ -37,36 +42,38 @@ class Labeller(NamedTuple):
 
 
 LABELLERS = (
-    Labeller("irregular", good=0.15, bad=0.3),
-    Labeller("symbols", good=0.1, bad=0.25),
-    Labeller("sign_runs", good=0.05, bad=0.25),
-    Labeller("letterless", good=0.15, bad=0.3, fewest_words=12),
-    Labeller("digits", good=0.2, bad=0.5, fewest_words=12),
-    Labeller("capitals", good=0.2, bad=0.4),
-    Labeller("function_words", good=0.1, bad=0.02, fewest_words=30),
-    Labeller("stutter", good=0.1, bad=0.3, fewest_words=6),
-    Labeller("top_word", good=0.2, bad=0.3, fewest_words=20),
-    Labeller("variety", good=0.82, bad=0.72, fewest_words=8),
+    Labeller("irregular", "noise", good=0.15, bad=0.3),
+    Labeller("symbols", "noise", good=0.1, bad=0.25),
+    Labeller("sign_runs", "shouting", good=0.05, bad=0.25),
+    Labeller("letterless", "list", good=0.15, bad=0.3, fewest_words=12),
+    Labeller("digits", "list", good=0.2, bad=0.5, fewest_words=12),
+    Labeller("capitals", "shouting", good=0.2, bad=0.4),
+    Labeller("function_words", "list", good=0.1, bad=0.02, fewest_words=30),
+    Labeller("stutter", "repetition", good=0.1, bad=0.3, fewest_words=6),
+    Labeller("top_word", "repetition", good=0.2, bad=0.3, fewest_words=20),
+    Labeller("variety", "repetition", good=0.82, bad=0.72, fewest_words=8),
 )
 
 
 class LabelModel(NamedTuple):
-    """The share of good texts, and each labeller's accuracy on good and on bad ones when it votes."""
+    """The share of each class, good first, and by class and labeller the chance that a vote is an alarm.
+
+    A labeller's accuracy is one minus that chance on good texts, and the chance itself on the others.
+    """
 
-    good_share: float
-    on_good: np.ndarray
-    on_bad: np.ndarray
+    shares: np.ndarray
+    alarms: np.ndarray
 
     @property
     def prior_odds(self) -> float:
         """The log-odds of being good before any vote."""
-        return np.log(self.good_share / (1 - self.good_share))
+        return np.log(self.shares[0] / (1 - self.shares[0]))
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The probability of being good for each row of votes."""
-        for_good = (votes == GOOD) @ np.log(self.on_good / (1 - self.on_bad))
-        for_bad = (votes == BAD) @ np.log(self.on_bad / (1 - self.on_good))
-        return sigmoid(self.prior_odds + for_good - for_bad)
+        """For each row of votes, the probability of each class."""
+        evidence = (votes == BAD) @ np.log(self.alarms.T) + (votes == GOOD) @ np.log1p(-self.alarms.T)
+        joint = self.shares * np.exp(evidence)
+        return joint / joint.sum(axis=1, keepdims=True)
 
 
 def votes_of(profile: Column, labellers: Sequence[Labeller]) -> Column:
@@ -74,20 +81,21 @@ def votes_of(profile: Column, labellers: Sequence[Labeller]) -> Column:
     return F.array(*(labeller.vote(profile) for labeller in labellers))
 
 
-def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
-    """Fit the model to the distinct rows of votes and the number of documents that got each."""
-    prior = _PRIOR_DOCUMENTS + _PRIOR_SHARE * counts.sum()
-
-    def accuracy(weights: np.ndarray, right: int, believed: float) -> np.ndarray:
-        return (weights @ (votes == right) + prior * believed) / (weights @ (votes != ABSTAIN) + prior)
-
-    labellers = votes.shape[1]
-    model = LabelModel(_PRIOR_GOOD_SHARE, np.full(labellers, _PRIOR_ON_GOOD), np.full(labellers, _PRIOR_ON_BAD))
+def fit_label_model(votes: np.ndarray, counts: np.ndarray, defects: Sequence[str]) -> LabelModel:
+    """Fit the model to the distinct rows of votes and their numbers of documents, given each labeller's defect."""
+    is_own = np.unique(defects)[:, None] == np.array(defects)
+    if_bad = np.where(is_own, _PRIOR_ALARMS_IF_OWN_DEFECT, _PRIOR_ALARMS_IF_OTHER_DEFECT)
+    believed = model = LabelModel(
+        np.array([_PRIOR_GOOD_SHARE, *[(1 - _PRIOR_GOOD_SHARE) / len(is_own)] * len(is_own)]),
+        np.vstack([np.full(len(defects), _PRIOR_ALARMS_IF_GOOD), if_bad]),
+    )
+    weight = _PRIOR_DOCUMENTS + _PRIOR_SHARE * counts.sum()
     for _ in range(_MOST_ITERATIONS):
-        good = counts * model.posterior(votes)
-        share = (good.sum() + prior * _PRIOR_GOOD_SHARE) / (counts.sum() + prior)
-        before = np.hstack(model)
-        model = LabelModel(share, accuracy(good, GOOD, _PRIOR_ON_GOOD), accuracy(counts - good, BAD, _PRIOR_ON_BAD))
-        if np.abs(np.hstack(model) - before).max() < _TOLERANCE:
+        members, before = counts * model.posterior(votes).T, np.append(*model)
+        model = LabelModel(
+            (members.sum(axis=1) + weight * believed.shares) / (counts.sum() + weight),
+            (members @ (votes == BAD) + weight * believed.alarms) / (members @ (votes != ABSTAIN) + weight),
+        )
+        if np.abs(np.append(*model) - before).max() < _TOLERANCE:
             return model
     raise RuntimeError(f"the labellers' accuracies did not settle in {_MOST_ITERATIONS} iterations")

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from quoteloom.llm.quality.classifier import classify_quality, fit_quality, score_quality
-from quoteloom.llm.quality.weak_labels import fit_label_model
+from quoteloom.llm.quality.weak_labels import LABELLERS, fit_label_model
 from tests.llm.corpus import column, documents, prose, words
 
 
@@ -27,16 +27,32 @@ def test_accuracies_are_recovered_from_agreement_alone():
     good = chance.random((100_000, 1)) < 0.7
     right = chance.random((100_000, 5)) < np.where(good, on_good, on_bad)
     votes = np.where(good == right, 1, -1) * (chance.random((100_000, 5)) < 0.8)
-    model = fit_label_model(*np.unique(votes, axis=0, return_counts=True))
-    assert np.hstack(model) == pytest.approx(np.hstack([0.7, on_good, on_bad]), abs=0.04)
-    assert ((model.posterior(votes) > 0.5) == good[:, 0]).mean() > ((votes.sum(axis=1) >= 0) == good[:, 0]).mean()
+    model = fit_label_model(*np.unique(votes, axis=0, return_counts=True), defects=["any"] * 5)
+    accuracies = np.hstack([model.shares[0], 1 - model.alarms[0], model.alarms[1]])
+    assert accuracies == pytest.approx(np.hstack([0.7, on_good, on_bad]), abs=0.04)
+    by_model, by_majority = model.posterior(votes)[:, :1] > 0.5, votes.sum(axis=1, keepdims=True) >= 0
+    assert (by_model == good).mean() > (by_majority == good).mean()
+
+
+@pytest.mark.parametrize("scale", [1, 100, 10**7])
+def test_a_rare_defect_is_not_outvoted_and_another_language_is_no_defect_at_any_size(scale):
+    alarms = {
+        "": 600,
+        "function_words": 250,
+        "irregular symbols sign_runs function_words": 80,
+        "irregular sign_runs capitals function_words": 60,
+        "stutter top_word variety": 10,
+    }
+    votes = np.array([[-1 if own.measure in raised.split() else 1 for own in LABELLERS] for raised in alarms])
+    model = fit_label_model(votes, scale * np.array(list(alarms.values())), [own.defect for own in LABELLERS])
+    assert model.posterior(votes)[:, 0] == pytest.approx([1, 1, 0, 0, 0], abs=0.05)
 
 
 def test_hand_labels_of_the_sample_corpus(spark, sample_dir):
     judged = classify_quality(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
     rows = judged.collect()
     assert np.mean([row.kept for row in rows if row.quality == 1]) >= 0.99
-    assert np.mean([row.kept for row in rows if row.quality == 0]) <= 0.1
+    assert np.mean([row.kept for row in rows if row.quality == 0]) <= 0.05
 
 
 def test_a_model_fitted_on_a_sample_judges_new_texts(spark):
