@@ -7,7 +7,6 @@ Bytes are held as Latin-1 characters, because the automaton works on strings.
 """
 
 import base64
-import hashlib
 import os
 import struct
 from functools import cached_property, lru_cache
@@ -18,11 +17,11 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.functions.planning import computed_once
-from quoteloom.llm.tables import read_corpus_table
+from quoteloom.llm.tables import read_corpus_table, unused_name
 from quoteloom.llm.workers import Memo, each_text, ship_library, utf8_bytes
 
 DEFAULT_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -31,6 +30,8 @@ DEFAULT_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NO_RANK = 2**32
+# A worker remembers this many pieces and as many pairs of tokens, in about 150 MB.
+_REMEMBERED = 600_000
 
 
 class Vocabulary:
@@ -109,14 +110,14 @@ class Vocabulary:
 
     @cached_property
     def _fits(self) -> Memo:
-        return Memo(self._stay_apart, capacity=150_000)
+        return Memo(self._stay_apart, _REMEMBERED)
 
     def _stay_apart(self, pair: tuple[str, str]) -> bool:
         return self._merged("".join(pair)) == list(pair)
 
     @cached_property
     def _packed_ids(self) -> Memo:
-        return Memo(self._pack)
+        return Memo(self._pack, _REMEMBERED)
 
     @cached_property
     def _bytes_by_id(self) -> dict[int, bytes]:
@@ -165,15 +166,23 @@ class Tokenizer:
 
         return encoded.withColumn("decoded", decode_ids("token_ids"))
 
+    def round_trip(self, docs: DataFrame, packed: bool = False) -> DataFrame:
+        """`encode` and then `decode` in one worker process, which halves the memory that the two steps take.
 
-def ids_sha256(token_ids: Column | str) -> Column:
-    """The SHA-256 of the ids as little-endian unsigned 32-bit integers, the form that trainers read."""
+        With `packed`, `token_ids` are the bytes that trainers read: little-endian unsigned 32-bit integers.
+        """
+        vocabulary, ids_type = self._vocabulary, pa.binary() if packed else pa.list_(pa.int32())
 
-    @F.arrow_udf("string")
-    def digest_ids(lists: pa.Array) -> pa.Array:
-        return pa.array((hashlib.sha256(_ids(ids).astype("<u4")).hexdigest() for ids in lists), pa.string())
+        @F.arrow_udf(f"struct<token_ids {'binary' if packed else 'array<int>'}, decoded binary>")
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            encoded = list(map(vocabulary.value.encode, each_text(texts)))
+            decoded = pa.array((vocabulary.value.decode(ids.tolist()) for ids in encoded), pa.binary())
+            token_ids = pa.array(map(bytes, encoded) if packed else encoded, ids_type)
+            return pa.StructArray.from_arrays([token_ids, decoded], ["token_ids", "decoded"])
 
-    return digest_ids(token_ids)
+        both = unused_name(docs, "coded")
+        coded = docs.withColumn(both, computed_once(encode_and_decode(utf8_bytes("text"))))
+        return coded.withColumns({name: F.col(both)[name] for name in ("token_ids", "decoded")}).drop(both)
 
 
 def _ids(ids: pa.ListScalar) -> np.ndarray:
@@ -182,11 +191,10 @@ def _ids(ids: pa.ListScalar) -> np.ndarray:
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; return its token count and the digests of ids and decoded bytes."""
-    tokenizer = Tokenizer(spark)
-    coded = tokenizer.decode(tokenizer.encode(read_corpus_table(spark, data_dir, "documents")))
+    coded = Tokenizer(spark).round_trip(read_corpus_table(spark, data_dir, "documents"), packed=True)
     return coded.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -18,9 +18,9 @@ from quoteloom.llm.webpages.extraction import extract_main_text
 from tests.llm.corpus import documents, prose
 
 # Names that the operators use for working and result columns.
-CLASHING = """id group count parent row root Score rank Shard slot position shift run tie first length block buckets kept
-    quality_score profile votes draw leaks text_md5 item_id base loose has_digit personal secrets licence_matches
-    token_ids decoded component_id n_shingles sketch query_id col""".split()
+CLASHING = """id group count parent row root Score rank Shard slot position shift run tie first length block buckets
+    kept quality_score profile votes draw leaks text_md5 item_id base loose has_digit personal secrets licence_matches
+    token_ids decoded component_id n_shingles sketch query_id col coded""".split()
 
 LEAKED = prose(40, 1)
 TEXTS = [None, "", " \n", LEAKED, LEAKED, LEAKED, prose(200_000, 2), "\x00🙂", None]
@@ -46,6 +46,7 @@ def encode_and_decode(docs: DataFrame) -> DataFrame:
 # Each operator, the rows it gives for the awkward table, and the clashing columns that it replaces.
 PASSING_COLUMNS_ON = {
     "bpe": (encode_and_decode, 9, {"token_ids", "decoded"}),
+    "bpe in one pass": (lambda docs: Tokenizer(docs.sparkSession).round_trip(docs), 9, {"token_ids", "decoded"}),
     "webpages": (extract_main_text, 9, set()),
     "duplicates": (drop_near_duplicates, 7, set()),
     "quality": (score_quality, 9, {"quality_score", "kept"}),

@@ -10,7 +10,14 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quoteloom.llm.bpe import DEFAULT_RANKS_FILE, SPLIT_PATTERN, Tokenizer, Vocabulary, load_vocabulary, tokenize_documents
+from quoteloom.llm.bpe import (
+    DEFAULT_RANKS_FILE,
+    SPLIT_PATTERN,
+    Tokenizer,
+    Vocabulary,
+    load_vocabulary,
+    tokenize_documents,
+)
 from quoteloom.llm.tables import read_corpus_table
 from tests.llm.corpus import column, documents
 
@@ -70,6 +77,7 @@ def test_table_round_trip(spark, expected):
     coded = tokenizer.decode(tokenizer.encode(documents(spark, texts)))
     assert column(coded, "token_ids") == [expected(text or "") for text in texts]
     assert column(coded, "decoded") == [(text or "").encode() for text in texts]
+    assert sorted(tokenizer.round_trip(documents(spark, texts)).collect()) == sorted(coded.collect())
     assert tokenizer.decode(spark.sql("select cast(null as array<int>) as token_ids")).first().decoded == b""
 
 
