@@ -44,8 +44,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, none for a null text, and whether they decode to its text."""
-    tokenizer = Tokenizer(spark)
-    coded = tokenizer.decode(tokenizer.encode(docs.select(*COLUMNS)))
+    coded = Tokenizer(spark).round_trip(docs.select(*COLUMNS))
     round_trip = (F.col("decoded") == utf8_bytes("text")).alias("round_trip")
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     return coded.select("doc_id", "lang", "source", n_tokens, "token_ids", round_trip)
