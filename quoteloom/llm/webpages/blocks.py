@@ -10,10 +10,13 @@ from quoteloom.llm.workers import Memo
 
 # Groups of HTML elements.
 _BLOCK = frozenset(
-    """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
-    form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table td th tr ul""".split()
+    """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
+    footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table td th tr
+    ul""".split()
+)
+_UNREAD = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-_UNREAD = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY = {"p": _BLOCK, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"})
@@ -32,7 +35,11 @@ _ROLE_WORDS = {
     "content": "article main content post entry story body text prose",
 }
 _ROLE_OF = {word: role for role, words in _ROLE_WORDS.items() for word in words.split()}
-_STOCK_PHRASE = re.compile(r"©|cookie|copyright|privacy|subscribe|newsletter|sign up|log in|advertis|sponsored|read more")
+_SUSPECT = frozenset(f"role {role}" for role in _ROLE_WORDS if role != "content")
+_CONTENT_MARKS = frozenset({"in article", "in main", "role content"})
+_STOCK_PHRASE = re.compile(
+    r"©|cookie|copyright|privacy|subscribe|newsletter|sign up|log in|advertis|sponsored|read more"
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # In a class such as `has-sidebar`, the role belongs to something inside the element.
@@ -91,15 +98,17 @@ class _Reader(HTMLParser):
         hidden = "hidden" in named or _INVISIBLE.search(named.get("style") or "")
         unread = self.current.unread or tag in _UNREAD or bool(hidden and tag != "body")
         if tag not in _VOID and (is_block or unread):
-            self._open(tag, " ".join(named.get(name) or "" for name in ("class", "id", "role")) if named else "", unread)
+            self._open(tag, named, unread)
 
-    def _open(self, tag: str, names: str, unread: bool) -> None:
-        parent, roles = self.current, [] if tag == "body" else _roles_of[f"{tag} {names}"]
+    def _open(self, tag: str, attributes: dict[str, str | None], unread: bool) -> None:
+        names = " ".join(filter(None, (tag, *map(attributes.get, ("class", "id", "role")))))
+        parent, roles = self.current, [] if tag == "body" else _roles_of[names]
         # The header of an article is another thing than the header of a site.
         scope = "article " if "in article" in parent.ancestry else "main " if "role content" in parent.ancestry else ""
-        own = {f"in {tag}", *(f"role {scope * (role == 'header')}{role}" for role in roles)}
+        own = {f"in {tag if tag in _BLOCK else 'div'}", *(f"role {scope * (role == 'header')}{role}" for role in roles)}
         ancestry = parent.ancestry if own <= parent.ancestry else parent.ancestry | own
-        self.current = _Element(tag, parent, ancestry, roles[0] if roles else parent.nearest_role, unread, len(self.leaves))
+        nearest_role = roles[0] if roles else parent.nearest_role
+        self.current = _Element(tag, parent, ancestry, nearest_role, unread, len(self.leaves))
         self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -145,7 +154,9 @@ def leaf_blocks(html: str) -> list[Block]:
         container.prose += prose
         (container.parent or container).prose += prose / 2
     densest = max((*containers, *(own.parent or own for own in containers)), key=lambda own: own.prose, default=None)
-    has_content = any("role content" in element.ancestry and _is_unsuspected(element) for *_, element in reader.leaves)
+    marks = _CONTENT_MARKS & set().union(
+        *{element.ancestry for *_, element in reader.leaves if _is_unsuspected(element)}
+    )
 
     blocks = []
     for at, ((text, linked, element), container) in enumerate(zip(reader.leaves, containers)):
@@ -155,7 +166,7 @@ def leaf_blocks(html: str) -> list[Block]:
             f"tag {element.tag}",
             f"nearest {element.nearest_role}",
             f"suspected {not _is_unsuspected(element)}",
-            f"beside the content {has_content and 'role content' not in element.ancestry}",
+            *(f"others are {mark}" for mark in marks - element.ancestry),
             f"{place} the densest element",
             f"container prose {round(3 * container.prose / max(1, densest.prose))}",
             f"words {min(7, text.count(' ').bit_length())}",
@@ -168,8 +179,5 @@ def leaf_blocks(html: str) -> list[Block]:
     return blocks
 
 
-_SUSPECT = frozenset(f"role {role}" for role in _ROLE_WORDS if role != "content")
-
-
 def _is_unsuspected(element: _Element) -> bool:
     return _SUSPECT.isdisjoint(element.ancestry)

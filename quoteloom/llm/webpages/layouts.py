@@ -25,7 +25,7 @@ _PARTS = {
 }
 
 
-def composed_pages(spark: SparkSession, count: int = 600, seed: int = 0) -> DataFrame:
+def composed_pages(spark: SparkSession, count: int = 800, seed: int = 0) -> DataFrame:
     """`count` rows of `html` and `main_text`."""
     pages = (_Page(random.Random(f"{seed} {number}")) for number in range(count))
     return spark.createDataFrame([(page.html, "\n".join(page.main)) for page in pages], "html string, main_text string")
@@ -33,7 +33,7 @@ def composed_pages(spark: SparkSession, count: int = 600, seed: int = 0) -> Data
 
 class _Page:
     def __init__(self, chance: random.Random):
-        self.chance, self.main = chance, []
+        self.chance, self.main, self.in_article = chance, [], False
         self.style = chance.choice(["semantic", "semantic", "named", "named", "bare"])
         self.frame = chance.choice(["<div>{}</div>", "<div>{}</div>", "<table><tr><td>{}</td></tr></table>"])
         title = self._words(2, 10)
@@ -46,15 +46,18 @@ class _Page:
         self.html = f"<html><head><title>{title} - Site</title></head><body><{wrapper}>{body}</{wrapper}></body></html>"
 
     def _article(self, title: str) -> str:
-        chance, marked = self.chance, self.style != "bare"
+        chance, marked, self.in_article = self.chance, self.style != "bare", True
         heading = self._kept("h1", title) if chance.random() < 0.9 else ""
         if self.style == "semantic" and chance.random() < 0.4:
             heading = f"<header>{heading}</header>"
-        insets = (self._advert, self._links, self._aside, self._notice, self._form, self._nav) if marked else (self._links,)
+        insets = (
+            self._advert, self._links, self._aside, self._notice, self._form, self._nav
+        ) if marked else (self._links,)
         sections = range(chance.randint(1 if marked else 4, 12))
         body = "".join(self._section() + self._some(*insets, share=0.04) for _ in sections)
         body = chance.choice(["{}", "{}", "<div>{}</div>", "<section>{}</section>"]).format(body)
         ending = self._some(self._footer, self._comments, share=0.2 * marked)
+        self.in_article = False
         if chance.random() < 0.15 and not heading.startswith("<header"):
             return heading + self._part("article", body + ending)
         return self._part("article", heading + body + ending)
@@ -96,10 +99,14 @@ class _Page:
         return self._part("notice", self.chance.choice(["{} {}", "<p>{} {}</p>"]).format(self._words(4, 25), phrase))
 
     def _advert(self) -> str:
-        return self._part("advert", self.chance.choice([self._blurb(), self._words(2, 15) + ".", self._link_list(3, 9)]))
+        return self._part(
+            "advert", self.chance.choice([self._blurb(), self._words(2, 15) + ".", self._link_list(3, 9)])
+        )
 
     def _aside(self) -> str:
-        return self._part("aside", self._some(self._label, self._blurb, self._blurb) + self._some(self._links, share=0.7))
+        return self._part(
+            "aside", self._some(self._label, self._blurb, self._blurb) + self._some(self._links, share=0.7)
+        )
 
     def _form(self) -> str:
         return self._part("form", self._some(self._blurb) + f"<label>{self._words(1, 4)}</label><input>")
@@ -110,13 +117,18 @@ class _Page:
 
     def _comments(self) -> str:
         def comment() -> str:
-            return self._part("comment", self._some(lambda: f"<div>{self._words(1, 3)}</div>", share=0.7) + self._blurb())
+            return self._part(
+                "comment", self._some(lambda: f"<div>{self._words(1, 3)}</div>", share=0.7) + self._blurb()
+            )
 
-        return self._part("comments", self._some(self._label) + "".join(comment() for _ in range(self.chance.randint(1, 5))))
+        return self._part(
+            "comments", self._some(self._label) + "".join(comment() for _ in range(self.chance.randint(1, 5)))
+        )
 
     def _part(self, name: str, inner: str) -> str:
         tag, classes = _PARTS[name]
-        if self.style == "bare":
+        # Real pages mark only some of what surrounds their article.
+        if self.style == "bare" or (not self.in_article and self.chance.random() < 0.2):
             return self.frame.format(inner)
         tag = tag if self.style == "semantic" else "div"
         named = tag in ("div", "section") or self.chance.random() < 0.3

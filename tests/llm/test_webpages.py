@@ -13,18 +13,27 @@ from hypothesis import strategies as st
 from quoteloom.llm.tables import read_corpus_table
 from quoteloom.llm.webpages.blocks import leaf_blocks
 from quoteloom.llm.webpages.crf import ChainField, fit_chain_field
-from quoteloom.llm.webpages.extraction import extract_main_text, extract_pages, fit_extractor, main_text
+from quoteloom.llm.webpages.extraction import (
+    extract_main_text,
+    extract_pages,
+    fit_extractor,
+    labelled_by_markup,
+    main_text,
+)
 from quoteloom.llm.webpages.layouts import composed_pages
 from tests.llm.corpus import prose
 
 FIRST, SECOND, THIRD, OTHER = (prose(count, seed) for seed, count in enumerate((40, 25, 44, 35)))
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/news'>News</a><li><a href='/about'>About us</a></ul>"
 STORY = f"<h1>A headline of note</h1><p>{FIRST}<p>{SECOND}</p><h2>Later</h2><p>{THIRD}</p>"
-
+COMMENTS = f"<article><p>{OTHER}</article>" * 30
 LAYOUTS = {
-    "semantic": f"<header>Site{MENU}</header><main><article>{STORY}<aside><p>{OTHER}</aside></article></main><footer>{OTHER}",
-    "long comments": f"<article>{STORY}</article><div id='Comments'>{f'<article><p>{OTHER}</article>' * 30}</div>",
-    "named": f"<div id=cookieBar>{OTHER}</div><div class='post has-sidebar'>{STORY}</div><div class='sidebar'><p>{OTHER}</div>",
+    "semantic": f"<header>Site{MENU}</header><main><article>{STORY}<aside>{OTHER}</aside></article></main><footer>Us",
+    "long comments": f"<article>{STORY}</article><div id='Comments'>{COMMENTS}</div>",
+    "comments inside": f"<article>{STORY}<section class='comments'><h3>Replies</h3>{COMMENTS}</section></article>",
+    "named": f"<div id=cookieBar>{OTHER}</div><div class='post has-sidebar'>{STORY}</div><div id=sidebar><p>{OTHER}",
+    "half marked": f"<div class=x1><p>{OTHER}</div><main><article>{STORY}</article><div class=x2><p>{OTHER}",
+    "advert inside": STORY.replace("<h2>", f"<div class='ad-slot'><p>{OTHER}</div><h2>"),
     "bare": f"<div>{MENU}</div><div>{STORY}</div><div><h3>More</h3>{MENU}</div><div>&copy; 2024 Example</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td>Copyright Example Ltd.</table>",
     "form": f"<form><nav>{MENU}</nav><div id='content'>{STORY}</div><footer>Example</footer></form>",
@@ -32,9 +41,10 @@ LAYOUTS = {
 }
 
 
-@pytest.fixture(scope="module")
-def model(spark):
-    return fit_extractor(composed_pages(spark))
+@pytest.fixture(scope="module", params=["layouts alone", "layouts and a crawl"])
+def model(request, spark, sample_dir):
+    crawl = labelled_by_markup(read_corpus_table(spark, sample_dir, "pages"))
+    return fit_extractor(composed_pages(spark).union(crawl if "crawl" in request.param else crawl.limit(0)))
 
 
 def texts_of(page: str) -> list[str]:
@@ -66,12 +76,15 @@ def test_training_reproduces_the_frequencies_of_label_sequences():
 
 def test_blocks_hold_visible_text_only():
     page = """<title>T</title><style>p{}</style><script>x="</p><p>no"</script><!-- <p>no --><![odd[ no ]]>
-        <p> One&nbsp;&amp;\n<b>t</b>wo<br>&lt;3&#x3e;<span hidden>no<span>no</span>no</span>!</i><p hidden>no<p>Next</div>
-        <div>before<div>inner</div>after<button>no</button></div><svg><text>no</text></svg>end<script>no"""
+        <p> One&nbsp;&amp;\n<b>t</b>wo<br>&lt;3&#x3e;<span hidden>no<span>no</span>no</span>!</i>
+        <p hidden>no<p>Next</div><div>before<div>inner</div>after<button>no</button></div>
+        <svg><text>no</text></svg>end<script>no"""
     assert texts_of(page) == ["One & two <3>!", "Next", "before", "inner", "after", "end"]
 
 
-@given(st.lists(st.sampled_from([*"<>/!-[&#;'\"= ", "p", "a", "div", "li", "script", "hidden", "9" * 5000])).map("".join))
+@given(
+    st.lists(st.sampled_from([*"<>/!-[&#;'\"= ", "p", "a", "div", "li", "script", "hidden", "9" * 5000])).map("".join)
+)
 def test_any_soup_is_read(page):
     assert all(text == " ".join(text.split()) != "" for text in texts_of(page))
 
@@ -88,7 +101,9 @@ def test_long_deep_and_articleless_pages(model):
 
 def test_held_out_layouts(spark, model):
     rows = extract_main_text(composed_pages(spark, 300, seed=1), model).collect()
-    true, found = ({(at, line) for at, row in enumerate(rows) for line in row[name].split("\n")} for name in ("main_text", "text"))
+    true, found = (
+        {(at, line) for at, row in enumerate(rows) for line in row[name].split("\n")} for name in ("main_text", "text")
+    )
     assert len(true & found) >= 0.98 * max(len(true), len(found))
 
 
