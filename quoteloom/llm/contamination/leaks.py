@@ -94,7 +94,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), s
     results = [map_text(spark, finder, "text", LEAKS_TYPE) for finder in finders] or [F.array().cast(LEAKS_TYPE)]
     scans = (docs.select("doc_id", "text", computed_once(leaks).alias("leaks")) for leaks in results)
     leaky = reduce(DataFrame.unionByName, scans).where(F.size("leaks") > 0)
-    return leaky.select("doc_id", F.md5("text").alias("text_md5"), "leaks").select("doc_id", "text_md5", F.inline("leaks"))
+    return leaky.withColumn("text_md5", F.md5("text")).select("doc_id", "text_md5", F.inline("leaks"))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -115,7 +115,7 @@ def flag_contaminated(spark: SparkSession, data_dir: str) -> DataFrame:
     evidence = ["score", "question_overlap", "answer_overlap"]
     clarity = F.struct(F.col("question_overlap") + F.col("answer_overlap"), "score", F.bitwise_not("item_id"))
     clearest = F.max_by(F.struct("item_id", *evidence), clarity).alias("clearest")
-    leaks = find_leaks(docs, read_benchmark(spark, data_dir)).groupBy("doc_id").agg(F.count("*").alias("n_items"), clearest)
-    flagged = docs.select("doc_id").join(leaks, "doc_id", "left")
+    leaks = find_leaks(docs, read_benchmark(spark, data_dir)).groupBy("doc_id")
+    flagged = docs.select("doc_id").join(leaks.agg(F.count("*").alias("n_items"), clearest), "doc_id", "left")
     report = flagged.select("doc_id", F.col("n_items").isNotNull().alias("contaminated"), "n_items", "clearest.*")
     return report.fillna(0, ["n_items", *evidence])

@@ -74,7 +74,9 @@ WEAK_RULES = (
     Rule(
         "password",
         SECRET,
-        re.compile(rf"(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|secret){_ASSIGNED}(?P<part>[^\s\"',;]{{4,}})", _ANY_CASE),
+        re.compile(
+            rf"(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|secret){_ASSIGNED}(?P<part>[^\s\"',;]{{4,}})", _ANY_CASE
+        ),
         (":", "="),
         _is_filled_in,
     ),
@@ -142,7 +144,9 @@ def _disclosures(text: str, reach: int) -> list[Part]:
     scope_starts = [0, *(match.end() for match in _SCOPE_BREAK.finditer(text)), len(text)]
     secrets = [part for part in parts if part.role == SECRET]
     others = [part for part in parts if part.role != SECRET]
-    joined = [*_interval_join(secrets, others, scope_starts, reach), *_interval_join(others, secrets, scope_starts, reach)]
+    joined = [
+        *_interval_join(secrets, others, scope_starts, reach), *_interval_join(others, secrets, scope_starts, reach)
+    ]
     reported = (part for part in joined if part.base or part.linked)
     return sorted(reported, key=lambda part: (part.start, _KIND_ORDER.index(part.kind)))
 

@@ -63,9 +63,11 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash | None = None) -> Dat
 def _distinct_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One sketch per set, under the least id that has it, and links to that id from the others."""
     same_in_all = (F.first(name).alias(name) for name in ("bands", "signature"))
-    sets = materialize(sketches.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"), *same_in_all))
+    summary = [F.min("id").alias("id"), F.count("*").alias("copies"), *same_in_all]
+    sets = materialize(sketches.groupBy("digest").agg(*summary))
     copied = sets.where(F.col("copies") > 1).select("digest", F.col("id").alias("id_b"))
-    return sets, lookup(sketches.select("digest", F.col("id").alias("id_a")), copied, ["digest"], "inner").drop("digest")
+    links = lookup(sketches.select("digest", F.col("id").alias("id_a")), copied, ["digest"], "inner")
+    return sets, links.drop("digest")
 
 
 def _neighbourhoods(sets: DataFrame, minhash: MinHash) -> DataFrame:

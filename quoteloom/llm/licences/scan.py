@@ -78,7 +78,9 @@ class TemplateMatcher:
             for passage in _without_overlaps(passages, len(bigrams))
         ]
 
-    def _passages(self, bigrams: list[Bigram], previous: np.ndarray, licence: str, wanted: frozenset) -> Iterator[Passage]:
+    def _passages(
+        self, bigrams: list[Bigram], previous: np.ndarray, licence: str, wanted: frozenset
+    ) -> Iterator[Passage]:
         """The best passage from each start of a run of the template's bigrams; no other start can do better."""
         hits = np.fromiter(map(wanted.__contains__, bigrams), bool, len(bigrams))
         largest = len(wanted) * self.size_ratio

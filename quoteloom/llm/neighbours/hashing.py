@@ -106,7 +106,9 @@ class BucketDirectory:
     def __init__(self, buckets: np.ndarray):
         order = buckets.argsort(axis=None)
         self._size, self._members = len(buckets), order // TABLES
-        self._keys, self._starts, self._lengths = np.unique(buckets.ravel()[order], return_index=True, return_counts=True)
+        self._keys, self._starts, self._lengths = np.unique(
+            buckets.ravel()[order], return_index=True, return_counts=True
+        )
 
     def candidates(self, probed: np.ndarray) -> np.ndarray:
         """A mask of the points in any probed bucket; a point that several tables offer counts once."""
@@ -114,5 +116,6 @@ class BucketDirectory:
         at = np.minimum(np.searchsorted(self._keys, probed), len(self._keys) - 1)
         at = at[self._keys[at] == probed]
         lengths, found = self._lengths[at], np.zeros(self._size, bool)
-        found[self._members[np.repeat(self._starts[at] + lengths - lengths.cumsum(), lengths) + np.arange(lengths.sum())]] = True
+        places = np.repeat(self._starts[at] + lengths - lengths.cumsum(), lengths) + np.arange(lengths.sum())
+        found[self._members[places]] = True
         return found

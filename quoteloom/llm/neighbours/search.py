@@ -52,7 +52,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
     return search(build_index(vectors, queries, k, recall), queries, k)
 
 
-def build_index(vectors: DataFrame, queries: DataFrame, k: int, recall: float, sample_queries: int = 100) -> VectorIndex:
+def build_index(
+    vectors: DataFrame, queries: DataFrame, k: int, recall: float, sample_queries: int = 100
+) -> VectorIndex:
     """Index every vector, in tables tuned until `sample_queries` of the queries reach `recall` against brute force."""
     ship_library(vectors.sparkSession)
     usable = materialize(_usable(vectors))
@@ -75,7 +77,9 @@ def build_index(vectors: DataFrame, queries: DataFrame, k: int, recall: float, s
         points = _lifted(embeddings.flatten().to_numpy().reshape(-1, dimension).astype(float), radius)
         return pa.array(list(tables.buckets(points)), pa.list_(pa.int64()))
 
-    placed = rows.withColumns({"shard": F.pmod(F.xxhash64("vec_id"), F.lit(shards)), "buckets": buckets_of("embedding")})
+    placed = rows.withColumns(
+        {"shard": F.pmod(F.xxhash64("vec_id"), F.lit(shards)), "buckets": buckets_of("embedding")}
+    )
     return VectorIndex(materialize(placed), tables, radius, dimension, shards)
 
 

@@ -25,7 +25,7 @@ _CUES = {
     "phone": "(tele)?phone|tel|call|mobile|cell|fax|dial|reach|contact|telefon|téléphone|teléfono",
     "ssn": "ssn|social security|taxpayer",
 }
-_OTHER_NUMBERS = "order|invoice|isbn|serial|ref|reference|version|build|ticket|tracking|sku|part|total|pages|timestamp|id"
+_OTHER_NUMBERS = "order|invoice|isbn|serial|ref(erence)?|version|build|ticket|tracking|sku|part|total|timestamp|id"
 _UNITS = "km|kg|bytes|ms|usd|eur|dollars|euros|people|views|units|items"
 
 
@@ -93,19 +93,16 @@ BASE_GENERATORS = (
 )
 
 _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at )", r"(?: ?[\[(]dot[\])] ?| dot )"
-_NUMBER_END = r"(?!\w|[.-]\d)"
+_whole_number = r"(?<![\w.+-])(?:{})(?!\w|[.-]\d)".format
 
 # Formats that often are something else. They overlap the base formats and each other; the trees decide.
 LOOSE_GENERATORS = (
     Generator("email", rf"(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:(?:{_DOT}|\.)[\w-]++)++", ("dot", "at]", "at)")),
     Generator("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])", (":",)),
-    Generator("card", rf"(?<![\w.-])(?:\d{{13,19}}|\d{{4}}([ -])(?:\d{{6}}\1\d{{5}}|\d{{4}}\1\d{{4}}\1\d{{4}})){_NUMBER_END}"),
-    Generator(
-        "phone",
-        rf"(?<![\w.+-])(?:(?:\+\d{{1,3}} )?(?:\(\d{{2,5}}\) ?|\d{{2,5}}[ .-]?)?\d{{3,4}}[ .-]?\d{{4}}|0\d(?:[ .]\d\d){{4}})"
-        + _NUMBER_END,
-    ),
-    Generator("ssn", rf"(?<![\w.-])\d{{3}}([ -]?)\d\d\1\d{{4}}{_NUMBER_END}"),
+    Generator("card", _whole_number(r"\d{13,19}|\d{4}([ -])(?:\d{6}\1\d{5}|\d{4}\1\d{4}\1\d{4})")),
+    Generator("phone", _whole_number(r"(?:\+\d{1,3} )?(?:\(\d{2,5}\) ?|\d{2,5}[ .-]?)?\d{3,4}[ .-]?\d{4}")),
+    Generator("phone", _whole_number(r"0\d(?:[ .]\d\d){4}")),
+    Generator("ssn", _whole_number(r"\d{3}([ -]?)\d\d\1\d{4}")),
 )
 
 

@@ -13,7 +13,9 @@ ANNOTATED_SCHEMA = "text string, personal array<struct<kind string, start int, e
 # In a format, # is a digit, N a digit from 2, H a hexadecimal digit, W a word and L the Luhn check digit.
 _CARDS = ("4##############L", "5### #### #### ###L", "N###-####-####-###L", "37## ###### ####L", "N#############L")
 _UNMISTAKABLE = {
-    "email": ("W [at] W [dot] W", "W.W(at)W.com", "W[at]W[dot]org", "W (at) W (dot) W", "W at W dot com", "W.W at W dot edu"),
+    "email": (
+        "W [at] W [dot] W", "W.W(at)W.com", "W[at]W[dot]org", "W (at) W (dot) W", "W at W dot com", "W.W at W dot edu"
+    ),
     "ip": ("2001:db8:HHHH:HHHH:HHHH:HHHH:HHHH:HHHH", "fe80::HHHH:HHH:HHHH:HHHH", "2HHH:HHH::H", "2HHH:HHHH:HH::HHHH"),
     "card": _CARDS,
     "phone": ("(N##) N##-####", "N##-N##-####", "N##.N##.####", "+# (N##) N##-####", "0## #### ####", "0# ## ## ## ##"),
@@ -26,10 +28,9 @@ _AMBIGUOUS = {
     "phone": ("N##N######", "N## N## ####", "N##-####", "0### #######"),
     "ssn": ("#########", "### ## ####"),
 }
-_HARMLESS = (
-    *("##:##:##", "#:##:##", "HH:HH:HH:HH:HH:HH", "add::face", "W at W dot W", "W at the dot W", "W at W.W", "####-####"),
-    *("#######", "########", "1#########", "978##########", "1############", "############", "#### ####", "### ####"),
-)
+_CODES_AND_PHRASES = ("##:##:##", "#:##:##", "HH:HH:HH:HH:HH:HH", "add::face", "W at W dot W", "W at W.W")
+_PLAIN_NUMBERS = ("#######", "########", "1#########", "978##########", "1############", "############")
+_HARMLESS = (*_CODES_AND_PHRASES, *_PLAIN_NUMBERS, "####-####", "#### ####", "### ####")
 
 _CUED = {
     "email": ("Email me: {}.", "Write to {} for details", "contact {}", "Send it to {}"),
@@ -39,7 +40,9 @@ _CUED = {
     "ssn": ("SSN: {}", "social security number is {}.", "taxpayer {}"),
 }
 _NEUTRAL = ("{}", "W W {} W W", "W, W {}. W", "W\n{}\nW", "W and {} in W", "W ## {} W", "W {} ### W", "the dot W {}")
-_MISLEADING = ("Order {} has shipped", "invoice no. {}", "serial number: {}", "tracking id {}", "ISBN {}", "${}", "{} bytes")
+_MISLEADING = (
+    "Order {} has shipped", "invoice no. {}", "serial number: {}", "tracking id {}", "ISBN {}", "${}", "{} bytes"
+)
 
 
 def annotated_sentences(spark: SparkSession, count: int = 6000, seed: int = 0) -> DataFrame:

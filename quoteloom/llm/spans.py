@@ -24,7 +24,9 @@ def span_report(spans: Column, base_kinds: Sequence[str]) -> list[Column]:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    return F.array_join(
+        F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+    )
 
 
 def running_sums(values: Column) -> Column:

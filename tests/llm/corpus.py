@@ -15,7 +15,9 @@ def words(count: int, seed: int) -> list[str]:
     """Invented words, a third of them function words."""
     chance = random.Random(seed)
     return [
-        chance.choice(FUNCTION_WORDS) if chance.random() < 0.3 else "".join(chance.choices(SYLLABLES, k=chance.randint(2, 4)))
+        chance.choice(FUNCTION_WORDS) if chance.random() < 0.3 else "".join(
+            chance.choices(SYLLABLES, k=chance.randint(2, 4))
+        )
         for _ in range(count)
     ]
 

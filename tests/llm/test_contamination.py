@@ -18,7 +18,9 @@ ITEM = "item_id long, question string, answer string"
 @pytest.mark.parametrize("threshold", [0.25, 1, 2, 3])
 def test_wand_returns_what_scoring_every_entry_does(threshold):
     chance, terms = random.Random(1), [bytes([byte]) for byte in range(60)]
-    entries = [{term: chance.randint(1, 8) / 8 for term in chance.sample(terms, chance.randint(0, 12))} for _ in range(203)]
+    entries = [
+        {term: chance.randint(1, 8) / 8 for term in chance.sample(terms, chance.randint(0, 12))} for _ in range(203)
+    ]
     index = ImpactIndex(entries)
     for size in range(40):
         query = [*chance.choices(terms, k=size), b"unknown"]
@@ -55,7 +57,9 @@ def test_items_are_cut_into_question_and_answer(spark):
 def test_planted_leaks_are_found_and_mere_resemblance_is_not(spark):
     rows = [(seed, prose(30, seed), prose(20, 100 + seed)) for seed in range(20)]
     long = prose(500, 50)
-    extra = [rows[0], (20, long, None), (21, None, None), (22, "Yes", ""), (23, "Which is the largest moon?", "Ganymede")]
+    extra = [
+        rows[0], (20, long, None), (21, None, None), (22, "Yes", ""), (23, "Which is the largest moon?", "Ganymede")
+    ]
     question, answer = rows[3][1].split(), rows[3][2].split()
     texts = [
         f"{prose(50_000, 1000)} {rows[0][1]} {rows[0][2]}",

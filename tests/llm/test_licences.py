@@ -42,7 +42,9 @@ def test_every_word_has_a_span(text):
 def test_notices_are_found_inside_prose(spark):
     cases = NOTICES | VARIANTS
     texts = [f"{prose(200, seed)} {notice} {prose(50, -seed)}" for seed, notice in enumerate(cases)]
-    found = column(find_licences(documents(spark, [*texts, prose(5000, 99), "She studied under the MIT dean."])), "licence_matches")
+    found = column(
+        find_licences(documents(spark, [*texts, prose(5000, 99), "She studied under the MIT dean."])), "licence_matches"
+    )
     assert [[match.licence for match in matches] for matches in found] == [[name] for name in cases.values()] + [[], []]
 
 

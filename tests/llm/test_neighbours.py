@@ -60,7 +60,9 @@ def test_uneven_lengths_and_a_hot_vector_over_many_shards_and_blocks(strained, m
     points = (chance.normal(size=(1500, 12)) * chance.lognormal(0, 0.4, (1500, 1))).astype(np.float32).astype(float)
     points[::3] = points[0]
     vectors = strained.createDataFrame(list(enumerate(points.tolist())), SCHEMAS["embeddings"])
-    assert recall_of(nearest_neighbours(vectors, vectors.where("vec_id % 5 = 0"), 10), points, range(0, 1500, 5), 10) >= 0.9
+    assert recall_of(
+        nearest_neighbours(vectors, vectors.where("vec_id % 5 = 0"), 10), points, range(0, 1500, 5), 10
+    ) >= 0.9
 
 
 def test_odd_vectors_ties_and_fewer_candidates_than_asked(spark):

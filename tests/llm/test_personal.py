@@ -9,7 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from quoteloom.llm.personal.boosting import boost, margin_of
-from quoteloom.llm.personal.detection import find_personal_data, fit_span_model, redact_personal_data, scan_personal_data
+from quoteloom.llm.personal.detection import (
+    find_personal_data,
+    fit_span_model,
+    redact_personal_data,
+    scan_personal_data,
+)
 from quoteloom.llm.personal.examples import ANNOTATED_SCHEMA, annotated_sentences
 from quoteloom.llm.tables import read_corpus_table
 from tests.llm.corpus import column, documents

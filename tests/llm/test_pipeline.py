@@ -10,7 +10,9 @@ def test_every_stage_takes_effect(spark, tmp_path, target):
     clean, item = [prose(150, seed) for seed in range(40)], prose(40, 99)
     # The junk and the password are made up for the test.
     junk = [" ".join(f"{word}$$$" for word in text.split()) for text in clean[:4]]
-    planted = [f"{prose(80, 98)} password=made-up-0123", clean[0], f"{clean[1]} More.", f"{prose(90, 97)} {item}", *junk]
+    planted = [
+        f"{prose(80, 98)} password=made-up-0123", clean[0], f"{clean[1]} More.", f"{prose(90, 97)} {item}", *junk
+    ]
     documents(spark, clean + planted).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, item)], SCHEMAS["benchmark"]).write.parquet(str(tmp_path / "benchmark.parquet"))
 
