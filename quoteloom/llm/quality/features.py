@@ -2,9 +2,11 @@
 
 import math
 import re
-import struct
+import sys
+import unicodedata
 import zlib
 from collections import Counter
+from functools import cache
 from operator import eq
 
 import numpy as np
@@ -14,51 +16,50 @@ from quoteloom.llm.workers import Memo
 DIMENSION = 2**12
 
 # Very frequent words of English, French, German and Spanish.
-_FUNCTION_WORDS = frozenset(
-    """a and are as be by for from in is it of on that the this to was with
+_FUNCTION_WORDS = """a and are as be by for from in is it of on that the this to was with
     au dans de des du en est et la le les pour que qui sur un une
     auf das dem den der des die ein eine für ist mit nicht sich und von zu
     con del el es las los no para por se una y""".split()
-)
-_PLAIN_WORD = re.compile(r"""[("'“«¿¡]?\w+(?:['’.,-]\w+)*[)"'”»]?[.,;:!?]?[)"'”»]?""")
+_FUNCTION_FORMS = {form for word in _FUNCTION_WORDS for form in (word, word.capitalize(), f"{word},", f"{word}.")}
 
-# What a word can be or have; each gives the share of a text's words that do.
+# What stands for a character in a word's shape, by its Unicode category. ASCII signs stand for themselves.
+_CLASSES = {"Lu": "X", "L": "x", "M": "x", "N": "9", "Pd": "-", "Pi": "'", "Pf": "'", "P": "'", "S": "#", "C": "#"}
+_PLAIN_SHAPE = re.compile(rb"""[("']*\w+(?:['.,-]\w+)*[)"']?(?:[,;:!?]|\.{1,3})?[)"']?""")
+
+# What a word's shape can be or have; each gives the share of a text's words that do.
 _TRAITS = {
-    "irregular": lambda word: not _PLAIN_WORD.fullmatch(word),
-    "symbols": re.compile(r"[#$%&*+<=>@\\^`{|}~�]").search,
-    "sign_runs": re.compile(r"([^\w.])\1").search,
-    "letterless": lambda word: not any(map(str.isalpha, word)),
-    "digits": re.compile(r"\d").search,
-    "capitals": lambda word: len(word) > 1 and word.isupper(),
-    "function_words": lambda word: word.lower().rstrip(".,") in _FUNCTION_WORDS,
+    "irregular": lambda shape: not _PLAIN_SHAPE.fullmatch(shape),
+    "symbols": re.compile(rb"[#$%&*+<=>@\\^`{|}~]").search,
+    "sign_runs": re.compile(rb"([^\w.])\1").search,
+    "letterless": re.compile(rb"[^xX]*").fullmatch,
+    "digits": re.compile(rb"9").search,
+    "capitals": lambda shape: b"XX" in shape and b"x" not in shape,
 }
-_REPETITION = ("stutter", "top_word", "variety")
-PROFILE_TYPE = f"struct<words int, {', '.join(f'{name} double' for name in (*_TRAITS, *_REPETITION))}>"
+_WORDING = ("function_words", "stutter", "top_word", "monotony")
+PROFILE_TYPE = f"struct<words int, {', '.join(f'{name} double' for name in (*_TRAITS, *_WORDING))}>"
 FEATURES_TYPE = "struct<positions array<smallint>, amounts array<float>>"
 
 
 def profile(text: str) -> tuple:
     """A value of `PROFILE_TYPE`."""
-    words = text.split()
-    marks = np.frombuffer(bytes(map(_trait_bits.__getitem__, words)), np.uint8)
-    shares = np.bincount(marks, minlength=len(_BIT_TABLE)) @ _BIT_TABLE / max(1, len(words))
-    return len(words), *shares.tolist(), *_repetition(words)
+    marks = np.frombuffer(bytes(map(_trait_bits.__getitem__, _shapes(text))), np.uint8)
+    shares = np.bincount(marks, minlength=len(_BIT_TABLE)) @ _BIT_TABLE / max(1, len(marks))
+    return len(marks), *shares.tolist(), *_wording(text.split())
 
 
 def hashed_features(text: str) -> np.ndarray:
-    """How frequent each word shape and length is, and how repetitive the text; all zero without words.
+    """How frequent each word shape, length and sign is, and how the words vary; all zero without words.
 
-    Words themselves are left out, so that the scorer judges form and not topic or language.
+    Words themselves are left out, so that the scorer judges form and not topic.
     """
     words = text.split()
-    positions = np.frombuffer(b"".join(map(_word_positions.__getitem__, words)), "<u2")
+    positions = np.frombuffer(b"".join(map(_shape_positions.__getitem__, _shapes(text))), np.uint16)
     features = np.bincount(positions, minlength=DIMENSION) / max(1, len(words))
     if words:
         features[BIAS] += 1
-        stutter, top_word, variety = _repetition(words)
         # In a handful of words, one repeat proves nothing.
-        for name, value in zip(_REPETITION, (stutter, top_word, 1 - variety)):
-            features[_position(name)] += value * len(words) / (len(words) + 8)
+        for name, value in zip(_WORDING, _wording(words)):
+            features[_position(name.encode())] += value * len(words) / (len(words) + 8)
     return features
 
 
@@ -69,33 +70,45 @@ def sparse_features(text: str) -> tuple[np.ndarray, np.ndarray]:
     return positions.astype(np.int16), features[positions].astype(np.float32)
 
 
-def _repetition(words: list[str]) -> tuple[float, float, float]:
-    """The share of words equal to the one before, the share of the commonest, and Herdan's type-token ratio."""
+def _wording(words: list[str]) -> tuple[float, ...]:
+    """The shares of function words, of immediate repeats and of the commonest word, and one minus Herdan's C."""
     if len(words) < 2:
-        return 0.0, 0.0, 1.0
+        return (0.0,) * len(_WORDING)
     counts = Counter(words)
-    stutter = sum(map(eq, words, words[1:])) / len(words)
-    return stutter, max(counts.values()) / len(words), math.log(len(counts), len(words))
+    function_words = sum(map(counts.__getitem__, counts.keys() & _FUNCTION_FORMS))
+    shares = (count / len(words) for count in (function_words, sum(map(eq, words, words[1:])), max(counts.values())))
+    return *shares, 1 - math.log(len(counts), len(words))
+
+
+def _shapes(text: str) -> list[bytes]:
+    """`Née 2024!` gives `Xxx` and `9999!`. A corpus has millions of words but few shapes, so these can be memoised."""
+    return _class_table().take(np.frombuffer(text.encode("utf-32-le"), np.uint32)).tobytes().split()
+
 
+@cache
+def _class_table() -> np.ndarray:
+    def class_of(character: str) -> str:
+        if character.isspace():
+            return " "
+        category = unicodedata.category(character)
+        return character if character.isascii() and category[0] in "PS" else _CLASSES.get(category) or _CLASSES[
+            category[0]
+        ]
 
-def _position(feature: str) -> int:
-    return zlib.crc32(feature.encode()) % DIMENSION
+    return np.frombuffer("".join(map(class_of, map(chr, range(sys.maxunicode + 1)))).encode(), np.uint8)
 
 
-def _shape(word: str) -> str:
-    """`Hello,` gives `Xxx,` and `2024!!!` gives `99!!`."""
-    classes = "".join("9" if c.isdigit() else "X" if c.isupper() else "x" if c.isalpha() else c for c in word)
-    return re.sub(r"(.)\1+", r"\1\1", classes)
+def _position(feature: bytes) -> int:
+    return zlib.crc32(feature) % DIMENSION
 
 
-def _positions_of(word: str) -> bytes:
-    shape = _shape(word)
-    signs = {f"sign {letter}" for letter in shape if letter not in "Xx"}
-    size = "function word" if _TRAITS["function_words"](word) else f"length {len(word).bit_length()}"
-    return struct.pack(f"<{len(signs) + 2}H", *map(_position, (f"shape {shape}", size, *signs)))
+def _positions_of(shape: bytes) -> bytes:
+    signs = (b"sign %c" % sign for sign in set(shape) - set(b"Xx"))
+    features = (b"shape " + re.sub(rb"(.)\1+", rb"\1\1", shape), b"length %d" % len(shape).bit_length(), *signs)
+    return np.array(list(map(_position, features)), np.uint16).tobytes()
 
 
-BIAS = _position("any text")
+BIAS = _position(b"any text")
 _BIT_TABLE = (np.arange(2 ** len(_TRAITS))[:, None] >> np.arange(len(_TRAITS))) & 1
-_trait_bits = Memo(lambda word: sum(bool(holds(word)) << bit for bit, holds in enumerate(_TRAITS.values())))
-_word_positions = Memo(_positions_of)
+_trait_bits = Memo(lambda shape: sum(bool(holds(shape)) << bit for bit, holds in enumerate(_TRAITS.values())))
+_shape_positions = Memo(_positions_of)

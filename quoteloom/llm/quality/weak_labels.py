@@ -51,7 +51,7 @@ LABELLERS = (
     Labeller("function_words", "list", good=0.1, bad=0.02, fewest_words=30),
     Labeller("stutter", "repetition", good=0.1, bad=0.3, fewest_words=6),
     Labeller("top_word", "repetition", good=0.2, bad=0.3, fewest_words=20),
-    Labeller("variety", "repetition", good=0.82, bad=0.72, fewest_words=8),
+    Labeller("monotony", "repetition", good=0.18, bad=0.28, fewest_words=8),
 )
 
 

@@ -41,7 +41,7 @@ def test_a_rare_defect_is_not_outvoted_and_another_language_is_no_defect_at_any_
         "function_words": 250,
         "irregular symbols sign_runs function_words": 80,
         "irregular sign_runs capitals function_words": 60,
-        "stutter top_word variety": 10,
+        "stutter top_word monotony": 10,
     }
     votes = np.array([[-1 if own.measure in raised.split() else 1 for own in LABELLERS] for raised in alarms])
     model = fit_label_model(votes, scale * np.array(list(alarms.values())), [own.defect for own in LABELLERS])
