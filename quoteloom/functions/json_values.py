@@ -85,15 +85,19 @@ def _read_marked(marked: Column, kind: T.DataType) -> Column:
         def last(name: str) -> Column:
             return F.try_element_at(F.filter(members, lambda member: member["key"] == f"|{name}"), F.lit(-1))["value"]
 
-        return F.when(members.isNotNull(), F.struct(*[_read_marked(last(f.name), f.dataType).alias(f.name) for f in kind]))
+        values = (_read_marked(last(field.name), field.dataType).alias(field.name) for field in kind)
+        return F.when(members.isNotNull(), F.struct(*values))
 
     def text(token: Column) -> Column:
         nested = F.regexp_replace(token, _MARKED_PATTERN, "$1$2$3")
         return F.when(token.startswith("|"), F.substr(token, F.lit(2))).otherwise(F.rtrim(nested, F.lit("|")))
 
     def variant(token: Column) -> Column:
-        other = F.when(token == "NaN|", F.lit(math.nan).cast("variant")).otherwise(F.try_parse_json(F.rtrim(token, F.lit("|"))))
-        return F.when(token.startswith("|"), F.substr(token, F.lit(2)).cast("variant")).otherwise(other)
+        return (
+            F.when(token.startswith("|"), F.substr(token, F.lit(2)).cast("variant"))
+            .when(token == "NaN|", F.lit(math.nan).cast("variant"))
+            .otherwise(F.try_parse_json(F.rtrim(token, F.lit("|"))))
+        )
 
     if isinstance(kind, T.StructType):
         return let(F.map_entries(F.from_json(marked, "map<string,string>")), fields)

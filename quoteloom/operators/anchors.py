@@ -61,7 +61,7 @@ def _starting_anchors(sliced: DataFrame, threshold: float) -> DataFrame:
         records = final_anchors(prices, threshold)
         summary = quotes.select(["id", SLICE, "anchor_price"]).slice(0, 1)
         for side, sign in (("highs", 1), ("lows", -1)):
-            own = [(prices[place], place, final) for place, final in records if sign * prices[place] >= sign * prices[0]]
+            own = [(prices[at], at, final) for at, final in records if sign * prices[at] >= sign * prices[0]]
             summary = summary.append_column(side, pa.array([sum(map(list, zip(*own)), [])], pa.list_(pa.float64())))
         return summary
 

@@ -27,7 +27,8 @@ def stored_history(spark: SparkSession, path: str) -> AppendTable:
     """The existing history at `path`, divided by `quote_day`, with whatever columns its loader writes."""
     table = AppendTable(spark, path, DAILY_HISTORY, "quote_day")
     table.recover()
-    return AppendTable(spark, path, spark.read.parquet(path).drop(COMMIT).schema, "quote_day") if table.partitions() else table
+    schema = spark.read.parquet(path).drop(COMMIT).schema if table.partitions() else DAILY_HISTORY
+    return AppendTable(spark, path, schema, "quote_day")
 
 
 def merge_small_files(history: AppendTable, rows_per_file: int = ROWS_PER_FILE) -> list[date]:
@@ -48,8 +49,8 @@ def merge_small_files(history: AppendTable, rows_per_file: int = ROWS_PER_FILE)
 def thin_expired(history: AppendTable, retention_days: int = RETENTION_DAYS) -> list[date]:
     """Cut the days before the last `retention_days` down to their `landmarks`, and return those that lost rows."""
     through = history.next_commit() - 1
-    expired = history.read_with_commits(expired_days(history, retention_days)).where(F.col(COMMIT) <= through).drop(COMMIT)
-    hours = materialize(landmarks(expired))
+    expired = history.read_with_commits(expired_days(history, retention_days)).where(F.col(COMMIT) <= through)
+    hours = materialize(landmarks(expired.drop(COMMIT)))
     if thinned := distinct_values(hours.where(F.size("kept") < F.col("rows")), "quote_day"):
         kept = hours.where(F.col("quote_day").isin(thinned)).select(F.inline("kept"))
         history.rewrite(clustered(kept, "quote_day", "quote_id"), thinned, through)
@@ -73,7 +74,9 @@ def landmarks(quotes: DataFrame) -> DataFrame:
     )
     picks = [F.max_by(row, F.struct(*QUOTE_ORDER)), F.max_by(row, by_time)]
     picks += [F.min_by(row, order) for order in (by_time, by_low, by_high)]
-    hours = quotes.groupBy("quote_day", "id", utc_hour("quoted_at")).agg(F.array(*picks).alias("picks"), F.count("*").alias("rows"))
+    hours = quotes.groupBy("quote_day", "id", utc_hour("quoted_at")).agg(
+        F.array(*picks).alias("picks"), F.count("*").alias("rows")
+    )
     once = F.filter("picks", lambda pick, at: F.array_position(F.col("picks.quote_id"), pick["quote_id"]) == at + 1)
     return hours.select("quote_day", "rows", once.alias("kept"))
 

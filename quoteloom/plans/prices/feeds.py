@@ -34,7 +34,11 @@ def consolidate(feeds: Mapping[str, DataFrame]) -> DataFrame:
     columns = (F.max(F.when(F.col("feed") == name, F.col("price"))).alias(name) for name in feeds)
     prices = F.sort_array(F.array_compact(F.array(*feeds)))
     lower, upper = (prices[((F.size(prices) - step) / 2).cast("int")] for step in (1, 0))
-    summary = {"feeds": F.size(prices), "consensus_price": lower / 2 + upper / 2, "price_ratio": F.array_max(prices) / prices[0]}
+    summary = {
+        "feeds": F.size(prices),
+        "consensus_price": lower / 2 + upper / 2,
+        "price_ratio": F.array_max(prices) / prices[0],
+    }
     return labelled.groupBy("id", "hour_start").agg(*columns).withColumns(summary)
 
 

@@ -27,7 +27,7 @@ from quoteloom.sinks.tables import (
 
 RETENTION_SETTING = "spark.quoteloom.retainSeconds"
 FOLD_INTERVAL_SETTING = "spark.quoteloom.foldSeconds"
-_DEFAULT_SECONDS = {RETENTION_SETTING: 3600, FOLD_INTERVAL_SETTING: 300}
+_DEFAULT_SECONDS = {RETENTION_SETTING: 900, FOLD_INTERVAL_SETTING: 300}
 
 # False in a row that is written to an `UpsertTable` in order to delete its key.
 PRESENT = "present"
@@ -43,7 +43,7 @@ def _interval(spark: SparkSession, setting: str) -> timedelta:
 class SnapshotTable:
     """Every commit replaces all rows or, in a divided table, the listed partitions.
 
-    A replaced version stays readable for `spark.quoteloom.retainSeconds`, an hour by default.
+    A replaced version stays readable for `spark.quoteloom.retainSeconds`, 15 minutes by default.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: str | None = None):
@@ -70,13 +70,15 @@ class SnapshotTable:
         if (last := self.versions.last_commit()) is None:
             return []
         limit = last + 1 if before is None else before
-        held = ((place, [number for number in commits_in(place) if number < limit]) for place in self._places(partitions))
+        held = (
+            (place, [number for number in commits_in(place) if number < limit]) for place in self._places(partitions)
+        )
         return [commit_folder(place, numbers[-1]) for place, numbers in held if numbers]
 
     def _places(self, partitions: Iterable[object] | None) -> list[Folder]:
         if not self.versions.partition_by:
             return [self.versions.folder]
-        return [self.versions.place_of(value) for value in set(self.versions.partitions() if partitions is None else partitions)]
+        return list(map(self.versions.place_of, self.versions.partitions() if partitions is None else set(partitions)))
 
     def _expire(self, partitions: Sequence[object]) -> None:
         retention = _interval(self.versions.spark, RETENTION_SETTING)
@@ -106,7 +108,8 @@ class UpsertTable:
         keys: Sequence[str] = ("id",),
         partition_by: str | None = None,
     ):
-        self.spark, self.schema, self.order, self.keys, self.partition_by = spark, schema, order, list(keys), partition_by
+        self.spark, self.schema, self.partition_by = spark, schema, partition_by
+        self.keys, self.order = list(keys), order
         self.base = SnapshotTable(spark, path, schema, partition_by)
         self.changes = AppendTable(spark, f"{path}/_changes", record(schema, **{PRESENT: BOOLEAN}))
         if initial is not None:
@@ -130,7 +133,9 @@ class UpsertTable:
             self._winners(base.join(changed, self.keys, "semi"), changes)
         )
 
-    def read_near(self, rows: DataFrame, on: Sequence[str] = (), partitions: Sequence[object] | None = None) -> DataFrame:
+    def read_near(
+        self, rows: DataFrame, on: Sequence[str] = (), partitions: Sequence[object] | None = None
+    ) -> DataFrame:
         """The stored rows that agree with one of `rows` in the key, or in the part of it named by `on`."""
         wanted = rows.select(*(on or self.keys)).distinct()
         changes, base = self._unfolded_rows(partitions), self.base.read(partitions).join(wanted, wanted.columns, "semi")

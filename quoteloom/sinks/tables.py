@@ -63,7 +63,7 @@ class ParquetTable:
         return 0 if last is None else last + 1
 
     def has(self, commit_no: int) -> bool:
-        """Whether the writer made this commit already. The first streaming query to ask becomes the table's only one."""
+        """Whether the writer made this commit already. The first streaming query to ask owns the table."""
         self.recover()
         last, query = self.last_commit(), running_query(self.spark)
         made = last is not None and last >= commit_no
@@ -132,7 +132,9 @@ class ParquetTable:
     def _numbered(self, rows: DataFrame, commit_no: int) -> DataFrame:
         return conform(rows, self.schema).withColumn(COMMIT, F.lit(commit_no))
 
-    def _store(self, rows: DataFrame, commit_no: int, action: str, partitions: Iterable[object], **options: int) -> None:
+    def _store(
+        self, rows: DataFrame, commit_no: int, action: str, partitions: Iterable[object], **options: int
+    ) -> None:
         draft, complete = self._log / f"draft-{uuid.uuid4().hex}", self._log / f"{action}={commit_no}"
         try:
             if self.partition_by:
@@ -152,7 +154,8 @@ class ParquetTable:
         """Move what is left of a complete commit into the table, and return the new commit folders."""
         complete, arrived = self._log / f"{action}={commit_no}", []
         for value in complete.values_of(self.partition_by) if self.partition_by else [None]:
-            new, place = complete / f"{self.partition_by}={value}" if self.partition_by else complete, self.place_of(value)
+            place = self.place_of(value)
+            new = complete / f"{self.partition_by}={value}" if self.partition_by else complete
             if not (numbers := commits_in(new)):
                 continue
             arrived += [f"{place.path}/{COMMIT}={number}" for number in numbers]
@@ -196,7 +199,7 @@ class AppendTable(ParquetTable):
             self._store(numbered.hint("rebalance", self.partition_by, COMMIT), INITIAL_COMMIT, _ADDING, ())
 
     def rewrite(self, rows: DataFrame, partitions: Iterable[object], through: int, rows_per_file: int = 0) -> None:
-        """Put `rows` in place of what the commits up to `through` added to these partitions. It takes no commit number."""
+        """Put `rows` in place of what the commits up to `through` added to these partitions, as no new commit."""
         self.recover()
         self._store(self._numbered(rows, through), through, _REPLACING, partitions, maxRecordsPerFile=rows_per_file)
 

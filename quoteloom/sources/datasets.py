@@ -41,4 +41,5 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     path = table_path(data_dir, table)
     reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
     # Spark streams a single file only if it is told not to look for partition folders.
-    return reader.option("recursiveFileLookup", Folder(spark, path).is_file()).parquet(path).select(*TABLES[table].names)
+    rows = reader.option("recursiveFileLookup", Folder(spark, path).is_file()).parquet(path)
+    return rows.select(*TABLES[table].names)

@@ -70,7 +70,8 @@ class CoverageSessions(DeduplicatingJob):
         merged = merge_sessions(stored.unionByName(session_pieces(batch, self.gap_micros)), self.gap_micros)
         both = merged.withColumn(PRESENT, F.lit(True)).unionByName(stored.withColumn(PRESENT, F.lit(False)))
         compared = both.groupBy(*SESSION.names).agg(F.max(PRESENT).alias(PRESENT), F.count("*").alias("sides"))
-        self.table.write(compared.where(F.col("sides") == 1).withColumn("last_day", utc_day("last_quoted_at")), batch_no)
+        changed = compared.where(F.col("sides") == 1)
+        self.table.write(changed.withColumn("last_day", utc_day("last_quoted_at")), batch_no)
 
     def finish(self) -> None:
         self.table.fold_if_cheap()

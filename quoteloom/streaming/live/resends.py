@@ -51,7 +51,9 @@ class ResendFilter(MicroBatchJob):
 
     def _remember(self, observations: DataFrame, batch_no: int) -> None:
         """Add the observations under their hours, and let the hours expire that lie wholly before the horizon."""
-        by_hour = observations.select(*OBSERVATION.names, floor_div(F.unix_micros("quoted_at"), HOUR_MICROS).alias("hour_no"))
+        by_hour = observations.select(
+            *OBSERVATION.names, floor_div(F.unix_micros("quoted_at"), HOUR_MICROS).alias("hour_no")
+        )
         self.remembered.write(by_hour.hint("rebalance", "hour_no"), batch_no)
         hours = sorted(map(int, self.remembered.partitions()))
         for hour in hours:

@@ -27,7 +27,7 @@ _DAY = record(id=STRING, report_day=DATE)
 
 
 class ReportingLoader(HistoryLoader):
-    """Also brings daily `candles`, price alerts and the current `state` up to each batch that the history has stored."""
+    """Also brings daily `candles`, price alerts and the current `state` up to each stored batch."""
 
     def __init__(self, spark: SparkSession, target: str, threshold: float = ALERT_THRESHOLD):
         super().__init__(spark, target)
@@ -39,7 +39,8 @@ class ReportingLoader(HistoryLoader):
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         super().write_batch(batch, batch_no)
         quotes = self.history.read_commit(batch_no)
-        new = single_quote_candles(priced_quotes(quotes)).withColumn("report_day", utc_day("hour_start")).drop("hour_start")
+        ticks = single_quote_candles(priced_quotes(quotes))
+        new = ticks.withColumn("report_day", utc_day("hour_start")).drop("hour_start")
         stored = self.candles.read_near(new, partitions=distinct_values(quotes, "quote_day"))
         self.candles.write(merge_candles(stored.unionByName(new), _DAY.names), batch_no)
         self.alerting.write_batch(self.alerting.transform(quotes), batch_no)
@@ -75,7 +76,9 @@ class DashboardRefresh(ScheduledFlow):
         self.boards.write(top_by_cap(self.loader.state.read()), run_no)
         if self.database:
             reports = {"candles": self.candles(), "alerts": self.alerts(), "board": self.boards.read_commit(run_no)}
-            tables = {ReportTable(self.database, f"{self.prefix}_{name}", rows.schema): rows for name, rows in reports.items()}
+            tables = {
+                ReportTable(self.database, f"{self.prefix}_{name}", rows.schema): rows for name, rows in reports.items()
+            }
             publish_reports(tables, None if any(table.is_empty() for table in tables) else self._oldest_unsent_day())
             self.sent.write(no_rows(self.spark, _DAY), self.loader.history.next_commit() - 1)
 

@@ -32,8 +32,9 @@ class QuoteNumbering:
 
     def quote_id(self) -> Column:
         offset_bits = 63 - self.partition_bits - self.position_bits
+        widths = {"partition_id": self.partition_bits, "msg_offset": offset_bits, "pos": self.position_bits}
         number = F.lit(0).cast("long")
-        for name, bits in (("partition_id", self.partition_bits), ("msg_offset", offset_bits), ("pos", self.position_bits)):
+        for name, bits in widths.items():
             overflow = F.raise_error(f"{name} does not fit the {bits} bits that the quote numbering gives it")
             number = number * 2**bits + F.when(~F.col(name).between(0, 2**bits - 1), overflow).otherwise(F.col(name))
         return number
@@ -55,7 +56,8 @@ class HistoryLoader(MicroBatchJob):
         self.intake = AppendTable(spark, f"{target}/intake", INTAKE)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        polls = stream.where(has_snapshot_key()).withColumn("poll_id", F.xxhash64("partition_id", "msg_ts", "msg_value"))
+        poll_id = F.xxhash64("partition_id", "msg_ts", "msg_value")
+        polls = stream.where(has_snapshot_key()).withColumn("poll_id", poll_id)
         quotes = accounted_quotes(polls, [*MESSAGE_ORDER, "poll_id"]).withColumnRenamed("msg_ts", "quoted_at")
         return stamp(quotes.withColumns({"quote_id": self.numbering.quote_id(), "quote_day": utc_day("quoted_at")}))
 

@@ -80,7 +80,7 @@ class ScheduledFlow(ABC):
 
 
 class MarketRefresh(ScheduledFlow):
-    """Keeps history and current state, and the top 100 as `report`; with a `database`, also as its table `table_name`."""
+    """Keeps history, current state and the top-100 `report`, which also goes to the `database` if there is one."""
 
     def __init__(
         self,

@@ -1,6 +1,6 @@
 """Watching a consumer group work off its backlog."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,25 +42,35 @@ class TrackedConsumer(GroupConsumer):
         behind = (
             messages.join(broadcast_if_small(positions), "partition_id", "left")
             .groupBy("partition_id", "next_offset")
-            .agg(F.count_if(is_unread).alias("unread"), F.min(F.when(is_unread, F.col("msg_ts"))).alias("oldest_unread_at"))
+            .agg(
+                F.count_if(is_unread).alias("unread"),
+                F.min(F.when(is_unread, F.col("msg_ts"))).alias("oldest_unread_at"),
+            )
             .join(recent.groupBy("partition_id").agg(F.count("*").alias("delivered")), "partition_id", "left")
             .fillna({"delivered": 0})
         )
-        self.lag.append(behind.withColumns({"round_day": F.lit(day), "next_batch": F.lit(self.delivered.next_commit())}))
+        self.lag.append(
+            behind.withColumns({"round_day": F.lit(day), "next_batch": F.lit(self.delivered.next_commit())})
+        )
 
 
 def track_consumer_catch_up(spark: SparkSession, data_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
     """A group's lag while it catches up day by day, each time reading up to a partition's last record of that day."""
     messages = read_table(spark, data_dir, "topic_messages")
-    ends = materialize(messages.groupBy("partition_id", day_number("msg_ts").alias("day")).agg(F.max("msg_offset").alias("end")))
+    ends = materialize(
+        messages.groupBy("partition_id", day_number("msg_ts").alias("day")).agg(F.max("msg_offset").alias("end"))
+    )
     calendar = ends.groupBy("partition_id").agg(F.collect_list(F.struct("day", "end")).alias("ends"))
     first_to_reach = F.array_min(F.filter("ends", lambda own: own["end"] >= F.col("msg_offset")))["day"]
-    due = messages.join(broadcast_if_small(calendar), "partition_id").select(*MESSAGE.names, first_to_reach.alias("day"))
+    placed = messages.join(broadcast_if_small(calendar), "partition_id")
+    due = placed.select(*MESSAGE.names, first_to_reach.alias("day"))
 
-    consumer = TrackedConsumer(spark, work_folder(spark, "catch-up"), read_table(spark, data_dir, "consumer_offsets"), group)
+    consumer = TrackedConsumer(
+        spark, work_folder(spark, "catch-up"), read_table(spark, data_dir, "consumer_offsets"), group
+    )
     with Replay(due, F.col("day")) as replay:
         for day in distinct_values(ends, "day"):
             if day in replay.pending:
                 consumer.play(replay, deliveries=1)
-            consumer.report_lag(messages, date.fromordinal(date(1970, 1, 1).toordinal() + day))
+            consumer.report_lag(messages, date(1970, 1, 1) + timedelta(days=day))
     return consumer.lag.read().drop("next_batch")

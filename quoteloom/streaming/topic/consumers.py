@@ -99,7 +99,8 @@ class GroupConsumer(MicroBatchJob):
         self.positions.write(furthest.withColumn("group_name", F.lit(self.group)), batch_no)
         # Empty batches are not logged, so the log's last commit always holds its highest id.
         if not batch.isEmpty():
-            self.log.write(self._as_commits(self.positions.read().join(end_offsets(batch), "partition_id", "semi")), batch_no)
+            advanced = self.positions.read().join(end_offsets(batch), "partition_id", "semi")
+            self.log.write(self._as_commits(advanced), batch_no)
 
     def _as_commits(self, positions: DataFrame) -> DataFrame:
         highest = self.log.read_commit(self.log.next_commit() - 1).select(F.max("commit_id")).scalar()

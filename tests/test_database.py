@@ -121,7 +121,9 @@ def test_bad_settings_are_refused(spark, database):
 
 
 def test_a_failed_publication_leaves_all_previous_reports(spark, database):
-    first, second = (ReportTable(database, name, MARKET_STATE, key=["id"]) for name in ("first_report", "second_report"))
+    first, second = (
+        ReportTable(database, name, MARKET_STATE, key=["id"]) for name in ("first_report", "second_report")
+    )
     publish_reports({first: state(spark, a=1.0), second: state(spark, b=float("nan"))})
     with pytest.raises(Py4JJavaError, match="duplicate key"):
         publish_reports({first: state(spark, c=3.0), second: state(spark, d=4.0).union(state(spark, d=5.0))})

@@ -39,7 +39,10 @@ def data_files(path: str, day) -> set[Path]:
 
 def test_replies_reach_candles_alerts_and_board_in_the_database_across_restarts(spark, tmp_path, target):
     landing, database = str(tmp_path / "landing"), Database.embedded(spark)
-    runs = [[reply(5, 1, a=100, b=50), reply(6, 2, a=104), reply(7, 3, a=106)], [reply(8, 25, a=100, b=150), reply(1, 0, a=90)]]
+    runs = [
+        [reply(5, 1, a=100, b=50), reply(6, 2, a=104), reply(7, 3, a=106)],
+        [reply(8, 25, a=100, b=150), reply(1, 0, a=90)],
+    ]
     for replies in runs:
         land_responses(frame(spark, API_RESPONSE, replies), landing)
         refresh = DashboardRefresh(spark, target, database=database)
@@ -47,18 +50,24 @@ def test_replies_reach_candles_alerts_and_board_in_the_database_across_restarts(
         refresh.run(stream_landed_responses(spark, landing))
 
     schemas = {"candles": refresh.candles().schema, "alerts": refresh.alerts().schema, "board": REPORT}
-    candles, alerts, board = (ReportTable(database, f"dashboard_{name}", schema).read() for name, schema in schemas.items())
+    candles, alerts, board = (
+        ReportTable(database, f"dashboard_{name}", schema).read() for name, schema in schemas.items()
+    )
     monday = [("a", MONDAY, 90.0, 90.0, 106.0, 106.0, 4), ("b", MONDAY, *[50.0] * 4, 1)]
     assert_same_rows(candles, [*monday, ("a", TUESDAY, *[100.0] * 4, 1), ("b", TUESDAY, *[150.0] * 4, 1)])
     moves = alerts.select("id", "anchor_price", "current_price")
     assert_same_rows(moves, [("a", 100.0, 106.0), ("a", 106.0, 100.0), ("b", 50.0, 150.0)])
     assert_same_rows(board.select("cap_rank", "id"), [(1, "b"), (2, "a")])
-    assert_same_rows(refresh.runs.read().select("run_no", "status"), [(1, "succeeded"), (2, "failed"), (2, "succeeded")])
+    assert_same_rows(
+        refresh.runs.read().select("run_no", "status"), [(1, "succeeded"), (2, "failed"), (2, "succeeded")]
+    )
 
 
 def test_the_loaded_history_feeds_reports_and_live_jobs_and_can_be_merged(spark, tmp_path, target):
     first, other = snapshot(a=100, b=1), snapshot(a=200) | {"partition_id": 1}
-    replay = topic_replay(spark, [other, first], [first, message("oops"), message([None])], [snapshot(at(hours=1), b=2)])
+    replay = topic_replay(
+        spark, [other, first], [first, message("oops"), message([None])], [snapshot(at(hours=1), b=2)]
+    )
     for _ in range(2):
         loader = HistoryLoader(spark, target)
         loader.play(replay, deliveries=1)
@@ -69,7 +78,9 @@ def test_the_loaded_history_feeds_reports_and_live_jobs_and_can_be_merged(spark,
     assert tuples(loader.intake.read_commit(1)) == [(3, 1, 3, 1)]
     assert prices(JOBS["latest_quote_per_asset"](spark, target)) == [("a", 200.0), ("b", 1.0)]
     path = loader.history.folder.path
-    assert prices(launch("alerts", StreamSettings(spark, path, str(tmp_path / "alerts"))).alerts.read()) == [("a", 200.0)]
+    assert prices(
+        launch("alerts", StreamSettings(spark, path, str(tmp_path / "alerts"))).alerts.read()
+    ) == [("a", 200.0)]
 
     main(["maintain", path])
     assert len(data_files(path, MONDAY)) == 1 and loader.history.read().orderBy("quote_id").collect() == rows
@@ -79,7 +90,9 @@ def test_the_loaded_history_feeds_reports_and_live_jobs_and_can_be_merged(spark,
 
 def test_a_quote_that_cannot_be_numbered_fails_its_batch(spark, target):
     with pytest.raises(StreamingQueryException, match="pos does not fit"):
-        HistoryLoader(spark, target, QuoteNumbering(position_bits=1)).play(topic_replay(spark, [snapshot(a=1, b=1, c=1)]))
+        HistoryLoader(spark, target, QuoteNumbering(position_bits=1)).play(
+            topic_replay(spark, [snapshot(a=1, b=1, c=1)])
+        )
 
 
 def test_merging_fills_files_even_with_equal_rows_and_happens_once(spark, target):
@@ -98,12 +111,17 @@ def test_merging_fills_files_even_with_equal_rows_and_happens_once(spark, target
 
 
 def test_the_sample_history_ends_with_one_file_a_day(spark, awkward_dir):
-    counts = tuples(JOBS["merge_small_history_files"](spark, awkward_dir).select("files_before", "files_after").distinct())
+    counts = tuples(
+        JOBS["merge_small_history_files"](spark, awkward_dir).select("files_before", "files_after").distinct()
+    )
     assert {after for _, after in counts} == {1} and max(counts)[0] > 1
 
 
 def test_thinning_keeps_an_hour_s_landmarks_and_frees_the_rest(spark, target):
-    hour = [quote("a", price, at(minutes=minute)) for minute, price in enumerate([None, 5.0, 1.0, 9.0, 1.0, 9.0, 4.0, 0.0, None])]
+    hour = [
+        quote("a", price, at(minutes=minute))
+        for minute, price in enumerate([None, 5.0, 1.0, 9.0, 1.0, 9.0, 4.0, 0.0, None])
+    ]
     table = open_history(target, history(spark, [*hour, *[quote("a", 1.0, at(days=days)) for days in (1, 1, 1, 2)]]))
     before, retained = data_files(target, MONDAY), data_files(target, TUESDAY)
     assert thin_expired(table, retention_days=2) == [MONDAY]

@@ -30,10 +30,14 @@ QUOTES_BY_PAYLOAD = {
     '[{"id": "a", "current_price": {"id": "b"}, "name": "kept"}]': [("a", "kept", None)],
     '[{"id": "a", "id": "b", "current_price": 1, "current_price": true}]': [("b", None, None)],
     '[{"id": 7, "name": [true]}]': [("7", "[true]", None)],
-    '[{"id": 1.50, "name": 12345678.9}, {"id": 1.5, "name": 0.0001}]': [("1.50", "12345678.9", None), ("1.5", "0.0001", None)],
+    '[{"id": 1.50, "name": 12345678.9}, {"id": 1.5, "name": 0.0001}]': [
+        ("1.50", "12345678.9", None), ("1.5", "0.0001", None)
+    ],
     ' {"id": NaN, "name": 1E+2, "current_price": NaN}': [("NaN", "1E+2", math.nan)],
     '[null, {"id": -0, "name": "|1.0|", "current_price": "1"}]': [(None, None, None), ("-0", "|1.0|", None)],
-    r'[{"id": "1.0", "name": {"a":[1e3,"|\"2.50"]}, "current_price": -2e3}]': [("1.0", r'{"a":[1e3,"|\"2.50"]}', -2000.0)],
+    r'[{"id": "1.0", "name": {"a":[1e3,"|\"2.50"]}, "current_price": -2e3}]': [
+        ("1.0", r'{"a":[1e3,"|\"2.50"]}', -2000.0)
+    ],
     '[{"ID": "a"}]': [(None, None, None)],
     r"""b'[{"id": "a", "name": "Caf\\u00e9 \\"O\'X\\" \\\\"}]'""": [("a", "Café \"O'X\" \\", None)],
     '[1, {"id": "a"}]': [],
@@ -130,8 +134,9 @@ def test_detail_fields_of_another_type_are_null(spark):
 
 
 def test_the_last_of_a_repeated_name_counts_even_if_it_has_another_type(spark):
-    payload = '[{"id":"a","platform":{"chain":"x"},"platform":5,"venue_count":2},{"platform":5,"platform":{"chain":"y"}}]'
-    quotes = message_quotes(topic(spark, [message(payload)]), EXTENDED_QUOTE)
+    payload = '[{"id":"a","platform":{"chain":"x"},"platform":5,"venue_count":2}]'
+    reversed_payload = '{"platform":5,"platform":{"chain":"y"}}'
+    quotes = message_quotes(topic(spark, [message(payload), message(reversed_payload)]), EXTENDED_QUOTE)
     assert tuples(quotes.select("id", "platform_chain", "venue_count")) == [("a", None, 2), (None, "y", None)]
     document = '''{"id":"a","description":{"en":"x"},"description":"y","categories":["x"],"categories":{},
         "market_data":{"market_cap":{"usd":1},"market_cap":[{"usd":2}],"total_volume":{"usd":3}}}'''

@@ -28,7 +28,9 @@ def ids(rows) -> list[int]:
     return sorted(row.id for row in rows.collect())
 
 
-@pytest.mark.parametrize(("kind", "partition_by"), [(AppendTable, "day"), (SnapshotTable, None), (PublishedTable, "day")])
+@pytest.mark.parametrize(
+    ("kind", "partition_by"), [(AppendTable, "day"), (SnapshotTable, None), (PublishedTable, "day")]
+)
 def test_a_failed_write_leaves_no_trace_and_a_repeated_one_does_nothing(spark, target, kind, partition_by):
     table = kind(spark, target, NUMBER, partition_by)
     assert ids(table.read()) == []

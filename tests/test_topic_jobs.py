@@ -81,7 +81,9 @@ def test_a_group_stores_its_new_positions(spark, target):
 def test_a_reply_that_lands_late_reaches_a_tail_that_started_before(spark, tmp_path, target):
     landing, producer = str(tmp_path / "landing"), SnapshotProducer(spark, str(tmp_path / "producer"))
     for number in (9, 1):
-        land_responses(frame(spark, API_RESPONSE, [reply(number, json.dumps({"id": "a", "current_price": number}))]), landing)
+        land_responses(
+            frame(spark, API_RESPONSE, [reply(number, json.dumps({"id": "a", "current_price": number}))]), landing
+        )
         producer.run(stream_landed_responses(spark, landing))
         inspector = TailInspector(spark, target, producer.topic.read())
         inspector.run(producer.topic.stream())
