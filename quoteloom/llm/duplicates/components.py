@@ -9,6 +9,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteloom.llm.duplicates.candidates import candidate_groups
 from quoteloom.llm.duplicates.minhash import SKETCH_TYPE, MinHash
 from quoteloom.llm.duplicates.spanning import spanning_links
 from quoteloom.llm.tables import read_corpus_table
@@ -31,7 +32,7 @@ def near_duplicates(docs: DataFrame, minhash: MinHash | None = None) -> DataFram
     sketches = materialize(texts.select("id", sketch.alias("sketch")).select("id", "sketch.*"))
     sets, copy_links = _distinct_sets(sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0)))
 
-    neighbours = materialize(_neighbourhoods(sets, minhash))
+    neighbours = materialize(_neighbourhoods(sets, texts, minhash))
     fetched = lookup(texts, neighbours, ["id"], "inner").select("group", "id", utf8_bytes("text").alias("text"))
     members = fetched.distinct().withColumn("signature", sketch["signature"])
     parents = least_connected(spanning_links(members, minhash).unionByName(copy_links))
@@ -70,14 +71,9 @@ def _distinct_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sets, links.drop("digest")
 
 
-def _neighbourhoods(sets: DataFrame, minhash: MinHash) -> DataFrame:
+def _neighbourhoods(sets: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """Each `id` that may have a link, with a `group` that also holds everything it may be linked with."""
-    entries = sets.select(F.explode("bands").alias("group"), "id")
-    membership = [F.count("*").alias("size"), F.min("id").alias("least"), F.bit_xor(F.xxhash64("id")).alias("mixed")]
-    buckets = entries.groupBy("group").agg(*membership).where(F.col("size") > 1)
-    # Close texts meet in most bands. Of the buckets with the same members, one is enough.
-    needed = materialize(buckets.groupBy("size", "least", "mixed").agg(F.min("group").alias("group")).select("group"))
-    candidates = lookup(entries, needed, ["group"], "semi").join(sets.select("id", "signature"), "id")
+    candidates = candidate_groups(sets, texts, minhash).join(sets.select("id", "signature"), "id")
     stars = least_connected(spanning_links(candidates, minhash))
     return stars.select(F.col("parent").alias("group"), F.explode(F.array("id", "parent")).alias("id")).distinct()
 

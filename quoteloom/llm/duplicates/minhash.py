@@ -37,21 +37,21 @@ class MinHash:
         self._factors, self._offsets = np.random.default_rng(0).integers(2**32, size=(2, hashes), dtype=np.uint32) | 1
 
     def shingles(self, text: str) -> np.ndarray:
-        """The text's set, sorted."""
+        """The text's set, in a fixed order."""
         words = text.encode().lower().split()
         hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
         if not words:
-            return hashed
+            return hashed.view(np.int64)
         count = max(1, len(words) - self.shingle_words + 1)
         ordered = np.sort(_fold(hashed[start : start + count] for start in range(len(words) - count + 1)))
-        return ordered[np.append(True, ordered[1:] != ordered[:-1])]
+        return ordered[np.append(True, ordered[1:] != ordered[:-1])].view(np.int64)
 
     def sketch(self, text: str) -> tuple:
         """A value of `SKETCH_TYPE`. The signature packs the low `bits` of the minima, one bit plane after another."""
         shingles = self.shingles(text)
         if not len(shingles):
             return 0, None, None, None
-        minima = self._minima((shingles >> np.uint64(32)).astype(np.uint32))
+        minima = self._minima((shingles >> 32).astype(np.uint32))
         band_rows = minima[: self.bands * self.band_rows].reshape(self.band_rows, self.bands)
         bands = _fold([np.arange(self.bands, dtype=np.uint64), *band_rows.astype(np.uint64)])
         planes = (minima >> np.arange(self.bits, dtype=np.uint32)[:, None]) & 1

@@ -2,12 +2,14 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from quoteloom.llm.duplicates import spanning
+from quoteloom.llm.duplicates.candidates import candidate_groups
 from quoteloom.llm.duplicates.components import drop_near_duplicates, group_near_duplicates, near_duplicates
 from quoteloom.llm.duplicates.minhash import MinHash
 from quoteloom.llm.tables import read_corpus_table
@@ -67,6 +69,18 @@ def test_families_larger_than_a_block_chains_and_the_exact_threshold(strained, m
     assert sorted(map(tuple, near_duplicates(documents(strained, texts)).collect())) == all_pairs(texts, 5)
 
 
+def test_texts_that_share_a_passage_are_not_compared_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(spanning, "BLOCK_ROWS", 2)
+    minhash, passage = MinHash(), words(150, 0)
+    texts = [" ".join([*passage, f"own-{seed}", *words(60, seed)]) for seed in range(1, 300)]
+    texts.append(f"{texts[0]} twin")
+    rows = [(at, text, minhash.sketch(text)[2].tolist()) for at, text in enumerate(texts)]
+    sets = spark.createDataFrame(rows, "id long, text string, bands array<long>")
+    groups = [sorted(own) for own in candidate_groups(sets, sets, minhash).toPandas().groupby("group").id.agg(list)]
+    assert max(Counter(band for *_, bands in rows for band in bands).values()) > 100
+    assert [0, 299] in groups and max(map(len, groups)) == 2 and len(groups) < 10
+
+
 def test_one_row_of_each_group_stays(spark):
     long, other = words(60_000, 1), " ".join(words(50, 2))
     rows = [(5, " ".join(long)), (3, " ".join(long[:-500])), (7, other), (7, other), (8, other), (None, other)]
