@@ -39,22 +39,22 @@ class PriceAlerts(MicroBatchJob):
         anchored = lookup(batch, materialize(self.anchors.read_near(batch)), ["id"])
         in_time = anchored.where(F.isnull("handled_until") | (F.col("quoted_at") >= F.col("handled_until")))
         quotes = materialize(in_time.select(*batch.columns, "anchor_price").distinct())
-        moves = materialize(anchor_moves(quotes, self.threshold))
+        moves = anchor_moves(quotes, self.threshold)
         change = F.col("current_price") / F.col("anchor_price") - 1
         # The alerts go first, so that a retry never starts from anchors that this batch has moved.
         self.alerts.write(moves.where(F.isnotnull("anchor_price")).withColumn("relative_change", change), batch_no)
-        self.anchors.write(_anchors_after(quotes, moves), batch_no)
+        self.anchors.write(_anchors_after(quotes, self.alerts.read_commit(batch_no)), batch_no)
 
     def finish(self) -> None:
         self.anchors.fold_if_cheap()
 
 
-def _anchors_after(quotes: DataFrame, moves: DataFrame) -> DataFrame:
-    rows = quotes.withColumn("moved", F.lit(False)).unionByName(moves.withColumn("moved", F.lit(True)))
-    last_move = F.max_by("current_price", F.when(F.col("moved"), F.struct(*QUOTE_ORDER)))
-    return rows.groupBy("id").agg(
-        F.coalesce(last_move, F.max("anchor_price")).alias("anchor_price"), F.max("quoted_at").alias("handled_until")
-    )
+def _anchors_after(quotes: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Each asset's anchor is the price of its last alert, or else the one it had, or else its first price."""
+    rows, order = quotes.unionByName(alerts, allowMissingColumns=True), F.struct(*QUOTE_ORDER)
+    last_alert = F.max_by("current_price", F.when(F.isnotnull("relative_change"), order))
+    anchor = F.coalesce(last_alert, F.max("anchor_price"), F.min_by("current_price", order))
+    return rows.groupBy("id").agg(anchor.alias("anchor_price"), F.max("quoted_at").alias("handled_until"))
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str, threshold: float = ALERT_THRESHOLD) -> DataFrame:

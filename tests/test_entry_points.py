@@ -11,12 +11,15 @@ from quoteloom.catalog import JOBS
 from quoteloom.cli import main
 from quoteloom.session import SHARED_FOLDER_SETTING, materialize, shared_folder, work_folder
 from quoteloom.sinks.database import SETTING_PREFIX, Database
+from quoteloom.sinks.relational import ReportTable
 from quoteloom.sources.datasets import read_table, table_path
 from quoteloom.sources.responses import land_responses
+from quoteloom.sources.topics import FolderTopic
 from quoteloom.sql import statement, statement_files
 from quoteloom.streaming.launch import STREAM_JOBS, StreamSettings, launch
 from quoteloom.streaming.loaders.current_market import CurrentMarketLoader
-from tests.comparison import assert_same_rows, duck
+from quoteloom.streaming.loaders.scheduled import REPORT
+from tests.comparison import assert_same_rows, duck, tuples
 
 
 def test_list_describes_every_job(capsys):
@@ -46,6 +49,21 @@ def test_a_producer_and_a_loader_meet_at_a_topic(spark, awkward_dir, tmp_path, t
     assert_same_rows(CurrentMarketLoader(spark, target).state.read().select("id", "current_price"), expected.fetchall())
 
 
+def test_a_report_and_a_refresh_write_to_the_configured_database(request, spark, awkward_dir, tmp_path, target):
+    database, landing, topic = Database.embedded(spark), str(tmp_path / "landing"), str(tmp_path / "topic")
+    spark.conf.set(f"{SETTING_PREFIX}url", database.url)
+    request.addfinalizer(lambda: spark.conf.unset(f"{SETTING_PREFIX}url"))
+    main(["run", "top_100_price_index", "--data", awkward_dir, "--jdbc-table", "price_index"])
+    index = JOBS["top_100_price_index"](spark, awkward_dir)
+    assert_same_rows(ReportTable(database, "price_index", index.schema).read(), tuples(index))
+
+    land_responses(read_table(spark, awkward_dir, "api_responses"), landing)
+    main(["stream", "refresh", "--source", landing, "--target", target, "--publish-to", topic, "--jdbc-table", "top"])
+    expected = tuples(spark.read.parquet(f"{target}/top_100").select("cap_rank", "id"))
+    assert_same_rows(ReportTable(database, "top", REPORT).read().select("cap_rank", "id"), expected)
+    assert expected and not FolderTopic(spark, topic).read().isEmpty()
+
+
 def test_a_mistyped_source_is_an_error_and_not_an_empty_topic(spark, tmp_path, target):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         main(["stream", "current-market", "--source", str(tmp_path / "missing"), "--target", target])
@@ -70,6 +88,13 @@ def test_work_goes_to_the_shared_folder_of_the_session(spark):
     assert work_folder(spark, "job") != work_folder(spark, "job")
 
 
+def test_a_replay_removes_its_copy(spark, awkward_dir):
+    copies = Path(spark.conf.get(SHARED_FOLDER_SETTING), "quoteloom")
+    before = set(copies.glob("replay-*"))
+    assert JOBS["overwrite_sink"](spark, awkward_dir).count() > 0
+    assert set(copies.glob("replay-*")) == before
+
+
 def test_materialized_rows_are_files_in_the_shared_folder(spark):
     def checkpoints() -> set[Path]:
         return set(Path(spark.conf.get(SHARED_FOLDER_SETTING)).glob("*/rdd-*/part-*"))

@@ -153,3 +153,14 @@ def test_few_days_of_the_sample_are_unusual(spark, sample_dir):
     scores = score_unusual_market_days(spark, sample_dir).toPandas()
     assert np.isfinite(scores.score).all() and not scores.duplicated(["id", "report_day"]).any()
     assert 0 < scores.unusual.mean() < 0.05
+
+
+def test_a_wild_training_case_counts_but_its_size_does_not(spark, tmp_path):
+    weights = []
+    for number, factor in enumerate([1e-3, 1e3, 1e6]):
+        wild = [quote("wild", price, at(days=day)) for day, price in enumerate([1.0, 1.1, 1.1 * factor])]
+        forecast_closes(history(spark, [*random_walks(3, 16), *wild]), str(tmp_path / str(number)))
+        saved = spark.read.parquet(str(tmp_path / str(number) / "model")).first()
+        weights.append(saved.intercept + saved.rose + 0.09 * saved.momentum)
+    assert weights[0] < weights[1] == pytest.approx(weights[2], abs=1e-3)
+    assert weights[2] < 0.1

@@ -72,6 +72,15 @@ def test_a_hot_key_is_divided_even_if_all_its_times_tie(spark):
     assert slices.agg(F.max("count")).first()[0] < 90_000 / 16
 
 
+def test_cuts_are_placed_by_one_job_even_on_a_large_input(spark):
+    rows = spark.range(2_000_000).select(F.lit("hot").alias("key"), F.col("id").alias("step"))
+    spark.sparkContext.setJobGroup("placing cuts", "")
+    series = Series(["key"], ["step"], like=rows)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert series.slices(rows).agg(F.max(SLICE)).first()[0] == 128
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("placing cuts")) == 1
+
+
 def test_the_deepest_search_among_cuts_can_still_be_planned(spark):
     rows = session_with(spark, {SLICE_ROWS_SETTING: "2"}).range(MOST_CUTS).withColumn("key", F.col("id") % 2)
     scanned = Series(["key"], ["id"], like=rows).scan(rows, previous=earlier("max", "id"))
@@ -155,6 +164,14 @@ def test_anchor_moves_equal_a_single_walk(session, stored):
     assert_same_rows(moves.select("quote_id", "anchor_price"), walk(series, stored)[0])
 
 
+@pytest.mark.parametrize("growth", [1.001, 0.999])
+def test_a_price_that_only_sets_records_is_walked_slice_by_slice(strained, growth):
+    series = [100 * growth**step for step in range(400)]
+    quotes = priced_quotes(history(strained, [quote("hot", price) for price in series]))
+    moves = anchor_moves(quotes.withColumn("anchor_price", F.lit(None).cast("double")), 0.05)
+    assert_same_rows(moves.select("quote_id", "anchor_price"), walk(series, None)[0])
+
+
 def test_smoothing_continues_across_arrow_batches(session):
     points = skewed_points([1.0, 5.0, 80.0])
     expected = []
