@@ -57,12 +57,10 @@ def weighted_shards(items: DataFrame, shard_words: int) -> Iterator[list[Row]]:
 
 def _entries(items: DataFrame, total_words: int, total_entries: int) -> DataFrame:
     words = F.concat("question", "answer")
-    start, end = (F.floor((F.col("piece") + step) / F.col("pieces") * F.size(words)).cast("int") for step in (0, 1))
-    pieces = items.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-    terms = pieces.select(
-        "item", "piece", (end - start).alias("length"), F.explode(F.slice(words, start + 1, end - start)).alias("term")
-    )
-    postings = terms.groupBy("item", "piece", "length", "term").agg(F.count("*").alias("uses"))
+    terms = items.select("item", (F.size(words) / F.col("pieces")).alias("length"), words.alias("words"))
+    terms = terms.select("item", "length", F.posexplode("words").alias("place", "term"))
+    piece = F.floor(F.col("place") / F.col("length")).alias("piece")
+    postings = terms.groupBy("item", piece, "length", "term").agg(F.count("*").alias("uses"))
     holders = postings.groupBy("term").agg(F.count("*").alias("holders"))
 
     rarity = F.log1p((total_entries - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
