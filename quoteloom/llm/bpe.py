@@ -64,7 +64,9 @@ class Vocabulary:
 
     def _backtrack(self, letters: str) -> list[str]:
         """A prefix has only one fitting sequence, so a position given up is never tried again."""
-        longest = {end + 1 - len(token): token for end, token in self._automaton.iter(letters)}
+        longest: list[str | None] = [None] * (len(letters) + 1)
+        for end, token in self._automaton.iter(letters):
+            longest[end + 1 - len(token)] = token
         shorter, fits = self._longest_prefixes, self._fits
         tokens, given_up = [], set()
         position, token = 0, longest[0]
@@ -76,7 +78,7 @@ class Vocabulary:
             elif position + len(token) not in given_up and (not tokens or fits[tokens[-1], token]):
                 tokens.append(token)
                 position += len(token)
-                token = longest.get(position)
+                token = longest[position]
             else:
                 token = shorter[token]
         return tokens
