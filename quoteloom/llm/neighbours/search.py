@@ -22,9 +22,11 @@ from quoteloom.llm.tables import read_corpus_table
 from quoteloom.llm.workers import ship_library
 from quoteloom.session import materialize
 
-# A shard holds about this many coordinates, and a block this many queries.
-SHARD_VALUES = 2**20
-BLOCK_QUERIES = 1024
+# A shard holds at most about this many coordinates, and a block this many queries.
+SHARD_VALUES = 2**22
+BLOCK_QUERIES = 8192
+# Shards are made smaller, down to this many vectors, if that keeps more cores busy.
+SMALLEST_SHARD = 8192
 
 _SAMPLE_ROWS = 256
 _HIT_SCHEMA = "query_id long, vec_id long, score double"
@@ -61,7 +63,8 @@ def build_index(
     norm = F.aggregate("embedding", F.lit(0.0), F.hypot)
     count, dimension, radius = usable.agg(F.count("*"), F.max(F.size("embedding")), F.max(norm)).fillna(1).first()
     rows = usable.withColumn("embedding", _resized(dimension))
-    shards = max(1, math.ceil(count * max(64, dimension) / SHARD_VALUES))
+    to_fill_cores = min(vectors.sparkSession.sparkContext.defaultParallelism, math.ceil(count / SMALLEST_SHARD))
+    shards = max(1, to_fill_cores, math.ceil(count * max(64, dimension) / SHARD_VALUES))
 
     trial = _drawn(_usable(queries).withColumn("embedding", _resized(dimension)), sample_queries)
     answers = exact_neighbours(rows, trial, k).join(rows, "vec_id").select("query_id", "embedding").toArrow()
