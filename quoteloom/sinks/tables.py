@@ -25,6 +25,7 @@ from quoteloom.session import running_query
 COMMIT = "commit_no"
 # The commit that holds a table's starting rows; micro-batches count from 0.
 INITIAL_COMMIT = -1
+COMMITS_PER_PARTITION = 30
 
 _ADDING, _REPLACING = "adding", "replacing"
 _written_by_this_process: set[str] = set()
@@ -203,6 +204,11 @@ class AppendTable(ParquetTable):
         self.recover()
         self._store(self._numbered(rows, through), through, _REPLACING, partitions, maxRecordsPerFile=rows_per_file)
 
+    def merge_commits(self, partitions: Iterable[object]) -> None:
+        """Rewrite as one those partitions that have gathered many commits. For tables that every batch reads."""
+        if crowded := [value for value in partitions if len(commits_in(self.place_of(value))) > COMMITS_PER_PARTITION]:
+            self.rewrite(self.read(crowded).hint("rebalance", self.partition_by), crowded, self.last_commit())
+
     def read_commit(self, commit_no: int) -> DataFrame:
         """The rows that one commit added; none if it was never made."""
         places = map(self.place_of, self.partitions() if self.partition_by else [None])

@@ -52,6 +52,7 @@ class DetailPriceCheck(MicroBatchJob):
         nearby = self.prices.read([*days, *[day - timedelta(days=1) for day in days]])
         paired = self._pair(materialize(documents), nearby.where(_sent_in(start - self.tolerance_micros, end)))
         self.pairs.write(paired, batch_no)
+        self.prices.merge_commits(days)
 
     def finish(self) -> None:
         self.pairs.fold_if_cheap()

@@ -36,6 +36,7 @@ class ResendFilter(MicroBatchJob):
         return with_id(stream)
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
+        self.remembered.recover()
         seen = self.remembered.read()
         first = F.min_by("quote_id", F.struct("batch_no", "quote_id")).alias("quote_id")
         originals = batch.groupBy(*OBSERVATION.names).agg(first).join(seen, OBSERVATION.names, "anti")
@@ -59,6 +60,7 @@ class ResendFilter(MicroBatchJob):
         for hour in hours:
             if timedelta(hours=hours[-1] - hour - 1) >= self.lateness:
                 self.remembered.retire(self.remembered.place_of(hour))
+        self.remembered.merge_commits(hours)
 
     def _horizon(self, observations: DataFrame) -> Column:
         """The earliest time that is not late. The newest observation is always among those remembered."""

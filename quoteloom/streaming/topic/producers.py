@@ -42,7 +42,9 @@ class ReplyProducer(MicroBatchJob):
         return chosen.select(*LEDGER.names, "msg_key", "body")
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        handled = self.ledger.read(distinct_values(batch, "fetch_day"))
+        days = distinct_values(batch, "fetch_day")
+        self.ledger.recover()
+        handled = self.ledger.read(days)
         new = batch.join(handled, "response_id", "anti").dropDuplicates(["response_id"])
         skip_reason = F.coalesce("skip_reason", F.when(~is_json(F.col("body")), "not_json"))
         judged = materialize(new.withColumn("skip_reason", skip_reason))
@@ -56,6 +58,7 @@ class ReplyProducer(MicroBatchJob):
         )
         self.topic.publish(messages, writer_name(self.target), batch_no)
         self.ledger.write(judged, batch_no)
+        self.ledger.merge_commits(days)
 
 
 class SnapshotProducer(ReplyProducer):

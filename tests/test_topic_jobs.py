@@ -9,6 +9,7 @@ from quoteloom.catalog import JOBS
 from quoteloom.plans.ingest.responses import load_market_replies
 from quoteloom.plans.operations.topic import group_lag
 from quoteloom.schemas import API_RESPONSE, BIGINT, BINARY, CONSUMER_OFFSET, INT, MESSAGE, STRING, TIMESTAMP, record
+from quoteloom.sinks import tables
 from quoteloom.sources import datasets
 from quoteloom.sources.responses import land_responses, stream_landed_responses
 from quoteloom.sources.topics import FolderTopic, KafkaTopic, from_kafka, to_kafka
@@ -90,12 +91,13 @@ def test_a_reply_that_lands_late_reaches_a_tail_that_started_before(spark, tmp_p
     assert prices(inspector.read()) == [("a", 1.0)]
 
 
-def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, target, monkeypatch):
+def test_a_backlog_is_worked_off_in_bounded_batches_and_the_ledger_merged(spark, tmp_path, target, monkeypatch):
     monkeypatch.setattr(datasets, "MICRO_BATCH_BYTES", 1)
+    monkeypatch.setattr(tables, "COMMITS_PER_PARTITION", 1)
     landing, producer = str(tmp_path / "landing"), SnapshotProducer(spark, target)
     land_responses(frame(spark, API_RESPONSE, [reply(1), reply(2), reply(3)]), landing)
     producer.run(stream_landed_responses(spark, landing))
-    assert producer.ledger.next_commit() == 3
+    assert tables.commits_in(producer.ledger.place_of(at().date())) == [2] and producer.ledger.read().count() == 3
     assert_same_rows(producer.topic.read().select("msg_offset"), [(0,), (1,), (2,)])
 
 
