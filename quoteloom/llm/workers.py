@@ -16,6 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 import quoteloom
 
+CHUNK_BYTES = 2**20
+
 _archives: weakref.WeakKeyDictionary[SparkContext, tempfile.TemporaryDirectory] = weakref.WeakKeyDictionary()
 
 
@@ -51,15 +53,21 @@ def map_text(spark: SparkSession, function: Callable[[str], Any], text: str, res
     The function, with any model that it holds, is broadcast and unpickled once per worker process.
     """
     ship_library(spark)
-    shared = spark.sparkContext.broadcast(function)
-    spark_type = T.DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(spark_type)
+    shared, arrow_type = spark.sparkContext.broadcast(function), to_arrow_type(T.DataType.fromDDL(result_type))
+    per_chunk = chunked_udf(lambda encoded: pa.array(map(shared.value, each_text(encoded)), arrow_type), result_type)
+    return per_chunk(utf8_bytes(text))
+
+
+def chunked_udf(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
+    """An Arrow function that is given about `CHUNK_BYTES` at a time, so that a batch's results never pile up."""
 
-    @F.arrow_udf(spark_type)
-    def per_text(encoded: pa.Array) -> pa.Array:
-        return pa.array(map(shared.value, each_text(encoded)), arrow_type)
+    @F.arrow_udf(result_type)
+    def per_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            rows = max(1, len(batch) * CHUNK_BYTES // max(1, batch.nbytes))
+            yield from (function(batch.slice(start, rows)) for start in range(0, len(batch), rows))
 
-    return per_text(utf8_bytes(text))
+    return per_chunk
 
 
 class Memo(dict):

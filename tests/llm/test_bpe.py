@@ -72,7 +72,7 @@ def test_an_incomplete_vocabulary_and_an_unknown_id_are_refused(vocabulary):
 
 
 def test_table_round_trip(spark, expected):
-    texts = [None, "", "It's <|endoftext|> 12  naïve 🙂\n\n", "\ufeffmarked"]
+    texts = [None, "", "It's <|endoftext|> 12  naïve 🙂\n\n", "\ufeffmarked", *["several chunks " * 50_000] * 6]
     tokenizer = Tokenizer(spark)
     coded = tokenizer.decode(tokenizer.encode(documents(spark, texts)))
     assert column(coded, "token_ids") == [expected(text or "") for text in texts]
