@@ -8,7 +8,7 @@ from quoteloom.operators.keyed import latest_by_key, side_by_side
 from quoteloom.operators.parsing import stamp, with_id
 from quoteloom.schemas import MARKET_STATE, QUOTE_FIELDS, QUOTE_ORDER, QUOTE_VALUES, STRING, TIMESTAMP, record
 from quoteloom.session import work_folder
-from quoteloom.sinks.tables import PublishedTable
+from quoteloom.sinks.state import SnapshotTable
 from quoteloom.sources.datasets import read_table
 
 MERGED_STATE = record(MARKET_STATE, quoted_at=TIMESTAMP, outcome=STRING)
@@ -85,8 +85,8 @@ def merge_quotes_into_state(spark: SparkSession, data_dir: str, target: str | No
 
     The state is the table at `target`, or `market_state` if there is none yet.
     """
-    table = PublishedTable(spark, target or work_folder(spark, "merged-state"), MERGED_STATE)
-    state = table.read() if table.next_commit() > 0 else read_table(spark, data_dir, "market_state")
+    table = SnapshotTable(spark, target or work_folder(spark, "merged-state"), MERGED_STATE)
+    state = table.read() if table.versions.next_commit() > 0 else read_table(spark, data_dir, "market_state")
     table.replace(merge_into_state(read_table(spark, data_dir, "quote_batches"), state))
     return table.read().drop("processed_at")
 

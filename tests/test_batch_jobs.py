@@ -30,7 +30,7 @@ def test_backfill_touches_no_stored_file_and_adds_nothing_twice(spark, target):
     first, second = at().date(), at(days=1).date()
     assert_same_rows(backfill(table, incoming), [(first, 1, 1, 2, 2), (second, 1, 0, 1, 1)])
     assert_same_rows(backfill(table, incoming), [(first, 2, 0, 2, 2), (second, 1, 0, 1, 1)])
-    assert {path.parent.name for path in files ^ set(Path(target).rglob("*.parquet"))} == {f"quote_day={first}"}
+    assert {path.parts[-3] for path in files ^ set(Path(target).rglob("*.parquet"))} == {f"quote_day={first}"}
 
 
 def test_merging_the_same_load_again_changes_no_quote(spark, awkward_dir, target):
