@@ -26,7 +26,7 @@ from quoteloom.session import materialize
 SHARD_VALUES = 2**22
 BLOCK_QUERIES = 8192
 # Shards are made smaller, down to this many vectors, if that keeps more cores busy.
-SMALLEST_SHARD = 8192
+SMALLEST_SHARD = 16_384
 
 _SAMPLE_ROWS = 256
 _HIT_SCHEMA = "query_id long, vec_id long, score double"
