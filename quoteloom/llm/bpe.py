@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.planning import computed_once
 from quoteloom.llm.tables import read_corpus_table, unused_name
-from quoteloom.llm.workers import Memo, chunked_udf, each_text, ship_library, utf8_bytes
+from quoteloom.llm.workers import Memo, each_text, prepare_workers, utf8_bytes
 
 DEFAULT_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -141,7 +141,7 @@ class Tokenizer:
     """
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary | None = None):
-        ship_library(spark)
+        prepare_workers(spark)
         vocabulary = vocabulary or load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS_FILE))
         self._vocabulary = spark.sparkContext.broadcast(vocabulary)
 
@@ -152,19 +152,21 @@ class Tokenizer:
         """
         vocabulary = self._vocabulary
 
+        @F.arrow_udf("array<int>")
         def encode_texts(texts: pa.Array) -> pa.Array:
             return pa.array(map(vocabulary.value.encode, each_text(texts)), pa.list_(pa.int32()))
 
-        return docs.withColumn("token_ids", computed_once(chunked_udf(encode_texts, "array<int>")(utf8_bytes("text"))))
+        return docs.withColumn("token_ids", computed_once(encode_texts(utf8_bytes("text"))))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add `decoded`, the bytes of `token_ids`; empty for a null list. An unknown id is an error."""
         vocabulary = self._vocabulary
 
+        @F.arrow_udf("binary")
         def decode_ids(lists: pa.Array) -> pa.Array:
             return pa.array((vocabulary.value.decode(_ids(ids).tolist()) for ids in lists), pa.binary())
 
-        return encoded.withColumn("decoded", chunked_udf(decode_ids, "binary")("token_ids"))
+        return encoded.withColumn("decoded", decode_ids("token_ids"))
 
     def round_trip(self, docs: DataFrame, packed: bool = False) -> DataFrame:
         """`encode` and then `decode` in one worker process, which halves the memory that the two steps take.
@@ -173,6 +175,7 @@ class Tokenizer:
         """
         vocabulary, ids_type = self._vocabulary, pa.binary() if packed else pa.list_(pa.int32())
 
+        @F.arrow_udf(f"struct<token_ids {'binary' if packed else 'array<int>'}, decoded binary>")
         def encode_and_decode(texts: pa.Array) -> pa.Array:
             encoded = list(map(vocabulary.value.encode, each_text(texts)))
             decoded = pa.array((vocabulary.value.decode(ids.tolist()) for ids in encoded), pa.binary())
@@ -180,8 +183,7 @@ class Tokenizer:
             return pa.StructArray.from_arrays([token_ids, decoded], ["token_ids", "decoded"])
 
         both = unused_name(docs, "coded")
-        both_type = f"struct<token_ids {'binary' if packed else 'array<int>'}, decoded binary>"
-        coded = docs.withColumn(both, computed_once(chunked_udf(encode_and_decode, both_type)(utf8_bytes("text"))))
+        coded = docs.withColumn(both, computed_once(encode_and_decode(utf8_bytes("text"))))
         return coded.withColumns({name: F.col(both)[name] for name in ("token_ids", "decoded")}).drop(both)
 
 

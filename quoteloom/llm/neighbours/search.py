@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.llm.neighbours.hashing import BucketDirectory, HashTables, tune
 from quoteloom.llm.tables import read_corpus_table
-from quoteloom.llm.workers import ship_library
+from quoteloom.llm.workers import prepare_workers
 from quoteloom.session import materialize
 
 # A shard holds at most about this many coordinates, and a block this many queries.
@@ -58,7 +58,7 @@ def build_index(
     vectors: DataFrame, queries: DataFrame, k: int, recall: float, sample_queries: int = 100
 ) -> VectorIndex:
     """Index every vector, in tables tuned until `sample_queries` of the queries reach `recall` against brute force."""
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     usable = materialize(_usable(vectors))
     norm = F.aggregate("embedding", F.lit(0.0), F.hypot)
     count, dimension, radius = usable.agg(F.count("*"), F.max(F.size("embedding")), F.max(norm)).fillna(1).first()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quoteloom.llm.tables import read_corpus_table, unused_name
-from quoteloom.llm.workers import ship_library, utf8_bytes
+from quoteloom.llm.workers import prepare_workers, utf8_bytes
 from quoteloom.session import materialize
 
 # The multiplier of the published algorithm's 64-bit linear congruential generator.
@@ -38,7 +38,7 @@ def shard_of(rows: DataFrame, shards: int, key: str = "doc_id") -> Column:
     """The shard, from 0, of each row. An integer key is used as it is, any other is hashed, and null counts as 0."""
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     @F.arrow_udf("int")
     def jump(keys: pa.Array) -> pa.Array:

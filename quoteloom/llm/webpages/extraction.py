@@ -11,7 +11,7 @@ from quoteloom.llm.tables import read_corpus_table
 from quoteloom.llm.webpages.blocks import leaf_blocks
 from quoteloom.llm.webpages.crf import ChainField, fit_chain_field
 from quoteloom.llm.webpages.layouts import composed_pages
-from quoteloom.llm.workers import each_text, map_text, ship_library, utf8_bytes
+from quoteloom.llm.workers import each_text, map_text, prepare_workers, utf8_bytes
 
 # For training, a page is cut into chains of this many blocks. Decoding takes it whole.
 _CHAIN_BLOCKS = 64
@@ -26,7 +26,7 @@ def labelled_by_markup(pages: DataFrame, sample_size: int = 400) -> DataFrame:
 
 def fit_extractor(labelled: DataFrame, sample_size: int = 1500) -> ChainField:
     """Train on at most `sample_size` chains from rows of `html` and `main_text`, which has a line per main block."""
-    ship_library(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     step_type = pa.struct({"features": pa.string(), "label": pa.bool_()})
 
     @F.arrow_udf("array<array<struct<features string, label boolean>>>")

@@ -16,17 +16,28 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 import quoteloom
 
-CHUNK_BYTES = 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**20
 
 _archives: weakref.WeakKeyDictionary[SparkContext, tempfile.TemporaryDirectory] = weakref.WeakKeyDictionary()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the code to the executors, and make the session's Arrow batches small unless it has chosen a size.
+
+    A batch is held several times over outside the heap, in the JVM and in Python. At Spark's default of
+    64 MB, that takes hundreds of megabytes per core, which the processes do not give back.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    _send_code(spark.sparkContext)
+
+
+def _send_code(context: SparkContext) -> None:
     """Make the library importable in the tasks of this application, installed on the executors or not.
 
     Spark itself hands the archive to every executor, late ones too; none reads the folder it is built in.
     """
-    context = spark.sparkContext
     if context in _archives:
         return
     package, folder = Path(quoteloom.__file__).parent, tempfile.TemporaryDirectory(prefix="quoteloom-code-")
@@ -52,22 +63,14 @@ def map_text(spark: SparkSession, function: Callable[[str], Any], text: str, res
 
     The function, with any model that it holds, is broadcast and unpickled once per worker process.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     shared, arrow_type = spark.sparkContext.broadcast(function), to_arrow_type(T.DataType.fromDDL(result_type))
-    per_chunk = chunked_udf(lambda encoded: pa.array(map(shared.value, each_text(encoded)), arrow_type), result_type)
-    return per_chunk(utf8_bytes(text))
-
-
-def chunked_udf(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
-    """An Arrow function that is given about `CHUNK_BYTES` at a time, so that a batch's results never pile up."""
 
     @F.arrow_udf(result_type)
-    def per_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            rows = max(1, len(batch) * CHUNK_BYTES // max(1, batch.nbytes))
-            yield from (function(batch.slice(start, rows)) for start in range(0, len(batch), rows))
+    def per_text(encoded: pa.Array) -> pa.Array:
+        return pa.array(map(shared.value, each_text(encoded)), arrow_type)
 
-    return per_chunk
+    return per_text(utf8_bytes(text))
 
 
 class Memo(dict):
