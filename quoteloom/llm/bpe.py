@@ -8,6 +8,7 @@ Bytes are held as Latin-1 characters, because the automaton works on strings.
 
 import base64
 import os
+import re
 import struct
 from functools import cached_property, lru_cache
 from itertools import pairwise
@@ -29,6 +30,21 @@ DEFAULT_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # The pieces that are encoded separately: contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers added after Unicode 16. `regex` knows them, but tiktoken splits them as signs.
+_NEWER_CHARACTERS = (
+    r"՘֋-֌࢏౜೜₏₝-₟꟎-꟏꟒꟔꟝꟢꟱꭬-꭭"
+    r"\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    r"\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    r"\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    r"\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    r"\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    r"\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    r"\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    r"\U0003d000-\U0003fc3f"
+)
+# The single range in front lets a search pass over Latin, Greek and Cyrillic without trying the whole list.
+_NEWER_CHARACTER = re.compile(rf"[՘-\U0003fc3f](?<=[{_NEWER_CHARACTERS}])")
+
 _NO_RANK = 2**32
 # A worker remembers this many pieces and as many pairs of tokens, in about 80 MB.
 _REMEMBERED = 340_000
@@ -47,8 +63,7 @@ class Vocabulary:
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids of a text."""
-        pieces = self.splitter.findall(text, concurrent=False)
-        return np.frombuffer(b"".join(map(self._packed_ids.__getitem__, pieces)), "<i4")
+        return np.frombuffer(b"".join(map(self._packed_ids.__getitem__, self._pieces(text))), "<i4")
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that the ids stand for."""
@@ -57,6 +72,12 @@ class Vocabulary:
         except KeyError as error:
             raise ValueError(f"{error} is no token id of this vocabulary") from None
 
+    def _pieces(self, text: str) -> list[str]:
+        if text.isascii() or not _NEWER_CHARACTER.search(text):
+            return self.splitter.findall(text, concurrent=False)
+        with_signs = _NEWER_CHARACTER.sub("\ufffd", text)
+        return [text[match.start() : match.end()] for match in self.splitter.finditer(with_signs)]
+
     def _pack(self, piece: str) -> bytes:
         letters = piece.encode().decode("latin-1")
         tokens = [letters] if letters in self.ranks else self._backtrack(letters)

@@ -13,6 +13,9 @@ from quoteloom.session import materialize
 # A longer item is indexed as several entries, so that each of them fits a passage.
 ENTRY_WORDS = 64
 
+# A question or answer that fills less of an entry than this could not retrieve it, and gets an entry of its own.
+_MINOR_SHARE = 0.45
+
 _K1, _B = 1.2, 0.75
 _ANSWER_START = r"(?i)\s(?=answer\s*:)|\n(?=a\s*:)|(?<=\?)\s(?=[^?]*+\z)"
 
@@ -30,36 +33,42 @@ def questions_and_answers(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", parts[0].alias("question"), parts[1].alias("answer"))
 
 
-def weighted_shards(items: DataFrame, shard_words: int) -> Iterator[list[Row]]:
+def weighted_shards(items: DataFrame, shard_words: int, fewest_words: int = 10) -> Iterator[list[Row]]:
     """The distinct items in lists of about `shard_words` words, as `item_id`, `question`, `answer`, `entries`.
 
     Question and answer are lists of words. An entry maps its terms to their share of the BM25 score
     that it would give itself. Term statistics cover all items, so the sharding changes no score.
+    A question or answer of under `fewest_words` is only indexed together with the rest of its item.
     """
     spark = items.sparkSession
     parts = (map_text(spark, plain_words, name, "array<binary>").alias(name) for name in ("question", "answer"))
     distinct = items.select(F.col("item_id").cast("long"), *parts).distinct()
-    words = F.concat("question", "answer")
-    keyed = materialize(
-        distinct.withColumns(
-            {"item": F.monotonically_increasing_id(), "pieces": F.ceil(F.size(words) / ENTRY_WORDS).cast("int")}
-        )
-    ).where(F.col("pieces") > 0)
-    total_words, total_entries = keyed.agg(F.sum(F.size(words)), F.sum("pieces")).first()
+    keyed = materialize(distinct.withColumn("item", F.monotonically_increasing_id()))
+    stretches = _stretches(keyed, fewest_words)
+    total_words, total_entries = stretches.agg(F.sum(F.size("words")), F.sum("pieces")).first()
     if not total_words:
         return
-    weighted = materialize(keyed.join(_entries(keyed, total_words, total_entries), "item"))
+    weighted = materialize(keyed.join(_entries(stretches, total_words, total_entries), "item"))
     shards = math.ceil(total_words / shard_words)
     for shard in range(shards):
         own = weighted.where(F.pmod(F.xxhash64("item"), F.lit(shards)) == shard)
         yield own.select("item_id", "question", "answer", "entries").collect()
 
 
-def _entries(items: DataFrame, total_words: int, total_entries: int) -> DataFrame:
-    words = F.concat("question", "answer")
-    terms = items.select("item", (F.size(words) / F.col("pieces")).alias("length"), words.alias("words"))
-    terms = terms.select("item", "length", F.posexplode("words").alias("place", "term"))
-    piece = F.floor(F.col("place") / F.col("length")).alias("piece")
+def _stretches(items: DataFrame, fewest_words: int) -> DataFrame:
+    """The `words` of each whole item and of its minor parts, with the number of `pieces` to cut them into."""
+    whole = F.concat("question", "answer")
+    enough = _MINOR_SHARE * F.least(F.size(whole), F.lit(ENTRY_WORDS))
+    minor_parts = F.filter(F.array("question", "answer"), lambda part: F.size(part).between(fewest_words, enough))
+    stretches = items.select("item", F.posexplode(F.concat(F.array(whole), minor_parts)).alias("stretch", "words"))
+    return stretches.where(F.size("words") > 0).withColumn("pieces", F.ceil(F.size("words") / ENTRY_WORDS))
+
+
+def _entries(stretches: DataFrame, total_words: int, total_entries: int) -> DataFrame:
+    length = (F.size("words") / F.col("pieces")).alias("length")
+    terms = stretches.select("item", "stretch", length, "words")
+    terms = terms.select("item", "stretch", "length", F.posexplode("words").alias("place", "term"))
+    piece = F.struct("stretch", F.floor(F.col("place") / F.col("length")).alias("number")).alias("piece")
     postings = terms.groupBy("item", piece, "length", "term").agg(F.count("*").alias("uses"))
     holders = postings.groupBy("term").agg(F.count("*").alias("holders"))
 

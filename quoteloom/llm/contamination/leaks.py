@@ -90,7 +90,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), s
     items count once, null ids are passed on, other columns are ignored, and no items means no leaks.
     """
     spark = docs.sparkSession
-    finders = (_LeakFinder(shard, rule) for shard in weighted_shards(items, shard_words))
+    finders = (_LeakFinder(shard, rule) for shard in weighted_shards(items, shard_words, rule.fewest_words))
     results = [map_text(spark, finder, "text", LEAKS_TYPE) for finder in finders] or [F.array().cast(LEAKS_TYPE)]
     scans = (docs.select("doc_id", "text", computed_once(leaks).alias("leaks")) for leaks in results)
     leaky = reduce(DataFrame.unionByName, scans).where(F.size("leaks") > 0)
@@ -104,18 +104,27 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRu
     return lookup(docs.withColumn(key, F.md5("text")), leaky, [key], "anti").drop(key)
 
 
-def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items of the table `benchmark`."""
-    return questions_and_answers(read_corpus_table(spark, data_dir, "benchmark"))
-
+def summarize_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+    """Per row of `docs`: `doc_id`, `contaminated`, `n_items` and the clearest leak, of the least `item_id` on a tie.
 
-def flag_contaminated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the number of benchmark items it leaks and the clearest of them, the least id on a tie."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    A row is judged by its own text, also if its id is null or repeated. A clean one has no item and evidence of 0.
+    """
     evidence = ["score", "question_overlap", "answer_overlap"]
     clarity = F.struct(F.col("question_overlap") + F.col("answer_overlap"), "score", F.bitwise_not("item_id"))
     clearest = F.max_by(F.struct("item_id", *evidence), clarity).alias("clearest")
-    leaks = find_leaks(docs, read_benchmark(spark, data_dir)).groupBy("doc_id")
-    flagged = docs.select("doc_id").join(leaks.agg(F.count("*").alias("n_items"), clearest), "doc_id", "left")
+    # Inside a struct, a null id is counted too.
+    n_items = F.count_distinct(F.struct("item_id")).alias("n_items")
+    per_text = materialize(find_leaks(docs, items, rule).groupBy("text_md5").agg(n_items, clearest))
+    flagged = lookup(docs.select("doc_id", F.md5("text").alias("text_md5")), per_text, ["text_md5"])
     report = flagged.select("doc_id", F.col("n_items").isNotNull().alias("contaminated"), "n_items", "clearest.*")
     return report.fillna(0, ["n_items", *evidence])
+
+
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items of the table `benchmark`."""
+    return questions_and_answers(read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def flag_contaminated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the number of benchmark items it leaks and the clearest of them."""
+    return summarize_leaks(read_corpus_table(spark, data_dir, "documents"), read_benchmark(spark, data_dir))

@@ -91,9 +91,9 @@ def _class_table() -> np.ndarray:
         if character.isspace():
             return " "
         category = unicodedata.category(character)
-        return character if character.isascii() and category[0] in "PS" else _CLASSES.get(category) or _CLASSES[
-            category[0]
-        ]
+        if character.isascii() and category[0] in "PS":
+            return character
+        return _CLASSES.get(category) or _CLASSES[category[0]]
 
     return np.frombuffer("".join(map(class_of, map(chr, range(sys.maxunicode + 1)))).encode(), np.uint8)
 

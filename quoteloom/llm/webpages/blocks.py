@@ -3,9 +3,9 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from quoteloom.llm.webpages.markup import END, START, read_attributes, read_markup
 from quoteloom.llm.workers import Memo
 
 # Groups of HTML elements.
@@ -66,43 +66,65 @@ class _Element:
     prose: float = 0
 
 
-def _roles(names: str) -> list[str]:
+class _Traits(NamedTuple):
+    """What a start tag says of its element."""
+
+    roles: list[str]
+    hidden: bool
+    links: bool
+
+
+def _traits(start_tag: str) -> _Traits:
+    tag, _, written = start_tag.partition(" ")
+    attributes = {} if tag in ("html", "body") else read_attributes(written)
+    names = " ".join([tag, *(attributes.get(name, "") for name in ("class", "id", "role"))])
     classes = ({word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)} for name in names.split())
     found = {_ROLE_OF.get(word) for words in classes if not words & _MODIFIERS for word in words}
-    return [role for role in _ROLE_WORDS if role in found]
+    hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
+    return _Traits([role for role in _ROLE_WORDS if role in found], hidden, "href" in attributes)
 
 
-_roles_of = Memo(_roles, capacity=50_000)
+_traits_of = Memo(_traits, capacity=50_000)
 
 
-class _Reader(HTMLParser):
+class _Reader:
     """Follows the open elements, forgiving missing and stray end tags as browsers do."""
 
     def __init__(self):
-        super().__init__()
         self.current = _Element("", None, frozenset(), "none", False, 0)
         self.open_tags, self.title, self.in_link = Counter(), "", False
         self.pieces, self.linked_chars = [], 0
         self.leaves: list[tuple[str, float, _Element]] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        named = dict(attrs)
+    def read(self, html: str) -> None:
+        for kind, value, attributes in read_markup(html):
+            if kind == START:
+                self._start(value, _traits_of[f"{value} {attributes}"])
+            elif kind == END:
+                self._end(value)
+            else:
+                self._add_text(value)
+        while self.current.parent:
+            self._end(self.current.tag)
+        self._end_leaf()
+
+    def _start(self, tag: str, traits: _Traits) -> None:
         if is_block := tag in _BLOCK or "-" in tag:
-            self.end_leaf()
+            self._end_leaf()
             while tag in _ENDED_BY.get(self.current.tag, ()):
-                self.handle_endtag(self.current.tag)
+                self._end(self.current.tag)
         elif tag == "a":
-            self.in_link = "href" in named
+            self.in_link = traits.links
         elif tag == "br":
-            self.handle_data(" ")
-        hidden = "hidden" in named or _INVISIBLE.search(named.get("style") or "")
-        unread = self.current.unread or tag in _UNREAD or bool(hidden and tag != "body")
+            self._add_text(" ")
+        # An advert inside a line forms no block that the model could reject.
+        inline_advert = not is_block and "advert" in traits.roles
+        unread = self.current.unread or tag in _UNREAD or traits.hidden or inline_advert
         if tag not in _VOID and (is_block or unread):
-            self._open(tag, named, unread)
+            self._open(tag, traits.roles, unread)
 
-    def _open(self, tag: str, attributes: dict[str, str | None], unread: bool) -> None:
-        names = " ".join(filter(None, (tag, *map(attributes.get, ("class", "id", "role")))))
-        parent, roles = self.current, [] if tag == "body" else _roles_of[names]
+    def _open(self, tag: str, roles: list[str], unread: bool) -> None:
+        parent = self.current
         # The header of an article is another thing than the header of a site.
         scope = "article " if "in article" in parent.ancestry else "main " if "role content" in parent.ancestry else ""
         own = {f"in {tag if tag in _BLOCK else 'div'}", *(f"role {scope * (role == 'header')}{role}" for role in roles)}
@@ -111,27 +133,24 @@ class _Reader(HTMLParser):
         self.current = _Element(tag, parent, ancestry, nearest_role, unread, len(self.leaves))
         self.open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         self.in_link = self.in_link and tag != "a" and tag not in _BLOCK
         while self.open_tags[tag]:
-            self.end_leaf()
+            self._end_leaf()
             closed, self.current = self.current, self.current.parent
             closed.end_block = len(self.leaves)
             self.open_tags[closed.tag] -= 1
             if closed.tag == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
         if not self.current.unread:
             self.pieces.append(data)
             self.linked_chars += len(data.strip()) * self.in_link
         elif self.current.tag == "title":
             self.title = self.title or " ".join(data.split())
 
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        return self.parse_bogus_comment(start, report)
-
-    def end_leaf(self) -> None:
+    def _end_leaf(self) -> None:
         if self.pieces and not self.current.unread:
             if text := " ".join("".join(self.pieces).split()):
                 self.leaves.append((text, min(1.0, self.linked_chars / len(text)), self.current))
@@ -141,12 +160,7 @@ class _Reader(HTMLParser):
 def leaf_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with character references decoded and white space collapsed."""
     reader = _Reader()
-    # Python refuses to read a number of thousands of digits; it would be no character anyway.
-    reader.feed(re.sub(r"&#\d{100,};?", "�", html))
-    reader.close()
-    while reader.current.parent:
-        reader.handle_endtag(reader.current.tag)
-    reader.end_leaf()
+    reader.read(html)
 
     containers = [element.parent or element for *_, element in reader.leaves]
     for (text, linked, element), container in zip(reader.leaves, containers):

@@ -50,9 +50,8 @@ class _Page:
         heading = self._kept("h1", title) if chance.random() < 0.9 else ""
         if self.style == "semantic" and chance.random() < 0.4:
             heading = f"<header>{heading}</header>"
-        insets = (
-            self._advert, self._links, self._aside, self._notice, self._form, self._nav
-        ) if marked else (self._links,)
+        marked_insets = [self._advert, self._links, self._aside, self._notice, self._form, self._nav]
+        insets = marked_insets if marked else [self._links]
         sections = range(chance.randint(1 if marked else 4, 12))
         body = "".join(self._section() + self._some(*insets, share=0.04) for _ in sections)
         body = chance.choice(["{}", "{}", "<div>{}</div>", "<section>{}</section>"]).format(body)
@@ -99,14 +98,12 @@ class _Page:
         return self._part("notice", self.chance.choice(["{} {}", "<p>{} {}</p>"]).format(self._words(4, 25), phrase))
 
     def _advert(self) -> str:
-        return self._part(
-            "advert", self.chance.choice([self._blurb(), self._words(2, 15) + ".", self._link_list(3, 9)])
-        )
+        forms = [self._blurb(), self._words(2, 15) + ".", self._link_list(3, 9)]
+        return self._part("advert", self.chance.choice(forms))
 
     def _aside(self) -> str:
-        return self._part(
-            "aside", self._some(self._label, self._blurb, self._blurb) + self._some(self._links, share=0.7)
-        )
+        notes = self._some(self._label, self._blurb, self._blurb)
+        return self._part("aside", notes + self._some(self._links, share=0.7))
 
     def _form(self) -> str:
         return self._part("form", self._some(self._blurb) + f"<label>{self._words(1, 4)}</label><input>")
@@ -117,13 +114,11 @@ class _Page:
 
     def _comments(self) -> str:
         def comment() -> str:
-            return self._part(
-                "comment", self._some(lambda: f"<div>{self._words(1, 3)}</div>", share=0.7) + self._blurb()
-            )
+            author = self._some(lambda: f"<div>{self._words(1, 3)}</div>", share=0.7)
+            return self._part("comment", author + self._blurb())
 
-        return self._part(
-            "comments", self._some(self._label) + "".join(comment() for _ in range(self.chance.randint(1, 5)))
-        )
+        heading = self._some(self._label)
+        return self._part("comments", heading + "".join(comment() for _ in range(self.chance.randint(1, 5))))
 
     def _part(self, name: str, inner: str) -> str:
         tag, classes = _PARTS[name]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import COLUMNS, STAGES
 from quoteloom.llm.bpe import Tokenizer
-from quoteloom.llm.contamination.leaks import drop_contaminated, find_leaks
+from quoteloom.llm.contamination.leaks import drop_contaminated, find_leaks, summarize_leaks
 from quoteloom.llm.credentials import redact_secrets
 from quoteloom.llm.duplicates.components import drop_near_duplicates, near_duplicates
 from quoteloom.llm.licences.scan import find_licences
@@ -59,6 +59,7 @@ PASSING_COLUMNS_ON = {
 REPORTS = {
     "duplicates": (near_duplicates, 9),
     "contamination": (lambda docs: find_leaks(docs, items_of(docs)), 3),
+    "contamination summary": (lambda docs: summarize_leaks(docs, items_of(docs)), 9),
     "neighbours": (lambda rows: nearest_neighbours(rows, rows), 12),
 }
 

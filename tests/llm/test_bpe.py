@@ -5,6 +5,7 @@ import os
 import random
 import struct
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -40,13 +41,22 @@ def expected(vocabulary):
 
 
 @settings(max_examples=500, deadline=None)
-@given(text=st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("ab '\n\t\x00\x1c\x85\xa0s1é=-"))
+@given(text=st.text(st.characters(exclude_categories=["Cs"])) | st.text("ab '\n\t\x00\x1c\x85\xa0s1é=-"))
 def test_any_text_is_encoded_as_by_tiktoken_and_comes_back(vocabulary, expected, text):
     ids = vocabulary.encode(text).tolist()
     assert ids == expected(text)
     assert vocabulary.decode(ids) == text.encode()
 
 
+def test_every_character_is_split_off_as_by_tiktoken():
+    # With these tokens, the ids show whether a piece goes on after a letter, a digit or a sign.
+    bridges = [bytes([first, second]) for first in b"a1." for second in range(0xC2, 0xF5)]
+    vocabulary = Vocabulary(BYTES | {token: 256 + rank for rank, token in enumerate(bridges)})
+    characters = (chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000)
+    text = "".join(f"a{character}1{character}.{character}" for character in characters)
+    assert np.array_equal(vocabulary.encode(text), tiktoken_of(vocabulary).encode_ordinary(text))
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_vocabularies_with_unreachable_tokens_and_shuffled_ranks(seed):
     chance = random.Random(seed)

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from quoteloom.llm.contamination.items import questions_and_answers, weighted_shards
-from quoteloom.llm.contamination.leaks import drop_contaminated, find_leaks, flag_contaminated
+from quoteloom.llm.contamination.leaks import drop_contaminated, find_leaks, flag_contaminated, summarize_leaks
 from quoteloom.llm.contamination.wand import ImpactIndex
 from quoteloom.llm.tables import read_corpus_table
 from tests.llm.corpus import column, documents, prose, words
@@ -83,6 +83,26 @@ def test_rows_are_dropped_by_their_text_whatever_their_id(spark):
     assert drop_contaminated(docs, spark.createDataFrame([], ITEM)).count() == 4
 
 
+def test_a_short_question_or_answer_leaks_without_the_rest_of_its_item(spark):
+    rows = [(0, prose(12, 1), prose(50, 2)), (1, prose(300, 3), prose(11, 4)), (2, prose(50, 5), prose(6, 6))]
+    texts = [f"{prose(90, 7)} {part} {prose(90, 8)}" for part in (rows[0][1], rows[1][2], rows[2][2])]
+    leaks = find_leaks(documents(spark, texts), spark.createDataFrame(rows, ITEM))
+    assert sorted(map(tuple, leaks.drop("text_md5").collect())) == [(0, 0, 1, 1, 0), (1, 1, 1, 0, 1)]
+
+
+def test_the_summary_judges_rows_with_null_and_repeated_ids_by_their_own_text(spark):
+    one, other = prose(40, 1), prose(40, 2)
+    docs = documents(spark, [one, one, one, "clean", f"{other} {one}", None], [None, 1, 1, 1, 2, 3])
+    report = summarize_leaks(docs, spark.createDataFrame([(7, one, None), (8, other, None)], ITEM))
+    assert Counter(row[:4] for row in report.collect()) == {
+        (None, True, 1, 7): 1,
+        (1, True, 1, 7): 2,
+        (1, False, 0, None): 1,
+        (2, True, 2, 7): 1,
+        (3, False, 0, None): 1,
+    }
+
+
 def test_sample_corpus(spark, sample_dir):
     items = column(read_corpus_table(spark, sample_dir, "benchmark"), "text", "item_id")
     texts = column(read_corpus_table(spark, sample_dir, "documents"), "text")

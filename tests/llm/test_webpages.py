@@ -3,6 +3,7 @@
 import html
 import random
 import re
+import time
 from itertools import product
 
 import numpy as np
@@ -82,6 +83,33 @@ def test_blocks_hold_visible_text_only():
     assert texts_of(page) == ["One & two <3>!", "Next", "before", "inner", "after", "end"]
 
 
+@pytest.mark.parametrize(
+    ("page", "texts"),
+    [
+        ("""<P TITLE="a > b" alt='<p>'>one</P>""", ["one"]),
+        ("<p>1 < 2 <3 </> ok<p class='never closed>lost", ["1 < 2 <3 ok"]),
+        ("<p>a<!-->b<!--->c<!-- > --!>d<!-- lost", ["abcd"]),
+        ("<p>a<svg/>b<script src='x'/>c<SCRIPT>'</scripts>'</Script >d", ["abcd"]),
+        ("<p>a<textarea></p>no</textarea>b", ["ab"]),
+        ("<p>a <span class=ad>buy <b>now</b></span> b<ins class='adsbygoogle'>buy</ins>", ["a b"]),
+        ("<html hidden class=ads><body style='display:none'><p title='hidden'>shown", ["shown"]),
+    ],
+)
+def test_odd_markup(page, texts):
+    assert texts_of(page) == texts
+
+
+def test_a_slash_that_ends_an_address_does_not_end_the_link():
+    assert "links 3" in leaf_blocks("<a href=/news/>News</a>")[0].features
+
+
+@pytest.mark.parametrize("unit", ["<a ", "<a b='", '<a b="c" ', "<!--", "</", "<?", "<![", "<script>", "<a =", "&a"])
+def test_endless_broken_markup_is_read_in_one_pass(unit):
+    start = time.process_time()
+    assert texts_of("<p>kept</p>" + unit * 100_000)[0] == "kept"
+    assert time.process_time() - start < 10
+
+
 @given(
     st.lists(st.sampled_from([*"<>/!-[&#;'\"= ", "p", "a", "div", "li", "script", "hidden", "9" * 5000])).map("".join)
 )
