@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import filterfalse
 from typing import NamedTuple
 
 from quoteloom.llm.webpages.markup import END, START, read_attributes, read_markup
@@ -44,6 +45,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # In a class such as `has-sidebar`, the role belongs to something inside the element.
 _MODIFIERS = {"has", "with", "no", "tag", "category"}
+# A generated name such as `css-1ad3f` spells a role only by accident.
+_GENERATED = re.compile("[0-9][a-wyzA-Z]")
 
 
 class Block(NamedTuple):
@@ -57,6 +60,8 @@ class Block(NamedTuple):
 @dataclass(slots=True, eq=False)
 class _Element:
     tag: str
+    # An inline element ends with the block around it; any other names itself here.
+    ends_with: str
     parent: "_Element | None"
     ancestry: frozenset[str]
     nearest_role: str
@@ -78,7 +83,8 @@ def _traits(start_tag: str) -> _Traits:
     tag, _, written = start_tag.partition(" ")
     attributes = {} if tag in ("html", "body") else read_attributes(written)
     names = " ".join([tag, *(attributes.get(name, "") for name in ("class", "id", "role"))])
-    classes = ({word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)} for name in names.split())
+    chosen = filterfalse(_GENERATED.search, names.split())
+    classes = ({word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)} for name in chosen)
     found = {_ROLE_OF.get(word) for words in classes if not words & _MODIFIERS for word in words}
     hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
     return _Traits([role for role in _ROLE_WORDS if role in found], hidden, "href" in attributes)
@@ -91,7 +97,7 @@ class _Reader:
     """Follows the open elements, forgiving missing and stray end tags as browsers do."""
 
     def __init__(self):
-        self.current = _Element("", None, frozenset(), "none", False, 0)
+        self.current = _Element("", "", None, frozenset(), "none", False, 0)
         self.open_tags, self.title, self.in_link = Counter(), "", False
         self.pieces, self.linked_chars = [], 0
         self.leaves: list[tuple[str, float, _Element]] = []
@@ -111,8 +117,8 @@ class _Reader:
     def _start(self, tag: str, traits: _Traits) -> None:
         if is_block := tag in _BLOCK or "-" in tag:
             self._end_leaf()
-            while tag in _ENDED_BY.get(self.current.tag, ()):
-                self._end(self.current.tag)
+            while tag in _ENDED_BY.get(self.current.ends_with, ()):
+                self._end(self.current.ends_with)
         elif tag == "a":
             self.in_link = traits.links
         elif tag == "br":
@@ -121,16 +127,16 @@ class _Reader:
         inline_advert = not is_block and "advert" in traits.roles
         unread = self.current.unread or tag in _UNREAD or traits.hidden or inline_advert
         if tag not in _VOID and (is_block or unread):
-            self._open(tag, traits.roles, unread)
+            self._open(tag, tag if is_block or tag in _UNREAD else self.current.ends_with, traits.roles, unread)
 
-    def _open(self, tag: str, roles: list[str], unread: bool) -> None:
+    def _open(self, tag: str, ends_with: str, roles: list[str], unread: bool) -> None:
         parent = self.current
         # The header of an article is another thing than the header of a site.
         scope = "article " if "in article" in parent.ancestry else "main " if "role content" in parent.ancestry else ""
         own = {f"in {tag if tag in _BLOCK else 'div'}", *(f"role {scope * (role == 'header')}{role}" for role in roles)}
         ancestry = parent.ancestry if own <= parent.ancestry else parent.ancestry | own
         nearest_role = roles[0] if roles else parent.nearest_role
-        self.current = _Element(tag, parent, ancestry, nearest_role, unread, len(self.leaves))
+        self.current = _Element(tag, ends_with, parent, ancestry, nearest_role, unread, len(self.leaves))
         self.open_tags[tag] += 1
 
     def _end(self, tag: str) -> None:
@@ -186,7 +192,7 @@ def leaf_blocks(html: str) -> list[Block]:
             f"words {min(7, text.count(' ').bit_length())}",
             f"links {round(3 * linked)}",
             f"sentence {text[-1] in '.!?。'}",
-            f"in the title {len(text) > 8 and text in reader.title}",
+            f"in the title {len(text) > 8 and (reader.title.startswith(text) or reader.title.endswith(text))}",
             f"stock phrase {len(text) < 300 and bool(_STOCK_PHRASE.search(text.lower()))}",
         ]
         blocks.append(Block(text, features, "in article" in element.ancestry and _is_unsuspected(element)))

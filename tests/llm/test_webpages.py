@@ -92,6 +92,8 @@ def test_blocks_hold_visible_text_only():
         ("<p>a<svg/>b<script src='x'/>c<SCRIPT>'</scripts>'</Script >d", ["abcd"]),
         ("<p>a<textarea></p>no</textarea>b", ["ab"]),
         ("<p>a <span class=ad>buy <b>now</b></span> b<ins class='adsbygoogle'>buy</ins>", ["a b"]),
+        ("<p>a <span class=ad>never closed<p>b <i hidden>nor this<div>c", ["a", "b", "c"]),
+        ("<p><b class='css-1ad3f'>a</b> <b id='ad9e41'>b</b> <b class='ad-300x250'>buy</b>", ["a b"]),
         ("<html hidden class=ads><body style='display:none'><p title='hidden'>shown", ["shown"]),
     ],
 )
@@ -110,6 +112,12 @@ def test_endless_broken_markup_is_read_in_one_pass(unit):
     assert time.process_time() - start < 10
 
 
+def test_an_endless_title_is_not_searched_for_every_block():
+    start = time.process_time()
+    assert len(leaf_blocks(f"<title>{'ab ' * 1_000_000}</title>" + "<p>ab ab ab ac" * 20_000)) == 20_000
+    assert time.process_time() - start < 10
+
+
 @given(
     st.lists(st.sampled_from([*"<>/!-[&#;'\"= ", "p", "a", "div", "li", "script", "hidden", "9" * 5000])).map("".join)
 )
