@@ -32,7 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The letters and numbers added after Unicode 16. `regex` knows them, but tiktoken splits them as signs.
 _NEWER_CHARACTERS = (
-    r"՘֋-֌࢏౜೜₏₝-₟꟎-꟏꟒꟔꟝꟢꟱꭬-꭭"
+    r"\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c-\uab6d"
     r"\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
     r"\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
     r"\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
@@ -43,7 +43,7 @@ _NEWER_CHARACTERS = (
     r"\U0003d000-\U0003fc3f"
 )
 # The single range in front lets a search pass over Latin, Greek and Cyrillic without trying the whole list.
-_NEWER_CHARACTER = re.compile(rf"[՘-\U0003fc3f](?<=[{_NEWER_CHARACTERS}])")
+_NEWER_CHARACTER = re.compile(rf"[\u0558-\U0003fc3f](?<=[{_NEWER_CHARACTERS}])")
 
 _NO_RANK = 2**32
 # A worker remembers this many pieces and as many pairs of tokens, in about 80 MB.
