@@ -18,7 +18,7 @@ _TITLES = {
     "EPL-2.0": ("Eclipse Public License 2.0",),
     "ISC": ("ISC License",),
     "MIT": ("MIT License",),
-    "MPL-2.0": ("Mozilla Public License, v. 2.0", "Mozilla Public License, Version 2.0"),
+    "MPL-2.0": ("Mozilla Public License, v. 2.0", "Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"),
 }
 
 # The GNU licences: title and versions.
@@ -47,9 +47,13 @@ _COMMONS_VERSIONS = ("2.0", "3.0", "4.0")
 _STATEMENTS = (
     ("All-Rights-Reserved", "All rights reserved."),
     ("CC0-1.0", "CC0 1.0 Universal"),
+    ("ISC", "ISC License"),
+    ("MIT", "MIT License"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
 
+_WITHOUT_IDENTIFIER = {"All-Rights-Reserved", "BSD", *_GNU}
+
 
 def read_templates(folder: str | Path) -> list[Template]:
     """A (licence, wording) pair for each file `<licence>.txt` of a local folder, such as the SPDX list's texts."""
@@ -58,7 +62,9 @@ def read_templates(folder: str | Path) -> list[Template]:
 
 def built_in_templates() -> list[Template]:
     """The templates that a scan uses unless it is given others."""
-    return [*read_templates(Path(__file__).with_name("texts")), *_notices(), *_STATEMENTS]
+    worded = [*read_templates(Path(__file__).with_name("texts")), *_notices(), *_STATEMENTS]
+    identifiers = sorted({licence for licence, _ in worded} - _WITHOUT_IDENTIFIER)
+    return worded + [(licence, f"SPDX-License-Identifier: {licence}") for licence in identifiers]
 
 
 def _notices() -> Iterator[Template]:
@@ -71,6 +77,8 @@ def _notices() -> Iterator[Template]:
             spoken = version.removesuffix(".0")
             yield f"{family}-{version}", f"the {title}, version {spoken}"
             yield f"{family}-{version}", f"the {title} v{spoken}"
+            for lead in ("the", "under", "GNU"):
+                yield f"{family}-{version}", f"{lead} {family}v{spoken}"
             yield f"{family}-{version}", _GNU_HEADER.format(title=title, version=spoken)
     for code, terms in _COMMONS.items():
         for version in _COMMONS_VERSIONS:

@@ -26,6 +26,12 @@ VARIANTS = {
     "under the GNU Lesser General Public License v2.1": "LGPL-2.1",
     "under the GNU General Public License": "GPL",
     "a Creative Commons Attribution–ShareAlike 3.0 licence": "CC-BY-SA-3.0",
+    "// SPDX-License-Identifier: MIT": "MIT",
+    "# SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+    "SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+    "Released under GPLv3.": "GPL-3.0",
+    "Terms: MIT License": "MIT",
+    "Terms: Mozilla Public License 2.0": "MPL-2.0",
 }
 
 
