@@ -9,6 +9,7 @@ from quoteloom.functions.amounts import nan_as_null
 from quoteloom.operators.series import Series, earlier
 
 BOARD_SIZE = 100
+GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def cap_order() -> list[Column]:
@@ -21,16 +22,31 @@ def id_with_largest_cap() -> Column:
     return F.min_by("id", F.when(F.isnotnull("market_cap"), F.struct(-F.col("market_cap"), "id")))
 
 
-def top_by_cap(assets: DataFrame, size: int = BOARD_SIZE, per: Sequence[str] = ()) -> DataFrame:
-    """The first `size` rows, overall or of each group, numbered by `cap_rank` from 1.
+def leading_rows(
+    rows: DataFrame, per: Sequence[str], order: Sequence[Column | str], size: int, place: str, spread_by: str
+) -> DataFrame:
+    """The first `size` rows of each group, numbered from 1 in the column `place`. No task gets a whole group.
 
-    Each task cuts its own rows to `size` before anything is shuffled. Per group, Spark does so up
-    to `spark.sql.optimizer.windowGroupLimitThreshold`, which is 1,000 by default.
+    Up to `GROUP_LIMIT_SETTING` rows, Spark cuts each task's share before the shuffle. For more, a group is first
+    dealt out by the column `spread_by` and every share is cut on its own.
     """
+
+    def cut(uncut: DataFrame, *groups: Column | str) -> DataFrame:
+        numbered = uncut.withColumn(place, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+        return numbered.where(F.col(place) <= size)
+
+    settings = rows.sparkSession.conf
     if not per:
-        assets = assets.orderBy(*cap_order()).limit(size)
-    place = F.row_number().over(Window.partitionBy(*per).orderBy(*cap_order()))
-    return assets.withColumn("cap_rank", place).where(F.col("cap_rank") <= size)
+        rows = rows.orderBy(*order).limit(size)
+    elif size > int(settings.get(GROUP_LIMIT_SETTING)):
+        shares = int(settings.get("spark.sql.shuffle.partitions"))
+        rows = cut(rows, *per, F.pmod(F.xxhash64(spread_by), F.lit(shares)))
+    return cut(rows, *per)
+
+
+def top_by_cap(assets: DataFrame, size: int = BOARD_SIZE, per: Sequence[str] = ()) -> DataFrame:
+    """The first `size` rows, overall or of each group, numbered by `cap_rank` from 1."""
+    return leading_rows(assets, per, cap_order(), size, place="cap_rank", spread_by="id")
 
 
 def rank_all_by_cap(assets: DataFrame) -> DataFrame:

@@ -23,8 +23,9 @@ IS_CUT = "is_cut"
 SLICES_PER_PARTITION = 16
 SMALLEST_MEAN_SLICE = 500
 LARGEST_MEAN_SLICE = 1_000_000
-# Bounds what is broadcast: this many cuts, and at most twice as many carried rows.
+# Bounds what is broadcast: this many cuts in this many bytes, and at most twice as many carried rows.
 MOST_CUTS = 2**19
+MOST_CUT_BYTES = 32 * 2**20
 # For each cut, about this many bytes of input take part in the draw.
 BYTES_DRAWN_PER_CUT = 16 * 2**10
 
@@ -130,7 +131,11 @@ def _draw_cuts(positions: DataFrame, smallest_slice: int) -> pa.Table:
     drawn = _smallest_hashes(positions, count)
     row_count = len(drawn) if len(drawn) < count else int(count / max(drawn["draw"][-1].as_py(), 2.0**-60))
     wanted = min(_wanted_cuts(spark, row_count, smallest_slice), MOST_CUTS)
-    return (drawn if wanted <= count else _smallest_hashes(positions, wanted)).slice(0, wanted).drop_columns("draw")
+    cuts = (drawn if wanted <= count else _smallest_hashes(positions, wanted)).slice(0, wanted).drop_columns("draw")
+    # Any start of the draw is an even sample too, so fewer cuts only make the slices longer.
+    while len(cuts) and cuts.nbytes > MOST_CUT_BYTES:
+        cuts = cuts.slice(0, len(cuts) // 2)
+    return cuts
 
 
 def _smallest_hashes(positions: DataFrame, count: int) -> pa.Table:

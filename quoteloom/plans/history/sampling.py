@@ -1,9 +1,10 @@
 """A repeatable, stratified sample of the history, small enough for desktop analysis tools."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.functions.times import utc_day
+from quoteloom.operators.ranking import leading_rows
 from quoteloom.schemas import AMOUNTS
 from quoteloom.session import work_folder
 from quoteloom.sinks.tables import save_table
@@ -19,8 +20,8 @@ def stratified_sample(history: DataFrame, size: int, seed: int) -> DataFrame:
     how the input is sorted or divided, and each task passes on only its first `size` per group.
     """
     quotes = history.select("id", utc_day("quoted_at").alias("quote_day"), "quote_id", "quoted_at", *AMOUNTS).distinct()
-    shuffled = Window.partitionBy(*_STRATUM).orderBy(F.xxhash64(F.lit(seed), "quote_id"), "quote_id")
-    drawn = quotes.withColumn("draw_no", F.row_number().over(shuffled)).where(F.col("draw_no") <= size)
+    shuffled = [F.xxhash64(F.lit(seed), "quote_id"), "quote_id"]
+    drawn = leading_rows(quotes, _STRATUM, shuffled, size, place="draw_no", spread_by="quote_id")
     group_sizes = quotes.groupBy(*_STRATUM).agg(F.count("*").alias("group_rows"))
     weight = F.col("group_rows") / F.least("group_rows", F.lit(size))
     return drawn.join(group_sizes, _STRATUM).select(

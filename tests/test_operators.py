@@ -16,6 +16,7 @@ from quoteloom.operators.components import connected_groups
 from quoteloom.operators.joins import BROADCAST_BYTES_SETTING, fits_broadcast, lookup
 from quoteloom.operators.keyed import first_by_key, latest_by_key
 from quoteloom.operators.medians import exact_medians
+from quoteloom.operators.ranking import GROUP_LIMIT_SETTING, leading_rows
 from quoteloom.operators.series import MOST_CUTS, SLICE, SLICE_ROWS_SETTING, Series, earlier, later, overall
 from quoteloom.operators.smoothing import exponentially_smoothed
 from quoteloom.operators.stretches import stretches
@@ -42,6 +43,29 @@ def by_key(points: list[dict]) -> dict[str, list[dict]]:
     return {key: [point for point in points if point["key"] == key] for key in {point["key"] for point in points}}
 
 
+@pytest.mark.parametrize(("group_limit", "sign_of_first_cut"), [(1000, "WindowGroupLimit"), (5, "xxhash64")])
+def test_leading_rows_are_cut_before_a_group_meets_however_many_are_asked(spark, group_limit, sign_of_first_cut):
+    points = skewed_points([1.0, 2.0, -7.0])
+    rows = frame(session_with(spark, {GROUP_LIMIT_SETTING: str(group_limit)}), POINT, points).repartition(3)
+    leading = leading_rows(rows, ["key"], ["value", "step"], 12, place="place", spread_by="step")
+    expected = [
+        (*point.values(), place)
+        for series in by_key(points).values()
+        for place, point in enumerate(sorted(series, key=lambda point: (point["value"], point["step"]))[:12], 1)
+    ]
+    assert_same_rows(leading, expected)
+    assert sign_of_first_cut in leading._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_wide_keys_get_fewer_cuts_and_the_same_result(strained, monkeypatch):
+    monkeypatch.setattr("quoteloom.operators.series.MOST_CUT_BYTES", 10_000)
+    rows = frame(strained, POINT, [{"key": "k" * 1000, "step": step, "value": 1.0} for step in range(400)])
+    series = Series(["key"], ["step"], like=rows)
+    assert 1 < series.slices(rows).select(SLICE).distinct().count() <= 10
+    counted = series.scan(rows, ahead=earlier("sum", "value"))
+    assert_same_rows(counted.select("step", "ahead"), [(step, float(step)) for step in range(400)])
+
+
 def test_scan_equals_an_undivided_window(session):
     points = skewed_points([None] * 8 + [1.0, 2.0, -7.0, 40.0])
     rows = frame(session, POINT, points)
