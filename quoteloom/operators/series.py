Shuffle only bare quotes in rolling_24h_range

Symptom: rolling_24h_range wrote over six times its input to shuffle files and read about ten times its input back.
Evidence: On 2.47 M quotes (0.07 GB), a grouping by instant shuffled 86 MB that was read twice, and the window shuffle took 292 MB because each row carried six precomputed window inputs.
Fix: Make the enter and leave events straight from each distinct quote, without that grouping and its union, and let Series.scan compute the window inputs after the shuffle and sort when asked to (shuffle_first).
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1212 -> 929 s, shuffle 4.75 -> 2.26 GB, spill 0.00 -> 0.05 GB, read 0.58 -> 0.58 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 738 -> 1040 MB; at 6 GB of input CPU 5328 -> 3831 s, shuffle 28.79 -> 13.71 GB, spill 3.29 -> 0.18 GB, read 3.50 -> 3.50 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 1678 -> 1242 MB; with hot keys, at 1 GB of input CPU 1134 -> 954 s, shuffle 4.75 -> 2.27 GB, spill 0.00 -> 0.05 GB, read 0.58 -> 0.58 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 738 -> 1040 MB.

@@ -96,12 +96,19 @@ class Series:
         rows = rows.withColumn(IS_CUT, F.isnotnull("cuts")).drop("cuts")
         return rows.withColumn(SLICE, computed_once(F.col(SLICE)))
 
-    def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """Add one column per fold. No two rows of a key may tie in the order unless they are alike."""
-        sliced = self.slices(rows).withColumns({name: fold.column for name, fold in folds.items()})
-        result = sliced.withColumns(_windowed(folds, [*self.keys, SLICE], self.order))
+    def scan(self, rows: DataFrame, *, shuffle_first: bool = False, **folds: Fold) -> DataFrame:
+        """Add one column per fold. No two rows of a key may tie in the order unless they are alike.
+
+        With `shuffle_first`, the folds' values are computed after the shuffle and its sort instead of
+        travelling through them. That pays where they are wider than the columns they are made from.
+        """
+        sliced, values = self.slices(rows), {name: fold.column for name, fold in folds.items()}
+        group = [*self.keys, SLICE]
+        gathered = sliced.repartition(*group).sortWithinPartitions(*group, *self.order) if shuffle_first else sliced
+        result = gathered.withColumns(values).withColumns(_windowed(folds, group, self.order))
         if self.is_sliced:
-            result = result.join(F.broadcast(self._carried(sliced, folds)), [*self.keys, SLICE], "left")
+            carried = self._carried(sliced.withColumns(values), folds)
+            result = result.join(F.broadcast(carried), [*self.keys, SLICE], "left")
             result = result.withColumns({name: _completed(name, fold) for name, fold in folds.items()})
         return result.select(*rows.columns, *folds)
 

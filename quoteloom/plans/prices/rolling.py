@@ -1,8 +1,8 @@
 """Every quote's trailing 24 hours, in linear time.
 
-Spark recomputes a sliding frame for each row, which is quadratic in the quotes of a day. Here the
-prices of an instant become two events instead: one when they enter the trailing day and one, 24
-hours later, when they leave it. What a quote's trailing day holds has either entered earlier
+Spark recomputes a sliding frame for each row, which is quadratic in the quotes of a day. Here a
+quote's price becomes two events instead: one when it enters the trailing day and one, 24
+hours later, when it leaves it. What a quote's trailing day holds has either entered earlier
 today or will leave later today, and both parts are plain running aggregates.
 """
 
@@ -20,33 +20,27 @@ _LEAVES, _ENTERS, _QUOTE = range(3)
 
 def trailing_day(history: DataFrame) -> DataFrame:
     """Each priced quote with the low, high and count of the 24 hours up to it, and the price before those."""
-    priced = priced_quotes(history).withColumn("kind", F.lit(_QUOTE))
-    series = Series(["id"], ["quoted_at", "kind", "quote_id"], like=_as_events(priced, _QUOTE))
-    quotes = priced.distinct()
-    instants = quotes.groupBy("id", "quoted_at").agg(
-        F.min("current_price").alias("low"),
-        F.max("current_price").alias("high"),
-        F.max_by("current_price", "quote_id").alias("close"),
-        F.count("*").alias("quotes"),
-    )
-    timeline = quotes.unionByName(_as_events(instants), allowMissingColumns=True)
+    priced = priced_quotes(history)
+    series = Series(["id"], ["quoted_at", "kind", "quote_id"], like=_as_events(priced))
     enters, leaves, today = F.col("kind") == _ENTERS, F.col("kind") == _LEAVES, day_number("quoted_at")
+    price = F.col("current_price")
 
-    def dated(kind: Column, price: Column) -> Column:
+    def dated(kind: Column, value: Column) -> Column:
         """With the day in front, a running extreme starts afresh every day."""
-        return F.when(kind, F.struct(today.alias("day"), price.alias("price")))
+        return F.when(kind, F.struct(today.alias("day"), value.alias("price")))
 
     def of_today(extreme: str) -> Column:
         return F.when(F.col(extreme)["day"] == today, F.col(extreme)["price"])
 
     scanned = series.scan(
-        timeline,
-        entered_high=earlier("max", dated(enters, F.col("high"))),
-        entered_minus_low=earlier("max", dated(enters, -F.col("low"))),
-        leaving_low=later("min", dated(leaves, F.col("low"))),
-        leaving_minus_high=later("min", dated(leaves, -F.col("high"))),
-        quotes_24h=earlier("sum", F.when(leaves, -F.col("quotes")).otherwise(F.col("quotes"))),
-        price_24h_ago=earlier("last", F.when(leaves, F.col("close"))),
+        _as_events(priced.distinct()),
+        shuffle_first=True,
+        entered_high=earlier("max", dated(enters, price)),
+        entered_minus_low=earlier("max", dated(enters, -price)),
+        leaving_low=later("min", dated(leaves, price)),
+        leaving_minus_high=later("min", dated(leaves, -price)),
+        quotes_24h=earlier("sum", F.when(enters, 1).when(leaves, -1)),
+        price_24h_ago=earlier("last", F.when(leaves, price)),
     )
     return scanned.where(F.col("kind") == _QUOTE).select(
         "quote_id",
@@ -60,8 +54,9 @@ def trailing_day(history: DataFrame) -> DataFrame:
     )
 
 
-def _as_events(rows: DataFrame, *other_kinds: int) -> DataFrame:
-    events = rows.withColumn("kind", F.explode(F.lit([_ENTERS, _LEAVES, *other_kinds])))
+def _as_events(quotes: DataFrame) -> DataFrame:
+    """Each quote once per kind. All prices of an instant enter before its quotes, so tied quotes agree."""
+    events = quotes.withColumn("kind", F.explode(F.lit([_ENTERS, _QUOTE, _LEAVES])))
     leaving_at = F.when(F.col("kind") == _LEAVES, plus_micros("quoted_at", DAY_MICROS))
     return events.withColumn("quoted_at", F.coalesce(leaving_at, "quoted_at"))
 

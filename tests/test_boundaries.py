@@ -2,10 +2,13 @@
 
 import json
 
+import pytest
+
 from quoteloom.catalog import JOBS
 from quoteloom.sources.datasets import TABLES, table_path
 from tests.builders import at, frame, message, quote
 from tests.comparison import assert_same_rows
+from tests.sessions import STRAINED, session_with
 
 MONDAY, WEDNESDAY = at().date(), at(days=2).date()
 NUMBERED_COLUMNS = ("quote_id", "msg_offset", "response_id", "commit_id", "line_no")
@@ -36,6 +39,17 @@ def test_a_quote_exactly_24_hours_old_has_left_the_range(spark, tmp_path):
     assert_same_rows(result, [(0, 1.0, 1.0, 1, None), (1, 1.0, 5.0, 2, None), (2, 3.0, 5.0, 2, 1.0)])
 
 
+@pytest.mark.parametrize("settings", [{}, STRAINED])
+def test_tied_quotes_share_a_range_that_counts_no_copies_and_no_unusable_quotes(spark, tmp_path, settings):
+    tied = [quote("a", 30.0 - number, quote_id=number) for number in range(30)]
+    unusable = [quote(None, 99.0), quote("a", None), quote("a", 0.0), quote("a", float("nan"))]
+    quotes = [*tied, *tied, *unusable, quote("a", 7.0, at(days=9), quote_id=99), quote("", 2.0, quote_id=100)]
+    result = run("rolling_24h_range", session_with(spark, settings), tmp_path, quote_history=quotes)
+    expected = [(number, 1.0, 30.0, 30, None) for number in range(30)]
+    expected += [(99, 7.0, 7.0, 1, 1.0), (100, 2.0, 2.0, 1, None)]
+    assert_same_rows(result.drop("id", "quoted_at", "current_price"), expected)
+
+
 def test_a_mover_s_base_may_be_24_hours_old_but_not_48(spark, tmp_path):
     bases = {"up": at(days=1), "down": at(microseconds=1), "too old": at(), "too new": at(days=1, microseconds=1)}
     quotes = [quote(asset, 4.0, time) for asset, time in bases.items()]

@@ -7,7 +7,9 @@ import re
 import pytest
 
 from quoteloom.catalog import JOBS
+from quoteloom.operators.closes import PRICE_COLUMNS
 from quoteloom.operators.parsing import accounted_quotes, detail_documents, snapshot_quotes, with_id
+from quoteloom.operators.series import SLICE
 from quoteloom.sources.datasets import read_table
 from quoteloom.streaming.topic.consumers import object_view
 from tests.sessions import STRAINED, session_with
@@ -16,9 +18,9 @@ from tests.sessions import STRAINED, session_with
 DECODING = re.compile(r"tryValidateUTF8String\((?!cast\(msg_key)")
 
 
-def plan_of(rows) -> str:
+def plan_of(rows, mode: str = "simple") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
+        rows.explain(mode)
     return printed.getvalue()
 
 
@@ -65,6 +67,14 @@ def test_windows_over_raw_rows_are_sliced(verbose, awkward_dir, job):
     assert not re.search("CartesianProduct|NestedLoop|EvalPython", plan)
 
 
+def test_the_24_hour_range_shuffles_only_bare_quotes_and_slice_totals(verbose, awkward_dir):
+    plan = plan_of(JOBS["rolling_24h_range"](verbose, awkward_dir), "formatted")
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*), \d+\)", plan)
+    of_quotes = [[set(re.findall(r"(\w+)#", part)) for part in found] for found in shuffles if "quoted_at" in found[0]]
+    bare = set(PRICE_COLUMNS)
+    assert [shuffle for shuffle in of_quotes if shuffle != [bare, bare]] == [[bare | {"kind", SLICE}, {"id", SLICE}]]
+
+
 @pytest.mark.parametrize("job", ["top_assets_per_poll", "daily_top_100", "top_100_price_index", "top_movers_24h"])
 def test_groups_are_cut_to_their_top_before_the_shuffle(verbose, awkward_dir, monkeypatch, job):
     # A checkpoint would hide the steps before it from the plan.
