@@ -38,16 +38,27 @@ class ReportingLoader(HistoryLoader):
 
     def write_batch(self, batch: DataFrame, batch_no: int) -> None:
         super().write_batch(batch, batch_no)
-        quotes = self.history.read_commit(batch_no)
+        # The reports share one read of the stored quotes, which take the parsed batch's place in the cache.
+        batch.unpersist()
+        quotes = self.history.read_commit(batch_no).select(*LATEST_QUOTE.names, "quote_day").persist()
+        try:
+            # On a retry, a table that has the batch would only discard what is computed for it.
+            if not self.candles.has(batch_no):
+                self._write_candles(quotes, batch_no)
+            if not self.alerting.anchors.has(batch_no):
+                self.alerting.write_batch(self.alerting.transform(quotes), batch_no)
+            self.state.write(quotes, batch_no)
+        finally:
+            quotes.unpersist()
+
+    def finish(self) -> None:
+        self.candles.fold()
+
+    def _write_candles(self, quotes: DataFrame, batch_no: int) -> None:
         ticks = single_quote_candles(priced_quotes(quotes))
         new = ticks.withColumn("report_day", utc_day("hour_start")).drop("hour_start")
         stored = self.candles.read_near(new, partitions=distinct_values(quotes, "quote_day"))
         self.candles.write(merge_candles(stored.unionByName(new), _DAY.names), batch_no)
-        self.alerting.write_batch(self.alerting.transform(quotes), batch_no)
-        self.state.write(quotes, batch_no)
-
-    def finish(self) -> None:
-        self.candles.fold()
 
 
 class DashboardRefresh(ScheduledFlow):

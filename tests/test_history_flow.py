@@ -3,6 +3,7 @@
 import json
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,9 +18,9 @@ from quoteloom.sinks.database import Database
 from quoteloom.sinks.relational import ReportTable
 from quoteloom.sinks.tables import AppendTable
 from quoteloom.sources.responses import land_responses, stream_landed_responses
-from quoteloom.streaming.drills import FailsOnce
+from quoteloom.streaming.drills import FailsOnce, play_through_failure
 from quoteloom.streaming.launch import StreamSettings, launch
-from quoteloom.streaming.loaders.dashboard import DashboardRefresh
+from quoteloom.streaming.loaders.dashboard import DashboardRefresh, ReportingLoader
 from quoteloom.streaming.loaders.history import HistoryLoader, QuoteNumbering
 from quoteloom.streaming.loaders.scheduled import REPORT
 from tests.builders import at, frame, history, message, prices, quote, snapshot, topic_replay
@@ -63,6 +64,37 @@ def test_replies_reach_candles_alerts_and_board_in_the_database_across_restarts(
     )
 
 
+def test_the_reports_share_one_read_of_each_stored_quote(spark, target):
+    loader, reads = ReportingLoader(spark, target), spark.sparkContext.accumulator(0)
+    read_commit = loader.history.read_commit
+
+    @F.udf("boolean")
+    def counted(_):
+        reads.add(1)
+        return True
+
+    loader.history.read_commit = lambda commit_no: read_commit(commit_no).where(counted("quote_id"))
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    loader.play(topic_replay(spark, [snapshot(a=100, b=1)], [snapshot(at(hours=1), a=110)]))
+    assert reads.value == 3 and prices(loader.state.read()) == [("a", 110.0), ("b", 1.0)]
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+def test_a_retry_computes_only_the_missing_reports_even_from_odd_quotes(spark, target):
+    loader = ReportingLoader(spark, target)
+    loader.state = FailsOnce(loader.state, commit_no=0)
+    steps = Mock(wraps=loader.candles.write), Mock(wraps=loader.alerting.write_batch)
+    loader.candles.write, loader.alerting.write_batch = steps
+    # These incomplete quotes and the broken payload are made up for the test.
+    odd = message([None, {"current_price": 1}, {"id": "", "current_price": 2}, {"id": "unpriced"}])
+    first_batch = [snapshot(a=100), snapshot(a=100), odd, snapshot(at(hours=1), a=110)]
+    play_through_failure(loader, topic_replay(spark, first_batch, [message("oops")]))
+    assert_same_rows(loader.candles.read().select("id", "high_price", "quotes"), [("a", 110.0, 3), ("", 2.0, 1)])
+    assert prices(loader.alerting.alerts.read()) == [("a", 110.0)]
+    assert prices(loader.state.read()) == [("", 2.0), ("a", 110.0), ("unpriced", None)]
+    assert [[call.args[1] for call in step.call_args_list] for step in steps] == [[0, 1], [0, 1]]
+
+
 def test_the_loaded_history_feeds_reports_and_live_jobs_and_can_be_merged(spark, tmp_path, target):
     first, other = snapshot(a=100, b=1), snapshot(a=200) | {"partition_id": 1}
     replay = topic_replay(
