@@ -10,8 +10,11 @@ from quoteloom.catalog import JOBS
 from quoteloom.operators.closes import PRICE_COLUMNS
 from quoteloom.operators.parsing import accounted_quotes, detail_documents, snapshot_quotes, with_id
 from quoteloom.operators.series import SLICE
+from quoteloom.schemas import LATEST_QUOTE, QUOTE_ORDER
+from quoteloom.sinks.state import UpsertTable
 from quoteloom.sources.datasets import read_table
 from quoteloom.streaming.topic.consumers import object_view
+from tests.builders import history, prices, quote, state
 from tests.sessions import STRAINED, session_with
 
 # Every parse of a payload starts by decoding it, which shows in a plan like this.
@@ -92,3 +95,15 @@ def test_the_leaderboard_needs_no_shuffle_and_a_pick_per_key_only_one(verbose, a
 def test_top_movers_read_only_the_last_two_days(verbose, awkward_dir):
     scans = re.findall(r"PushedFilters: (.*), ReadSchema", plan_of(JOBS["top_movers_24h"](verbose, awkward_dir)))
     assert len(scans) == 1 and "GreaterThan(quoted_at," in scans[0]
+
+
+def test_a_fold_of_many_changes_scans_them_and_the_base_once(verbose, target):
+    table = UpsertTable(verbose, target, LATEST_QUOTE, QUOTE_ORDER, state(verbose, a=1.0, z=9.0))
+    table.write(history(verbose, [quote("a", 2.0), quote("b", 3.0)]), 0)
+    folded = []
+    table.base.write = lambda rows, *_: folded.append(rows)
+    table.fold()
+    [rows] = folded
+    assert sorted((row.id, row.current_price) for row in rows.collect()) == prices(table.read())
+    plan = plan_of(rows).partition("Initial Plan")[0]
+    assert plan.count("FileScan") == 2 and plan.count("- Exchange") == plan.count("- ReusedExchange") == 1

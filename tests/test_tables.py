@@ -15,6 +15,7 @@ from quoteloom.sinks import tables
 from quoteloom.sinks.state import PRESENT, SnapshotTable, UpsertTable
 from quoteloom.sinks.tables import AppendTable, PublishedTable, commits_in, save_table
 from tests.builders import at, frame, history, prices, quote, state
+from tests.comparison import assert_same_rows
 
 NUMBER = record(id=BIGINT, day=DATE)
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
@@ -140,3 +141,16 @@ def test_a_deleted_key_stays_away_even_if_it_empties_its_partition(spark, target
     assert ids(table.read()) == [2]
     table.fold()
     assert ids(table.read()) == ids(spark.read.parquet(target)) == [2]
+
+
+def test_a_fold_leaves_untouched_copies_and_null_keys_as_they_were_read(spark, target):
+    copies = [quote(asset, 1.0) for asset in ("kept", "changed", "deleted", None)] * 2
+    initial = history(spark, [*copies, quote("newer", 1.0, at(hours=2))]).coalesce(1)
+    table = UpsertTable(spark, target, LATEST_QUOTE, QUOTE_ORDER, initial)
+    changes = history(spark, [quote(asset, 2.0, at(hours=1)) for asset in ("changed", "deleted", "newer", "", None)])
+    table.write(changes.withColumn(PRESENT, F.col("id") != "deleted"), 0)
+    table.write(changes.limit(0), 1)
+    expected = [("kept", 1.0), (None, 1.0)] * 2 + [("changed", 2.0), ("newer", 1.0), ("", 2.0), (None, 2.0)]
+    assert_same_rows(table.read().select("id", "current_price"), expected)
+    table.fold()
+    assert_same_rows(spark.read.parquet(target).select("id", "current_price"), expected)
