Sort narrower rows in rolling_24h_range

Symptom: The window tasks of rolling_24h_range needed extra memory when many quotes of an asset shared an instant.
Evidence: The largest task took 336 MB on 2.47 M quotes; its second sort carried the first pass's four results and the second pass's inputs.
Fix: With shuffle_first, Series.scan runs the backward pass first and makes each pass's inputs only after that pass's sort.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1212 -> 929 s, shuffle 4.75 -> 2.26 GB, spill 0.00 -> 0.05 GB, read 0.58 -> 0.58 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 738 -> 1040 MB; at 6 GB of input CPU 5328 -> 3831 s, shuffle 28.79 -> 13.71 GB, spill 3.29 -> 0.18 GB, read 3.50 -> 3.50 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 1678 -> 1242 MB; with hot keys, at 1 GB of input CPU 1134 -> 954 s, shuffle 4.75 -> 2.27 GB, spill 0.00 -> 0.05 GB, read 0.58 -> 0.58 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 738 -> 1040 MB.

@@ -103,9 +103,10 @@ class Series:
         travelling through them. That pays where they are wider than the columns they are made from.
         """
         sliced, values = self.slices(rows), {name: fold.column for name, fold in folds.items()}
-        group = [*self.keys, SLICE]
-        gathered = sliced.repartition(*group).sortWithinPartitions(*group, *self.order) if shuffle_first else sliced
-        result = gathered.withColumns(values).withColumns(_windowed(folds, group, self.order))
+        if shuffle_first:
+            result = _folded_after_sorting(sliced, folds, [*self.keys, SLICE], self.order)
+        else:
+            result = sliced.withColumns(values).withColumns(_windowed(folds, [*self.keys, SLICE], self.order))
         if self.is_sliced:
             carried = self._carried(sliced.withColumns(values), folds)
             result = result.join(F.broadcast(carried), [*self.keys, SLICE], "left")
@@ -183,6 +184,19 @@ def _windowed(folds: dict[str, Fold], group: Sequence[str], order: Sequence[str]
     return columns
 
 
+def _folded_after_sorting(
+    rows: DataFrame, folds: dict[str, Fold], group: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Add the folds within each group, making their values only once the rows are sorted for them."""
+    rows = rows.repartition(*group)
+    for direction, reaches in ((F.desc, ["later"]), (F.asc, ["earlier", "overall"])):
+        if own := {name: fold for name, fold in folds.items() if fold.reach in reaches}:
+            rows = rows.sortWithinPartitions(*group, *map(direction, order))
+            rows = rows.withColumns({name: fold.column for name, fold in own.items()})
+            rows = rows.withColumns(_windowed(own, group, order))
+    return rows
+
+
 def _completed(name: str, fold: Fold) -> Column:
     within, carried = F.col(name), F.col("carried")[name]
     if fold.reach == "overall":

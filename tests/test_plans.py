@@ -76,6 +76,8 @@ def test_the_24_hour_range_shuffles_only_bare_quotes_and_slice_totals(verbose, a
     of_quotes = [[set(re.findall(r"(\w+)#", part)) for part in found] for found in shuffles if "quoted_at" in found[0]]
     bare = set(PRICE_COLUMNS)
     assert [shuffle for shuffle in of_quotes if shuffle != [bare, bare]] == [[bare | {"kind", SLICE}, {"id", SLICE}]]
+    sorts = [columns for columns, order in re.findall(r"\) Sort\n(.*)\n(.*)", plan) if "quoted_at" in order]
+    assert len(sorts) == 2 and not any("entered_" in columns for columns in sorts)
 
 
 @pytest.mark.parametrize("job", ["top_assets_per_poll", "daily_top_100", "top_100_price_index", "top_movers_24h"])
